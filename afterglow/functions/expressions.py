@@ -1,0 +1,37 @@
+"""Building blocks for SQL expressions."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def literal(text: str) -> str:
+    """``text`` as a SQL string literal, safe from quotes and from ``${...}`` substitution."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
+
+
+def listed(expressions: Iterable[str]) -> str:
+    return ", ".join(expressions)
+
+
+def one_of(expression: str, texts: Iterable[str]) -> str:
+    """Whether ``expression`` equals one of ``texts``; false if there are none."""
+    choices = listed(map(literal, texts))
+    return f"{expression} IN ({choices})" if choices else "false"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """Whether one of ``conditions`` holds; false if there are none."""
+    return f"({' OR '.join(conditions) or 'false'})"
+
+
+def matches(expression: str, pattern: str) -> str:
+    """Whether the Java regular expression ``pattern`` is found in ``expression``."""
+    return f"regexp_like({expression}, {literal(pattern)})"
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for ``agg`` and ``observe``."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
