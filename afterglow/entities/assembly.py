@@ -1,0 +1,79 @@
+"""From the entities of single logs to the rows of the warehouse tables."""
+
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from afterglow import tables
+from afterglow.entities import applications, configs, executors, jobs, sql_executions, stages, tasks
+from afterglow.functions.redaction import ConfigPolicy
+from afterglow.operators.joins import balanced_join
+from afterglow.operators.latest import latest_per_key
+from afterglow.sources.event_fields import APPLICATION_START
+from afterglow.tables import APP_KEY, Table
+
+_KINDS = {
+    tables.APPLICATIONS: applications.KINDS,
+    tables.JOBS: jobs.KINDS,
+    tables.STAGES: stages.KINDS,
+    tables.EXECUTORS: executors.KINDS,
+    tables.SQL_EXECUTIONS: sql_executions.KINDS,
+    tables.CONFIGS: configs.KINDS,
+    tables.TASKS: tasks.KINDS,
+}
+
+
+@dataclass(frozen=True)
+class Extraction:
+    """What is taken from the logs. Task events are most of a log, so they are read on request."""
+
+    task_statistics: bool = False
+    task_table: bool = False
+    config_policy: ConfigPolicy = ConfigPolicy()
+
+    @property
+    def tables(self) -> tuple[Table, ...]:
+        return (*tables.ENTITY_TABLES, tables.TASKS) if self.task_table else tables.ENTITY_TABLES
+
+    def kinds(self, wanted: Iterable[Table]) -> list[str]:
+        """The kinds of event from which the ``wanted`` tables are built."""
+        kinds = {APPLICATION_START}
+        for table in wanted:
+            kinds.update(_KINDS[table])
+            if table == tables.STAGES and self.task_statistics:
+                kinds.update(tasks.KINDS)
+        return sorted(kinds)
+
+    def rows(self, table: Table, events: DataFrame, logs: DataFrame) -> DataFrame:
+        """The rows of ``table``, one per key, from ``logs`` that :func:`identify` has named.
+
+        Unreadable logs add nothing. Where copies or attempts of one application give the same key,
+        the log with the greatest path wins, which for numbered attempts is the latest.
+        """
+        readable = logs.where("io_error IS NULL").selectExpr("file_path", *APP_KEY)
+        per_log, tie_breakers = self._per_log(table, events, readable)
+        rivals = balanced_join(per_log, readable, ["file_path"])
+        winners = latest_per_key(rivals, table.key, by=["file_path", *tie_breakers])
+        return winners.drop("file_path", *tie_breakers)
+
+    def _per_log(
+        self, table: Table, events: DataFrame, logs: DataFrame
+    ) -> tuple[DataFrame, list[str]]:
+        """A table's rows by log, and the columns that choose among those of one log and key."""
+        match table:
+            case tables.APPLICATIONS:
+                return applications.applications(events, logs), []
+            case tables.JOBS:
+                return jobs.jobs(events), []
+            case tables.STAGES:
+                return stages.stages(events, self.task_statistics), []
+            case tables.EXECUTORS:
+                return executors.executors(events), []
+            case tables.SQL_EXECUTIONS:
+                return sql_executions.sql_executions(events), []
+            case tables.CONFIGS:
+                return configs.settings(events, self.config_policy), ["precedence"]
+            case tables.TASKS:
+                return tasks.task_ends(events), ["line_no"]
+        raise ValueError(f"{table.name} is not built from events")
