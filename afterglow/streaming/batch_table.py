@@ -1,0 +1,87 @@
+"""A sink for results that change, on plain Parquet."""
+
+import re
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from afterglow import storage
+from afterglow.operators.latest import latest_per_key
+
+MAX_PARTS = 16
+
+
+class BatchTable:
+    """A table to which each micro-batch adds a folder, and whose rows ``fold`` combines.
+
+    A folder is named after its batch, so a replayed batch adds nothing twice. Every ``MAX_PARTS``
+    batches the folded whole is written as a snapshot. Folders older than the latest snapshot are
+    not read again and can be expired by the storage's own rules.
+    """
+
+    def __init__(self, folder: str, schema: StructType, fold: Callable[[DataFrame], DataFrame]):
+        self._folder = folder
+        self._schema = schema
+        self._fold = fold
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Write a batch's rows, already folded among themselves, and return the written copy."""
+        spark = rows.sparkSession
+        part = f"{self._folder}/{batch_id}-changes"
+        parts = self._parts(spark)
+        if not parts or _batch_of(parts[-1]) < batch_id:
+            rows.write.mode("overwrite").options(**_MARKED).parquet(part)
+            parts.append(part)
+        if len(parts) >= MAX_PARTS:
+            snapshot = self._fold(self._scan(spark, parts)).write.mode("overwrite")
+            snapshot.options(**_MARKED).parquet(f"{self._folder}/{batch_id}-snapshot")
+        return self._scan(spark, [part])
+
+    def read(
+        self, spark: SparkSession, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The folded rows. ``narrow`` may drop unwanted groups first, to make folding cheaper."""
+        parts = self._parts(spark)
+        rows = self._scan(spark, parts)
+        if len(parts) <= 1:
+            return rows
+        return self._fold(narrow(rows) if narrow else rows)
+
+    def _parts(self, spark: SparkSession) -> list[str]:
+        """The completely written folders from the latest snapshot on, oldest first."""
+        markers = storage.matching(spark, f"{self._folder}/*/_SUCCESS")
+        parts = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        parts.sort(key=lambda part: (_batch_of(part), part))
+        snapshots = [place for place, part in enumerate(parts) if part.endswith("-snapshot")]
+        return parts[max(snapshots, default=0) :]
+
+    def _scan(self, spark: SparkSession, parts: Sequence[str]) -> DataFrame:
+        if not parts:
+            return spark.createDataFrame([], self._schema)
+        return spark.read.schema(self._schema).parquet(*parts)
+
+
+class ResultTable:
+    """One current row per ``key``: that of the latest batch to have published one."""
+
+    def __init__(self, folder: str, like: DataFrame, key: Sequence[str]):
+        schema = _numbered(like, 0).schema
+        self._rows = BatchTable(folder, schema, lambda rows: latest_per_key(rows, key, ["batch_id"]))
+
+    def publish(self, rows: DataFrame, batch_id: int) -> None:
+        self._rows.add(_numbered(rows, batch_id), batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._rows.read(spark).drop("batch_id")
+
+
+_MARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+    return rows.selectExpr("*", f"{batch_id:d}L AS batch_id")
+
+
+def _batch_of(part: str) -> int:
+    return int(re.search(r"(\d+)-\w+$", part)[1])
