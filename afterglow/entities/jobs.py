@@ -27,6 +27,7 @@ def jobs(events: DataFrame) -> DataFrame:
                 last_end=last_event(is_kind(JOB_END), "completion_time", f"{JOB_FAILED} AS failed"),
             )
         )
+        .where("started IS NOT NULL")
         .selectExpr("*", "if(last_end.line_no > started.line_no, last_end, NULL) AS ended")
         .selectExpr(
             "file_path",
