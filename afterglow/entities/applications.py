@@ -1,21 +1,24 @@
 """Applications: identity, outcome and the resources of their executors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from afterglow.entities.jobs import JOB_FAILED
+from afterglow.entities.jobs import job_failed
 from afterglow.entities.order import first_line, last_event, last_line
-from afterglow.functions.expressions import named
-from afterglow.functions.numbers import MEGABYTE, elapsed, floor_div
+from afterglow.functions.columns import or_else
+from afterglow.functions.numbers import MEGABYTE, elapsed, floor_div, small_count
 from afterglow.sources.event_fields import (
     APPLICATION_END,
     APPLICATION_START,
     EXECUTOR_ADDED,
     JOB_END,
     JOB_START,
+    LOG_START,
 )
 from afterglow.sources.events import is_kind
+from afterglow.tables import UNKNOWN
 
-KINDS = (APPLICATION_START, APPLICATION_END, JOB_START, JOB_END, EXECUTOR_ADDED)
+KINDS = (LOG_START, APPLICATION_START, APPLICATION_END, JOB_START, JOB_END, EXECUTOR_ADDED)
 
 
 def identify(files: DataFrame, events: DataFrame) -> DataFrame:
@@ -23,58 +26,63 @@ def identify(files: DataFrame, events: DataFrame) -> DataFrame:
     named_apps = (
         events.where(is_kind(APPLICATION_START))
         .groupBy("file_path")
-        .agg(*named(app_id="max_by(app_id, line_no)"))
-    )
-    return files.join(named_apps, "file_path", "left").selectExpr(
-        "* EXCEPT (app_id)", "if(io_error IS NULL, coalesce(app_id, 'unknown'), NULL) AS app_id"
+        .agg(F.max_by("app_id", "line_no").alias("app_id"))
     )
+    app_id = F.when(F.isnull("io_error"), or_else("app_id", UNKNOWN))
+    return files.join(named_apps, "file_path", "left").withColumn("app_id", app_id)
 
 
-def application_status(job_failed: str, ended: str) -> str:
+def application_status(has_failed_job: Column, has_ended: Column) -> Column:
     """One failed job fails its application for good, however the application then ends."""
-    return f"CASE WHEN {job_failed} THEN 'FAILED' WHEN {ended} THEN 'FINISHED' ELSE 'RUNNING' END"
+    return F.when(has_failed_job, "FAILED").when(has_ended, "FINISHED").otherwise("RUNNING")
 
 
 def applications(events: DataFrame, logs: DataFrame) -> DataFrame:
     """One row for each ``file_path`` of ``logs``, even for a log without events."""
-    memory_mb = f"{floor_div('max_memory', MEGABYTE)} AS memory_mb"
-    executor_added = f"{is_kind(EXECUTOR_ADDED)} AND executor_id IS NOT NULL"
+    totals = (
+        _milestones(events)
+        .groupBy("file_path")
+        .agg(
+            F.max("started").alias("started"),
+            F.max("ended").alias("ended"),
+            F.max("log_version").alias("log_version"),
+            F.bool_or(F.col("job_failed") & F.isnotnull("job_id")).alias("job_failed"),
+            F.count("executor").alias("executors"),
+            F.try_sum("executor.total_cores").alias("cores"),
+            F.try_sum(floor_div("executor.max_memory", MEGABYTE)).alias("memory_mb"),
+        )
+    )
+    every_log = logs.select("file_path").join(totals, "file_path", "left")
+    return every_log.select(
+        "file_path",
+        or_else("started.app_name", UNKNOWN).alias("app_name"),
+        or_else("started.event_time", 0).alias("start_time"),
+        F.col("ended.event_time").alias("end_time"),
+        elapsed("started.event_time", "ended.event_time").alias("duration_ms"),
+        application_status(F.col("job_failed"), F.isnotnull("ended")).alias("status"),
+        or_else("started.app_user", UNKNOWN).alias("app_user"),
+        F.coalesce("started.spark_version", "log_version", F.lit(UNKNOWN)).alias("spark_version"),
+        small_count("executors").alias("executor_count"),
+        small_count("cores").alias("total_cores"),
+        or_else("memory_mb", 0).alias("total_memory_mb"),
+    )
 
-    # No event has both ids, so this makes a group per job, one per executor and one for the rest.
-    parts = (
+
+def _milestones(events: DataFrame) -> DataFrame:
+    """A row for each job of a log, one for each executor and one for the application itself.
+
+    No event has both a job and an executor, so a single aggregation makes all three.
+    """
+    identity = ("event_time", "app_name", "app_user", "spark_version")
+    executor_added = is_kind(EXECUTOR_ADDED) & F.isnotnull("executor_id")
+    return (
         events.where(is_kind(*KINDS))
         .groupBy("file_path", "job_id", "executor_id")
         .agg(
-            *named(
-                started=last_event(
-                    is_kind(APPLICATION_START), "event_time", "app_name", "app_user", "spark_version"
-                ),
-                ended=last_event(is_kind(APPLICATION_END), "event_time"),
-                executor=last_event(executor_added, "total_cores", memory_mb),
-                job_failed=f"{last_line(JOB_FAILED)} > {first_line(is_kind(JOB_START))}",
-            )
-        )
-    )
-    wholes = parts.groupBy("file_path").agg(
-        *named(
-            started="max(started)",
-            ended="max(ended)",
-            job_failed="bool_or(job_failed AND job_id IS NOT NULL)",
-            executors="count(executor)",
-            cores="sum(executor.total_cores)",
-            memory_mb="sum(executor.memory_mb)",
+            last_event(is_kind(APPLICATION_START), *identity).alias("started"),
+            last_event(is_kind(APPLICATION_END), "event_time").alias("ended"),
+            last_event(is_kind(LOG_START), "spark_version")["spark_version"].alias("log_version"),
+            last_event(executor_added, "total_cores", "max_memory").alias("executor"),
+            (last_line(job_failed()) > first_line(is_kind(JOB_START))).alias("job_failed"),
         )
     )
-    return logs.select("file_path").join(wholes, "file_path", "left").selectExpr(
-        "file_path",
-        "coalesce(started.app_name, 'unknown') AS app_name",
-        "coalesce(started.event_time, 0) AS start_time",
-        "ended.event_time AS end_time",
-        f"{elapsed('started.event_time', 'ended.event_time')} AS duration_ms",
-        f"{application_status('job_failed', 'ended IS NOT NULL')} AS status",
-        "coalesce(started.app_user, 'unknown') AS app_user",
-        "coalesce(started.spark_version, 'unknown') AS spark_version",
-        "coalesce(executors, 0) AS executor_count",
-        "coalesce(try_cast(cores AS int), 0) AS total_cores",
-        "coalesce(memory_mb, 0) AS total_memory_mb",
-    )

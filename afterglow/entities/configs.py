@@ -1,65 +1,76 @@
 """Settings: the Spark, system and Java properties that an application logged."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import matches, named
 from afterglow.functions.redaction import ConfigPolicy
 from afterglow.operators.ranking import ascending, top_per_group
 from afterglow.sources.event_fields import ENVIRONMENT_UPDATE
 from afterglow.sources.events import is_kind
 
 KINDS = (ENVIRONMENT_UPDATE,)
-
-_CATEGORY_ORDER = "array_position(array('spark', 'system', 'java'), config_category)"
+CATEGORIES = ["spark", "system", "java"]
 
 
 def settings(events: DataFrame, policy: ConfigPolicy) -> DataFrame:
     """One row per log, category and key that ``policy`` lets through, with its last value.
 
-    Entries use up the log's budget in the order written: event by event, and within an event Spark
-    properties first, then system and then Java ones. A key repeated within an event takes one
-    place, its first. ``precedence`` is greatest for the category that comes first.
+    Entries use up the log's budget in the order written: event by event, and within an event by
+    category. A key repeated within an event takes one place, its first. ``precedence`` is greatest
+    for the category that comes first.
     """
     setting = ("file_path", "config_category", "config_key")
     entries = (
         _entries(events)
-        .where(f"config_key IS NOT NULL AND {policy.admits('config_key', 'config_category')}")
-        .selectExpr("*", f"{policy.stored_value('config_key', 'value')} AS config_value")
+        .where(F.isnotnull("config_key") & policy.admits("config_key", "config_category"))
         .groupBy(*setting, "line_no")
-        .agg(*named(place="min(place)", config_value="max_by(config_value, place)"))
-        .selectExpr("*", f"{_CATEGORY_ORDER} AS section")
+        .agg(
+            F.min("place").alias("place"),
+            F.max_by(policy.stored_value("config_key", "value"), "place").alias("config_value"),
+        )
+        .withColumn("section", F.array_position(F.lit(CATEGORIES), F.col("config_category")))
     )
-    order = ascending("line_no", "section", "place")
+    as_written = ascending("line_no", "section", "place")
     return (
-        top_per_group(entries, ["file_path"], order, policy.max_configs_per_app)
+        top_per_group(entries, ["file_path"], as_written, policy.max_configs_per_app)
         .groupBy(*setting)
-        .agg(*named(config_value="max_by(config_value, line_no)", precedence="-min(section)"))
+        .agg(
+            F.max_by("config_value", "line_no").alias("config_value"),
+            (-F.min("section")).alias("precedence"),
+        )
     )
 
 
 def _entries(events: DataFrame) -> DataFrame:
-    """Every property of every environment event, with its ``place`` in the event."""
-    is_wrapped = matches("environment", r'^\{\s*"')
-    wrapped = "from_json(environment, '`Spark Properties` string, `System Properties` string')"
-    sections = f"""stack(2,
-        true, if({is_wrapped}, {wrapped}.`Spark Properties`, spark_properties),
-        false, if({is_wrapped}, {wrapped}.`System Properties`, system_properties))"""
-    pairs = """if(startswith(properties, '['),
-        from_json(properties, 'array<array<string>>'),
-        transform(map_entries(from_json(properties, 'map<string, string>')),
-            entry -> array(entry.key, entry.value)))"""
+    """Every property of every environment event, with its ``place`` in its list."""
+    wrapped = F.from_json("environment", "`Spark Properties` string, `System Properties` string")
+    is_wrapped = F.col("environment").rlike(r'^\{\s*"')
+    lists = {
+        name: F.when(is_wrapped, wrapped[f"{name.title()} Properties"]).otherwise(F.col(field))
+        for name, field in {"spark": "spark_properties", "system": "system_properties"}.items()
+    }
+    key, origin = F.get("pair", 0), F.col("origin")
+    category = F.when((origin == "system") & key.startswith("java."), "java").otherwise(origin)
     return (
         events.where(is_kind(*KINDS))
-        .selectExpr("file_path", "line_no", f"{sections} AS (of_spark, properties)")
-        .selectExpr("file_path", "line_no", "of_spark", f"posexplode({pairs}) AS (place, pair)")
-        .where("size(pair) >= 2")
-        .selectExpr(
+        .withColumns(lists)
+        .unpivot(["file_path", "line_no"], list(lists), "origin", "properties")
+        .select("*", F.posexplode(_pairs(F.col("properties"))).alias("place", "pair"))
+        .where(F.array_size("pair") >= 2)
+        .select(
             "file_path",
             "line_no",
             "place",
-            "get(pair, 0) AS config_key",
-            "get(pair, 1) AS value",
-            """CASE WHEN of_spark THEN 'spark' WHEN startswith(get(pair, 0), 'java.') THEN 'java'
-                ELSE 'system' END AS config_category""",
+            category.alias("config_category"),
+            key.alias("config_key"),
+            F.get("pair", 1).alias("value"),
         )
     )
+
+
+def _pairs(properties: Column) -> Column:
+    """The ``[key, value]`` arrays in the JSON text of either a list of them or an object."""
+    members = F.map_entries(F.from_json(properties, "map<string, string>"))
+    of_object = F.transform(members, lambda member: F.array(member["key"], member["value"]))
+    of_list = F.from_json(properties, "array<array<string>>")
+    return F.when(properties.startswith("["), of_list).otherwise(of_object)

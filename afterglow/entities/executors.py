@@ -1,37 +1,34 @@
 """Executors: where they ran, how large they were and for how long."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from afterglow.entities.order import last_event
-from afterglow.functions.expressions import named
-from afterglow.functions.numbers import MEGABYTE, floor_div
+from afterglow.entities.order import last_event, unless_before
+from afterglow.functions.columns import or_else
+from afterglow.functions.numbers import MEGABYTE, floor_div, small_count
 from afterglow.sources.event_fields import EXECUTOR_ADDED, EXECUTOR_REMOVED
 from afterglow.sources.events import is_kind
+from afterglow.tables import UNKNOWN
 
 KINDS = (EXECUTOR_ADDED, EXECUTOR_REMOVED)
 
 
 def executors(events: DataFrame) -> DataFrame:
     """One row per log and added executor. Adding it again clears an earlier removal."""
+    added = last_event(is_kind(EXECUTOR_ADDED), "event_time", "host", "total_cores", "max_memory")
+    removed = last_event(is_kind(EXECUTOR_REMOVED), "event_time")
     return (
-        events.where(f"{is_kind(*KINDS)} AND executor_id IS NOT NULL")
+        events.where(is_kind(*KINDS) & F.isnotnull("executor_id"))
         .groupBy("file_path", "executor_id")
-        .agg(
-            *named(
-                added=last_event(
-                    is_kind(EXECUTOR_ADDED), "event_time", "host", "total_cores", "max_memory"
-                ),
-                removed=last_event(is_kind(EXECUTOR_REMOVED), "event_time"),
-            )
-        )
+        .agg(added.alias("added"), removed.alias("removed"))
         .where("added IS NOT NULL")
-        .selectExpr(
+        .select(
             "file_path",
             "executor_id",
-            "coalesce(added.host, 'unknown') AS host",
-            "added.event_time AS add_time",
-            "if(removed.line_no > added.line_no, removed.event_time, NULL) AS remove_time",
-            "coalesce(try_cast(added.total_cores AS int), 0) AS total_cores",
-            f"{floor_div('added.max_memory', MEGABYTE)} AS max_memory_mb",
+            or_else("added.host", UNKNOWN).alias("host"),
+            F.col("added.event_time").alias("add_time"),
+            unless_before("removed", "added")["event_time"].alias("remove_time"),
+            small_count("added.total_cores").alias("total_cores"),
+            floor_div("added.max_memory", MEGABYTE).alias("max_memory_mb"),
         )
     )

@@ -1,42 +1,44 @@
 """Jobs: a start paired with its end."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from afterglow.entities.order import last_event
-from afterglow.functions.expressions import matches, named
+from afterglow.entities.order import last_event, unless_before
+from afterglow.functions.columns import or_else
 from afterglow.functions.numbers import elapsed
 from afterglow.sources.event_fields import JOB_END, JOB_START
 from afterglow.sources.events import is_kind
 
 KINDS = (JOB_START, JOB_END)
 
-# Results are worded differently across versions. One that is missing counts as a success.
-JOB_FAILED = f"coalesce(NOT {matches('job_result', '(?i)succeed|success')}, false)"
+
+def job_failed() -> Column:
+    """Results are worded differently across versions. One that is missing counts as a success."""
+    return or_else(~F.col("job_result").rlike("(?i)succeed|success"), False)
+
+
+def outcome(failed: str) -> Column:
+    """The status of something whose end tells if it ``failed``; without an end it is running."""
+    return F.when(F.isnull(failed), "RUNNING").when(F.col(failed), "FAILED").otherwise("SUCCEEDED")
 
 
 def jobs(events: DataFrame) -> DataFrame:
     """One row per log and started job. A restart forgets the earlier run and its end."""
+    started = last_event(is_kind(JOB_START), "submission_time", stages=F.array_size("stage_ids"))
+    ended = last_event(is_kind(JOB_END), "completion_time", failed=job_failed())
     return (
-        events.where(f"{is_kind(*KINDS)} AND job_id IS NOT NULL")
+        events.where(is_kind(*KINDS) & F.isnotnull("job_id"))
         .groupBy("file_path", "job_id")
-        .agg(
-            *named(
-                started=last_event(
-                    is_kind(JOB_START), "submission_time", "array_size(stage_ids) AS stages"
-                ),
-                last_end=last_event(is_kind(JOB_END), "completion_time", f"{JOB_FAILED} AS failed"),
-            )
-        )
+        .agg(started.alias("started"), ended.alias("ended"))
         .where("started IS NOT NULL")
-        .selectExpr("*", "if(last_end.line_no > started.line_no, last_end, NULL) AS ended")
-        .selectExpr(
+        .withColumn("ended", unless_before("ended", "started"))
+        .select(
             "file_path",
             "job_id",
             "started.submission_time",
             "ended.completion_time",
-            f"{elapsed('started.submission_time', 'ended.completion_time')} AS duration_ms",
-            """CASE WHEN ended IS NULL THEN 'RUNNING' WHEN ended.failed THEN 'FAILED'
-                ELSE 'SUCCEEDED' END AS status""",
-            "coalesce(started.stages, 0) AS stage_count",
+            elapsed("started.submission_time", "ended.completion_time").alias("duration_ms"),
+            outcome("ended.failed").alias("status"),
+            or_else("started.stages", 0).alias("stage_count"),
         )
     )

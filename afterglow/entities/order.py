@@ -1,20 +1,28 @@
 """Aggregates that pick an event by its place in the log."""
 
-from afterglow.functions.expressions import listed
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from afterglow.functions.columns import aliased
 
-def last_event(condition: str, *fields: str) -> str:
-    """A struct of ``line_no`` and ``fields`` from the last event that meets ``condition``."""
-    return f"max(struct(line_no, {listed(fields)})) FILTER (WHERE {condition})"
 
+def last_event(condition: Column, *fields: str, **derived: Column) -> Column:
+    """A struct of ``line_no`` and the given fields from the last event that meets ``condition``."""
+    return F.max(F.when(condition, F.struct("line_no", *fields, *aliased(derived))))
 
-def first_event(condition: str, *fields: str) -> str:
-    return f"min(struct(line_no, {listed(fields)})) FILTER (WHERE {condition})"
 
+def first_event(condition: Column, *fields: str, **derived: Column) -> Column:
+    return F.min(F.when(condition, F.struct("line_no", *fields, *aliased(derived))))
 
-def last_line(condition: str) -> str:
-    return f"max(line_no) FILTER (WHERE {condition})"
 
+def last_line(condition: Column) -> Column:
+    return F.max(F.when(condition, F.col("line_no")))
 
-def first_line(condition: str) -> str:
-    return f"min(line_no) FILTER (WHERE {condition})"
+
+def first_line(condition: Column) -> Column:
+    return F.min(F.when(condition, F.col("line_no")))
+
+
+def unless_before(event: str, opening: str) -> Column:
+    """The picked ``event``, or null if it precedes ``opening`` and so belongs to an earlier run."""
+    return F.when(F.col(f"{event}.line_no") >= F.col(f"{opening}.line_no"), F.col(event))

@@ -1,9 +1,11 @@
 """SQL executions: the statement, its outcome and the jobs that it ran."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from afterglow.entities.order import first_event, last_event
-from afterglow.functions.expressions import named
+from afterglow.entities.jobs import outcome
+from afterglow.entities.order import first_event, last_event, unless_before
+from afterglow.functions.columns import or_else
 from afterglow.functions.numbers import elapsed
 from afterglow.functions.sql_text import format_id_list, statement
 from afterglow.sources.event_fields import JOB_START, SQL_END, SQL_START
@@ -21,36 +23,43 @@ def sql_executions(events: DataFrame) -> DataFrame:
     end with one. Ends, errors and jobs logged before the opening belong to an earlier use of the
     same id and are left out.
     """
-    opening = ("statement", "description", "plan", f"if({is_kind(SQL_START)}, event_time, NULL) at")
-    executions = (
-        events.where(f"{is_kind(SQL_START, SQL_END)} AND execution_id IS NOT NULL")
-        .selectExpr("*", f"{statement('sql_text', 'description')} AS statement")
+    links = F.filter("links", lambda link: link["line_no"] >= F.col("opened.line_no"))
+    executions = _opened_and_ended(events).join(_job_links(events), list(EXECUTION), "left")
+    return executions.select(
+        *EXECUTION,
+        F.col("opened.statement").alias("sql_text"),
+        "opened.description",
+        F.col("opened.plan").alias("physical_plan_description"),
+        or_else("opened.start_time", 0).alias("start_time"),
+        F.col("ended.event_time").alias("end_time"),
+        elapsed("opened.start_time", "ended.event_time").alias("duration_ms"),
+        format_id_list(F.sort_array(links["job_id"])).alias("job_ids"),
+        outcome("ended.failed").alias("status"),
+        unless_before("last_error", "opened")["text"].alias("error_message"),
+    )
+
+
+def _opened_and_ended(events: DataFrame) -> DataFrame:
+    is_start, is_end = is_kind(SQL_START), is_kind(SQL_END)
+    has_statement, has_error = F.isnotnull("statement"), F.isnotnull("error")
+    opening = ("statement", "description", "plan", "start_time")
+    opened = F.coalesce(
+        last_event(is_start & has_statement, *opening),
+        first_event(is_end & has_statement, *opening),
+    )
+    error_text = F.substring("error", 1, MAX_ERROR_LENGTH)
+    return (
+        events.where((is_start | is_end) & F.isnotnull("execution_id"))
+        .withColumn("statement", statement("sql_text", "description"))
+        .withColumn("start_time", F.when(is_start, F.col("event_time")))
         .groupBy(*EXECUTION)
         .agg(
-            *named(
-                started=last_event(f"{is_kind(SQL_START)} AND statement IS NOT NULL", *opening),
-                recalled=first_event(f"{is_kind(SQL_END)} AND statement IS NOT NULL", *opening),
-                last_end=last_event(is_kind(SQL_END), "event_time", "error IS NOT NULL AS failed"),
-                last_error=last_event("error IS NOT NULL", f"left(error, {MAX_ERROR_LENGTH}) text"),
-            )
+            opened.alias("opened"),
+            last_event(is_end, "event_time", failed=has_error).alias("ended"),
+            last_event(has_error, text=error_text).alias("last_error"),
         )
-        .selectExpr("*", "coalesce(started, recalled) AS opened")
         .where("opened IS NOT NULL")
-        .selectExpr("*", "if(last_end.line_no >= opened.line_no, last_end, NULL) AS ended")
-    )
-    linked_jobs = "sort_array(filter(links, link -> link.line_no >= opened.line_no).job_id)"
-    return executions.join(_job_links(events), list(EXECUTION), "left").selectExpr(
-        *EXECUTION,
-        "opened.statement AS sql_text",
-        "opened.description",
-        "opened.plan AS physical_plan_description",
-        "coalesce(opened.at, 0) AS start_time",
-        "ended.event_time AS end_time",
-        f"{elapsed('opened.at', 'ended.event_time')} AS duration_ms",
-        f"{format_id_list(linked_jobs)} AS job_ids",
-        """CASE WHEN ended IS NULL THEN 'RUNNING' WHEN ended.failed THEN 'FAILED'
-            ELSE 'SUCCEEDED' END AS status""",
-        "if(last_error.line_no >= opened.line_no, last_error.text, NULL) AS error_message",
+        .withColumn("ended", unless_before("ended", "opened"))
     )
 
 
@@ -61,11 +70,11 @@ def _job_links(events: DataFrame) -> DataFrame:
     Repeats collapse first, so the array holds about what the ``job_ids`` column will.
     """
     return (
-        events.where(f"{is_kind(JOB_START, SQL_END)} AND execution_id IS NOT NULL")
-        .selectExpr(*EXECUTION, "line_no", "explode(coalesce(job_ids, array(job_id))) AS job_id")
+        events.where(is_kind(JOB_START, SQL_END) & F.isnotnull("execution_id"))
+        .withColumn("job_id", F.explode(F.coalesce("job_ids", F.array("job_id"))))
         .where("job_id IS NOT NULL")
         .groupBy(*EXECUTION, "job_id")
-        .agg(*named(line_no="max(line_no)"))
+        .agg(F.max("line_no").alias("line_no"))
         .groupBy(*EXECUTION)
-        .agg(*named(links="collect_list(struct(job_id, line_no))"))
+        .agg(F.collect_list(F.struct("job_id", "line_no")).alias("links"))
     )

@@ -1,12 +1,15 @@
 """Stages: the last completed attempt of each, and optionally the spread of its tasks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from afterglow.entities.jobs import outcome
 from afterglow.entities.order import last_event, last_line
-from afterglow.functions.expressions import named
-from afterglow.functions.numbers import elapsed, rounded_ratio
+from afterglow.functions.columns import or_else
+from afterglow.functions.numbers import elapsed, rounded_ratio, small_count
 from afterglow.operators.cumulative import exact_percentiles
-from afterglow.operators.joins import balanced_join
+from afterglow.operators.joins import balanced_join, union_all
+from afterglow.scratch import materialize
 from afterglow.sources.event_fields import (
     JOB_START,
     STAGE_COMPLETED,
@@ -20,43 +23,43 @@ KINDS = (STAGE_SUBMITTED, STAGE_COMPLETED, JOB_START)
 STAGE = ("file_path", "stage_id")
 ATTEMPT = (*STAGE, "attempt_id")
 
-_SKEW = rounded_ratio("max_value", "p50")
-
-# Each task statistic of a stage: the measure that it describes, and how.
-TASK_STATISTICS = {
-    "task_duration_p50": ("duration", "p50"),
-    "task_duration_p75": ("duration", "p75"),
-    "task_duration_p95": ("duration", "p95"),
-    "task_duration_max": ("duration", "max_value"),
-    "skew_factor": ("duration", _SKEW),
-    "input_skew_factor": ("input", _SKEW),
-    "peak_memory_max": ("memory", "max_value"),
-}
+# The columns of a stage that describe its tasks, and the task fields from which they are made.
+TASK_STATISTICS = (
+    "task_duration_p50",
+    "task_duration_p75",
+    "task_duration_p95",
+    "task_duration_max",
+    "skew_factor",
+    "input_skew_factor",
+    "peak_memory_max",
+)
+TASK_FIELDS = ("stage_id", "attempt_id", "launch_time", "finish_time", "input_bytes", "peak_memory")
 
 
 def stages(events: DataFrame, with_task_statistics: bool = False) -> DataFrame:
     """One row per log and completed stage. Statistics of tasks that were not read are 0."""
-    attempts = _final_attempts(events)
-    statistics = [f"0 AS {name}" for name in TASK_STATISTICS]
+    runs = _final_runs(events)
+    statistics = [F.lit(0).alias(name) for name in TASK_STATISTICS]
     if with_task_statistics:
-        attempts = attempts.join(_task_statistics(events, attempts), list(STAGE), "left")
-        statistics = [f"coalesce({name}, 0) AS {name}" for name in TASK_STATISTICS]
-    return attempts.selectExpr(
+        runs = materialize(runs, "stage-runs")
+        runs = runs.join(_task_statistics(events, runs), list(STAGE), "left")
+        statistics = [or_else(name, 0).alias(name) for name in TASK_STATISTICS]
+    return runs.select(
         *STAGE,
-        "coalesce(job.job_id, -1) AS job_id",
-        "coalesce(opening.stage_name, concat('Stage ', stage_id)) AS stage_name",
+        or_else("job.job_id", -1).alias("job_id"),
+        F.coalesce("opening.stage_name", F.concat(F.lit("Stage "), "stage_id")).alias("stage_name"),
         "opening.submission_time",
         "closing.completion_time",
-        f"{elapsed('opening.submission_time', 'closing.completion_time')} AS duration_ms",
-        "if(closing.failed, 'FAILED', 'SUCCEEDED') AS status",
+        elapsed("opening.submission_time", "closing.completion_time").alias("duration_ms"),
+        outcome("closing.failed").alias("status"),
         *(f"closing.{counter}" for counter in STAGE_COUNTERS),
-        "coalesce(try_cast(opening.num_tasks AS int), 0) AS num_tasks",
-        "coalesce(try_cast(closing.num_failed_tasks AS int), 0) AS num_failed_tasks",
+        small_count("opening.num_tasks").alias("num_tasks"),
+        small_count("closing.num_failed_tasks").alias("num_failed_tasks"),
         *statistics,
     )
 
 
-def _final_attempts(events: DataFrame) -> DataFrame:
+def _final_runs(events: DataFrame) -> DataFrame:
     """Per stage, the events that open and close its last completed run, and its job.
 
     The same attempt may complete more than once. Its last run then begins after the completion
@@ -64,59 +67,69 @@ def _final_attempts(events: DataFrame) -> DataFrame:
     """
     completed = is_kind(STAGE_COMPLETED)
     last_completions = (
-        events.where(f"{completed} AND stage_id IS NOT NULL")
+        events.where(completed & F.isnotnull("stage_id"))
         .groupBy(*STAGE)
-        .agg(*named(attempt_id="max_by(attempt_id, line_no)", closed_at="max(line_no)"))
+        .agg(F.max_by("attempt_id", "line_no").alias("attempt_id"), F.max("line_no").alias("end"))
     )
     lifecycle = events.where(is_kind(STAGE_SUBMITTED, STAGE_COMPLETED))
-    of_attempt = balanced_join(lifecycle, last_completions, ATTEMPT).where("line_no <= closed_at")
-    listings = events.where(f"{is_kind(JOB_START)} AND job_id IS NOT NULL").selectExpr(
-        "file_path", "line_no", "kind", "job_id", "explode(stage_ids) AS stage_id"
+    of_last_attempt = balanced_join(lifecycle, last_completions, ATTEMPT)
+    listings = events.where(is_kind(JOB_START) & F.isnotnull("job_id")).select(
+        "file_path", "line_no", "kind", "job_id", F.explode("stage_ids").alias("stage_id")
     )
     description = ("stage_name", "submission_time", "num_tasks")
-    outcome = ("completion_time", "failure_reason IS NOT NULL AS failed", "num_failed_tasks")
-    was_submitted = "coalesce(submitted.line_no > previous_end, submitted IS NOT NULL)"
+    result = ("attempt_id", "completion_time", "num_failed_tasks", *STAGE_COUNTERS)
+    submitted = F.when(_after_previous_end("submitted.line_no"), F.col("submitted"))
     return (
-        of_attempt.unionByName(listings, allowMissingColumns=True)
+        union_all([of_last_attempt.where(F.col("line_no") <= F.col("end")), listings])
         .groupBy(*STAGE)
         .agg(
-            *named(
-                submitted=last_event(is_kind(STAGE_SUBMITTED), *description),
-                recalled=last_event(completed, *description),
-                closing=last_event(completed, *outcome, *STAGE_COUNTERS, "attempt_id"),
-                previous_end=last_line(f"{completed} AND line_no < closed_at"),
-                job=last_event(is_kind(JOB_START), "job_id"),
-            )
+            last_event(is_kind(STAGE_SUBMITTED), *description).alias("submitted"),
+            last_event(completed, *description).alias("recalled"),
+            last_event(completed, *result, failed=F.isnotnull("failure_reason")).alias("closing"),
+            last_line(completed & (F.col("line_no") < F.col("end"))).alias("previous_end"),
+            last_event(is_kind(JOB_START), "job_id").alias("job"),
         )
         .where("closing IS NOT NULL")
-        .selectExpr("*", f"if({was_submitted}, submitted, recalled) AS opening")
+        .withColumn("opening", F.coalesce(submitted, "recalled"))
+        .drop("submitted", "recalled")
     )
 
 
-def _task_statistics(events: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Percentiles and skew over the tasks that ended during each stage's last run.
+def _after_previous_end(line_no: str) -> Column:
+    return F.isnull("previous_end") | (F.col(line_no) > F.col("previous_end"))
+
+
+def _task_statistics(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """Percentiles, skew and peak memory of the tasks that ended during each stage's last run.
 
     Tasks that took no time, or read nothing, say nothing about the spread of that measure.
     """
-    runs = attempts.selectExpr(
-        *STAGE, "closing.attempt_id", "previous_end", "closing.line_no AS closed_at"
+    bounds = runs.select(
+        *STAGE, "closing.attempt_id", "previous_end", F.col("closing.line_no").alias("end")
     )
-    measures = (
-        balanced_join(events.where(is_kind(TASK_END)), runs, ATTEMPT)
-        .where("line_no < closed_at AND coalesce(line_no > previous_end, true)")
-        .selectExpr(
-            *STAGE,
-            """stack(3,
-                'duration', coalesce(finish_time, 0) - coalesce(launch_time, 0),
-                'input', input_bytes,
-                'memory', peak_memory) AS (measure, amount)""",
-        )
-        .where("amount > 0 OR measure = 'memory'")
+    duration = F.try_subtract(or_else("finish_time", 0), or_else("launch_time", 0))
+    tasks = (
+        balanced_join(events.where(is_kind(TASK_END)), bounds, ATTEMPT)
+        .where(_after_previous_end("line_no") & (F.col("line_no") < F.col("end")))
+        .withColumn("duration", duration)
     )
+    amounts = tasks.unpivot(STAGE, ["duration", "input_bytes"], "measure", "amount")
+    telling = amounts.where("amount > 0")
     percents = {"p50": 50, "p75": 75, "p95": 95}
-    columns = {
-        name: f"max({statistic}) FILTER (WHERE measure = '{measure}')"
-        for name, (measure, statistic) in TASK_STATISTICS.items()
-    }
-    spreads = exact_percentiles(measures, [*STAGE, "measure"], "amount", percents)
-    return spreads.groupBy(*STAGE).agg(*named(**columns))
+    spreads = exact_percentiles(telling, [*STAGE, "measure"], "amount", percents)
+    spreads = spreads.withColumn("skew", rounded_ratio("max_value", "p50"))
+
+    def of(measure: str, statistic: str) -> Column:
+        return F.max(F.when(F.col("measure") == measure, F.col(statistic)))
+
+    return (
+        union_all([spreads, tasks.select(*STAGE, "peak_memory")])
+        .groupBy(*STAGE)
+        .agg(
+            *(of("duration", name).alias(f"task_duration_{name}") for name in percents),
+            of("duration", "max_value").alias("task_duration_max"),
+            of("duration", "skew").alias("skew_factor"),
+            of("input_bytes", "skew").alias("input_skew_factor"),
+            F.max("peak_memory").alias("peak_memory_max"),
+        )
+    )

@@ -1,34 +1,52 @@
 """Tasks: the timing and I/O of each one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from afterglow.functions.numbers import elapsed
 from afterglow.sources.event_fields import TASK_END
-from afterglow.sources.events import is_kind
+from afterglow.sources.events import decode, is_kind
 
 KINDS = (TASK_END,)
 
-TASK_DURATION = elapsed("launch_time", "finish_time")
-TASK_STATUS = """CASE WHEN killed OR end_reason = 'TaskKilled' THEN 'KILLED'
-    WHEN failed OR end_reason != 'Success' THEN 'FAILED' ELSE 'SUCCEEDED' END"""
+
+def task_duration() -> Column:
+    return elapsed("launch_time", "finish_time")
+
+
+def task_status() -> Column:
+    reason = F.col("end_reason")
+    killed = F.col("killed") | (reason == "TaskKilled")
+    failed = F.col("failed") | (reason != "Success")
+    return F.when(killed, "KILLED").when(failed, "FAILED").otherwise("SUCCEEDED")
+
+
+def shuffle_read_bytes() -> Column:
+    return F.try_add("remote_read_bytes", "local_read_bytes")
+
+
+def timed_tasks(lines: DataFrame, *fields: str) -> DataFrame:
+    """Every logged end of a task, with ``fields``, its two times and its ``duration_ms``."""
+    ends = decode(lines, KINDS, ["launch_time", "finish_time", *fields])
+    return ends.withColumn("duration_ms", task_duration())
 
 
 def task_ends(events: DataFrame) -> DataFrame:
-    """One row per logged end of a task, with its ``line_no``; a task may be logged twice."""
-    return events.where(f"{is_kind(*KINDS)} AND task_id IS NOT NULL").selectExpr(
+    """One row per logged end of a task. Where a task is logged twice, the later has precedence."""
+    return events.where(is_kind(*KINDS) & F.isnotnull("task_id")).select(
         "file_path",
-        "line_no",
+        F.col("line_no").alias("precedence"),
         "task_id",
         "stage_id",
         "executor_id",
         "host",
         "launch_time",
         "finish_time",
-        f"{TASK_DURATION} AS duration_ms",
-        f"{TASK_STATUS} AS status",
+        task_duration().alias("duration_ms"),
+        task_status().alias("status"),
         "input_bytes",
         "output_bytes",
-        "remote_read_bytes + local_read_bytes AS shuffle_read_bytes",
+        shuffle_read_bytes().alias("shuffle_read_bytes"),
         "shuffle_write_bytes",
         "gc_time",
     )

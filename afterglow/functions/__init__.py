@@ -1,6 +1 @@
-"""Scalar logic as Spark SQL text.
-
-The functions here take SQL expressions, usually column names, and return a SQL expression. One
-definition therefore serves ``selectExpr``, ``where``, ``pyspark.sql.functions.expr`` and the text
-of a stored view, and all of it runs inside the JVM.
-"""
+"""Scalar logic as Spark columns. None of it leaves the JVM."""

@@ -3,7 +3,10 @@
 import re
 from datetime import UTC, date, datetime, timedelta
 
-from afterglow.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from afterglow.functions.columns import ColumnOrName, to_column
 from afterglow.functions.numbers import DAY_MS, HOUR_MS, floor_div
 
 DAY_PATTERN = "yyyy-MM-dd"
@@ -32,42 +35,42 @@ def yesterday() -> str:
     return days_before(today(), 1)
 
 
-def in_utc(timestamp: str) -> str:
-    """A timestamp with a zone as the zone-less UTC timestamp that the tables hold."""
-    return timestamp_of_millis(f"unix_millis({timestamp})")
+def timestamp_of_millis(millis: ColumnOrName) -> Column:
+    """Epoch milliseconds as the zone-less UTC timestamp that the tables hold."""
+    return F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
-def now() -> str:
-    """The start of the running query."""
-    return in_utc("current_timestamp()")
+def in_utc(timestamp: ColumnOrName) -> Column:
+    """A timestamp with a zone as a zone-less one in UTC."""
+    return timestamp_of_millis(F.unix_millis(timestamp))
 
 
-def timestamp_of_millis(millis: str) -> str:
-    return f"(TIMESTAMP_NTZ'1970-01-01 00:00:00' + {millis} * INTERVAL '0.001' SECOND)"
+def now() -> Column:
+    """The start of the running query."""
+    return in_utc(F.current_timestamp())
 
 
-def day_of(timestamp: str) -> str:
+def day_of(timestamp: ColumnOrName) -> Column:
     """The day of a zone-less timestamp, as yyyy-MM-dd."""
-    return f"CAST(CAST({timestamp} AS date) AS string)"
+    return to_column(timestamp).cast("date").cast("string")
 
 
-def day_of_millis(millis: str) -> str:
-    return f"CAST(date_from_unix_date({floor_div(millis, DAY_MS)}) AS string)"
+def day_of_millis(millis: ColumnOrName) -> Column:
+    return F.date_from_unix_date(floor_div(millis, DAY_MS).try_cast("int")).cast("string")
 
 
-def hour_of_millis(millis: str) -> str:
-    return f"CAST(pmod({millis}, {DAY_MS}) div {HOUR_MS} AS int)"
+def hour_of_millis(millis: ColumnOrName) -> Column:
+    return (F.pmod(millis, F.lit(DAY_MS)) / HOUR_MS).cast("int")
 
 
-def falls_on(millis: str, day: str) -> str:
-    """Whether an instant lies on ``day``, which is a plain yyyy-MM-dd text."""
-    return f"{day_of_millis(millis)} = {literal(checked_day(day))}"
+def falls_on(millis: ColumnOrName, day: str) -> Column:
+    return day_of_millis(millis) == checked_day(day)
 
 
-def format_day(day: str, pattern: str) -> str:
+def format_day(day: ColumnOrName, pattern: ColumnOrName) -> Column:
     """``pattern`` with yyyy, MM and dd filled in. Other letters stand for themselves."""
-    filled = pattern
+    filled = to_column(pattern)
     for part in DAY_PATTERN.split("-"):
-        digits = f"substr({day}, {DAY_PATTERN.index(part) + 1}, {len(part)})"
-        filled = f"replace({filled}, '{part}', {digits})"
+        digits = F.substring(day, DAY_PATTERN.index(part) + 1, len(part))
+        filled = F.replace(filled, F.lit(part), digits)
     return filled

@@ -1,5 +1,10 @@
 """Durations, units and quotients."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from afterglow.functions.columns import ColumnOrName, or_else, to_column
+
 SECOND_MS = 1_000
 MINUTE_MS = 60_000
 HOUR_MS = 3_600_000
@@ -8,26 +13,46 @@ MEGABYTE = 1024**2
 GIGABYTE = 1024**3
 
 
-def elapsed(start: str, end: str) -> str:
+def elapsed(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The time from ``start`` to ``end``; 0 if either is unknown or the clock ran backwards."""
-    return f"greatest({end} - {start}, 0)"
+    return F.greatest(F.try_subtract(end, start), F.lit(0))
+
+
+def small_count(number: ColumnOrName) -> Column:
+    """``number`` for an int column; 0 if it is missing or too large to be a real count."""
+    return or_else(to_column(number).try_cast("int"), 0)
+
 
+def round_down(number: ColumnOrName, step: int) -> Column:
+    """The greatest multiple of ``step`` that does not exceed ``number``."""
+    number = to_column(number)
+    return number - F.pmod(number, F.lit(step))
 
-def floor_div(number: str, divisor: int) -> str:
-    """Whole-number division towards minus infinity, exact over the whole bigint range."""
-    return f"(({number} - pmod({number}, {divisor})) div {divisor})"
 
+def floor_div(number: ColumnOrName, divisor: int) -> Column:
+    """Whole-number division towards minus infinity, without a detour through doubles."""
+    return F.call_function("div", round_down(number, divisor), F.lit(divisor))
 
-def safe_ratio(numerator: str, denominator: str) -> str:
+
+def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """The quotient, or 0 where it is undefined."""
-    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
+    return or_else(F.try_divide(numerator, denominator), 0.0)
 
 
-def rounded_ratio(numerator: str, denominator: str | int) -> str:
-    """The quotient of two whole numbers to two decimals, halves away from zero.
+def rounded_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
+    """The quotient of two whole numbers to two decimals, halves away from zero; null if undefined.
 
-    The division is done in decimals: as a double, 1005 / 1000 lies just below 1.005 and would lose
-    its half. A zero denominator gives null.
+    Scaling comes before dividing: as doubles, 100500 / 1000 is exactly 100.5, whereas 1005 / 1000
+    lies just below 1.005 and would lose its half.
     """
-    thousandths = f"CAST({numerator} AS decimal(30, 0)) * 1000 div nullif({denominator}, 0)"
-    return f"(round({thousandths}, -1) / 1000)"
+    return F.round(F.try_divide(to_column(numerator) * 100.0, denominator)) / 100
+
+
+def in_units(amount: ColumnOrName, unit: int) -> Column:
+    """``amount`` in a larger ``unit``, like milliseconds in minutes, to two decimals."""
+    return rounded_ratio(amount, F.lit(unit))
+
+
+def exceeds_share(part: ColumnOrName, whole: ColumnOrName, share: float) -> Column:
+    """Whether ``part`` is more than ``share`` of ``whole``; exactly that share is not."""
+    return safe_ratio(part, whole) > share

@@ -1,41 +1,50 @@
 """What the path of an event log says about it."""
 
-from afterglow.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from afterglow.functions.columns import ColumnOrName, to_column
 
 # Spark gives a log this ending until its application has stopped.
 IN_PROGRESS_ENDING = ".inprogress"
 
 
-def file_name(path: str) -> str:
-    return f"substring_index({path}, '/', -1)"
+def file_name(path: ColumnOrName) -> Column:
+    return F.substring_index(path, "/", -1)
 
 
-def parent_folder(path: str) -> str:
-    return f"left({path}, length({path}) - length({file_name(path)}) - 1)"
+def parent_folder(path: ColumnOrName) -> Column:
+    return F.left(path, F.length(path) - F.length(file_name(path)) - 1)
 
 
-def in_progress(path: str) -> str:
-    return f"endswith({path}, '{IN_PROGRESS_ENDING}')"
+def in_progress(path: ColumnOrName) -> Column:
+    return to_column(path).endswith(IN_PROGRESS_ENDING)
 
 
-def path_app_id(path: str) -> str:
+def path_app_id(path: ColumnOrName) -> Column:
     """The application that a log is named after: its file name without the in-progress ending."""
     name = file_name(path)
-    shortened = f"left({name}, length({name}) - {len(IN_PROGRESS_ENDING)})"
-    return f"if({in_progress(path)}, {shortened}, {name})"
+    shortened = F.left(name, F.length(name) - len(IN_PROGRESS_ENDING))
+    return F.when(in_progress(path), shortened).otherwise(name)
 
 
-def lies_under(path: str, folder: str) -> str:
-    return f"startswith({path}, concat({folder}, '/'))"
+def lies_under(path: ColumnOrName, folder: ColumnOrName) -> Column:
+    return F.startswith(path, F.concat(folder, F.lit("/")))
 
 
-def folder_depth(path: str, root: str) -> str:
+def folder_depth(path: ColumnOrName, root: ColumnOrName) -> Column:
     """The number of folders between ``root`` and the file; null for a file outside ``root``."""
-    below = f"substr({path}, length({root}) + 2)"
-    return f"if({lies_under(path, root)}, regexp_count({below}, '/'), NULL)"
+    below = F.substr(path, F.length(root) + 2)
+    return F.when(lies_under(path, root), F.regexp_count(below, F.lit("/")))
 
 
-def name_time(path: str) -> str:
+def name_time(path: ColumnOrName) -> Column:
     """The epoch milliseconds in a name like ``application_<13 digits>_<number>``, else null."""
-    pattern = literal(r"^application_([0-9]{13})_")
-    return f"try_cast(regexp_extract({file_name(path)}, {pattern}, 1) AS bigint)"
+    return F.regexp_extract(file_name(path), "^application_([0-9]{13})_", 1).try_cast("bigint")
+
+
+def path_of_uri(uri: ColumnOrName) -> Column:
+    """A file's URI with its percent escapes undone. In a path, a plus sign stands for itself."""
+    uri = to_column(uri)
+    unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.when(uri.contains("%"), unescaped).otherwise(uri)

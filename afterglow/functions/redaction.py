@@ -2,7 +2,10 @@
 
 from dataclasses import dataclass
 
-from afterglow.functions.expressions import any_of, literal, one_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from afterglow.functions.columns import ColumnOrName, any_of, or_else, to_column
 
 # What the settings table holds for a secret, after a value that was cut, and for a null value.
 REDACTED = "***redacted***"
@@ -39,30 +42,34 @@ class ConfigPolicy:
         if min(self.max_configs_per_app, self.max_value_length) < 0:
             raise ValueError("max_configs_per_app and max_value_length cannot be negative")
 
-    def admits(self, key: str, category: str) -> str:
+    def admits(self, key: ColumnOrName, category: ColumnOrName) -> Column:
         """Whether a setting may be stored at all."""
+        key = to_column(key)
         switches = {"system": self.collect_system_properties, "java": self.collect_java_properties}
         left_out = [name for name, collected in switches.items() if not collected]
-        conditions = [
-            f"NOT coalesce({one_of(category, left_out)}, false)",
-            f"NOT {_on_list(key, self.deny_keys, self.deny_prefixes)}",
-        ]
+        collected = ~or_else(to_column(category).isin(left_out), False)
+        admitted = collected & ~_on_list(key, self.deny_keys, self.deny_prefixes)
         if self.allow_keys or self.allow_prefixes:
-            conditions.append(_on_list(key, self.allow_keys, self.allow_prefixes))
-        return " AND ".join(conditions)
+            admitted &= _on_list(key, self.allow_keys, self.allow_prefixes)
+        return admitted
 
-    def stored_value(self, key: str, value: str) -> str:
-        """The form in which a value is stored. Applied to its own result, it changes nothing."""
+    def is_secret(self, key: ColumnOrName) -> Column:
+        lowered = F.lower(key)
         words = self.sensitive_keywords if self.redact_sensitive_values else ()
-        secret = any_of(f"contains(lower({key}), {literal(word.lower())})" for word in words)
-        text, limit = f"coalesce({value}, '{NO_VALUE}')", self.max_value_length
-        cut = f"if(length({text}) > {limit}, concat(left({text}, {limit}), '{TRUNCATED}'), {text})"
-        return f"if({secret}, '{REDACTED}', {literal('') if self.audit_only else cut})"
+        return any_of(lowered.contains(word.lower()) for word in words)
+
+    def stored_value(self, key: ColumnOrName, value: ColumnOrName) -> Column:
+        """The form in which a value is stored. Applied to its own result, it changes nothing."""
+        masked = F.when(self.is_secret(key), REDACTED)
+        if self.audit_only:
+            return masked.otherwise("")
+        text = or_else(value, NO_VALUE)
+        cut = F.concat(text.substr(1, self.max_value_length), F.lit(TRUNCATED))
+        return masked.when(F.length(text) > self.max_value_length, cut).otherwise(text)
 
 
-def _on_list(key: str, keys: tuple[str, ...], prefixes: tuple[str, ...]) -> str:
-    starts = (f"startswith({key}, {literal(prefix)})" for prefix in prefixes)
-    return any_of([one_of(key, keys), *starts])
+def _on_list(key: Column, keys: tuple[str, ...], prefixes: tuple[str, ...]) -> Column:
+    return key.isin(list(keys)) | any_of(key.startswith(prefix) for prefix in prefixes)
 
 
 DEFAULT_POLICY = ConfigPolicy()

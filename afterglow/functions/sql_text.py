@@ -1,8 +1,12 @@
 """Recognising, normalising and picking apart the SQL that applications ran."""
 
+import re
 import string
 
-from afterglow.functions.expressions import any_of, literal, matches
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from afterglow.functions.columns import ColumnOrName, to_column
 
 # The words with which a description may begin to be taken for a statement.
 STATEMENT_KEYWORDS = """
@@ -21,67 +25,63 @@ CALL_SITE_MARKS = (
     "LAMBDA$",
 )
 
-_WHITE_SPACE = r"' \t\n\r'"
+_WHITE_SPACE = " \t\n\r"
 _SPACE = r"[ \t\n\r]"
 _WORD = "[A-Za-z0-9_]"
+_QUOTED = "'[^']*+'"
 _TABLE_NAME = rf"({_WORD}++\.{_WORD}++)"
 _INTEGER = "-?(?:0|[1-9][0-9]*+)"
 
 
-def has_text(text: str) -> str:
+def has_text(text: ColumnOrName) -> Column:
     """Whether there is more to ``text`` than white space; null for null."""
-    return matches(text, r"[^ \t\n\r]")
+    return to_column(text).rlike(r"[^ \t\n\r]")
 
 
-def looks_like_sql(description: str) -> str:
+def looks_like_sql(description: ColumnOrName) -> Column:
     """Whether an execution's description is a statement rather than a DataFrame call site."""
-    shouted = f"upper(btrim({description}, {_WHITE_SPACE}))"
-    opens_with_keyword = matches(shouted, f"^(?:{'|'.join(STATEMENT_KEYWORDS)})")
-    call_site = any_of(f"contains({shouted}, {literal(mark)})" for mark in CALL_SITE_MARKS)
-    return f"({opens_with_keyword} AND NOT {call_site})"
+    call_site = "|".join(map(re.escape, CALL_SITE_MARKS))
+    keyword = "|".join(STATEMENT_KEYWORDS)
+    shouted = F.upper(F.btrim(description, F.lit(_WHITE_SPACE)))
+    return shouted.rlike(f"(?s)^(?=(?:{keyword}))(?!.*(?:{call_site}))")
 
 
-def statement(sql_text: str, description: str) -> str:
+def statement(sql_text: ColumnOrName, description: ColumnOrName) -> Column:
     """The SQL of an execution: its explicit text, else a description that is SQL, else null."""
-    return (
-        f"CASE WHEN {has_text(sql_text)} THEN {sql_text} "
-        f"WHEN {looks_like_sql(description)} THEN {description} END"
-    )
+    sql_text, description = to_column(sql_text), to_column(description)
+    return F.when(has_text(sql_text), sql_text).when(looks_like_sql(description), description)
 
 
-def template(text: str) -> str:
+def template(text: ColumnOrName) -> Column:
     """``text`` with its literals, and lists of them, replaced by ``?``; case and spacing evened."""
-    text = _replaced(text, "'[^']*+'", "?")
-    text = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    text = _replaced(text, f"(?<!{_WORD})[0-9]++(?!{_WORD})", "?")
-    text = f"trim({_replaced(text, f'{_SPACE}+', ' ')})"
-    return _replaced(text, r"\?[?, ]*\?", "?")
+    text = F.regexp_replace(text, _QUOTED, "?")
+    text = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    text = F.regexp_replace(text, f"(?<!{_WORD})[0-9]++(?!{_WORD})", "?")
+    text = F.trim(F.regexp_replace(text, f"{_SPACE}+", " "))
+    return F.regexp_replace(text, r"\?[?, ]*\?", "?")
 
 
-def insert_target(lowered: str) -> str:
+def insert_target(lowered: ColumnOrName) -> Column:
     """The ``database.table`` that a lower-cased INSERT writes; empty for other statements."""
-    pattern = rf"^{_SPACE}*insert{_SPACE}+(?:into|overwrite){_SPACE}+(?:table{_SPACE}+)?"
-    return f"regexp_extract({lowered}, {literal(pattern + _TABLE_NAME)}, 1)"
+    opening = f"^{_SPACE}*insert{_SPACE}+(?:into|overwrite){_SPACE}+(?:table{_SPACE}+)?"
+    return F.regexp_extract(lowered, opening + _TABLE_NAME, 1)
 
 
-def source_tables(lowered: str) -> str:
-    """The ``database.table`` names that follow FROM or JOIN in a lower-cased statement."""
+def source_tables(lowered: ColumnOrName) -> Column:
+    """The distinct ``database.table`` names that follow FROM or JOIN in a lower-cased statement."""
     pattern = f"(?<!{_WORD})(?:from|join){_SPACE}++(?={_TABLE_NAME})"
-    return f"regexp_extract_all({lowered}, {literal(pattern)}, 1)"
+    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(pattern), 1))
 
 
-def format_id_list(ids: str) -> str:
-    """An array of ids as the JSON text that the tables store, like ``[2, 10]``."""
-    return f"concat('[', concat_ws(', ', CAST({ids} AS array<string>)), ']')"
+def format_id_list(ids: ColumnOrName) -> Column:
+    """An array of ids as the JSON text that the tables store, like ``[2, 10]``; null is empty."""
+    members = F.concat_ws(", ", to_column(ids).cast("array<string>"))
+    return F.concat(F.lit("["), members, F.lit("]"))
 
 
-def parse_id_list(text: str) -> str:
+def parse_id_list(text: ColumnOrName) -> Column:
     """The distinct ids in a whole JSON array of integers; null for any other text."""
     gap = f"{_SPACE}*+"
     whole_array = rf"^{gap}\[{gap}{_INTEGER}(?:{gap},{gap}{_INTEGER})*+{gap}\]{gap}\z"
-    ids = f"array_distinct(from_json({text}, 'array<bigint>'))"
-    return f"if({matches(text, whole_array)}, {ids}, NULL)"
-
-
-def _replaced(text: str, pattern: str, replacement: str) -> str:
-    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+    ids = F.array_distinct(F.from_json(text, "array<bigint>"))
+    return F.when(to_column(text).rlike(whole_array), ids)

@@ -7,111 +7,130 @@ against the size and the starting hour of the application.
 """
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterglow.defaults import RUN_DATE
+from afterglow.functions.columns import or_else
 from afterglow.functions.dates import checked_day, first_of_month
-from afterglow.functions.expressions import listed, literal, named
-from afterglow.functions.numbers import DAY_MS
+from afterglow.functions.numbers import DAY_MS, MINUTE_MS
 from afterglow.operators.joins import balanced_join
-from afterglow.scratch import stage
+from afterglow.scratch import materialize
 from afterglow.sources.tables import Source, read_table
 from afterglow.tables import APP_KEY, APPLICATIONS
 
-CATEGORIES = ("app_name", "app_user", "cluster_name", "spark_version")
+CATEGORIES = ["app_name", "app_user", "cluster_name", "spark_version"]
 FOLDS = 5
 
-_CLOCK_ANGLE = f"pmod(start_time, {DAY_MS}) * {2 * math.pi / DAY_MS}"
-MEASURES = {
-    "log_executors": "log1p(greatest(executor_count, 0))",
-    "log_cores": "log1p(greatest(total_cores, 0))",
-    "log_memory": "log1p(greatest(total_memory_mb, 0) / 1024)",
-    "clock_sine": f"coalesce(sin({_CLOCK_ANGLE}), 0)",
-    "clock_cosine": f"coalesce(cos({_CLOCK_ANGLE}), 0)",
-}
 
-# Per model family: the link that puts a mean on the model's scale, and how many runs' worth of
-# trust the overall mean gets. One run says much about a duration and little about a failure rate.
-_FAMILIES = {"binomial": ("ln({0} / (1 - {0}))", 4.0), "gaussian": ("{0}", 0.25)}
+@dataclass(frozen=True)
+class Family:
+    """A kind of model, and the ``link`` that puts a mean on its scale.
+
+    In a track record the overall mean counts as ``prior_runs`` runs. ``uninformed`` is the forecast
+    when there is nothing to learn from.
+    """
+
+    name: str
+    link: Callable[[Column], Column]
+    prior_runs: float
+    uninformed: float
+
+
+# One run says much about a duration and little about a failure rate.
+FAILURE = Family("binomial", lambda risk: F.ln(risk / (1 - risk)), prior_runs=4, uninformed=0.5)
+DURATION = Family("gaussian", lambda mean: mean, prior_runs=0.25, uninformed=math.log(MINUTE_MS))
 
 
 def predict_app_failure(
     spark: SparkSession, source: Source, *, score_from: str = first_of_month(RUN_DATE)
 ) -> DataFrame:
     """Learn from the days before ``score_from``, and give each later run its risk of failing."""
-    examples = (
-        read_table(spark, source, APPLICATIONS)
-        .where("status IN ('FINISHED', 'FAILED')")
-        .selectExpr("*", "if(status = 'FAILED', 1D, 0D) AS label")
-    )
-    return _forecast(examples, score_from, "binomial", uninformed=0.5).selectExpr(
-        *APP_KEY, "status = 'FAILED' AS failed", "forecast AS failure_risk"
-    )
+    failed = F.col("status") == "FAILED"
+    ended = read_table(spark, source, APPLICATIONS).where("status IN ('FINISHED', 'FAILED')")
+    scored = _forecast(ended.withColumn("label", failed.cast("double")), score_from, FAILURE)
+    return scored.select(*APP_KEY, failed.alias("failed"), F.col("forecast").alias("failure_risk"))
 
 
 def predict_app_duration(
     spark: SparkSession, source: Source, *, score_from: str = first_of_month(RUN_DATE)
 ) -> DataFrame:
-    """Learn from the days before ``score_from``, and forecast each later finished run's duration."""
-    examples = (
-        read_table(spark, source, APPLICATIONS)
-        .where("status = 'FINISHED' AND duration_ms > 0")
-        .selectExpr("*", "ln(duration_ms) AS label")
-    )
-    return _forecast(examples, score_from, "gaussian", uninformed=math.log(60_000)).selectExpr(
-        *APP_KEY, "duration_ms", "exp(forecast) AS predicted_ms"
-    )
+    """Learn from the days before ``score_from``, and forecast how long each later run takes."""
+    runs = read_table(spark, source, APPLICATIONS).where("status = 'FINISHED' AND duration_ms > 0")
+    scored = _forecast(runs.withColumn("label", F.ln("duration_ms")), score_from, DURATION)
+    return scored.select(*APP_KEY, "duration_ms", F.exp("forecast").alias("predicted_ms"))
 
 
-def _forecast(examples: DataFrame, score_from: str, family: str, uninformed: float) -> DataFrame:
+def _forecast(examples: DataFrame, score_from: str, family: Family) -> DataFrame:
     """The examples from ``score_from`` on, with a ``forecast`` of their ``label``.
 
     Only the labels of earlier examples are used, and no forecast lies outside their range.
     """
-    is_past = f"dt < {literal(checked_day(score_from))}"
-    past, later = examples.where(is_past), examples.where(f"NOT {is_past}")
-    count, mean, low, high = past.selectExpr(
-        "count(*)", "avg(label)", "min(label)", "max(label)"
-    ).first()
+    is_past = F.col("dt") < checked_day(score_from)
+    summary = (F.count("*"), F.avg("label"), F.min("label"), F.max("label"))
+    count, mean, low, high = examples.where(is_past).agg(*summary).first()
     if low == high:
-        return later.selectExpr("*", f"{low if count else uninformed}D AS forecast")
+        constant = F.lit(low if count else family.uninformed)
+        return examples.where(~is_past).withColumn("forecast", constant)
 
     # A past run must not see its own label in its track record, so it sees only the other folds.
-    folded = examples.selectExpr("*", f"if({is_past}, pmod(xxhash64(app_id), {FOLDS}), -1) AS fold")
-    described = stage(_with_track_records(folded, family, mean), "features")
-    inputs = [*(f"{category}_record" for category in CATEGORIES), *MEASURES]
+    # Later runs are in a fold of their own, and see all of the past.
+    fold = F.when(is_past, F.pmod(F.hash("app_id"), F.lit(FOLDS))).otherwise(FOLDS)
+    folded = examples.withColumn("fold", fold)
+    records = materialize(_track_records(folded.where(is_past), family, mean), "track-records")
+    measures = _measures()
+    described = materialize(_with_records(folded, records).withColumns(measures), "features")
+
+    inputs = [*(f"{category}_record" for category in CATEGORIES), *measures]
     vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(described)
-    learner = GeneralizedLinearRegression(family=family, regParam=2 / count, maxIter=10, tol=1e-3)
-    model = learner.fit(vectors.where(is_past))
-    return model.transform(vectors.where(f"NOT {is_past}")).selectExpr(
-        "*", f"round(least(greatest(prediction, {low}D), {high}D), 9) AS forecast"
+    learner = GeneralizedLinearRegression(
+        family=family.name, regParam=2 / count, maxIter=10, tol=1e-3
     )
+    scored = learner.fit(vectors.where(is_past)).transform(vectors.where(~is_past))
+    in_range = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))
+    # The last digits depend on the order in which tasks finish.
+    return scored.withColumn("forecast", F.round(in_range, 9))
+
 
+def _measures() -> dict[str, Column]:
+    clock_angle = F.pmod("start_time", F.lit(DAY_MS)) * (2 * math.pi / DAY_MS)
+    return {
+        "log_executors": F.log1p(F.greatest("executor_count", F.lit(0))),
+        "log_cores": F.log1p(F.greatest("total_cores", F.lit(0))),
+        "log_memory": F.log1p(F.greatest("total_memory_mb", F.lit(0)) / 1024),
+        "clock_sine": or_else(F.sin(clock_angle), 0),
+        "clock_cosine": or_else(F.cos(clock_angle), 0),
+    }
 
-def _with_track_records(examples: DataFrame, family: str, mean: float) -> DataFrame:
-    """Add the measures, and per category how far its value's past labels lie from the mean."""
-    link, prior_runs = _FAMILIES[family]
-    pairs = listed(f"'{category}', {category}" for category in CATEGORIES)
 
-    def record(fold: int) -> str:
-        others = f"FILTER (WHERE fold != {fold})"
-        excess = f"coalesce(sum(label - {mean}D) {others}, 0)"
-        shrunk = f"({mean}D + {excess} / (count(*) {others} + {prior_runs}D))"
-        return f"{link.format(shrunk)} - {link.format(f'{mean}D')}"
+def _track_records(past: DataFrame, family: Family, mean: float) -> DataFrame:
+    """Per category and value, how far its labels lie from the mean, without each fold in turn."""
 
-    records = stage(
-        examples.where("fold >= 0")
-        .selectExpr("fold", "label", f"stack({len(CATEGORIES)}, {pairs}) AS (category, value)")
+    def without(fold: int) -> Column:
+        excess = F.when(F.col("fold") != fold, F.col("label") - mean)
+        shrunk = mean + or_else(F.sum(excess), 0) / (F.count(excess) + family.prior_runs)
+        return family.link(shrunk) - family.link(F.lit(mean))
+
+    return (
+        past.unpivot(["fold", "label"], CATEGORIES, "category", "value")
         .groupBy("category", "value")
-        .agg(*named(by_fold=f"array({listed(map(record, range(-1, FOLDS)))})")),
-        "track-records",
+        .agg(F.array(*map(without, range(FOLDS + 1))).alias("by_fold"))
     )
+
+
+def _with_records(examples: DataFrame, records: DataFrame) -> DataFrame:
+    """Add each category's track record; a value that is null or was never seen gets 0."""
     for category in CATEGORIES:
-        lookup = records.where(f"category = '{category}'").selectExpr(f"value {category}", "by_fold")
-        examples = balanced_join(examples, lookup, [category], "left").selectExpr(
-            "* EXCEPT (by_fold)", f"coalesce(by_fold[fold + 1], 0) AS {category}_record"
+        of_category = records.where(F.col("category") == category)
+        lookup = of_category.select(F.col("value").alias(category), "by_fold")
+        examples = (
+            balanced_join(examples, lookup, [category], "left")
+            .withColumn(f"{category}_record", or_else(F.get("by_fold", "fold"), 0))
+            .drop("by_fold")
         )
-    return examples.selectExpr("*", *(f"{value} AS {name}" for name, value in MEASURES.items()))
+    return examples

@@ -3,9 +3,9 @@
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import named
-from afterglow.scratch import stage_and_count
+from afterglow.scratch import materialize_and_count
 from afterglow.session import for_each
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import APP_KEY, STAGES
@@ -32,14 +32,14 @@ def learn_workload_profiles(
     Of several runs from different seeds the tightest is kept. Profiles are numbered from the
     lightest to the heaviest.
     """
-    totals = {
-        name: f"log1p(sum(CAST(greatest({column}, 0) AS decimal(20, 0))))"
+    coordinates = (
+        F.log1p(F.sum(F.greatest(column, F.lit(0)).cast("decimal(20, 0)"))).alias(name)
         for name, column in DIMENSIONS.items()
-    }
-    apps = read_table(spark, source, STAGES, scope).groupBy(*APP_KEY).agg(*named(**totals))
-    apps, count = stage_and_count(apps, "workloads")
+    )
+    apps = read_table(spark, source, STAGES, scope).groupBy(*APP_KEY).agg(*coordinates)
+    apps, count = materialize_and_count(apps, "workloads")
     if not count:
-        return apps.selectExpr("*", "0 AS profile")
+        return apps.withColumn("profile", F.lit(0))
 
     points = VectorAssembler(inputCols=[*DIMENSIONS], outputCol="features").transform(apps)
     model = _tightest(points, restarts, k=profiles, tol=0.01)
@@ -48,8 +48,8 @@ def learn_workload_profiles(
         model = _tightest(points, restarts, k=profiles, initSteps=2 * profiles)
     weights = [center.sum() for center in model.clusterCenters()]
     lightest_first = sorted(range(len(weights)), key=weights.__getitem__)
-    number = f"array_position(array({', '.join(map(str, lightest_first))}), prediction) - 1"
-    return model.transform(points).selectExpr(*apps.columns, f"CAST({number} AS int) AS profile")
+    number = F.array_position(F.lit(lightest_first), F.col("prediction")) - 1
+    return model.transform(points).select(*apps.columns, number.cast("int").alias("profile"))
 
 
 def _tightest(points: DataFrame, restarts: int, **settings) -> KMeansModel:

@@ -2,9 +2,11 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import listed, named
+from afterglow.functions.columns import or_else
+from afterglow.functions.numbers import floor_div
 
 
 def with_running_total(
@@ -16,32 +18,36 @@ def with_running_total(
     of ``2 ** block_bits``, which bounds the rows that one window sorts. Each block starts from the
     sum of the blocks before it, and only these block sums of a group meet in one task.
     """
-    keys = listed(group)
-    blocked = tally.selectExpr("*", f"coalesce(shiftright({position}, {block_bits}), 0) AS _block")
+    # A nullable block would get a null check on one side of the join only. The two sides could
+    # then not share the shuffle that makes the tally, and would each compute it.
+    blocked = tally.withColumn("_block", or_else(F.shiftright(position, block_bits), 0))
+    all_blocks = Window.partitionBy(*group)
     blocks = (
         blocked.groupBy(*group, "_block")
-        .agg(*named(_sum=f"sum({amount})"))
-        .selectExpr(
+        .agg(F.sum(amount).alias("_sum"))
+        .select(
             *group,
             "_block",
-            f"sum(_sum) OVER (PARTITION BY {keys} ORDER BY _block) - _sum AS _carried",
-            f"sum(_sum) OVER (PARTITION BY {keys}) AS grand_total",
+            (F.sum("_sum").over(all_blocks.orderBy("_block")) - F.col("_sum")).alias("_carried"),
+            F.sum("_sum").over(all_blocks).alias("grand_total"),
         )
     )
-    in_block = f"sum({amount}) OVER (PARTITION BY {keys}, _block ORDER BY {position})"
-    return blocked.join(blocks, [*group, "_block"]).selectExpr(
-        "* EXCEPT (_block, _carried)", f"_carried + {in_block} AS running_total"
+    within_block = F.sum(amount).over(Window.partitionBy(*group, "_block").orderBy(position))
+    return (
+        blocked.join(blocks, [*group, "_block"])
+        .withColumn("running_total", F.col("_carried") + within_block)
+        .drop("_block", "_carried")
     )
 
 
-def upper_rank(count: str, percent: int) -> str:
+def upper_rank(count: Column, percent: int) -> Column:
     """The zero-based index ``floor(n * p)``: of 1 to 10, the median is 6."""
-    return f"least({count} * {percent:d} div 100, {count} - 1)"
+    return F.least(floor_div(count * percent, 100), count - 1)
 
 
-def lower_rank(count: str, percent: int) -> str:
+def lower_rank(count: Column, percent: int) -> Column:
     """The zero-based index ``floor((n - 1) * p)``: of 1 to 10, the median is 5."""
-    return f"({count} - 1) * {percent:d} div 100"
+    return floor_div((count - 1) * percent, 100)
 
 
 def exact_percentiles(
@@ -49,20 +55,25 @@ def exact_percentiles(
     group: Sequence[str],
     value: str,
     percents: Mapping[str, int],
-    rank: Callable[[str, int], str] = upper_rank,
+    rank: Callable[[Column, int], Column] = upper_rank,
 ) -> DataFrame:
-    """Per group, ``value_count``, ``max_value`` and one column for each entry of ``percents``.
+    """Per group, ``value_count``, one column for each entry of ``percents``, and ``max_value``.
 
     ``value`` is a bigint column without nulls. A percentile is always one of the values, never an
     interpolation. Equal values are counted before the shuffle.
     """
-    tally = rows.groupBy(*group, value).agg(*named(_copies="count(*)"))
-    picks = {
-        name: f"min({value}) FILTER (WHERE running_total > {rank('grand_total', percent)})"
-        for name, percent in percents.items()
-    }
+
+    def percentile(percent: int) -> Column:
+        reached = F.col("running_total") > rank(F.col("grand_total"), percent)
+        return F.min(F.when(reached, F.col(value)))
+
+    tally = rows.groupBy(*group, value).count()
     return (
-        with_running_total(tally, group, value, "_copies")
+        with_running_total(tally, group, value, "count")
         .groupBy(*group)
-        .agg(*named(value_count="max(grand_total)", **picks, max_value=f"max({value})"))
+        .agg(
+            F.max("grand_total").alias("value_count"),
+            *(percentile(percent).alias(name) for name, percent in percents.items()),
+            F.max(value).alias("max_value"),
+        )
     )

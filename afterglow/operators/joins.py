@@ -1,12 +1,11 @@
 """Joins for keys that may be hot."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import listed
-
 # As a hash table of 8-byte keys, this many take some tens of megabytes on each executor.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -16,23 +15,34 @@ def balanced_join(
 ) -> DataFrame:
     """Join ``rows``, where one key may be very frequent, with a ``lookup`` of few rows per key.
 
-    Adaptive execution broadcasts a lookup that turns out small, and otherwise splits oversized
-    partitions of ``rows``. It splits only a join whose two shuffles serve nothing else, which a
-    neighbouring aggregation by the same keys prevents. Joining on a hash of the keys as well gives
-    the join shuffles of its own, and lets its sort compare numbers instead of long, similar paths.
+    Adaptive execution broadcasts a lookup that it has measured to be small, and otherwise splits
+    oversized partitions of ``rows``. It splits only a join whose two shuffles serve nothing else,
+    which a neighbouring aggregation by the same keys prevents. Joining on a hash of the keys as
+    well gives the join shuffles of its own, and lets its sort compare numbers instead of long,
+    similar paths.
     """
-    hashed = f"xxhash64({listed(keys)}) AS _key_hash"
-    left, right = rows.selectExpr("*", hashed), lookup.selectExpr("*", hashed)
+    key_hash = F.xxhash64(*keys)
+    left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
-def thin_out(rows: DataFrame, wanted: DataFrame, wanted_count: int, key: str) -> DataFrame:
-    """Drop early, without a shuffle, rows whose ``key`` is not among the ``wanted`` ones.
+def thin_out(rows: DataFrame, wanted: DataFrame, wanted_count: int, *keys: str) -> DataFrame:
+    """Drop early, without a shuffle, rows whose ``keys`` are not among the ``wanted`` ones.
 
     This only saves work: with too many wanted keys to broadcast nothing is dropped, so an exact
     join has to follow. ``wanted_count`` is at least the number of rows in ``wanted``.
     """
     if wanted_count > MAX_BROADCAST_KEYS:
         return rows
-    hashes = F.broadcast(wanted.selectExpr(f"xxhash64({key}) AS _wanted"))
-    return rows.join(hashes, F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
+    key_hash = F.xxhash64(*keys)
+    hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
+    return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+
+
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all ``parts``, matched by column name; what a part lacks is null.
+
+    Aggregating such a union by a key does the work of an outer join in one shuffle, and lets the
+    rows of a hot key collapse before it.
+    """
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -3,8 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-
-from afterglow.functions.expressions import listed, named
+from pyspark.sql import functions as F
 
 
 def latest_per_key(
@@ -14,9 +13,9 @@ def latest_per_key(
 
     Ties go to the row that is greatest in its other columns, left to right, null being lowest, so
     the choice never depends on row order. It is an aggregation: copies of a hot key collapse
-    before the shuffle.
+    before the shuffle. The result lists ``key`` first, then ``by``, then the other columns.
     """
-    columns = rows.columns
-    compared = [*by, *(name for name in columns if name not in (*key, *by))]
-    winners = rows.groupBy(*key).agg(*named(_row=f"max(struct({listed(compared)}))"))
-    return winners.selectExpr(*(name if name in key else f"_row.{name}" for name in columns))
+    others = (name for name in rows.columns if name not in (*key, *by))
+    # This aggregation sorts by its keys, and tells hashes apart much faster than similar texts.
+    groups = rows.groupBy(F.xxhash64(*key), *key)
+    return groups.agg(F.max(F.struct(*by, *others)).alias("_row")).select(*key, "_row.*")

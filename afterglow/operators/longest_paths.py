@@ -1,12 +1,15 @@
 """Longest paths in acyclic graphs whose edges run from smaller to larger node ids."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import named
-from afterglow.operators.joins import balanced_join
-from afterglow.scratch import stage, stage_and_count
+from afterglow.operators.joins import balanced_join, union_all
+from afterglow.scratch import materialize, materialize_and_count
 
-_SOLVED = (
+_NODE = ("graph", "node")
+_BLOCK = ("graph", "block")
+_SWEPT = (
     "graph string, block bigint, node bigint, parents array<bigint>, weight bigint, "
     "length bigint, depth int"
 )
@@ -21,60 +24,74 @@ def longest_paths(nodes: DataFrame, block_bits: int = 16) -> DataFrame:
 
     Ids are a topological order, so one sweep solves a block of ``2 ** block_bits`` consecutive
     ids, and a task never holds more than one block. Most graphs fit in a block and are done after
-    one shuffle. Larger ones pass results along the edges between their blocks, and are swept again
-    until no chain grows.
+    one shuffle. Larger ones pass results along the edges between their blocks.
     """
-    outside_parents = f"filter(parents, parent -> shiftright(parent, {block_bits}) != block)"
-    unsolved = nodes.selectExpr(
+    unsolved = nodes.select(
         "graph",
-        f"shiftright(node, {block_bits}) AS block",
+        F.shiftright("node", block_bits).alias("block"),
         "node",
-        "coalesce(filter(parents, parent -> parent < node), array()) AS parents",
+        F.filter("parents", lambda parent: parent < F.col("node")).alias("parents"),
         "weight",
-        "weight AS length",
-        "1 AS depth",
+        F.col("weight").alias("length"),
+        F.lit(1).alias("depth"),
     )
-    solved, crossings = stage_and_count(_sweep(unsolved), "paths", f"size({outside_parents}) > 0")
+    outside = F.filter("parents", lambda parent: F.shiftright(parent, block_bits) != F.col("block"))
+    solved, crossings = materialize_and_count(_sweep(unsolved), "paths", F.array_size(outside) > 0)
     if crossings:
-        edges = solved.selectExpr("graph", "node", f"explode({outside_parents}) AS parent")
-        edges = stage(edges, "block-edges")
-        spanning = edges.select("graph").distinct()
-        settled = _settle(balanced_join(solved, spanning, ["graph"], "left_semi"), edges)
-        solved = balanced_join(solved, spanning, ["graph"], "left_anti").unionByName(settled)
-    return solved.selectExpr("graph", "node", "weight", "length", "depth")
+        edges = solved.select(*_NODE, "block", F.explode(outside).alias("parent"))
+        solved = _carry_over(solved, materialize(edges, "block-edges"))
+    return solved.select(*_NODE, "weight", "length", "depth")
 
 
-def _settle(solved: DataFrame, edges: DataFrame) -> DataFrame:
-    """Carry chains over ``edges``, which join different blocks, until none gets longer."""
+def _carry_over(solved: DataFrame, edges: DataFrame) -> DataFrame:
+    """Extend chains over ``edges`` between blocks, one crossing per pass.
+
+    A pass sweeps only the blocks that the previous pass has an edge into. Edges lead to later
+    blocks, so the wave moves on and ends; it ends sooner once it lengthens no chain.
+    """
+    waves = [solved]
+    best = None
     while True:
-        ends = solved.selectExpr("graph", "node AS parent", "length", "depth")
-        offers = (
-            balanced_join(edges, ends, ["graph", "parent"])
-            .groupBy("graph", "node")
-            .agg(*named(parent_length="max(length)", parent_depth="max(depth)"))
+        ends = waves[-1].select("graph", F.col("node").alias("parent"), "length", "depth")
+        offers = balanced_join(edges, ends, ["graph", "parent"]).withColumn("fresh", F.lit(True))
+        known = [] if best is None else [best.withColumn("fresh", F.lit(False))]
+        best, improved = materialize_and_count(_best_offers([*known, offers]), "offers", "fresh")
+        if not improved:
+            break
+        reached = balanced_join(solved, best.where("fresh").select(*_BLOCK).distinct(), _BLOCK)
+        entered = best.select(*_NODE, F.struct("length", "depth").alias("offer"))
+        seeded = reached.join(entered, list(_NODE), "left").withColumns(
+            {
+                "length": F.greatest("length", F.col("offer.length") + F.col("weight")),
+                "depth": F.greatest("depth", F.col("offer.depth") + 1),
+            }
         )
-        extended = solved.join(offers, ["graph", "node"], "left").selectExpr(
-            "graph",
-            "block",
-            "node",
-            "parents",
-            "weight",
-            "greatest(length, parent_length + weight) AS length",
-            "greatest(depth, parent_depth + 1) AS depth",
-            "parent_length + weight > length OR parent_depth + 1 > depth AS grew",
+        waves.append(materialize(_sweep(seeded.select(*solved.columns)), "paths"))
+    longest = (F.max(name).alias(name) for name in ("weight", "length", "depth"))
+    return union_all(waves).groupBy(*_NODE).agg(*longest)
+
+
+def _best_offers(offers: list[DataFrame]) -> DataFrame:
+    """The longest and deepest chain offered to each node; ``fresh`` if a fresh offer raised one."""
+
+    def raised(measure: str) -> Column:
+        return ~F.max(F.struct(measure, (~F.col("fresh")).alias("known")))["known"]
+
+    return (
+        union_all(offers)
+        .groupBy(*_NODE, "block")
+        .agg(
+            F.max("length").alias("length"),
+            F.max("depth").alias("depth"),
+            (raised("length") | raised("depth")).alias("fresh"),
         )
-        extended, grown = stage_and_count(extended, "paths", "grew")
-        if not grown:
-            return solved
-        solved = stage(_sweep(extended.drop("grew")), "paths")
+    )
 
 
 def _sweep(nodes: DataFrame) -> DataFrame:
     """Extend the chains known so far along the edges inside each block."""
 
     def sweep_blocks(batches):
-        import pyarrow as pa
-
         current_block, reached = None, {}
         for batch in batches:
             lengths, depths = [], []
@@ -82,7 +99,7 @@ def _sweep(nodes: DataFrame) -> DataFrame:
             for graph, block, node, parents, weight, length, depth in zip(*columns, strict=True):
                 if (graph, block) != current_block:
                     current_block, reached = (graph, block), {}
-                for parent_length, parent_depth in filter(None, map(reached.get, parents)):
+                for parent_length, parent_depth in filter(None, map(reached.get, parents or ())):
                     length = max(length, parent_length + weight)
                     depth = max(depth, parent_depth + 1)
                 reached[node] = length, depth
@@ -91,5 +108,5 @@ def _sweep(nodes: DataFrame) -> DataFrame:
             results = [pa.array(lengths, pa.int64()), pa.array(depths, pa.int32())]
             yield pa.record_batch(batch.columns[:-2] + results, names=batch.schema.names)
 
-    in_order = nodes.repartition("graph", "block").sortWithinPartitions("graph", "node")
-    return in_order.mapInArrow(sweep_blocks, _SOLVED)
+    in_order = nodes.repartition(*_BLOCK).sortWithinPartitions(*_NODE)
+    return in_order.mapInArrow(sweep_blocks, _SWEPT)

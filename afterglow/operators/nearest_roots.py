@@ -1,10 +1,10 @@
 """Distance from the nearest root in a directed graph that may have cycles and very long chains."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import named
-from afterglow.operators.joins import balanced_join
-from afterglow.scratch import stage, stage_and_count
+from afterglow.operators.joins import balanced_join, union_all
+from afterglow.scratch import materialize, materialize_and_count
 
 _JUMPS_PER_PASS = 3
 
@@ -19,62 +19,71 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
     has no parent or several. Pointer jumping finds the anchors in a number of passes that is
     logarithmic in the length of the chain. The search proper then visits anchors only.
     """
-    edges = stage(edges.select("parent", "node").distinct(), "edges")
+    edges = materialize(edges.select("parent", "node").distinct(), "edges")
     nodes = _anchored(edges)
-    above = nodes.where("anchored").selectExpr("node AS parent", "anchor", "distance + 1 AS distance")
+    above = nodes.where("anchored").select(
+        F.col("node").alias("parent"), "anchor", (F.col("distance") + 1).alias("distance")
+    )
     into_anchors = balanced_join(edges, nodes.where("distance = 0"), ["node"], "left_semi")
-    shortcuts = stage(balanced_join(into_anchors, above, ["parent"]).drop("parent"), "shortcuts")
-    roots = nodes.where("is_root").selectExpr("node AS anchor", "0L AS hops", "node AS root")
-    return balanced_join(nodes, _search(roots, shortcuts), ["anchor"], "left").selectExpr(
-        "node", "CAST(hops + distance AS int) AS hops", "root"
+    shortcuts = materialize(balanced_join(into_anchors, above, ["parent"]), "shortcuts")
+    roots = nodes.where("is_root").select(
+        "anchor", F.col("distance").alias("hops"), F.col("node").alias("root")
+    )
+    return balanced_join(nodes, _search(roots, shortcuts), ["anchor"], "left").select(
+        "node", (F.col("hops") + F.col("distance")).cast("int").alias("hops"), "root"
     )
 
 
 def _anchored(edges: DataFrame) -> DataFrame:
     """Each node's ``anchor`` and ``distance`` below it. A loop without an entrance has none."""
+    in_chain = F.col("parents") == 1
     nodes = (
-        edges.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
+        union_all([edges, edges.select(F.col("parent").alias("node"))])
         .groupBy("node")
-        .agg(*named(parents="count(parent)", parent="min(parent)"))
-        .selectExpr(
+        .agg(F.count("parent").alias("parents"), F.min("parent").alias("parent"))
+        .select(
             "node",
-            "parents = 0 AS is_root",
-            "if(parents = 1, parent, node) AS anchor",
-            "if(parents = 1, 1L, 0L) AS distance",
-            "parents != 1 AS anchored",
+            (F.col("parents") == 0).alias("is_root"),
+            F.when(in_chain, F.col("parent")).otherwise(F.col("node")).alias("anchor"),
+            in_chain.cast("bigint").alias("distance"),
+            (~in_chain).alias("anchored"),
         )
     )
     adrift_before = None
     while True:
-        nodes, adrift = stage_and_count(nodes, "anchors", "NOT anchored")
+        nodes, adrift = materialize_and_count(nodes, "anchors", ~F.col("anchored"))
         if adrift in (0, adrift_before):
             return nodes
         adrift_before = adrift
-        onward = nodes.selectExpr("node AS anchor", "struct(anchor, distance, anchored) AS onward")
+        pointers = nodes.select("node", F.struct("anchor", "distance", "anchored").alias("onward"))
+        pointers = pointers.withColumnRenamed("node", "anchor")
         for _ in range(_JUMPS_PER_PASS):
-            nodes = balanced_join(nodes, onward, ["anchor"], "left").selectExpr(
+            nodes = balanced_join(nodes, pointers, ["anchor"], "left").select(
                 "node",
                 "is_root",
                 "onward.anchor",
-                "distance + onward.distance AS distance",
+                (F.col("distance") + F.col("onward.distance")).alias("distance"),
                 "onward.anchored",
             )
 
 
 def _search(roots: DataFrame, shortcuts: DataFrame) -> DataFrame:
     """Spread ``hops`` and ``root`` from anchors that just improved, until none improves."""
-    best = roots.selectExpr("*", "true AS improved")
+    best = roots.withColumn("improved", F.lit(True))
     while True:
-        offers = balanced_join(shortcuts, best.where("improved"), ["anchor"]).selectExpr(
-            "node AS anchor", "hops + distance AS hops", "root", "improved"
+        offers = balanced_join(shortcuts, best.where("improved"), ["anchor"]).select(
+            F.col("node").alias("anchor"),
+            (F.col("hops") + F.col("distance")).alias("hops"),
+            "root",
+            "improved",
         )
         merged = (
-            best.selectExpr("anchor", "hops", "root", "false AS improved")
+            best.withColumn("improved", F.lit(False))
             .unionByName(offers)
             .groupBy("anchor")
-            .agg(*named(best="min(struct(hops, root, improved))"))
-            .selectExpr("anchor", "best.*")
+            .agg(F.min(F.struct("hops", "root", "improved")).alias("best"))
+            .select("anchor", "best.*")
         )
-        best, improved = stage_and_count(merged, "hops", "improved")
+        best, improved = materialize_and_count(merged, "hops", "improved")
         if not improved:
             return best.drop("improved")

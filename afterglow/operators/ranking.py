@@ -2,31 +2,32 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import listed, named
-from afterglow.scratch import stage
+from afterglow.functions.columns import ColumnOrName
+from afterglow.functions.numbers import floor_div
+from afterglow.scratch import materialize
 
 # The most rows of one group that are sorted by a single task.
 MAX_WINDOW_ROWS = 200_000
 
 
-def ascending(*columns: str) -> list[str]:
-    return [f"{column} ASC NULLS LAST" for column in columns]
+def ascending(*columns: str) -> list[Column]:
+    return [F.asc_nulls_last(column) for column in columns]
 
 
-def ascending_nulls_first(*columns: str) -> list[str]:
-    return [f"{column} ASC NULLS FIRST" for column in columns]
-
-
-def highest(measure: str, *tie_breakers: str) -> list[str]:
+def highest(measure: str, *tie_breakers: str) -> list[Column]:
     """The order of a league table: ``measure`` descending, then the tie breakers, nulls last."""
-    return [f"{measure} DESC NULLS LAST", *ascending(*tie_breakers)]
+    return [F.desc_nulls_last(measure), *ascending(*tie_breakers)]
 
 
 def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], limit: int, name: str = "rank_no"
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column],
+    limit: int,
+    name: str = "rank_no",
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in the column ``name``.
 
@@ -37,18 +38,18 @@ def top_per_group(
         numbered = _number_in_window(rows, group, order, name)
     else:
         numbered = number_rows(rows, group, order, name)
-    return numbered.where(f"{name} <= {limit:d}")
+    return numbered.where(F.col(name) <= limit)
 
 
 def number_rows(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column],
     name: str = "rank_no",
     max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """All rows, numbered from 1 within each group, however large a group is."""
-    if _has_large_group(rows, group, max_window_rows):
+    if _largest_group(rows, group) > max_window_rows:
         return _number_in_slices(rows, group, order, name)
     return _number_in_window(rows, group, order, name)
 
@@ -56,8 +57,8 @@ def number_rows(
 def with_preceding(
     rows: DataFrame,
     group: Sequence[str],
-    order: Sequence[str],
-    value: str,
+    order: Sequence[Column],
+    value: ColumnOrName,
     count: int,
     name: str,
     max_window_rows: int = MAX_WINDOW_ROWS,
@@ -68,65 +69,54 @@ def with_preceding(
     ``count`` rows of the block before it.
     """
 
-    def looking_back(partition: Sequence[str], ordering: Sequence[str]) -> str:
-        frame = f"ROWS BETWEEN {count:d} PRECEDING AND 1 PRECEDING"
-        return f"collect_list({value}) OVER ({_window(partition, ordering)} {frame}) AS {name}"
+    def looking_back(window: WindowSpec) -> Column:
+        return F.collect_list(value).over(window.rowsBetween(-count, -1))
 
-    if not _has_large_group(rows, group, max_window_rows):
-        return rows.selectExpr("*", looking_back(group, order))
-    home, last_reached = f"_place div {max_window_rows}", f"(_place + {count}) div {max_window_rows}"
+    if _largest_group(rows, group) <= max_window_rows:
+        return rows.withColumn(name, looking_back(Window.partitionBy(*group).orderBy(*order)))
+    own_block = floor_div("_place", max_window_rows)
+    last_reached = floor_div(F.col("_place") + count, max_window_rows)
     return (
         _number_in_slices(rows, group, order, "_place")
-        .selectExpr("*", f"explode(sequence({home}, {last_reached})) AS _block")
-        .selectExpr("*", looking_back([*group, "_block"], ["_place"]))
-        .where(f"_block = {home}")
+        .withColumn("_block", F.explode(F.sequence(own_block, last_reached)))
+        .withColumn(name, looking_back(Window.partitionBy(*group, "_block").orderBy("_place")))
+        .where(F.col("_block") == own_block)
         .drop("_place", "_block")
     )
 
 
-def _window(group: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY {listed(group)} ORDER BY {listed(order)}"
-
-
-def _has_large_group(rows: DataFrame, group: Sequence[str], max_rows: int) -> bool:
-    (largest,) = rows.groupBy(*group).count().selectExpr("coalesce(max(count), 0)").first()
-    return largest > max_rows
+def _largest_group(rows: DataFrame, group: Sequence[str]) -> int:
+    return rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
 
 
 def _number_in_window(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str
 ) -> DataFrame:
-    return rows.selectExpr("*", f"row_number() OVER ({_window(group, order)}) AS {name}")
+    return rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
 
 
 def _number_in_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column], name: str
 ) -> DataFrame:
     """Sort into even slices, and add to each row's place in its slice the rows of earlier slices.
 
     The input partition is the last sort key, so that even identical rows spread over slices. The
-    slices are staged because their bounds come from a sample and would differ if computed again.
+    slices are written out because their bounds come from a sample and would differ if computed
+    again.
     """
-    directions = {
-        "ASC NULLS FIRST": F.asc_nulls_first,
-        "ASC NULLS LAST": F.asc_nulls_last,
-        "DESC NULLS LAST": F.desc_nulls_last,
-    }
-    terms = (term.split(" ", 1) for term in order)
-    sort_keys = [*group, *(directions[direction](column) for column, direction in terms), "_origin"]
-    placed = stage(
-        rows.selectExpr("*", "spark_partition_id() AS _origin")
+    sort_keys = [*group, *order, "_origin"]
+    sliced = (
+        rows.withColumn("_origin", F.spark_partition_id())
         .repartitionByRange(*sort_keys)
         .sortWithinPartitions(*sort_keys)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _id"),
-        "sorted",
-    ).selectExpr("*", f"struct({listed(group)}) AS _group")
-    rows_before = "sum(_rows) OVER (PARTITION BY _group ORDER BY _slice) - _rows"
+        .withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
+    placed = materialize(sliced, "sorted").withColumn("_group", F.struct(*group))
+    rows_through_slice = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_slice"))
     shifts = (
         placed.groupBy("_slice", "_group")
-        .agg(*named(_rows="count(*)", _first_id="min(_id)"))
-        .selectExpr("_slice", "_group", f"{rows_before} + 1 - _first_id AS _shift")
-    )
-    return placed.join(shifts, ["_slice", "_group"]).selectExpr(
-        *rows.columns, f"CAST(_id + _shift AS int) AS {name}"
+        .agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
+        .select("_slice", "_group", (rows_through_slice - F.col("_last_id")).alias("_shift"))
     )
+    number = (F.col("_id") + F.col("_shift")).cast("int")
+    return placed.join(shifts, ["_slice", "_group"]).select(*rows.columns, number.alias(name))

@@ -1,20 +1,20 @@
 """The daily job: from event logs to the entity tables and the ledger."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterglow.defaults import RUN_DATE
 from afterglow.entities.applications import identify
-from afterglow.entities.assembly import Extraction
+from afterglow.entities.extraction import Extraction
+from afterglow.functions.columns import count_status
 from afterglow.functions.dates import days_before, yesterday
-from afterglow.functions.expressions import named
+from afterglow.operators.joins import union_all
 from afterglow.plans.maintenance import copy_tables, rows_before_and_after
 from afterglow.plans.quarantine import FailureLimits, set_aside
-from afterglow.scratch import stage, staged
+from afterglow.scratch import materialize, materialized
 from afterglow.session import for_each
-from afterglow.sources.events import decode
 from afterglow.sources.logs import LogSource, LogTables
 from afterglow.sources.tables import EVERYTHING, Scope, Source
 from afterglow.tables import (
@@ -84,27 +84,24 @@ class LoadRun:
     def statistics(self) -> DataFrame:
         """Per cluster and day: files by outcome, whether too many failed, and rows by table."""
         counted = {_ROW_COUNT_COLUMNS[table]: rows for table, rows in self.written.items()}
-        items = [rows.selectExpr(*DAY_KEY, f"'{name}' AS item") for name, rows in counted.items()]
-        items.append(self.entries.selectExpr(*DAY_KEY, "status AS item"))
+        marked = (rows.select(*DAY_KEY, F.lit(True).alias(name)) for name, rows in counted.items())
         return (
-            reduce(DataFrame.unionByName, items)
+            union_all([self.entries.select(*DAY_KEY, "status"), *marked])
             .groupBy(*DAY_KEY)
             .agg(
-                *named(
-                    total_files="count_if(item IN ('SUCCESS', 'FAILED'))",
-                    success_files="count_if(item = 'SUCCESS')",
-                    failed_files="count_if(item = 'FAILED')",
-                    **{name: f"count_if(item = '{name}')" for name in counted},
-                )
+                F.count("status").alias("total_files"),
+                count_status("SUCCESS").alias("success_files"),
+                count_status("FAILED").alias("failed_files"),
+                *(F.count(name).alias(name) for name in counted),
             )
-            .selectExpr(
+            .select(
                 "cluster_name",
                 "dt",
                 "total_files",
                 "success_files",
                 "failed_files",
-                "100 * success_files / total_files AS success_pct",
-                f"{self.limits.rate_exceeded('failed_files', 'total_files')} AS run_failed",
+                (100 * F.col("success_files") / F.col("total_files")).alias("success_pct"),
+                self.limits.rate_exceeded("failed_files", "total_files").alias("run_failed"),
                 *counted,
             )
         )
@@ -171,9 +168,11 @@ def _load_files(
     logs: LogSource, files: DataFrame, warehouse: Warehouse, options: LoadOptions
 ) -> LoadRun:
     extraction = options.extraction
-    kinds = extraction.kinds(extraction.tables)
-    with logs.open(files, kinds) as opened, staged(decode(opened.lines, kinds), "events") as events:
-        outcomes = stage(identify(opened.files, events), "outcomes")
+    with (
+        logs.open(files, list(extraction.fields(extraction.tables))) as opened,
+        materialized(extraction.events(opened.lines, extraction.tables), "events") as events,
+    ):
+        outcomes = materialize(identify(opened.files, events), "outcomes")
         unreadable = outcomes.where("io_error IS NOT NULL")
         if options.on_file_error == "fail" and (example := unreadable.first()):
             raise LoadFailed(f"{example.file_path} could not be read: {example.io_error}")
@@ -216,7 +215,7 @@ def resume_daily_load(
     """
     if warehouse is None:
         warehouse = copy_tables(source, Warehouse.temporary(spark), [LEDGER])
-    return load(LogTables(spark, source), warehouse, scope).entries.selectExpr(
+    return load(LogTables(spark, source), warehouse, scope).entries.select(
         "file_path",
         "cluster_name",
         "dt",

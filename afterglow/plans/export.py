@@ -1,12 +1,13 @@
 """The weekly summary that is handed to people as a file."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterglow import scratch
 from afterglow.defaults import RUN_DATE
-from afterglow.functions.expressions import named
-from afterglow.functions.numbers import HOUR_MS, rounded_ratio
-from afterglow.reports.trends import FAILURE_PERCENT, recent_applications
+from afterglow.functions.columns import count_status
+from afterglow.functions.numbers import HOUR_MS, in_units, rounded_ratio
+from afterglow.reports.trends import failure_percent, recent_applications
 from afterglow.sources.tables import EVERYTHING, Scope, Source
 from afterglow.tables import DAY_KEY
 
@@ -36,22 +37,21 @@ def daily_report_export(
 
     ``folder`` must not exist yet; without one the report goes to the run's working space.
     """
+    mean_executors = rounded_ratio(F.sum("executor_count"), F.count("executor_count"))
     summary = (
         recent_applications(spark, source, scope, run_date, days)
         .groupBy(*DAY_KEY)
         .agg(
-            *named(
-                app_count="count(DISTINCT app_id)",
-                runtime_hours=rounded_ratio("sum(duration_ms)", HOUR_MS),
-                avg_executors=rounded_ratio("sum(executor_count)", "count(executor_count)"),
-                finished="count_if(status = 'FINISHED')",
-                failed="count_if(status = 'FAILED')",
-                failure_pct=FAILURE_PERCENT,
-            )
+            F.count_distinct("app_id").alias("app_count"),
+            in_units(F.sum("duration_ms"), HOUR_MS).alias("runtime_hours"),
+            mean_executors.alias("avg_executors"),
+            count_status("FINISHED").alias("finished"),
+            count_status("FAILED").alias("failed"),
+            failure_percent().alias("failure_pct"),
         )
     )
     # With one row per day and cluster, the report fits one file at any size of input.
-    report = scratch.stage(summary, "report").coalesce(1)
+    report = scratch.materialize(summary, "report").coalesce(1)
     report = report.sortWithinPartitions(*DAY_KEY, ascending=[False, True])
     target = str(folder) if folder else scratch.new_folder(spark, "export")
     report.withColumnsRenamed(HEADINGS).write.csv(target, header=True, encoding="UTF-8")

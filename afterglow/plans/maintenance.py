@@ -1,11 +1,11 @@
 """Setting up a warehouse, and repairing it after double loads."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import named
+from afterglow.operators.joins import union_all
 from afterglow.operators.latest import latest_per_key
 from afterglow.session import for_each
 from afterglow.sources.tables import EVERYTHING, Scope, Source, has_table, read_table
@@ -53,21 +53,17 @@ def rows_before_and_after(before: Source, after: Warehouse, tables: Sequence[Tab
     """Per table and day, its rows in ``before``, and its rows and data files in ``after``."""
     parts = []
     for table in tables:
-        partition = (f"'{table.name}' AS table_name", "dt")
-        old, new = read_table(after.spark, before, table), after.spark.table(after.name_of(table))
-        parts.append(old.selectExpr(*partition, "CAST(NULL AS string) AS new_file"))
-        parts.append(new.selectExpr(*partition, "_metadata.file_name AS new_file"))
+        partition = (F.lit(table.name).alias("table_name"), "dt")
+        written = after.spark.table(after.name_of(table))
+        parts.append(read_table(after.spark, before, table).select(*partition))
+        parts.append(written.select(*partition, "_metadata.file_name"))
     return (
-        reduce(DataFrame.union, parts)
-        .groupBy("table_name", "dt", "new_file")
-        .count()
+        union_all(parts)
         .groupBy("table_name", "dt")
         .agg(
-            *named(
-                rows_before="sum(if(new_file IS NULL, count, 0))",
-                rows_after="sum(if(new_file IS NULL, 0, count))",
-                file_count="CAST(count(new_file) AS int)",
-            )
+            F.count_if(F.isnull("file_name")).alias("rows_before"),
+            F.count("file_name").alias("rows_after"),
+            F.count_distinct("file_name").cast("int").alias("file_count"),
         )
     )
 
@@ -79,18 +75,20 @@ def create_warehouse(
     warehouse = warehouse or Warehouse.temporary(spark)
     set_up(warehouse)
     copy_tables(source, warehouse, HISTORY_TABLES)
-    relations = {"table": WAREHOUSE_TABLES, "view": VIEWS}
     # Each relation also gives one row without a day, so that empty ones are reported too.
-    days = " UNION ALL ".join(
-        f"""SELECT '{relation.name}' AS object_name, '{object_type}' AS object_type, dt
-        FROM (SELECT dt FROM {warehouse.name_of(relation)} UNION ALL SELECT NULL)"""
-        for object_type in relations
-        for relation in relations[object_type]
+    no_day = spark.sql("SELECT CAST(NULL AS string) AS dt")
+    days = (
+        spark.table(warehouse.name_of(relation))
+        .select("dt")
+        .union(no_day)
+        .withColumns({"object_name": F.lit(relation.name), "object_type": F.lit(object_type)})
+        for object_type, relations in {"table": WAREHOUSE_TABLES, "view": VIEWS}.items()
+        for relation in relations
     )
     return (
-        spark.sql(days)
+        union_all(days)
         .groupBy("object_name", "object_type")
-        .agg(*named(row_count="count(dt)", day_count="count(DISTINCT dt)"))
+        .agg(F.count("dt").alias("row_count"), F.count_distinct("dt").alias("day_count"))
     )
 
 
@@ -99,7 +97,7 @@ def dedup_application_partitions(spark: SparkSession, source: Source) -> DataFra
     copy = copy_tables(source, Warehouse.temporary(spark), [APPLICATIONS])
     compact(copy, copy, [APPLICATIONS])
     repaired = copy.read(APPLICATIONS)
-    return repaired.selectExpr(*APPLICATIONS.key, *APPLICATIONS.attributes, "create_time")
+    return repaired.select(*APPLICATIONS.key, *APPLICATIONS.attributes, "create_time")
 
 
 def compact_partitions(

@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import any_of, listed, named
+from afterglow.functions.columns import aliased, all_of, any_of, count_status, or_else
 from afterglow.functions.numbers import safe_ratio
-from afterglow.scratch import stage
+from afterglow.operators.joins import union_all
+from afterglow.scratch import materialize
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import APP_KEY, APPLICATIONS, DAY_KEY, FILE_KEY, LEDGER
 
@@ -39,16 +41,14 @@ class QualityRules:
         if not set(self.required_columns) <= set(APPLICATIONS.columns):
             raise ValueError(f"required_columns must be columns of {APPLICATIONS.name}")
 
-    def checks(self) -> dict[str, tuple[str, str]]:
-        """For each rule in force, what it observes and the test that this has to pass."""
-        checks = {
-            "null_check": ("incomplete_rows", "= 0"),
-            "time_validation": ("backward_rows", "= 0"),
-            "duplicate_check": ("repeated_apps", "= 0"),
-            "min_expected_records": ("app_rows", f">= {self.min_expected_records:d}"),
-            "max_failure_rate": (safe_ratio("lost_files", "files"), f"<= {self.max_failure_rate}D"),
-        }
-        return {name: checks[name] for name in self.enabled}
+    def passes(self, rule: str) -> Column:
+        """Whether the observation in the column named ``rule`` lies within that rule's limit."""
+        observed = F.col(rule)
+        if rule == "min_expected_records":
+            return observed >= self.min_expected_records
+        if rule == "max_failure_rate":
+            return observed <= self.max_failure_rate
+        return observed == 0
 
 
 DEFAULT_RULES = QualityRules()
@@ -65,20 +65,20 @@ def quality_gate(
 
     With ``rules.fail_on_issue``, a broken rule raises :class:`QualityFailure` instead.
     """
-    checks = rules.checks()
-    day_passed = " AND ".join(f"{observed} {test}" for observed, test in checks.values())
-    verdicts = listed(
-        f"'{name}', CAST({observed} AS double), {observed} {test}"
-        for name, (observed, test) in checks.items()
-    )
     applications = read_table(spark, source, APPLICATIONS, scope)
-    report = _observations(applications, read_table(spark, source, LEDGER, scope), rules).selectExpr(
-        *DAY_KEY,
-        f"stack({len(checks)}, {verdicts}) AS (rule_name, observed, passed)",
-        f"{day_passed} AS day_passed",
+    observations = _observations(applications, read_table(spark, source, LEDGER, scope), rules)
+    verdicts = (
+        F.struct(
+            F.lit(rule).alias("rule_name"),
+            F.col(rule).cast("double").alias("observed"),
+            rules.passes(rule).alias("passed"),
+        )
+        for rule in rules.enabled
     )
+    day_passed = all_of(map(rules.passes, rules.enabled)).alias("day_passed")
+    report = observations.select(*DAY_KEY, F.inline(F.array(*verdicts)), day_passed)
     if rules.fail_on_issue:
-        report = stage(report, "quality")
+        report = materialize(report, "quality")
         if broken := report.where("NOT passed").orderBy(*DAY_KEY, "rule_name").first():
             raise QualityFailure(
                 f"{broken.cluster_name} on {broken.dt} breaks {broken.rule_name}: {broken.observed}"
@@ -87,20 +87,22 @@ def quality_gate(
 
 
 def _observations(applications: DataFrame, ledger: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per day and cluster that occurs in either table, the counts on which the rules rest."""
-    incomplete = any_of(f"{column} IS NULL" for column in rules.required_columns)
-    app_counts = {
-        "app_rows": "count(*)",
-        "incomplete_rows": f"count_if({incomplete})",
-        "backward_rows": "count_if(start_time > end_time)",
-        "repeated_apps": "if(count(*) > 1, 1, 0)",
-    }
-    file_counts = {
-        "files": "1",
-        "lost_files": "if(bool_or(status = 'FAILED') AND NOT bool_or(status = 'SUCCESS'), 1, 0)",
+    """Per day and cluster that occurs in either table, a column for what each rule observes."""
+    incomplete = any_of(F.isnull(column) for column in rules.required_columns)
+    of_application = {
+        "null_check": F.count_if(incomplete),
+        "time_validation": F.count_if(F.col("start_time") > F.col("end_time")),
+        "duplicate_check": (F.count("*") > 1).cast("int"),
+        "min_expected_records": F.count("*"),
     }
-    by_app = applications.groupBy(*APP_KEY).agg(*named(**app_counts))
-    by_file = ledger.groupBy(*FILE_KEY).agg(*named(**file_counts))
-    totals = {name: f"coalesce(sum({name}), 0)" for name in (*app_counts, *file_counts)}
-    both = by_app.unionByName(by_file, allowMissingColumns=True)
-    return both.groupBy(*DAY_KEY).agg(*named(**totals))
+    lost = (count_status("FAILED") > 0) & (count_status("SUCCESS") == 0)
+    by_application = applications.groupBy(*APP_KEY).agg(*aliased(of_application))
+    by_file = ledger.groupBy(*FILE_KEY).agg(lost.alias("lost"))
+    return (
+        union_all([by_application, by_file])
+        .groupBy(*DAY_KEY)
+        .agg(
+            *(or_else(F.sum(rule), 0).alias(rule) for rule in of_application),
+            safe_ratio(F.count_if("lost"), F.count("lost")).alias("max_failure_rate"),
+        )
+    )

@@ -2,15 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import named
+from afterglow.functions.columns import or_else
+from afterglow.functions.numbers import exceeds_share
 from afterglow.operators.joins import balanced_join
 from afterglow.sources.logs import LogTables
 from afterglow.sources.tables import EVERYTHING, Scope, Source
 from afterglow.tables import DAY_KEY, FILE_KEY, QUARANTINED_FILES, QUARANTINED_LINES
 from afterglow.warehouse.catalog import Warehouse
-from afterglow.warehouse.ledger import ERROR_MESSAGE
+from afterglow.warehouse.ledger import error_message
 
 
 @dataclass(frozen=True)
@@ -27,11 +29,11 @@ class FailureLimits:
         if not 0 <= self.max_failure_rate <= 1 or self.max_failed_files < 0:
             raise ValueError("max_failure_rate must lie in 0..1 and max_failed_files be at least 0")
 
-    def rate_exceeded(self, failed: str, total: str) -> str:
-        return f"{failed} > {self.max_failure_rate}BD * {total}"
+    def rate_exceeded(self, failed: str, total: str) -> Column:
+        return exceeds_share(failed, total, self.max_failure_rate)
 
-    def exceeded(self, failed: str, total: str) -> str:
-        return f"({failed} > {self.max_failed_files} OR {self.rate_exceeded(failed, total)})"
+    def exceeded(self, failed: str, total: str) -> Column:
+        return (F.col(failed) > self.max_failed_files) | self.rate_exceeded(failed, total)
 
 
 DEFAULT_LIMITS = FailureLimits()
@@ -43,10 +45,10 @@ def set_aside(unreadable: DataFrame, lines: DataFrame, warehouse: Warehouse) ->
     The lines go to the folder of the quarantine table; the logs themselves stay where they are.
     They are raw log text and may hold secrets, so that folder needs the same protection.
     """
-    readable_part = balanced_join(lines, unreadable.selectExpr(*FILE_KEY), ["file_path"])
-    saved = warehouse.upsert(QUARANTINED_LINES, readable_part, FILE_KEY).groupBy("file_path").count()
-    details = unreadable.join(saved, "file_path", "left").selectExpr(
-        *FILE_KEY, f"{ERROR_MESSAGE} AS error_msg", "coalesce(count, 0) AS saved_lines"
+    readable_part = balanced_join(lines, unreadable.select(*FILE_KEY), ["file_path"])
+    saved = warehouse.upsert(QUARANTINED_LINES, readable_part, FILE_KEY)
+    details = unreadable.join(saved.groupBy("file_path").count(), "file_path", "left").select(
+        *FILE_KEY, error_message().alias("error_msg"), or_else("count", 0).alias("saved_lines")
     )
     return warehouse.upsert(QUARANTINED_FILES, details)
 
@@ -65,9 +67,9 @@ def quarantine_failed_files(
     with logs.open(files.where("io_error IS NOT NULL")) as (unreadable, lines):
         details = set_aside(unreadable, lines, warehouse or Warehouse.temporary(spark))
     days = files.groupBy(*DAY_KEY).agg(
-        *named(day_files="count(*)", day_failed_files="count(io_error)")
+        F.count("*").alias("day_files"), F.count("io_error").alias("day_failed_files")
     )
-    return balanced_join(details, days, DAY_KEY).selectExpr(
+    return balanced_join(details, days, DAY_KEY).select(
         "file_path",
         "cluster_name",
         "dt",
@@ -75,5 +77,5 @@ def quarantine_failed_files(
         "saved_lines",
         "day_files",
         "day_failed_files",
-        f"{limits.exceeded('day_failed_files', 'day_files')} AS over_limit",
+        limits.exceeded("day_failed_files", "day_files").alias("over_limit"),
     )

@@ -1,17 +1,16 @@
 """Loading one table by itself, for backfills. The ledger is neither consulted nor written."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterglow.entities.applications import identify
-from afterglow.entities.assembly import Extraction
+from afterglow.entities.extraction import Extraction
 from afterglow.entities.stages import TASK_STATISTICS
+from afterglow.functions.columns import or_else
 from afterglow.functions.redaction import DEFAULT_POLICY, ConfigPolicy
 from afterglow.operators.joins import balanced_join
 from afterglow.plans.maintenance import copy_tables
-from afterglow.scratch import staged
-from afterglow.sources.events import decode
+from afterglow.scratch import materialized
 from afterglow.sources.logs import LogSource, LogTables
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import (
@@ -41,10 +40,9 @@ def load_table(
 
     Returns the rows that were written.
     """
-    kinds = extraction.kinds([table])
     with (
-        logs.open(logs.pick(scope), kinds) as (files, lines),
-        staged(decode(lines, kinds), "events") as events,
+        logs.open(logs.pick(scope), list(extraction.fields([table]))) as (files, lines),
+        materialized(extraction.events(lines, [table]), "events") as events,
     ):
         return warehouse.upsert(table, extraction.rows(table, events, identify(files, events)))
 
@@ -91,7 +89,8 @@ def load_stage_task_stats(
 ) -> DataFrame:
     """Load the stage table with tasks read, and return its percentiles, skew and peak memory."""
     extraction = Extraction(task_statistics=True)
-    return _load_and_read(spark, source, scope, warehouse, STAGES, extraction, [*TASK_STATISTICS])
+    stages = _load_and_read(spark, source, scope, warehouse, STAGES, extraction)
+    return stages.select(*STAGES.key, *TASK_STATISTICS)
 
 
 def load_executors(
@@ -124,8 +123,9 @@ def load_sql_job_links(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Load the SQL table, and return the jobs that each statement ran."""
-    shown = ["job_ids", "json_array_length(job_ids) AS job_count"]
-    return _load_and_read(spark, source, scope, warehouse, SQL_EXECUTIONS, shown=shown)
+    executions = _load_and_read(spark, source, scope, warehouse, SQL_EXECUTIONS)
+    job_count = F.json_array_length("job_ids").alias("job_count")
+    return executions.select(*SQL_EXECUTIONS.key, "job_ids", job_count)
 
 
 def load_configs(
@@ -160,17 +160,16 @@ def upsert_applications(spark: SparkSession, source: Source) -> DataFrame:
     """
     copy = copy_tables(source, Warehouse.temporary(spark), [APPLICATIONS])
     written = load_table(LogTables(spark, source), copy, APPLICATIONS)
-    stored = read_table(spark, source, APPLICATIONS).selectExpr(*APP_KEY, "true AS was_stored")
-    actions = written.join(stored.distinct(), list(APP_KEY), "left").selectExpr(
-        *APP_KEY, "if(was_stored, 'updated', 'inserted') AS action"
-    )
-    return balanced_join(copy.read(APPLICATIONS), actions, APP_KEY, "left").selectExpr(
+    stored = read_table(spark, source, APPLICATIONS).groupBy(*APP_KEY).count()
+    action = F.when(F.isnull("count"), "inserted").otherwise("updated").alias("action")
+    actions = written.join(stored, list(APP_KEY), "left").select(*APP_KEY, action)
+    return balanced_join(copy.read(APPLICATIONS), actions, APP_KEY, "left").select(
         *APP_KEY,
         "app_name",
         "app_user",
         "start_time",
         "end_time",
-        "coalesce(action, 'kept') AS merge_action",
+        or_else("action", "kept").alias("merge_action"),
     )
 
 
@@ -181,8 +180,7 @@ def _load_and_read(
     warehouse: Warehouse | None,
     table: Table,
     extraction: Extraction = _USUAL,
-    shown: Sequence[str] | None = None,
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.temporary(spark)
     load_table(LogTables(spark, source), warehouse, table, scope, extraction)
-    return scope.apply(warehouse.read(table)).selectExpr(*table.key, *(shown or table.attributes))
+    return scope.apply(warehouse.read(table)).select(*table.key, *table.attributes)

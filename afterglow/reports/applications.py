@@ -1,15 +1,17 @@
 """Which applications ran on a day, for how long and for whom."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from afterglow.functions.columns import count_status, or_else
 from afterglow.functions.dates import hour_of_millis
-from afterglow.functions.expressions import named
-from afterglow.functions.numbers import HOUR_MS, MINUTE_MS, SECOND_MS, rounded_ratio
-from afterglow.operators.joins import balanced_join
+from afterglow.functions.numbers import HOUR_MS, MINUTE_MS, SECOND_MS, in_units
+from afterglow.operators.joins import balanced_join, thin_out
 from afterglow.operators.ranking import highest, number_rows
 from afterglow.reports.league import league_table
+from afterglow.scratch import materialize_and_count
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
-from afterglow.tables import APP_KEY, APPLICATIONS, CONFIGS, DAY_KEY, JOBS, SQL_EXECUTIONS
+from afterglow.tables import APP_KEY, APPLICATIONS, CONFIGS, DAY_KEY, JOBS, SQL_EXECUTIONS, Table
 from afterglow.warehouse.views import DAILY_APP_STATS, LONG_RUNNING_APPS
 
 
@@ -29,18 +31,13 @@ def day_status_summary(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Per day and cluster, distinct applications against stored rows, and totals by outcome."""
-    return (
-        read_table(spark, source, APPLICATIONS, scope)
-        .groupBy(*DAY_KEY)
-        .agg(
-            *named(
-                unique_apps="count(DISTINCT app_id)",
-                total_apps="count(*)",
-                finished="count_if(status = 'FINISHED')",
-                failed="count_if(status = 'FAILED')",
-                killed="count_if(status = 'KILLED')",
-            )
-        )
+    apps = read_table(spark, source, APPLICATIONS, scope)
+    return apps.groupBy(*DAY_KEY).agg(
+        F.count_distinct("app_id").alias("unique_apps"),
+        F.count("*").alias("total_apps"),
+        count_status("FINISHED").alias("finished"),
+        count_status("FAILED").alias("failed"),
+        count_status("KILLED").alias("killed"),
     )
 
 
@@ -51,8 +48,8 @@ def app_status_distribution(
     return (
         read_table(spark, source, APPLICATIONS, scope)
         .groupBy(*DAY_KEY, "status")
-        .agg(*named(cnt="count(*)"))
-        .selectExpr("*", "sum(cnt) OVER (PARTITION BY dt, cluster_name) AS day_total")
+        .agg(F.count("*").alias("cnt"))
+        .withColumn("day_total", F.sum("cnt").over(Window.partitionBy(*DAY_KEY)))
     )
 
 
@@ -62,9 +59,8 @@ def app_start_hour_histogram(
     """Per day and cluster, how many applications started in each UTC hour."""
     return (
         read_table(spark, source, APPLICATIONS, scope)
-        .selectExpr(*DAY_KEY, f"{hour_of_millis('start_time')} AS start_hour")
-        .groupBy(*DAY_KEY, "start_hour")
-        .agg(*named(app_count="count(*)"))
+        .groupBy(*DAY_KEY, hour_of_millis("start_time").alias("start_hour"))
+        .agg(F.count("*").alias("app_count"))
     )
 
 
@@ -72,17 +68,12 @@ def user_resource_usage(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Per day, cluster and user: applications, their mean size and their total run time."""
-    return (
-        read_table(spark, source, APPLICATIONS, scope)
-        .groupBy(*DAY_KEY, "app_user")
-        .agg(
-            *named(
-                app_count="count(DISTINCT app_id)",
-                avg_executors="avg(executor_count)",
-                avg_cores="avg(total_cores)",
-                total_runtime_hours=f"sum(duration_ms) / {HOUR_MS}",
-            )
-        )
+    apps = read_table(spark, source, APPLICATIONS, scope)
+    return apps.groupBy(*DAY_KEY, "app_user").agg(
+        F.count_distinct("app_id").alias("app_count"),
+        F.avg("executor_count").alias("avg_executors"),
+        F.avg("total_cores").alias("avg_cores"),
+        (F.sum("duration_ms") / HOUR_MS).alias("total_runtime_hours"),
     )
 
 
@@ -90,31 +81,21 @@ def latest_apps(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING, limit: int = 10
 ) -> DataFrame:
     """The most recently started applications of each day and cluster."""
-    rows = read_table(spark, source, APPLICATIONS, scope).selectExpr(
-        "*", f"{rounded_ratio('duration_ms', SECOND_MS)} AS duration_sec"
-    )
-    shown = (
-        "app_id",
-        "start_time",
-        "app_name",
-        "app_user",
-        "status",
-        "duration_sec",
-        "executor_count",
-        "total_cores",
-    )
-    return league_table(rows, "start_time", shown, limit)
+    apps = read_table(spark, source, APPLICATIONS, scope)
+    timed = apps.withColumn("duration_sec", in_units("duration_ms", SECOND_MS))
+    identity = ("app_id", "start_time", "app_name", "app_user")
+    details = ("status", "duration_sec", "executor_count", "total_cores")
+    return league_table(timed, "start_time", (*identity, *details), limit)
 
 
 def longest_apps(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING, limit: int = 20
 ) -> DataFrame:
     """The longest applications of each day and cluster."""
-    rows = read_table(spark, source, APPLICATIONS, scope).selectExpr(
-        "*", f"{rounded_ratio('duration_ms', MINUTE_MS)} AS duration_min"
-    )
+    apps = read_table(spark, source, APPLICATIONS, scope)
+    timed = apps.withColumn("duration_min", in_units("duration_ms", MINUTE_MS))
     shown = ("app_id", "app_name", "app_user", "duration_min", "status")
-    return league_table(rows, "duration_ms", shown, limit)
+    return league_table(timed, "duration_ms", shown, limit)
 
 
 def failed_apps(spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING) -> DataFrame:
@@ -123,11 +104,11 @@ def failed_apps(spark: SparkSession, source: Source, *, scope: Scope = EVERYTHIN
     failed = (
         read_table(spark, source, APPLICATIONS, scope)
         .where("status = 'FAILED'")
-        .selectExpr("*", f"{rounded_ratio('duration_ms', SECOND_MS)} AS duration_sec")
-        .selectExpr(*DAY_KEY, "duration_ms", *shown)
+        .withColumn("duration_sec", in_units("duration_ms", SECOND_MS))
+        .select(*DAY_KEY, "duration_ms", *shown)
     )
     ranked = number_rows(failed, DAY_KEY, highest("duration_ms", *shown))
-    return ranked.selectExpr(*DAY_KEY, "rank_no", *shown, "rank_no <= 100 AS top_100")
+    return ranked.select(*DAY_KEY, "rank_no", *shown, (F.col("rank_no") <= 100).alias("top_100"))
 
 
 def apps_with_failed_jobs(
@@ -142,16 +123,15 @@ def apps_with_failed_jobs(
         read_table(spark, source, JOBS, scope)
         .groupBy(*APP_KEY)
         .agg(
-            *named(
-                job_count="count(DISTINCT job_id)",
-                avg_job_duration_sec=f"avg(duration_ms) / {SECOND_MS}",
-                failures="count_if(status = 'FAILED')",
-            )
+            F.count_distinct("job_id").alias("job_count"),
+            (F.avg("duration_ms") / SECOND_MS).alias("avg_job_duration_sec"),
+            count_status("FAILED").alias("failures"),
         )
         .where("failures > 0")
     )
     apps = read_table(spark, source, APPLICATIONS, scope).groupBy(*APP_KEY, "app_name").count()
-    rows = balanced_join(apps, jobs, APP_KEY).selectExpr("*", "count * failures AS failed_jobs")
+    failed_jobs = F.col("count") * F.col("failures")
+    rows = balanced_join(apps, jobs, APP_KEY).withColumn("failed_jobs", failed_jobs)
     shown = ("app_id", "app_name", "job_count", "avg_job_duration_sec", "failed_jobs")
     return league_table(rows, "failed_jobs", shown, limit)
 
@@ -159,22 +139,25 @@ def apps_with_failed_jobs(
 def app_overview(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING, limit: int = 20
 ) -> DataFrame:
-    """The latest applications per day and cluster, with their numbers of statements and settings."""
-    apps = read_table(spark, source, APPLICATIONS, scope).selectExpr(
-        *APP_KEY,
-        "start_time",
-        "app_name",
-        "app_user",
-        "status AS app_status",
-        f"duration_ms / {MINUTE_MS} AS app_duration_minutes",
-    )
+    """The latest applications per day and cluster, with their numbers of statements and settings.
+
+    The applications are chosen first, so that only their statements and settings are shuffled.
+    """
     shown = ("app_id", "start_time", "app_name", "app_user", "app_status", "app_duration_minutes")
-    overview = league_table(apps.distinct(), "start_time", shown, limit)
-    counted = {"sql_count": SQL_EXECUTIONS, "config_count": CONFIGS}
-    for name, table in counted.items():
-        keys = read_table(spark, source, table, scope).selectExpr(*table.key).distinct()
-        counts = keys.groupBy(*APP_KEY).agg(*named(**{name: "count(*)"}))
-        overview = overview.join(counts, list(APP_KEY), "left")
-    return overview.selectExpr(
-        *DAY_KEY, "rank_no", *shown, *(f"coalesce({name}, 0) AS {name}" for name in counted)
+    apps = (
+        read_table(spark, source, APPLICATIONS, scope)
+        .withColumnRenamed("status", "app_status")
+        .withColumn("app_duration_minutes", F.col("duration_ms") / MINUTE_MS)
+        .select(*DAY_KEY, *shown)
+        .distinct()
     )
+    latest, count = materialize_and_count(league_table(apps, "start_time", shown, limit), "latest")
+
+    def with_count(overview: DataFrame, table: Table, id_column: str, name: str) -> DataFrame:
+        rows = thin_out(read_table(spark, source, table, scope), latest, count, *APP_KEY)
+        counts = rows.groupBy(*APP_KEY).agg(F.count_distinct(id_column).alias(name))
+        return overview.join(counts, list(APP_KEY), "left").withColumn(name, or_else(name, 0))
+
+    overview = with_count(latest, SQL_EXECUTIONS, "execution_id", "sql_count")
+    overview = with_count(overview, CONFIGS, "config_key", "config_count")
+    return overview.select(*latest.columns, "sql_count", "config_count")

@@ -1,31 +1,29 @@
 """Who holds the clusters' cores and memory, and when."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from afterglow.functions.columns import aliased, or_else
 from afterglow.functions.dates import day_of_millis
-from afterglow.functions.expressions import named
 from afterglow.functions.numbers import HOUR_MS, elapsed
-from afterglow.operators.cumulative import with_running_total
+from afterglow.operators.intervals import levels_over_time
 from afterglow.operators.joins import balanced_join
 from afterglow.operators.latest import latest_per_key
 from afterglow.reports.league import league_table
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import APP_KEY, APPLICATIONS, DAY_KEY, EXECUTORS
 
-# Instants are summed up in blocks of 2 ** 20 milliseconds, about 17 minutes.
-_INSTANT_BLOCK_BITS = 20
-
 
 def executor_stats_by_app(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING, limit: int = 20
 ) -> DataFrame:
     """The applications with most executors per day and cluster, and their mean executor size."""
     sizes = {
-        "executor_count": "count(DISTINCT executor_id)",
-        "avg_cores_per_executor": "avg(total_cores)",
-        "avg_memory_mb_per_executor": "avg(max_memory_mb)",
+        "executor_count": F.count_distinct("executor_id"),
+        "avg_cores_per_executor": F.avg("total_cores"),
+        "avg_memory_mb_per_executor": F.avg("max_memory_mb"),
     }
-    apps = read_table(spark, source, EXECUTORS, scope).groupBy(*APP_KEY).agg(*named(**sizes))
+    apps = read_table(spark, source, EXECUTORS, scope).groupBy(*APP_KEY).agg(*aliased(sizes))
     return league_table(apps, "executor_count", ("app_id", *sizes), limit)
 
 
@@ -36,17 +34,18 @@ def user_core_hours(spark: SparkSession, source: Source, *, scope: Scope = EVERY
     is counted as open and not charged.
     """
     apps = latest_per_key(read_table(spark, source, APPLICATIONS, scope), APP_KEY)
-    held_ms = f"CAST({elapsed('add_time', 'held_until')} AS double)"
+    executors = read_table(spark, source, EXECUTORS, scope)
+    held_ms = elapsed("add_time", "held_until").cast("double")
+    core_ms = F.sum(held_ms * or_else("total_cores", 0))
+    megabyte_ms = F.sum(held_ms * or_else("max_memory_mb", 0))
     return (
-        _holdings(spark, source, scope, apps.selectExpr(*APP_KEY, "end_time", "app_user"))
+        _holdings(executors, apps.select(*APP_KEY, "end_time", "app_user"))
         .groupBy(*DAY_KEY, "app_user")
         .agg(
-            *named(
-                executor_count="count(*)",
-                open_executors="count_if(add_time IS NULL OR held_until IS NULL)",
-                core_hours=f"sum({held_ms} * coalesce(total_cores, 0)) / {HOUR_MS}",
-                memory_gb_hours=f"sum({held_ms} * coalesce(max_memory_mb, 0)) / {HOUR_MS} / 1024",
-            )
+            F.count("*").alias("executor_count"),
+            F.count_if(F.isnull("add_time") | F.isnull("held_until")).alias("open_executors"),
+            (core_ms / HOUR_MS).alias("core_hours"),
+            (megabyte_ms / HOUR_MS / 1024).alias("memory_gb_hours"),
         )
     )
 
@@ -56,38 +55,28 @@ def cluster_peak_cores(
 ) -> DataFrame:
     """Per cluster and UTC day, the most cores that executors held at once, and when.
 
-    Each executor adds its cores at its start and takes them away at its end; the cores held are
-    the running total of these changes. Uses the newest row of each executor.
+    Uses the newest row of each executor. An application is stored under the day on which it ended,
+    however long it ran, so all days of a cluster are read whichever are asked for.
     """
-    apps = read_table(spark, source, APPLICATIONS, scope)
-    changes = (
-        _holdings(spark, source, scope, apps.groupBy(*APP_KEY).agg(*named(end_time="max(end_time)")))
-        .where("held_until > add_time AND total_cores > 0")
-        .selectExpr(
-            "cluster_name",
-            "stack(2, add_time, total_cores, held_until, -total_cores) AS (instant, cores)",
-        )
-        .groupBy("cluster_name", "instant")
-        .agg(*named(change="sum(cores)", starts="count_if(cores > 0)"))
-    )
-    return (
-        with_running_total(changes, ["cluster_name"], "instant", "change", _INSTANT_BLOCK_BITS)
+    apps = read_table(spark, source, APPLICATIONS, scope.with_history())
+    executors = read_table(spark, source, EXECUTORS, scope.with_history())
+    ends = apps.groupBy(*APP_KEY).agg(F.max("end_time").alias("end_time"))
+    held = _holdings(executors, ends).where("total_cores > 0")
+    peaks = (
+        levels_over_time(held, ["cluster_name"], "add_time", "held_until", F.col("total_cores"))
         .where("starts > 0")
-        .selectExpr("*", f"{day_of_millis('instant')} AS start_day")
-        .groupBy("cluster_name", "start_day")
+        .groupBy("cluster_name", day_of_millis("instant").alias("dt"))
         .agg(
-            *named(
-                started_executors="sum(starts)",
-                peak_cores="max(running_total)",
-                peak_time="max_by(instant, struct(running_total, -instant))",
-            )
+            F.sum("starts").alias("started_executors"),
+            F.max("level").alias("peak_cores"),
+            F.max_by("instant", F.struct("level", -F.col("instant"))).alias("peak_time"),
         )
     )
+    return scope.apply(peaks).withColumnRenamed("dt", "start_day")
 
 
-def _holdings(spark: SparkSession, source: Source, scope: Scope, apps: DataFrame) -> DataFrame:
+def _holdings(executors: DataFrame, apps: DataFrame) -> DataFrame:
     """Executors with ``held_until``: their removal or, without one, their application's end."""
-    executors = latest_per_key(read_table(spark, source, EXECUTORS, scope), EXECUTORS.key)
-    return balanced_join(executors, apps, APP_KEY, "left").selectExpr(
-        "*", "coalesce(remove_time, end_time) AS held_until"
-    )
+    newest = latest_per_key(executors, EXECUTORS.key)
+    held_until = F.coalesce("remove_time", "end_time")
+    return balanced_join(newest, apps, APP_KEY, "left").withColumn("held_until", held_until)

@@ -2,34 +2,38 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import literal, named, one_of
 from afterglow.functions.redaction import STRICT_POLICY, ConfigPolicy
 from afterglow.operators.joins import balanced_join
-from afterglow.operators.latest import latest_per_key
-from afterglow.operators.ranking import ascending_nulls_first, number_rows, with_preceding
+from afterglow.operators.ranking import ascending, number_rows, with_preceding
 from afterglow.reports.league import league_table
-from afterglow.reports.trends import RUN_ORDER, SERIES
-from afterglow.scratch import stage
+from afterglow.reports.recurring import RUN_ORDER, SERIES, named_runs
+from afterglow.scratch import materialize
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
-from afterglow.tables import APP_KEY, APPLICATIONS, CONFIGS, DAY_KEY
+from afterglow.tables import APP_KEY, CONFIGS, DAY_KEY
 
 _WATCHED_KEYS = ("spark.sql.shuffle.partitions", "spark.sql.sources.partitionOverwriteMode")
 _MEMORY_KEYS = {"executor_memory": "spark.executor.memory", "driver_memory": "spark.driver.memory"}
 
 
+def value_of(key: str) -> Column:
+    """The aggregate that picks one setting's value from a group; of several, the greatest."""
+    return F.max(F.when(F.col("config_key") == key, F.col("config_value")))
+
+
 def app_config_listing(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING, app_id: str | None = None
 ) -> DataFrame:
     """The settings of one application, or of each, numbered by category and key."""
-    rows = read_table(spark, source, CONFIGS, scope)
-    if app_id is not None:
-        rows = rows.where(f"app_id = {literal(app_id)}")
     shown = ("config_category", "config_key", "config_value")
-    order = ascending_nulls_first(*shown)
-    numbered = number_rows(rows.selectExpr(*APP_KEY, *shown), APP_KEY, order, "list_no")
-    return numbered.selectExpr(*DAY_KEY, "app_id", "list_no", *shown)
+    settings = read_table(spark, source, CONFIGS, scope).select(*APP_KEY, *shown)
+    if app_id is not None:
+        settings = settings.where(F.col("app_id") == app_id)
+    order = [F.asc_nulls_first(name) for name in shown]
+    numbered = number_rows(settings, APP_KEY, order, "list_no")
+    return numbered.select(*DAY_KEY, "app_id", "list_no", *shown)
 
 
 def apps_by_config_key(
@@ -42,8 +46,8 @@ def apps_by_config_key(
     """The applications that set one of ``keys``, and to what."""
     return (
         read_table(spark, source, CONFIGS, scope)
-        .where(one_of("config_key", keys))
-        .selectExpr(*DAY_KEY, "config_key", "app_id", "config_value")
+        .where(F.col("config_key").isin(list(keys)))
+        .select(*DAY_KEY, "config_key", "app_id", "config_value")
         .distinct()
     )
 
@@ -56,7 +60,7 @@ def config_key_usage(
         read_table(spark, source, CONFIGS, scope)
         .where("config_category = 'spark'")
         .groupBy(*DAY_KEY, "config_key")
-        .agg(*named(app_count="count(DISTINCT app_id)", total_configs="count(*)"))
+        .agg(F.count_distinct("app_id").alias("app_count"), F.count("*").alias("total_configs"))
     )
     return league_table(usage, "app_count", ("config_key", "app_count", "total_configs"), limit)
 
@@ -65,15 +69,11 @@ def memory_settings_by_app(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Each application's two memory settings side by side, as text; of several, the greatest."""
-    columns = {
-        name: f"max(config_value) FILTER (WHERE config_key = '{key}')"
-        for name, key in _MEMORY_KEYS.items()
-    }
     return (
         read_table(spark, source, CONFIGS, scope)
-        .where(f"{one_of('config_key', _MEMORY_KEYS.values())} AND config_value IS NOT NULL")
+        .where(F.col("config_key").isin(*_MEMORY_KEYS.values()) & F.isnotnull("config_value"))
         .groupBy(*DAY_KEY, "app_id")
-        .agg(*named(**columns))
+        .agg(*(value_of(key).alias(name) for name, key in _MEMORY_KEYS.items()))
     )
 
 
@@ -88,11 +88,8 @@ def sanitize_stored_configs(
     return (
         read_table(spark, source, CONFIGS, scope)
         .where(policy.admits("config_key", "config_category"))
-        .selectExpr(
-            *CONFIGS.key,
-            f"{policy.stored_value('config_key', 'config_value')} AS config_value",
-            "config_category",
-        )
+        .withColumn("config_value", policy.stored_value("config_key", "config_value"))
+        .select(*CONFIGS.key, *CONFIGS.attributes)
     )
 
 
@@ -102,39 +99,41 @@ def config_drift(spark: SparkSession, source: Source, *, scope: Scope = EVERYTHI
     Uses the newest row of each application and setting. Runs without any stored setting are passed
     over, as their settings were lost rather than removed.
     """
-    configs = read_table(spark, source, CONFIGS, scope)
-    runs = (
-        latest_per_key(read_table(spark, source, APPLICATIONS, scope), APP_KEY)
-        .where("app_name IS NOT NULL AND start_time IS NOT NULL")
-        .join(configs.selectExpr(*APP_KEY).distinct(), list(APP_KEY))
-        .selectExpr(*APP_KEY, "app_name", "start_time")
-    )
+    settings = read_table(spark, source, CONFIGS, scope.with_history())
+    runs = named_runs(spark, source, scope).select(*APP_KEY, "app_name", "start_time")
+    runs = materialize(runs.join(settings.select(*APP_KEY).distinct(), list(APP_KEY)), "runs")
+    this_run = F.struct("dt", "app_id")
+    paired = with_preceding(runs, SERIES, ascending(*RUN_ORDER), this_run, 1, "earlier")
+
     # Each comparison asks for the settings of two applications, so one join fetches both sides.
-    sides = (
-        with_preceding(stage(runs, "runs"), SERIES, RUN_ORDER, "struct(dt, app_id)", 1, "earlier")
-        .selectExpr("*", "explode(earlier) AS previous")
-        .selectExpr(
-            "cluster_name",
-            "struct(dt, app_id, app_name, previous.app_id AS previous_app_id) AS run",
-            "stack(2, true, dt, app_id, false, previous.dt, previous.app_id) AS (now, dt, app_id)",
-        )
+    previous_app_id = F.get("earlier.app_id", 0).alias("previous_app_id")
+    sides = scope.apply(paired.where(F.array_size("earlier") == 1)).select(
+        "cluster_name",
+        F.struct("dt", "app_id", "app_name", previous_app_id).alias("run"),
+        F.inline(F.array_append("earlier", this_run)),
+    )
+    is_new = (F.col("dt") == F.col("run.dt")) & (F.col("app_id") == F.col("run.app_id"))
+    stored = F.struct("create_time", F.col("config_value").alias("value"))
+    old, new = F.max(F.when(~is_new, stored)), F.max(F.when(is_new, stored))
+    change_type = (
+        F.when(F.isnull("old"), "added")
+        .when(F.isnull("new"), "removed")
+        .when(~F.equal_null("old.value", "new.value"), "changed")
     )
-    newest = "max(struct(create_time, config_value))"
     return (
-        balanced_join(configs, sides, APP_KEY)
-        .groupBy("cluster_name", "run", "config_key")
-        .agg(*named(old=f"{newest} FILTER (WHERE NOT now)", new=f"{newest} FILTER (WHERE now)"))
-        .where("old IS NULL OR new IS NULL OR old.config_value IS DISTINCT FROM new.config_value")
-        .selectExpr(
+        balanced_join(settings, sides, APP_KEY)
+        .groupBy(F.xxhash64("run", "config_key"), "cluster_name", "run", "config_key")
+        .agg(old.alias("old"), new.alias("new"))
+        .select(
             "cluster_name",
             "run.dt",
             "run.app_id",
             "config_key",
             "run.app_name",
             "run.previous_app_id",
-            """CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'
-                ELSE 'changed' END AS change_type""",
-            "old.config_value AS old_value",
-            "new.config_value AS new_value",
+            change_type.alias("change_type"),
+            F.col("old.value").alias("old_value"),
+            F.col("new.value").alias("new_value"),
         )
+        .where("change_type IS NOT NULL")
     )

@@ -2,13 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from afterglow.entities.tasks import timed_tasks
 from afterglow.functions.dates import day_of
-from afterglow.functions.expressions import named
 from afterglow.operators.joins import balanced_join
-from afterglow.reports.tasks import timed_tasks
-from afterglow.scratch import stage
+from afterglow.scratch import materialize
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_lines, read_table
 from afterglow.tables import APPLICATIONS, LOG_FILES, SQL_EXECUTIONS
 
@@ -19,26 +19,24 @@ QUANTILE_ACCURACY = 2000
 DISTINCT_SKETCH_BITS = 15
 
 
-def approx_task_percentiles(spark: SparkSession, source: Source) -> DataFrame:
+def approx_task_percentiles(
+    spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Task time percentiles per cluster and day, within 0.05% by rank; count and maximum exact."""
-    files = read_table(spark, source, LOG_FILES).selectExpr(
-        "file_path", "cluster_name", f"{day_of('modification_time')} AS dt"
-    )
+    files = read_table(spark, source, LOG_FILES).withColumn("dt", day_of("modification_time"))
     tasks = timed_tasks(read_lines(spark, source)).where("duration_ms > 0")
-    quantiles = f"approx_percentile(duration_ms, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY})"
+    fractions = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
+    quantiles = F.approx_percentile("duration_ms", list(fractions.values()), QUANTILE_ACCURACY)
+    estimates = (F.get("quantiles", place).alias(name) for place, name in enumerate(fractions))
     return (
-        balanced_join(tasks, files, ["file_path"])
+        balanced_join(tasks, scope.apply(files), ["file_path"])
         .groupBy("cluster_name", "dt")
-        .agg(*named(task_count="count(*)", quantiles=quantiles, max_ms="max(duration_ms)"))
-        .selectExpr(
-            "cluster_name",
-            "dt",
-            "task_count",
-            "quantiles[0] AS p50_ms",
-            "quantiles[1] AS p95_ms",
-            "quantiles[2] AS p99_ms",
-            "max_ms",
+        .agg(
+            F.count("*").alias("task_count"),
+            quantiles.alias("quantiles"),
+            F.max("duration_ms").alias("max_ms"),
         )
+        .select("cluster_name", "dt", "task_count", *estimates, "max_ms")
     )
 
 
@@ -49,36 +47,24 @@ def approx_weekly_active_users(
 
     Each day is sketched once and its sketch merged into the weeks that it belongs to.
     """
-
-    def sketch(column: str) -> str:
-        # Hashed first, because the sketch would pass over the empty string.
-        hashed = f"if({column} IS NULL, NULL, xxhash64({column}))"
-        return f"hll_sketch_agg({hashed}, {DISTINCT_SKETCH_BITS})"
-
-    def estimate(sketches: str) -> str:
-        # A sketch that was never merged estimates from the order of its updates; a merged one does
-        # not, and so gives the same figure for the same values.
-        merged = f"hll_union_agg({sketches})"
-        return f"hll_sketch_estimate(hll_union({merged}, {merged}))"
-
-    return (
-        read_table(spark, source, APPLICATIONS, scope)
-        .groupBy("cluster_name", "dt")
-        .agg(*named(day_rows="count(*)", users=sketch("app_user"), names=sketch("app_name")))
-        .selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS days_later")
-        .selectExpr("* EXCEPT (dt)", "CAST(date_add(dt, days_later) AS string) AS dt")
+    weeks = (
+        read_table(spark, source, APPLICATIONS, scope.with_history(days - 1))
         .groupBy("cluster_name", "dt")
         .agg(
-            *named(
-                week_rows="sum(day_rows)",
-                active_users=estimate("users"),
-                active_app_names=estimate("names"),
-                has_own_rows="bool_or(days_later = 0)",
-            )
+            F.count("*").alias("day_rows"),
+            _sketch("app_user").alias("users"),
+            _sketch("app_name").alias("names"),
+        )
+        .withColumn("days_later", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .groupBy("cluster_name", F.date_add("dt", "days_later").cast("string").alias("dt"))
+        .agg(
+            F.sum("day_rows").alias("week_rows"),
+            _merged_estimate("users").alias("active_users"),
+            _merged_estimate("names").alias("active_app_names"),
+            (F.min("days_later") == 0).alias("has_own_rows"),
         )
-        .where("has_own_rows")
-        .drop("has_own_rows")
     )
+    return scope.apply(weeks.where("has_own_rows").drop("has_own_rows"))
 
 
 def approx_frequent_statements(
@@ -90,21 +76,33 @@ def approx_frequent_statements(
     hashes names a few candidates, with an error well below ``min_share``, and a second pass counts
     only their texts.
     """
-    candidates_kept = math.ceil(2 / min_share)
     statements = (
         read_table(spark, source, SQL_EXECUTIONS, scope)
         .where("sql_text IS NOT NULL")
-        .selectExpr("cluster_name", "sql_text", "xxhash64(sql_text) AS text_hash")
+        .select("cluster_name", "sql_text", F.xxhash64("sql_text").alias("text_hash"))
     )
-    frequent = f"approx_top_k(text_hash, {candidates_kept}, {10 * candidates_kept})"
-    candidates = (
+    kept = math.ceil(2 / min_share)
+    frequent = F.call_function("approx_top_k", F.col("text_hash"), F.lit(kept), F.lit(10 * kept))
+    candidates = materialize(
         statements.groupBy("cluster_name")
-        .agg(*named(cluster_total="count(*)", frequent=frequent))
-        .selectExpr("cluster_name", "cluster_total", "explode(frequent.item) AS text_hash")
+        .agg(F.count("*").alias("total"), frequent.alias("frequent"))
+        .select("cluster_name", "total", F.explode("frequent.item").alias("text_hash")),
+        "frequent",
     )
     return (
-        balanced_join(statements, stage(candidates, "frequent"), ["cluster_name", "text_hash"])
+        balanced_join(statements, candidates, ["cluster_name", "text_hash"])
         .groupBy("cluster_name", "sql_text")
-        .agg(*named(est_count="count(*)", cluster_total="max(cluster_total)"))
-        .where(f"est_count >= {min_share}BD * cluster_total")
+        .agg(F.count("*").alias("est_count"), F.max("total").alias("cluster_total"))
+        .where(F.col("est_count") / F.col("cluster_total") >= min_share)
     )
+
+
+def _sketch(column: str) -> Column:
+    """Values are hashed first, because the sketch would pass over the empty string."""
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), DISTINCT_SKETCH_BITS)
+
+
+def _merged_estimate(sketches: str) -> Column:
+    """A sketch that was never merged estimates from the order of its updates, so merge each."""
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))

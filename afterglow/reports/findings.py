@@ -1,90 +1,91 @@
 """The rules that flag an application as failed, long-running or skewed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterglow.defaults import LONG_RUNNING_ABOVE_MS, SEVERELY_SKEWED_ABOVE, SKEWED_ABOVE
-from afterglow.functions.expressions import named
+from afterglow.operators.joins import union_all
 from afterglow.operators.ranking import ascending, top_per_group
-from afterglow.reports.rules import SEVERITY_RANK, Rule, apply_rules
+from afterglow.reports.rules import SEVERITIES, Rule, apply_rules
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import APP_KEY, APPLICATIONS, STAGES
 
-RULES = (
-    Rule(
-        rule_id="app_failed",
-        description="The application failed",
-        condition="has_failed",
-        severity="'CRITICAL'",
-        evidence=("has_failed",),
-        suggestion="'Look up its failed jobs and SQL executions for the first error.'",
-    ),
-    Rule(
-        rule_id="long_running",
-        description="The application ran for more than an hour",
-        condition=f"duration_ms > {LONG_RUNNING_ABOVE_MS}",
-        severity="'INFO'",
-        evidence=("duration_ms",),
-        suggestion="'Check its slowest stages, and whether it holds executors while idle.'",
-        extras={"observed": "CAST(duration_ms AS double)"},
-    ),
-    Rule(
-        rule_id="stage_skew",
-        description="A stage's slowest task took far longer than its median task",
-        condition=f"skew_factor > {SKEWED_ABOVE}",
-        severity=f"if(skew_factor > {SEVERELY_SKEWED_ABOVE}, 'CRITICAL', 'WARNING')",
-        evidence=("stage_id", "skew_factor"),
-        suggestion="format_string('Find the hot keys of stage %d, and salt or split them.', stage_id)",
-        extras={"observed": "skew_factor", "stage_id": "stage_id"},
-    ),
-)
-
 
 def findings(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
     """One row per application and rule that any of its stored rows meets.
 
     ``observed`` is the value that broke the rule, and ``stage_id`` the most skewed stage.
     """
+    failed = F.col("status") == "FAILED"
     outcomes = (
         read_table(spark, source, APPLICATIONS, scope)
-        .where(f"status = 'FAILED' OR duration_ms > {LONG_RUNNING_ABOVE_MS}")
-        .selectExpr(*APP_KEY, "status", "duration_ms")
+        .where(failed | (F.col("duration_ms") > LONG_RUNNING_ABOVE_MS))
+        .select(*APP_KEY, "status", "duration_ms")
     )
     skews = (
         read_table(spark, source, STAGES, scope)
-        .where(f"skew_factor > {SKEWED_ABOVE}")
-        .selectExpr(*APP_KEY, "stage_id", "skew_factor")
+        .where(F.col("skew_factor") > SKEWED_ABOVE)
+        .select(*APP_KEY, "stage_id", "skew_factor")
     )
-    apps = (
-        outcomes.unionByName(skews, allowMissingColumns=True)
+    facts = (
+        union_all([outcomes, skews])
         .groupBy(*APP_KEY)
         .agg(
-            *named(
-                has_failed="bool_or(status = 'FAILED')",
-                duration_ms="max(duration_ms)",
-                stage_id="max_by(stage_id, struct(skew_factor, -stage_id))",
-                skew_factor="max(skew_factor)",
-            )
+            F.bool_or(failed).alias("has_failed"),
+            F.max("duration_ms").alias("duration_ms"),
+            F.max_by("stage_id", F.struct("skew_factor", -F.col("stage_id"))).alias("stage_id"),
+            F.max("skew_factor").alias("skew_factor"),
         )
     )
-    return apply_rules(apps, RULES)
+    return apply_rules(facts, _rules())
 
 
 def top_diagnoses(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING, limit: int = 20
 ) -> DataFrame:
     """Each day's most pressing findings over all clusters, and how many there are in all."""
-    pressing = (
-        findings(spark, source, scope)
-        .where("severity IN ('CRITICAL', 'WARNING')")
-        .selectExpr(*APP_KEY, "rule_id", "severity", f"{SEVERITY_RANK} AS urgency")
+    severity = F.col("severity")
+    pressing = findings(spark, source, scope).where(severity.isin("CRITICAL", "WARNING"))
+    totals = pressing.groupBy("dt").agg(
+        F.count_if(severity == "CRITICAL").alias("day_critical"),
+        F.count_if(severity == "WARNING").alias("day_warning"),
     )
-    totals = {
-        "day_critical": "count_if(severity = 'CRITICAL')",
-        "day_warning": "count_if(severity = 'WARNING')",
-    }
     shown = ("cluster_name", "app_id", "rule_id")
+    order = [F.array_position(F.lit(SEVERITIES), severity).asc(), *ascending(*shown)]
     return (
-        top_per_group(pressing, ["dt"], ascending("urgency", *shown), limit)
-        .join(pressing.groupBy("dt").agg(*named(**totals)), "dt")
-        .selectExpr("dt", "rank_no", *shown, "severity", *totals)
+        top_per_group(pressing, ["dt"], order, limit)
+        .join(totals, "dt")
+        .select("dt", "rank_no", *shown, "severity", "day_critical", "day_warning")
     )
+
+
+def _rules() -> list[Rule]:
+    duration, skew = F.col("duration_ms"), F.col("skew_factor")
+    return [
+        Rule(
+            rule_id="app_failed",
+            description="The application failed",
+            condition=F.col("has_failed"),
+            severity=F.lit("CRITICAL"),
+            evidence=["has_failed"],
+            suggestion=F.lit("Look up its failed jobs and SQL executions for the first error."),
+        ),
+        Rule(
+            rule_id="long_running",
+            description="The application ran for more than an hour",
+            condition=duration > LONG_RUNNING_ABOVE_MS,
+            severity=F.lit("INFO"),
+            evidence=["duration_ms"],
+            suggestion=F.lit("Check its slowest stages, and whether its executors sit idle."),
+            extras={"observed": duration.cast("double")},
+        ),
+        Rule(
+            rule_id="stage_skew",
+            description="A stage's slowest task took far longer than its median task",
+            condition=skew > SKEWED_ABOVE,
+            severity=F.when(skew > SEVERELY_SKEWED_ABOVE, "CRITICAL").otherwise("WARNING"),
+            evidence=["stage_id", "skew_factor"],
+            suggestion=F.format_string("Find the hot keys of stage %d and split them.", "stage_id"),
+            extras={"observed": skew, "stage_id": F.col("stage_id")},
+        ),
+    ]

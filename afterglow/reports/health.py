@@ -1,14 +1,13 @@
 """Whether the warehouse itself is sound: duplicates, gaps, impossible values and lost files."""
 
-from functools import reduce
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from afterglow.functions.expressions import listed, named
+from afterglow.functions.columns import count_status, or_else
 from afterglow.functions.numbers import rounded_ratio
 from afterglow.functions.paths import path_app_id
-from afterglow.operators.joins import balanced_join
-from afterglow.operators.ranking import ascending, top_per_group
+from afterglow.operators.joins import balanced_join, union_all
+from afterglow.operators.ranking import top_per_group
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import (
     APP_KEY,
@@ -20,14 +19,19 @@ from afterglow.tables import (
     LEDGER,
     STAGES,
 )
+from afterglow.warehouse.ledger import pending
 
 
 def duplicate_app_keys(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """The applications that are stored more than once."""
-    apps = read_table(spark, source, APPLICATIONS, scope)
-    return apps.groupBy("cluster_name", "app_id", "dt").agg(*named(cnt="count(*)")).where("cnt > 1")
+    return (
+        read_table(spark, source, APPLICATIONS, scope)
+        .groupBy("cluster_name", "app_id", "dt")
+        .agg(F.count("*").alias("cnt"))
+        .where("cnt > 1")
+    )
 
 
 def app_completeness(
@@ -35,11 +39,11 @@ def app_completeness(
 ) -> DataFrame:
     """Per day and cluster, the application rows with missing fields or a negative duration."""
     fields = ("app_id", "app_name", "start_time", "end_time")
-    nulls = {f"null_{field}": f"count_if({field} IS NULL)" for field in fields}
-    return (
-        read_table(spark, source, APPLICATIONS, scope)
-        .groupBy(*DAY_KEY)
-        .agg(*named(total="count(*)", **nulls, negative_duration="count_if(duration_ms < 0)"))
+    apps = read_table(spark, source, APPLICATIONS, scope)
+    return apps.groupBy(*DAY_KEY).agg(
+        F.count("*").alias("total"),
+        *(F.count_if(F.isnull(field)).alias(f"null_{field}") for field in fields),
+        F.count_if(F.col("duration_ms") < 0).alias("negative_duration"),
     )
 
 
@@ -50,9 +54,9 @@ def invalid_app_times(
     invalid = (
         read_table(spark, source, APPLICATIONS, scope)
         .where("start_time > end_time OR duration_ms < 0")
-        .selectExpr(*DAY_KEY, "app_id", "start_time", "end_time", "duration_ms")
+        .select(*DAY_KEY, "app_id", "start_time", "end_time", "duration_ms")
     )
-    counts = invalid.groupBy(*DAY_KEY).agg(*named(day_invalid_count="count(*)"))
+    counts = invalid.groupBy(*DAY_KEY).agg(F.count("*").alias("day_invalid_count"))
     return balanced_join(invalid, counts, DAY_KEY)
 
 
@@ -62,9 +66,8 @@ def sample_app_rows(
     """A few application rows of each day and cluster, chosen by hash and so the same every time."""
     shown = ("app_id", "app_name", "app_user", "status", "duration_ms")
     apps = read_table(spark, source, APPLICATIONS, scope)
-    drawn = apps.selectExpr("*", f"xxhash64({listed(shown)}) AS lot")
-    sample = top_per_group(drawn, DAY_KEY, ascending("lot"), limit, "sample_no")
-    return sample.selectExpr(*DAY_KEY, "sample_no", *shown)
+    sample = top_per_group(apps, DAY_KEY, [F.xxhash64(*shown).asc()], limit, "sample_no")
+    return sample.select(*DAY_KEY, "sample_no", *shown)
 
 
 def table_row_counts(
@@ -72,25 +75,24 @@ def table_row_counts(
 ) -> DataFrame:
     """The rows that each day left in the main tables and the ledger, zeros included."""
     tables = (APPLICATIONS, JOBS, STAGES, EXECUTORS, LEDGER)
-    rows = (
-        read_table(spark, source, table, scope).selectExpr("dt", f"'{table.name}' AS origin")
+    marked = (
+        read_table(spark, source, table, scope).select("dt", F.lit(True).alias(table.name))
         for table in tables
     )
-    counts = {table.name: f"count_if(origin = '{table.name}')" for table in tables}
-    by_day = reduce(DataFrame.union, rows).groupBy("dt").agg(*named(**counts))
-    return by_day.unpivot("dt", None, "table_name", "cnt")
+    counts = (F.count(table.name).alias(table.name) for table in tables)
+    return union_all(marked).groupBy("dt").agg(*counts).unpivot("dt", None, "table_name", "cnt")
 
 
 def parse_status_share(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Per day, the load attempts of each outcome and their percentage."""
+    attempts = F.sum("cnt").over(Window.partitionBy("dt"))
     return (
         read_table(spark, source, LEDGER, scope)
         .groupBy("dt", "status")
-        .agg(*named(cnt="count(*)"))
-        .selectExpr("*", "sum(cnt) OVER (PARTITION BY dt) AS attempts")
-        .selectExpr("dt", "status", "cnt", f"{rounded_ratio('100 * cnt', 'attempts')} AS pct")
+        .agg(F.count("*").alias("cnt"))
+        .withColumn("pct", rounded_ratio(100 * F.col("cnt"), attempts))
     )
 
 
@@ -99,34 +101,34 @@ def volume_change_alerts(
 ) -> DataFrame:
     """Each cluster's applications and loaded files per calendar day, against the day before.
 
-    Days without rows are listed too: a day that was never loaded is what the alert is for.
+    Days without rows are listed too: a day that was never loaded is what the alert is for. The
+    calendar ends with a cluster's last loaded day, or with the day asked for if that is later.
     """
-    apps = read_table(spark, source, APPLICATIONS, scope)
-    app_counts = apps.groupBy(*DAY_KEY).agg(*named(apps="count(*)"))
+    apps = read_table(spark, source, APPLICATIONS, scope.with_history())
+    app_counts = apps.groupBy(*DAY_KEY).agg(F.count("*").alias("app_count"))
     file_counts = (
         read_table(spark, source, LEDGER, scope)
         .where("status = 'SUCCESS'")
         .groupBy(*DAY_KEY)
-        .agg(*named(files="count(DISTINCT file_path)"))
+        .agg(F.count_distinct("file_path").alias("file_count"))
     )
+    last_day = F.greatest(F.max("dt"), F.lit(scope.dt))
     calendar = (
         app_counts.groupBy("cluster_name")
-        .agg(*named(days="sequence(to_date(min(dt)), to_date(max(dt)))"))
-        .selectExpr("cluster_name", "explode(CAST(days AS array<string>)) AS dt")
+        .agg(F.sequence(F.to_date(F.min("dt")), F.to_date(last_day)).alias("days"))
+        .select("cluster_name", F.explode(F.col("days").cast("array<string>")).alias("dt"))
     )
-    return (
+    day_by_day = Window.partitionBy("cluster_name").orderBy("dt")
+    previous = F.col("previous_count")
+    change = 100 * (F.col("app_count") - previous)
+    return scope.apply(
         calendar.join(app_counts, list(DAY_KEY), "left")
         .join(file_counts, list(DAY_KEY), "left")
-        .selectExpr(
-            "cluster_name", "dt", "coalesce(apps, 0) AS app_count", "coalesce(files, 0) AS file_count"
-        )
-        .selectExpr("*", "lag(app_count) OVER (PARTITION BY cluster_name ORDER BY dt) previous_count")
-        .selectExpr(
-            "*",
-            "try_divide(100 * (app_count - previous_count), previous_count) AS change_pct",
-            f"""coalesce(100 * abs(app_count - previous_count) > {max_change_pct:d} * previous_count,
-                false) AS alert""",
-        )
+        .select("cluster_name", "dt", "app_count", "file_count")
+        .fillna(0)
+        .withColumn("previous_count", F.lag("app_count").over(day_by_day))
+        .withColumn("change_pct", F.try_divide(change, previous))
+        .withColumn("alert", or_else(F.abs(change) > max_change_pct * previous, False))
     )
 
 
@@ -134,22 +136,14 @@ def outstanding_failed_files(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """The files that failed and never loaded, with their attempts and their latest error."""
-    return (
-        read_table(spark, source, LEDGER, scope)
-        .where("status IN ('SUCCESS', 'FAILED')")
+    attempt = F.struct(F.col("process_time").alias("last_failed_time"), "error_msg")
+    ledger = read_table(spark, source, LEDGER, scope)
+    failed = (
+        ledger.where("status = 'FAILED'")
         .groupBy(*FILE_KEY)
-        .agg(
-            *named(
-                loaded="bool_or(status = 'SUCCESS')",
-                attempts="count(DISTINCT process_time)",
-                latest="max(struct(process_time, error_msg))",
-            )
-        )
-        .where("NOT loaded")
-        .selectExpr(
-            *FILE_KEY, "attempts", "latest.process_time AS last_failed_time", "latest.error_msg"
-        )
+        .agg(F.count_distinct("process_time").alias("attempts"), F.max(attempt).alias("latest"))
     )
+    return pending(failed, ledger).select(*FILE_KEY, "attempts", "latest.*")
 
 
 def reconcile_ledger(
@@ -159,14 +153,15 @@ def reconcile_ledger(
     loaded = (
         read_table(spark, source, LEDGER, scope)
         .where("status = 'SUCCESS'")
-        .selectExpr(*DAY_KEY, f"{path_app_id('file_path')} AS app_id", "true AS in_ledger")
+        .select(*DAY_KEY, path_app_id("file_path").alias("app_id"), "status")
     )
-    stored = read_table(spark, source, APPLICATIONS, scope).selectExpr(*APP_KEY, "false in_ledger")
-    problem = """CASE WHEN every(in_ledger) THEN 'missing_application'
-        WHEN every(NOT in_ledger) THEN 'missing_ledger' END"""
+    stored = read_table(spark, source, APPLICATIONS, scope).select(*APP_KEY)
+    ledger_rows, all_rows = count_status("SUCCESS"), F.count("*")
+    problem = F.when(ledger_rows == all_rows, "missing_application")
+    problem = problem.when(ledger_rows == 0, "missing_ledger")
     return (
-        loaded.unionByName(stored)
+        union_all([loaded, stored])
         .groupBy(*APP_KEY)
-        .agg(*named(problem=problem, row_count="count(*)"))
+        .agg(problem.alias("problem"), all_rows.alias("row_count"))
         .where("problem IS NOT NULL")
     )

@@ -14,4 +14,4 @@ def league_table(rows: DataFrame, measure: str, shown: Sequence[str], limit: int
     Ties are broken by the ``shown`` columns in their order, so a report never varies between runs.
     """
     ranked = top_per_group(rows, DAY_KEY, highest(measure, *shown), limit)
-    return ranked.selectExpr(*DAY_KEY, "rank_no", *shown)
+    return ranked.select(*DAY_KEY, "rank_no", *shown)

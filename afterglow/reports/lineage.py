@@ -1,6 +1,7 @@
 """How tables derive from each other, as far as the collected statements tell."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterglow.functions.sql_text import insert_target, source_tables
 from afterglow.operators.nearest_roots import nearest_roots
@@ -10,11 +11,12 @@ from afterglow.tables import SQL_EXECUTIONS
 
 def table_flows(executions: DataFrame) -> DataFrame:
     """Each successful INSERT, once per ``source_table`` that it read into its ``target_table``."""
+    lowered = F.lower("sql_text")
     return (
         executions.where("status = 'SUCCEEDED'")
-        .selectExpr("*", "lower(sql_text) AS lowered", f"{insert_target('lowered')} AS target_table")
+        .withColumn("target_table", insert_target(lowered))
         .where("target_table != ''")
-        .selectExpr("*", f"explode(array_distinct({source_tables('lowered')})) AS source_table")
+        .withColumn("source_table", F.explode(source_tables(lowered)))
         .where("source_table != target_table")
     )
 
@@ -24,5 +26,5 @@ def table_lineage_depth(
 ) -> DataFrame:
     """How many INSERTs each table lies from the nearest table that nothing is inserted into."""
     flows = table_flows(read_table(spark, source, SQL_EXECUTIONS, scope))
-    reached = nearest_roots(flows.selectExpr("source_table AS parent", "target_table AS node"))
-    return reached.selectExpr("node AS table_name", "hops", "root AS nearest_root")
+    edges = flows.withColumnsRenamed({"source_table": "parent", "target_table": "node"})
+    return nearest_roots(edges).withColumnsRenamed({"node": "table_name", "root": "nearest_root"})

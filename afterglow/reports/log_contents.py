@@ -1,48 +1,52 @@
 """What the raw logs hold, and what a load would make of it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterglow.entities import configs
-from afterglow.entities.order import last_event
-from afterglow.functions.expressions import named
+from afterglow.functions.columns import or_else
 from afterglow.functions.numbers import elapsed
 from afterglow.functions.redaction import AUDIT_POLICY, ConfigPolicy
 from afterglow.functions.sql_text import has_text, statement
+from afterglow.operators.latest import latest_per_key
 from afterglow.operators.longest_paths import longest_paths
 from afterglow.sources.event_fields import SQL_START, STAGE_COMPLETED
-from afterglow.sources.events import decode, is_kind, parse_lines
+from afterglow.sources.events import decode, parse_lines
 from afterglow.sources.tables import Source, read_lines
 
 
 def decode_events(spark: SparkSession, source: Source) -> DataFrame:
     """Account for every line of every log: as an event of some kind, as blank or as skipped."""
+    line_class = (
+        F.when(F.isnotnull("kind"), "event").when(has_text("line"), "skipped").otherwise("blank")
+    )
     return (
         parse_lines(read_lines(spark, source))
-        .selectExpr(
-            "file_path",
-            "line_no",
-            f"""CASE WHEN kind IS NOT NULL THEN 'event' WHEN {has_text("line")} THEN 'skipped'
-                ELSE 'blank' END AS line_class""",
-            "coalesce(kind, '') AS kind",
+        .groupBy("file_path", line_class.alias("line_class"), or_else("kind", "").alias("kind"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.min("line_no").alias("first_line_no"),
+            F.max("line_no").alias("last_line_no"),
         )
-        .groupBy("file_path", "line_class", "kind")
-        .agg(*named(line_count="count(*)", first_line_no="min(line_no)", last_line_no="max(line_no)"))
     )
 
 
 def classify_sql_text(spark: SparkSession, source: Source) -> DataFrame:
     """For each start of an execution, where its statement comes from; 'none' is not loaded."""
-    fields = ["execution_id", "sql_text", "description"]
+    text_source = (
+        F.when(has_text("sql_text"), "sql_text")
+        .when(F.isnotnull("statement"), "description")
+        .otherwise("none")
+    )
     return (
-        decode(read_lines(spark, source), [SQL_START], fields)
-        .selectExpr("*", f"{statement('sql_text', 'description')} AS statement")
-        .selectExpr(
+        decode(read_lines(spark, source), [SQL_START], ["execution_id", "sql_text", "description"])
+        .withColumn("statement", statement("sql_text", "description"))
+        .select(
             "file_path",
             "line_no",
             "execution_id",
-            f"""CASE WHEN {has_text("sql_text")} THEN 'sql_text'
-                WHEN statement IS NOT NULL THEN 'description' ELSE 'none' END AS text_source""",
-            "statement AS sql_text",
+            text_source.alias("text_source"),
+            F.col("statement").alias("sql_text"),
         )
     )
 
@@ -50,7 +54,7 @@ def classify_sql_text(spark: SparkSession, source: Source) -> DataFrame:
 def audit_config_keys(
     spark: SparkSession, source: Source, *, policy: ConfigPolicy = AUDIT_POLICY
 ) -> DataFrame:
-    """The names of each log's Spark, system and Java settings, with secrets marked and no values."""
+    """The names of each log's Spark, system and Java settings, secrets marked, without values."""
     events = decode(read_lines(spark, source), configs.KINDS)
     return configs.settings(events, policy).drop("precedence")
 
@@ -61,18 +65,12 @@ def stage_critical_path(spark: SparkSession, source: Source) -> DataFrame:
     No number of executors can finish a stage sooner than its ``path_ms``.
     """
     fields = ["stage_id", "parent_ids", "submission_time", "completion_time"]
-    duration = f"{elapsed('submission_time', 'completion_time')} AS weight"
-    stages = (
-        decode(read_lines(spark, source), [STAGE_COMPLETED], fields)
-        .where("stage_id IS NOT NULL")
-        .groupBy("file_path", "stage_id")
-        .agg(*named(last=last_event(is_kind(STAGE_COMPLETED), duration, "parent_ids AS parents")))
-        .selectExpr("file_path AS graph", "stage_id AS node", "last.weight", "last.parents")
-    )
-    return longest_paths(stages).selectExpr(
-        "graph AS file_path",
-        "node AS stage_id",
-        "weight AS duration_ms",
-        "length AS path_ms",
-        "depth",
+    completions = decode(read_lines(spark, source), [STAGE_COMPLETED], fields).select(
+        F.col("file_path").alias("graph"),
+        F.col("stage_id").alias("node"),
+        "line_no",
+        elapsed("submission_time", "completion_time").alias("weight"),
+        F.col("parent_ids").alias("parents"),
     )
+    stages = latest_per_key(completions.where("node IS NOT NULL"), ["graph", "node"], ["line_no"])
+    return longest_paths(stages).toDF("file_path", "stage_id", "duration_ms", "path_ms", "depth")

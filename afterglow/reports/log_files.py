@@ -1,11 +1,11 @@
 """What lies in the log folders, judged from the listing alone."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterglow.defaults import RUN_DATE
 from afterglow.functions import paths
 from afterglow.functions.dates import day_of, days_before
-from afterglow.functions.expressions import named
 from afterglow.functions.numbers import MEGABYTE
 from afterglow.operators.joins import balanced_join
 from afterglow.sources import listing
@@ -13,8 +13,6 @@ from afterglow.sources.listing import FINISHED_LOGS, YARN_LOGS, FileRules
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import LOG_CLUSTERS, LOG_FILES
 
-_MODIFIED_DAY = day_of("modification_time")
-
 
 def scan_log_directory(
     spark: SparkSession,
@@ -27,10 +25,13 @@ def scan_log_directory(
 
     Without a day in ``scope``, every day on which some file changed is scanned.
     """
-    files = read_table(spark, source, LOG_FILES)
-    days = [scope.dt] if scope.dt else files.selectExpr(f"collect_set({_MODIFIED_DAY})").first()[0]
-    picked = listing.by_dated_folder(files, read_table(spark, source, LOG_CLUSTERS), days, rules)
-    return scope.apply(picked).selectExpr("dt", "file_path", "cluster_name", "picked_by")
+    files, clusters = read_table(spark, source, LOG_FILES), read_table(spark, source, LOG_CLUSTERS)
+    if scope.dt:
+        days = [scope.dt]
+    else:
+        (days,) = files.agg(F.collect_set(day_of("modification_time"))).first()
+    picked = listing.by_dated_folder(files, clusters, days, rules)
+    return scope.apply(picked).select("dt", "file_path", "cluster_name", "picked_by")
 
 
 def classify_log_files(
@@ -38,14 +39,14 @@ def classify_log_files(
 ) -> DataFrame:
     """For each file, the application that it is named after and how it fares under ``rules``."""
     files, clusters = read_table(spark, source, LOG_FILES), read_table(spark, source, LOG_CLUSTERS)
-    return balanced_join(files, clusters, ["cluster_name"], "left").selectExpr(
+    return balanced_join(files, clusters, ["cluster_name"], "left").select(
         "file_path",
-        f"{paths.file_name('file_path')} AS file_name",
-        f"{paths.path_app_id('file_path')} AS path_app_id",
-        f"{paths.in_progress('file_path')} AS in_progress",
-        f"{rules.accepts_name('file_path')} AS name_accepted",
-        f"{paths.folder_depth('file_path', 'event_log_dir')} AS folder_depth",
-        f"{rules.accepts('file_path', 'event_log_dir')} AS selected",
+        paths.file_name("file_path").alias("file_name"),
+        paths.path_app_id("file_path").alias("path_app_id"),
+        paths.in_progress("file_path").alias("in_progress"),
+        rules.accepts_name("file_path").alias("name_accepted"),
+        paths.folder_depth("file_path", "event_log_dir").alias("folder_depth"),
+        rules.accepts("file_path", "event_log_dir").alias("selected"),
     )
 
 
@@ -53,15 +54,16 @@ def log_file_size_groups(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING, large_above_mb: int = 50
 ) -> DataFrame:
     """Per cluster and day, the number and bytes of large and of small files, to size the load."""
-    sized = read_table(spark, source, LOG_FILES).selectExpr(
-        "*",
-        f"{_MODIFIED_DAY} AS dt",
-        f"if(length > {large_above_mb * MEGABYTE:d}, 'large', 'small') AS size_class",
-    )
+    files = read_table(spark, source, LOG_FILES).withColumn("dt", day_of("modification_time"))
+    size_class = F.when(F.col("length") > large_above_mb * MEGABYTE, "large").otherwise("small")
     return (
-        scope.apply(sized)
-        .groupBy("cluster_name", "dt", "size_class")
-        .agg(*named(file_count="count(*)", total_bytes="sum(length)", max_bytes="max(length)"))
+        scope.apply(files)
+        .groupBy("cluster_name", "dt", size_class.alias("size_class"))
+        .agg(
+            F.count("*").alias("file_count"),
+            F.sum("length").alias("total_bytes"),
+            F.max("length").alias("max_bytes"),
+        )
     )
 
 
@@ -69,10 +71,11 @@ def select_files_by_name_date(
     spark: SparkSession, source: Source, *, target_date: str = days_before(RUN_DATE, 1)
 ) -> DataFrame:
     """The logs whose name carries a time on ``target_date``, and whether they changed that day."""
-    return listing.by_name_time(read_table(spark, source, LOG_FILES), target_date).selectExpr(
+    modified_day = day_of("modification_time")
+    return listing.by_name_time(read_table(spark, source, LOG_FILES), target_date).select(
         "file_path",
         "cluster_name",
         "name_time",
-        f"{_MODIFIED_DAY} AS modified_day",
-        "modified_day = dt AS same_day",
+        modified_day.alias("modified_day"),
+        (modified_day == target_date).alias("same_day"),
     )

@@ -3,29 +3,30 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import listed, literal
 from afterglow.tables import APP_KEY
 
-SEVERITY_RANK = "CASE severity WHEN 'CRITICAL' THEN 1 WHEN 'WARNING' THEN 2 ELSE 3 END"
+# From the most pressing to the least.
+SEVERITIES = ["CRITICAL", "WARNING", "INFO"]
 
 
 @dataclass(frozen=True)
 class Rule:
     """A rule over one row of facts per application.
 
-    ``condition``, ``severity``, ``suggestion`` and the values of ``extras`` are SQL expressions.
-    ``evidence`` names the facts that are stored with a finding, as JSON.
+    ``evidence`` names the facts that are stored with a finding, as JSON. ``extras`` are further
+    columns for callers that act on the finding.
     """
 
     rule_id: str
     description: str
-    condition: str
-    severity: str
-    evidence: tuple[str, ...]
-    suggestion: str
-    extras: Mapping[str, str] = field(default_factory=dict)
+    condition: Column
+    severity: Column
+    evidence: Sequence[str]
+    suggestion: Column
+    extras: Mapping[str, Column] = field(default_factory=dict)
 
 
 def apply_rules(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -35,17 +36,15 @@ def apply_rules(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """
     extra_names = dict.fromkeys(name for rule in rules for name in rule.extras)
 
-    def finding(rule: Rule) -> str:
-        columns = {
-            "rule_id": literal(rule.rule_id),
-            "severity": rule.severity,
-            **{name: rule.extras.get(name, "NULL") for name in extra_names},
-            "rule_desc": literal(rule.description),
-            "diagnosis_detail": f"to_json(struct({listed(rule.evidence)}))",
-            "suggestion": rule.suggestion,
-        }
-        members = listed(f"{value} AS {name}" for name, value in columns.items())
-        return f"if({rule.condition}, struct({members}), NULL)"
-
-    candidates = facts.selectExpr(*APP_KEY, f"inline(array({listed(map(finding, rules))}))")
-    return candidates.where("rule_id IS NOT NULL")
+    def finding(rule: Rule) -> Column:
+        return F.struct(
+            F.lit(rule.rule_id).alias("rule_id"),
+            rule.severity.alias("severity"),
+            *(rule.extras.get(name, F.lit(None)).alias(name) for name in extra_names),
+            F.lit(rule.description).alias("rule_desc"),
+            F.to_json(F.struct(*rule.evidence)).alias("diagnosis_detail"),
+            rule.suggestion.alias("suggestion"),
+        )
+
+    candidates = F.array(*(F.when(rule.condition, finding(rule)) for rule in rules))
+    return facts.select(*APP_KEY, F.inline(F.array_compact(candidates)))

@@ -1,39 +1,40 @@
 """The SQL that applications ran: what was slow, what failed and which jobs it took."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import literal, named
+from afterglow.functions.columns import count_status
 from afterglow.functions.numbers import MINUTE_MS, SECOND_MS
 from afterglow.functions.sql_text import has_text, parse_id_list, template
-from afterglow.operators.joins import balanced_join
+from afterglow.operators.joins import balanced_join, thin_out
 from afterglow.operators.ranking import ascending, highest, top_per_group
 from afterglow.reports.league import league_table
+from afterglow.scratch import materialize_and_count
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import APP_KEY, APPLICATIONS, DAY_KEY, JOBS, SQL_EXECUTIONS
 
 _EXECUTION = ("app_id", "execution_id")
-_SECONDS = f"duration_ms / {SECOND_MS}"
 
 
 def latest_sql_executions(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING, limit: int = 20
 ) -> DataFrame:
     """The most recently started statements of each day and cluster."""
-    rows = read_table(spark, source, SQL_EXECUTIONS, scope)
     shown = (*_EXECUTION, "sql_text", "status", "duration_sec", "start_time", "end_time")
-    timed = rows.selectExpr("*", f"{_SECONDS} AS duration_sec")
-    return league_table(timed, "start_time", shown, limit)
+    return league_table(_statements(spark, source, scope), "start_time", shown, limit)
 
 
 def longest_sql_executions(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING, limit: int = 20
 ) -> DataFrame:
     """The longest statements of each day and cluster, with a preview of their text."""
-    rows = read_table(spark, source, SQL_EXECUTIONS, scope).selectExpr(
-        "*", "left(sql_text, 100) AS sql_preview", f"duration_ms / {MINUTE_MS} AS duration_minutes"
+    statements = (
+        read_table(spark, source, SQL_EXECUTIONS, scope)
+        .withColumn("sql_preview", F.substring("sql_text", 1, 100))
+        .withColumn("duration_minutes", F.col("duration_ms") / MINUTE_MS)
     )
     shown = (*_EXECUTION, "sql_preview", "duration_minutes", "status")
-    return league_table(rows, "duration_ms", shown, limit)
+    return league_table(statements, "duration_ms", shown, limit)
 
 
 def failed_sql_executions(
@@ -41,17 +42,10 @@ def failed_sql_executions(
 ) -> DataFrame:
     """Every failed statement with its error, newest first."""
     return (
-        read_table(spark, source, SQL_EXECUTIONS, scope)
+        _statements(spark, source, scope)
         .where("status = 'FAILED'")
-        .selectExpr(
-            *DAY_KEY,
-            *_EXECUTION,
-            "start_time",
-            "sql_text",
-            "error_message",
-            f"{_SECONDS} AS duration_sec",
-        )
-        .orderBy("start_time", *_EXECUTION, ascending=[False, True, True])
+        .select(*DAY_KEY, *_EXECUTION, "start_time", "sql_text", "error_message", "duration_sec")
+        .orderBy(*highest("start_time", *_EXECUTION))
     )
 
 
@@ -60,9 +54,9 @@ def search_sql_text(
 ) -> DataFrame:
     """The statements whose text contains ``keyword`` exactly as given."""
     return (
-        read_table(spark, source, SQL_EXECUTIONS, scope)
-        .where(f"contains(sql_text, {literal(keyword)})")
-        .selectExpr(*DAY_KEY, *_EXECUTION, "start_time", "sql_text", f"{_SECONDS} AS duration_sec")
+        _statements(spark, source, scope)
+        .where(F.col("sql_text").contains(keyword))
+        .select(*DAY_KEY, *_EXECUTION, "start_time", "sql_text", "duration_sec")
     )
 
 
@@ -70,18 +64,13 @@ def sql_stats_by_app(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Per application, its statements by outcome and their mean and longest run time."""
-    return (
-        read_table(spark, source, SQL_EXECUTIONS, scope)
-        .groupBy(*DAY_KEY, "app_id")
-        .agg(
-            *named(
-                total_sql_executions="count(*)",
-                succeeded="count_if(status = 'SUCCEEDED')",
-                failed="count_if(status = 'FAILED')",
-                avg_duration_sec=f"avg(duration_ms) / {SECOND_MS}",
-                max_duration_sec=f"max(duration_ms) / {SECOND_MS}",
-            )
-        )
+    statements = read_table(spark, source, SQL_EXECUTIONS, scope)
+    return statements.groupBy(*DAY_KEY, "app_id").agg(
+        F.count("*").alias("total_sql_executions"),
+        count_status("SUCCEEDED").alias("succeeded"),
+        count_status("FAILED").alias("failed"),
+        (F.avg("duration_ms") / SECOND_MS).alias("avg_duration_sec"),
+        (F.max("duration_ms") / SECOND_MS).alias("max_duration_sec"),
     )
 
 
@@ -95,19 +84,22 @@ def sql_heavy_apps(
     statements = (
         read_table(spark, source, SQL_EXECUTIONS, scope)
         .groupBy(*APP_KEY)
-        .agg(*named(runs="count(DISTINCT execution_id)", failures="count_if(status = 'FAILED')"))
-        .where(f"runs > {more_than:d}")
+        .agg(
+            F.count_distinct("execution_id").alias("sql_execution_count"),
+            count_status("FAILED").alias("failures"),
+        )
+        .where(F.col("sql_execution_count") > more_than)
     )
     apps = read_table(spark, source, APPLICATIONS, scope)
     versions = apps.groupBy(*APP_KEY, "app_name", "duration_ms").count()
-    return balanced_join(versions, statements, APP_KEY).selectExpr(
+    return balanced_join(versions, statements, APP_KEY).select(
         *DAY_KEY,
         "app_id",
         "app_name",
-        "duration_ms AS app_duration_ms",
-        "runs AS sql_execution_count",
-        "count * failures AS failed_sql_count",
-        f"duration_ms / {MINUTE_MS} AS app_duration_minutes",
+        F.col("duration_ms").alias("app_duration_ms"),
+        "sql_execution_count",
+        (F.col("count") * F.col("failures")).alias("failed_sql_count"),
+        (F.col("duration_ms") / MINUTE_MS).alias("app_duration_minutes"),
     )
 
 
@@ -122,11 +114,12 @@ def sql_with_app_jobs(
     """
     of_sql = ("sql_preview", "job_ids", "sql_duration_sec")
     of_job = ("job_duration_sec", "job_status")
-    statement_order = highest("start_time", *_EXECUTION, *of_sql)
-    job_order = ascending("job_id", *of_job)
-    statements = top_per_group(_previews(spark, source, scope), DAY_KEY, statement_order, limit)
-    jobs = top_per_group(_job_outcomes(spark, source, scope), APP_KEY, job_order, limit)
-    pairs = statements.drop("rank_no").join(jobs.drop("rank_no"), list(APP_KEY), "left")
+    latest_first = highest("start_time", *_EXECUTION, *of_sql)
+    latest = top_per_group(_previews(spark, source, scope), DAY_KEY, latest_first, limit, "sql_no")
+    latest, count = materialize_and_count(latest, "latest")
+    jobs = thin_out(_job_outcomes(spark, source, scope), latest, count, *APP_KEY)
+    first_jobs = top_per_group(jobs, APP_KEY, ascending("job_id", *of_job), limit, "job_no")
+    pairs = latest.join(first_jobs, list(APP_KEY), "left")
     return league_table(pairs, "start_time", (*_EXECUTION, "job_id", *of_sql, *of_job), limit)
 
 
@@ -134,15 +127,14 @@ def sql_with_linked_jobs(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Each statement with exactly the jobs that it lists, and whether these are stored."""
-    links = _previews(spark, source, scope).selectExpr(
-        "*", f"explode_outer({parse_id_list('job_ids')}) AS job_id"
-    )
-    jobs = _job_outcomes(spark, source, scope).selectExpr("*", "true AS is_stored")
-    return balanced_join(links, jobs, JOBS.key, "left").selectExpr(
+    listed_job = F.explode_outer(parse_id_list("job_ids"))
+    links = _previews(spark, source, scope).withColumn("job_id", listed_job)
+    jobs = _job_outcomes(spark, source, scope).withColumn("is_stored", F.lit(True))
+    return balanced_join(links, jobs, JOBS.key, "left").select(
         *DAY_KEY,
         *_EXECUTION,
         "job_id",
-        "is_stored IS NOT NULL AS job_found",
+        F.isnotnull("is_stored").alias("job_found"),
         "sql_preview",
         "sql_duration_sec",
         "job_duration_sec",
@@ -154,34 +146,34 @@ def sql_template_stats(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Runs, failures and time of each family of statements that differ only in their literals."""
-    return (
-        read_table(spark, source, SQL_EXECUTIONS, scope)
-        .where(has_text("sql_text"))
-        .selectExpr("*", f"{template('sql_text')} AS template")
-        .groupBy("template")
-        .agg(
-            *named(
-                executions="count(*)",
-                failed="count_if(status = 'FAILED')",
-                app_count="count(DISTINCT cluster_name, dt, app_id)",
-                total_duration_ms="sum(duration_ms)",
-                max_duration_ms="max(duration_ms)",
-            )
-        )
+    statements = read_table(spark, source, SQL_EXECUTIONS, scope).where(has_text("sql_text"))
+    return statements.groupBy(template("sql_text").alias("template")).agg(
+        F.count("*").alias("executions"),
+        count_status("FAILED").alias("failed"),
+        F.count_distinct(*APP_KEY).alias("app_count"),
+        F.sum("duration_ms").alias("total_duration_ms"),
+        F.max("duration_ms").alias("max_duration_ms"),
     )
 
 
+def _statements(spark: SparkSession, source: Source, scope: Scope) -> DataFrame:
+    statements = read_table(spark, source, SQL_EXECUTIONS, scope)
+    return statements.withColumn("duration_sec", F.col("duration_ms") / SECOND_MS)
+
+
 def _previews(spark: SparkSession, source: Source, scope: Scope) -> DataFrame:
-    return read_table(spark, source, SQL_EXECUTIONS, scope).selectExpr(
+    return _statements(spark, source, scope).select(
         *SQL_EXECUTIONS.key,
         "start_time",
         "job_ids",
-        "left(sql_text, 80) AS sql_preview",
-        f"{_SECONDS} AS sql_duration_sec",
+        F.substring("sql_text", 1, 80).alias("sql_preview"),
+        F.col("duration_sec").alias("sql_duration_sec"),
     )
 
 
 def _job_outcomes(spark: SparkSession, source: Source, scope: Scope) -> DataFrame:
-    return read_table(spark, source, JOBS, scope).selectExpr(
-        *JOBS.key, f"{_SECONDS} AS job_duration_sec", "status AS job_status"
+    return read_table(spark, source, JOBS, scope).select(
+        *JOBS.key,
+        (F.col("duration_ms") / SECOND_MS).alias("job_duration_sec"),
+        F.col("status").alias("job_status"),
     )

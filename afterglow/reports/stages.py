@@ -1,10 +1,11 @@
 """Where stages are skewed or shuffle heavily."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterglow.defaults import SEVERELY_SKEWED_ABOVE, SKEWED_ABOVE
-from afterglow.functions.expressions import named
-from afterglow.functions.numbers import GIGABYTE, SECOND_MS, rounded_ratio
+from afterglow.functions.columns import aliased, or_else
+from afterglow.functions.numbers import GIGABYTE, SECOND_MS, in_units
 from afterglow.operators.joins import balanced_join
 from afterglow.operators.ranking import ascending, top_per_group
 from afterglow.reports.league import league_table
@@ -26,21 +27,15 @@ def top_skewed_stages(
     Only the first ``limit`` stages of a day and the first ``limit`` rows of an application can be
     part of the first ``limit`` pairs, so both sides are cut to those before they are paired.
     """
-    apps = read_table(spark, source, APPLICATIONS, scope).selectExpr(*APP_KEY, "app_name")
+    apps = read_table(spark, source, APPLICATIONS, scope).select(*APP_KEY, "app_name")
     names = top_per_group(apps, APP_KEY, ascending("app_name"), limit, "copy_no")
     skewed = (
         read_table(spark, source, STAGES, scope)
-        .where(f"skew_factor > {SKEWED_ABOVE}")
-        .selectExpr("*", f"{rounded_ratio('duration_ms', SECOND_MS)} AS stage_duration_sec")
-    )
-    details = (
-        "stage_name",
-        "skew_factor",
-        "task_duration_p50",
-        "task_duration_p95",
-        "task_duration_max",
-        "stage_duration_sec",
+        .where(F.col("skew_factor") > SKEWED_ABOVE)
+        .withColumn("stage_duration_sec", in_units("duration_ms", SECOND_MS))
     )
+    task_times = ("task_duration_p50", "task_duration_p95", "task_duration_max")
+    details = ("stage_name", "skew_factor", *task_times, "stage_duration_sec")
     of_known_apps = balanced_join(skewed, names, APP_KEY, "left_semi")
     worst = league_table(of_known_apps, "skew_factor", ("app_id", "stage_id", *details), limit)
     pairs = worst.drop("rank_no").join(names, list(APP_KEY))
@@ -51,19 +46,18 @@ def top_shuffle_stages(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING, limit: int = 20
 ) -> DataFrame:
     """The stages that shuffle most in each day and cluster, in gigabytes."""
-    rows = (
+    volumes = {
+        "shuffle_read_gb": in_units("shuffle_read_bytes", GIGABYTE),
+        "shuffle_write_gb": in_units("shuffle_write_bytes", GIGABYTE),
+        "total_shuffle_gb": in_units("total", GIGABYTE),
+    }
+    shuffling = (
         read_table(spark, source, STAGES, scope)
         .where("shuffle_read_bytes > 0 OR shuffle_write_bytes > 0")
-        .selectExpr(
-            "*",
-            "shuffle_read_bytes + shuffle_write_bytes AS total_bytes",
-            f"{rounded_ratio('shuffle_read_bytes', GIGABYTE)} AS shuffle_read_gb",
-            f"{rounded_ratio('shuffle_write_bytes', GIGABYTE)} AS shuffle_write_gb",
-            f"{rounded_ratio('total_bytes', GIGABYTE)} AS total_shuffle_gb",
-        )
+        .withColumn("total", F.col("shuffle_read_bytes") + F.col("shuffle_write_bytes"))
+        .withColumns(volumes)
     )
-    volumes = ("shuffle_read_gb", "shuffle_write_gb", "total_shuffle_gb")
-    return league_table(rows, "total_bytes", ("app_id", "stage_id", "stage_name", *volumes), limit)
+    return league_table(shuffling, "total", ("app_id", "stage_id", "stage_name", *volumes), limit)
 
 
 def app_stage_skew_rollup(
@@ -71,14 +65,14 @@ def app_stage_skew_rollup(
 ) -> DataFrame:
     """Stage and task totals of the most severely skewed applications per day and cluster."""
     totals = {
-        "stage_count": "count(DISTINCT stage_id)",
-        "total_tasks": "sum(num_tasks)",
-        "total_failed_tasks": "sum(num_failed_tasks)",
-        "avg_skew_factor": "avg(skew_factor)",
-        "max_skew_factor": "max(skew_factor)",
+        "stage_count": F.count_distinct("stage_id"),
+        "total_tasks": F.sum("num_tasks"),
+        "total_failed_tasks": F.sum("num_failed_tasks"),
+        "avg_skew_factor": F.avg("skew_factor"),
+        "max_skew_factor": F.max("skew_factor"),
     }
-    apps = read_table(spark, source, STAGES, scope).groupBy(*APP_KEY).agg(*named(**totals))
-    severe = apps.where(f"max_skew_factor > {SEVERELY_SKEWED_ABOVE}")
+    apps = read_table(spark, source, STAGES, scope).groupBy(*APP_KEY).agg(*aliased(totals))
+    severe = apps.where(F.col("max_skew_factor") > SEVERELY_SKEWED_ABOVE)
     return league_table(severe, "max_skew_factor", ("app_id", *totals), limit)
 
 
@@ -90,27 +84,28 @@ def skew_by_adaptive_setting(
         read_table(spark, source, CONFIGS, scope)
         .where("config_key = 'spark.sql.adaptive.enabled'")
         .groupBy(*APP_KEY)
-        .agg(*named(adaptive="max(lower(config_value))"))
+        .agg(F.max(F.lower("config_value")).alias("adaptive"))
     )
     apps = (
         read_table(spark, source, STAGES, scope)
         .where("skew_factor > 0")
         .groupBy(*STAGES.key)
-        .agg(*named(skew="max(skew_factor)"))
+        .agg(F.max("skew_factor").alias("skew"))
         .groupBy(*APP_KEY)
-        .agg(*named(stages="count(*)", skewed=f"count_if(skew > {SKEWED_ABOVE})", skew="sum(skew)"))
+        .agg(
+            F.count("*").alias("stages"),
+            F.count_if(F.col("skew") > SKEWED_ABOVE).alias("skewed"),
+            F.sum("skew").alias("skew_sum"),
+        )
     )
     return (
         apps.join(settings, list(APP_KEY), "left")
-        .selectExpr("*", "coalesce(adaptive, 'unset') AS setting")
-        .groupBy("cluster_name", "setting")
+        .groupBy("cluster_name", or_else("adaptive", "unset").alias("setting"))
         .agg(
-            *named(
-                app_count="count(*)",
-                stage_count="sum(stages)",
-                skewed_count="sum(skewed)",
-                skewed_share="sum(skewed) / sum(stages)",
-                avg_skew="sum(skew) / sum(stages)",
-            )
+            F.count("*").alias("app_count"),
+            F.sum("stages").alias("stage_count"),
+            F.sum("skewed").alias("skewed_count"),
+            (F.sum("skewed") / F.sum("stages")).alias("skewed_share"),
+            (F.sum("skew_sum") / F.sum("stages")).alias("avg_skew"),
         )
     )

@@ -1,94 +1,73 @@
 """What the task events of the raw logs say about stages, applications and hosts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from afterglow.defaults import SKEWED_ABOVE
 from afterglow.entities.stages import ATTEMPT
-from afterglow.entities.tasks import TASK_DURATION
-from afterglow.functions.expressions import named
+from afterglow.entities.tasks import shuffle_read_bytes, timed_tasks
 from afterglow.functions.numbers import safe_ratio
 from afterglow.operators.cumulative import exact_percentiles, lower_rank
 from afterglow.operators.joins import balanced_join
-from afterglow.scratch import stage
-from afterglow.sources.event_fields import TASK_END
-from afterglow.sources.events import decode
+from afterglow.scratch import materialize
 from afterglow.sources.tables import Source, read_lines
 
 
-def timed_tasks(lines: DataFrame, *fields: str) -> DataFrame:
-    """Every logged end of a task, with ``fields``, its two times and its ``duration_ms``."""
-    ends = decode(lines, [TASK_END], ["launch_time", "finish_time", *fields])
-    return ends.selectExpr("*", f"{TASK_DURATION} AS duration_ms")
-
-
 def task_duration_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Exact percentiles of task time per log, each the lower of two neighbouring values."""
-    tasks = timed_tasks(read_lines(spark, source))
-    tasks = tasks.where("launch_time IS NOT NULL AND finish_time IS NOT NULL")
+    tasks = timed_tasks(read_lines(spark, source)).dropna(subset=["launch_time", "finish_time"])
     percents = {"p50_ms": 50, "p75_ms": 75, "p95_ms": 95}
-    return exact_percentiles(tasks, ["file_path"], "duration_ms", percents, lower_rank).selectExpr(
-        "file_path", "value_count AS task_count", *percents, "max_value AS max_ms"
-    )
+    spreads = exact_percentiles(tasks, ["file_path"], "duration_ms", percents, lower_rank)
+    return spreads.withColumnsRenamed({"value_count": "task_count", "max_value": "max_ms"})
 
 
 def stage_io_from_tasks(spark: SparkSession, source: Source) -> DataFrame:
     """I/O, throughput and garbage collection per stage attempt, summed from its tasks.
 
-    This serves logs whose stage events carry no totals, as those of stock Spark do not.
+    This serves logs whose stage events carry no totals, and attempts that never completed.
     """
-    sums = {
-        "task_ms": "duration_ms",
-        "input_bytes": "input_bytes",
-        "output_bytes": "output_bytes",
-        "shuffle_read_bytes": "remote_read_bytes + local_read_bytes",
-        "shuffle_write_bytes": "shuffle_write_bytes",
-        "gc_ms": "gc_time",
-    }
-    tasks = timed_tasks(
-        read_lines(spark, source),
-        "stage_id",
-        "attempt_id",
-        "input_bytes",
-        "output_bytes",
-        "remote_read_bytes",
-        "local_read_bytes",
-        "shuffle_write_bytes",
-        "gc_time",
-    )
+    reads = ("input_bytes", "remote_read_bytes", "local_read_bytes")
+    fields = ("stage_id", "attempt_id", *reads, "output_bytes", "shuffle_write_bytes", "gc_time")
+    bytes_read = F.col("input_bytes") + F.col("shuffle_read_bytes")
     return (
-        tasks.where("stage_id IS NOT NULL")
+        timed_tasks(read_lines(spark, source), *fields)
+        .where("stage_id IS NOT NULL")
         .groupBy(*ATTEMPT)
-        .agg(*named(task_count="count(*)", **{name: f"sum({sums[name]})" for name in sums}))
-        .selectExpr(
-            "file_path",
-            "stage_id",
-            "try_cast(attempt_id AS int) AS attempt_id",
-            "task_count",
-            *sums,
-            f"{safe_ratio('input_bytes + shuffle_read_bytes', 'task_ms')} AS read_bytes_per_ms",
-            f"{safe_ratio('gc_ms', 'task_ms')} AS gc_share",
+        .agg(
+            F.count("*").alias("task_count"),
+            F.sum("duration_ms").alias("task_ms"),
+            F.sum("input_bytes").alias("input_bytes"),
+            F.sum("output_bytes").alias("output_bytes"),
+            F.sum(shuffle_read_bytes()).alias("shuffle_read_bytes"),
+            F.sum("shuffle_write_bytes").alias("shuffle_write_bytes"),
+            F.sum("gc_time").alias("gc_ms"),
         )
+        .withColumn("attempt_id", F.col("attempt_id").try_cast("int"))
+        .withColumn("read_bytes_per_ms", safe_ratio(bytes_read, "task_ms"))
+        .withColumn("gc_share", safe_ratio("gc_ms", "task_ms"))
     )
 
 
-def slow_hosts(spark: SparkSession, source: Source, *, straggler_above: int = 5) -> DataFrame:
+def slow_hosts(
+    spark: SparkSession, source: Source, *, straggler_above: float = SKEWED_ABOVE
+) -> DataFrame:
     """Per host, how its tasks compare with the median task of their own stage attempt."""
-    tasks = stage(
+    tasks = materialize(
         timed_tasks(read_lines(spark, source), "stage_id", "attempt_id", "host", "failed")
         .where("stage_id IS NOT NULL AND host IS NOT NULL AND duration_ms > 0")
-        .selectExpr(*ATTEMPT, "host", "failed", "duration_ms"),
+        .select(*ATTEMPT, "host", "failed", "duration_ms"),
         "tasks",
     )
     medians = exact_percentiles(tasks, ATTEMPT, "duration_ms", {"median_ms": 50})
+    slowdown = F.col("duration_ms") / F.col("median_ms")
     return (
         balanced_join(tasks, medians, ATTEMPT)
         .groupBy("host")
         .agg(
-            *named(
-                task_count="count(*)",
-                failed_count="count_if(failed)",
-                straggler_count=f"count_if(duration_ms > {straggler_above:d} * median_ms)",
-                avg_slowdown="avg(duration_ms / median_ms)",
-                log_count="count(DISTINCT file_path)",
-            )
+            F.count("*").alias("task_count"),
+            F.count_if("failed").alias("failed_count"),
+            F.count_if(slowdown > straggler_above).alias("straggler_count"),
+            F.avg(slowdown).alias("avg_slowdown"),
+            F.count_distinct("file_path").alias("log_count"),
         )
     )

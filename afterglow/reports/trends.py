@@ -1,21 +1,18 @@
 """How load, failures and run times develop over days."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterglow.defaults import RUN_DATE
+from afterglow.functions.columns import count_status
 from afterglow.functions.dates import days_before
-from afterglow.functions.expressions import named
 from afterglow.functions.numbers import HOUR_MS, rounded_ratio
-from afterglow.operators.latest import latest_per_key
-from afterglow.operators.ranking import ascending, with_preceding
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
-from afterglow.tables import APP_KEY, APPLICATIONS, DAY_KEY
+from afterglow.tables import APPLICATIONS, DAY_KEY
 
-FAILURE_PERCENT = rounded_ratio("100 * count_if(status = 'FAILED')", "count(*)")
 
-# The runs of a recurring application share a cluster and a name.
-SERIES = ("cluster_name", "app_name")
-RUN_ORDER = ascending("start_time", "dt", "app_id")
+def failure_percent() -> Column:
+    return rounded_ratio(100 * count_status("FAILED"), F.count("*"))
 
 
 def recent_applications(
@@ -36,7 +33,7 @@ def recent_app_counts(
 ) -> DataFrame:
     """Applications per day and cluster over the past week."""
     apps = recent_applications(spark, source, scope, run_date, days)
-    return apps.groupBy(*DAY_KEY).agg(*named(app_count="count(*)"))
+    return apps.groupBy(*DAY_KEY).agg(F.count("*").alias("app_count"))
 
 
 def failure_rate_trend(
@@ -50,12 +47,10 @@ def failure_rate_trend(
     """Per day and cluster over the past month, applications and the percentage that failed."""
     apps = recent_applications(spark, source, scope, run_date, days)
     return apps.groupBy(*DAY_KEY).agg(
-        *named(
-            total_apps="count(*)",
-            finished="count_if(status = 'FINISHED')",
-            failed="count_if(status = 'FAILED')",
-            failure_rate=FAILURE_PERCENT,
-        )
+        F.count("*").alias("total_apps"),
+        count_status("FINISHED").alias("finished"),
+        count_status("FAILED").alias("failed"),
+        failure_percent().alias("failure_rate"),
     )
 
 
@@ -70,44 +65,7 @@ def resource_usage_trend(
     """Per day and cluster over the past week, total run time and mean application size."""
     apps = recent_applications(spark, source, scope, run_date, days)
     return apps.groupBy(*DAY_KEY).agg(
-        *named(
-            total_runtime_hours=f"sum(duration_ms) / {HOUR_MS}",
-            avg_executors="avg(executor_count)",
-            avg_cores="avg(total_cores)",
-        )
-    )
-
-
-def runtime_regressions(
-    spark: SparkSession,
-    source: Source,
-    *,
-    scope: Scope = EVERYTHING,
-    baseline_runs: int = 10,
-    min_baseline_runs: int = 5,
-    factor: float = 2.0,
-) -> DataFrame:
-    """Finished runs that took over ``factor`` times the median of the runs just before them.
-
-    Uses the newest row of each application.
-    """
-    runs = (
-        latest_per_key(read_table(spark, source, APPLICATIONS, scope), APP_KEY)
-        .where("status = 'FINISHED' AND duration_ms > 0")
-        .where("app_name IS NOT NULL AND start_time IS NOT NULL")
-        .selectExpr(*APP_KEY, "app_name", "start_time", "duration_ms")
-    )
-    median = "(get(sorted, (size(sorted) - 1) div 2) + get(sorted, size(sorted) div 2)) / 2"
-    return (
-        with_preceding(runs, SERIES, RUN_ORDER, "duration_ms", baseline_runs, "earlier")
-        .selectExpr("*", "sort_array(earlier) AS sorted")
-        .selectExpr(
-            *APP_KEY,
-            "app_name",
-            "duration_ms",
-            "size(earlier) AS baseline_runs",
-            f"{median} AS baseline_ms",
-            "duration_ms / baseline_ms AS slowdown",
-        )
-        .where(f"baseline_runs >= {min_baseline_runs:d} AND duration_ms > {factor}D * baseline_ms")
+        (F.sum("duration_ms") / HOUR_MS).alias("total_runtime_hours"),
+        F.avg("executor_count").alias("avg_executors"),
+        F.avg("total_cores").alias("avg_cores"),
     )

@@ -1,18 +1,23 @@
 """Tuning advice: which setting of an application to change, and to what."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
 
 from afterglow.defaults import SKEWED_ABOVE
-from afterglow.functions.expressions import literal, named, one_of
-from afterglow.functions.numbers import MEGABYTE
+from afterglow.functions.columns import or_else
+from afterglow.functions.numbers import MEGABYTE, exceeds_share
 from afterglow.operators.latest import latest_per_key
+from afterglow.reports.configs import value_of
 from afterglow.reports.rules import Rule, apply_rules
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import APP_KEY, APPLICATIONS, CONFIGS, EXECUTORS, STAGES, Table
 
 TARGET_PARTITION_MB = 128
 
-# The share of an executor's heap that Spark gives to execution and storage by default.
+# Spark's defaults: its shuffle partitions, and the share of the heap for execution and storage.
+DEFAULT_PARTITIONS = "200"
 USABLE_HEAP_SHARE = 0.6
 
 # The settings that advice is given on, by the name of the fact that holds their value.
@@ -27,156 +32,171 @@ SETTINGS = {
 }
 
 
-def _advice(
-    rule_id: str, problem: str, when: str, setting: str, value: str, *evidence: str, saving=False
-) -> Rule:
-    """A rule that proposes ``value`` for ``setting``, unless that is its value already.
+def tuning_advice(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+    """One row per application and piece of advice, from the newest row of each stored key.
 
-    A mere ``saving`` is for information. A real problem is critical if the application failed.
+    Every table is reduced to one row per application before any of them are joined.
     """
-    key, proposed = SETTINGS[setting], f"CAST({value} AS string)"
-    return Rule(
-        rule_id=rule_id,
-        description=problem,
-        condition=f"({when}) AND lower({setting}) IS DISTINCT FROM {proposed}",
-        severity="'INFO'" if saving else "if(status = 'FAILED', 'CRITICAL', 'WARNING')",
-        evidence=evidence,
-        suggestion=f"format_string('Set {key}=%s (now %s).', {proposed}, nvl({setting}, 'unset'))",
-        extras={"config_key": literal(key), "current_value": setting, "suggested_value": proposed},
+    facts = latest_per_key(read_table(spark, source, APPLICATIONS, scope), APP_KEY)
+    summaries = {STAGES: _stage_facts, EXECUTORS: _executor_facts, CONFIGS: _setting_facts}
+    for table, summarize in summaries.items():
+        summary = summarize(read_table(spark, source, table, scope))
+        facts = facts.join(summary, list(APP_KEY), "left")
+    return apply_rules(facts, [*_skew_rules(), *_partition_rules(), *_executor_rules()])
+
+
+def _by_application(rows: DataFrame, table: Table) -> GroupedData:
+    return latest_per_key(rows, table.key).groupBy(*APP_KEY)
+
+
+def _stage_facts(stages: DataFrame) -> DataFrame:
+    """Skew is put down to the data where the input is uneven or comes from a shuffle."""
+    measures = ("skew_factor", "input_skew_factor", "shuffle_read_bytes", "peak_memory_max")
+    stages = stages.select(*STAGES.key, "create_time", "num_tasks", "num_failed_tasks", *measures)
+    uneven = (F.col("input_skew_factor") > 2) | (F.col("shuffle_read_bytes") > 0)
+    skew = F.col("skew_factor")
+    shuffle_per_task = F.try_divide("shuffle_read_bytes", "num_tasks")
+    return _by_application(stages, STAGES).agg(
+        F.max(F.when(uneven, F.struct(skew, "stage_id"))).alias("most_skewed"),
+        F.max(F.when(~uneven, skew)).alias("straggling"),
+        F.ceil(F.max("shuffle_read_bytes") / MEGABYTE).alias("largest_shuffle_mb"),
+        F.ceil(F.max(shuffle_per_task) / MEGABYTE).alias("shuffle_mb_per_task"),
+        F.ceil(F.max("peak_memory_max") / MEGABYTE).alias("task_peak_mb"),
+        F.max("num_tasks").cast("bigint").alias("widest_stage"),
+        F.sum("num_tasks").alias("tasks"),
+        F.sum("num_failed_tasks").alias("failed_tasks"),
     )
 
 
-_DATA_SKEW = f"data_skew > {SKEWED_ABOVE}"
-_ADAPTIVE_ON = """coalesce(try_cast(adaptive AS boolean),
-    NOT spark_version RLIKE r'^([12]\\.|3\\.[01]\\.)', true)"""
-_FITTING_PARTITIONS = f"greatest(ceil(largest_shuffle_mb / {TARGET_PARTITION_MB}), total_cores, 1)"
-_HEAP_NEEDED_MB = f"(task_peak_mb * executor_cores / {USABLE_HEAP_SHARE})"
-_FITTING_MEMORY = f"concat(greatest(ceil(1.25 * {_HEAP_NEEDED_MB} / 1024), 2), 'g')"
-
-RULES = (
-    _advice(
-        "tune_adaptive_execution",
-        "Uneven data slows a stage, and adaptive execution is off",
-        f"{_DATA_SKEW} AND NOT {_ADAPTIVE_ON}",
-        "adaptive",
-        "true",
-        "data_skew",
-        "data_skew_stage",
-    ),
-    _advice(
-        "tune_skew_threshold",
-        "Uneven data slows a stage although adaptive execution is on",
-        f"{_DATA_SKEW} AND {_ADAPTIVE_ON}",
-        "skew_threshold",
-        "'64m'",
-        "data_skew",
-        "data_skew_stage",
-    ),
-    _advice(
-        "tune_speculation",
-        "Some tasks straggle although they read no more than their peers",
-        f"straggling > {SKEWED_ABOVE}",
-        "speculation",
-        "true",
-        "straggling",
-    ),
-    _advice(
-        "tune_more_partitions",
-        "Shuffle partitions are large enough to spill",
-        f"shuffle_mb_per_task > {4 * TARGET_PARTITION_MB} AND {_FITTING_PARTITIONS} > partitions_now",
-        "partitions",
-        _FITTING_PARTITIONS,
-        "shuffle_mb_per_task",
-        "largest_shuffle_mb",
-    ),
-    _advice(
-        "tune_fewer_partitions",
-        "Shuffles are cut into far more partitions than their size needs",
-        f"NOT {_ADAPTIVE_ON} AND largest_shuffle_mb > 0 AND partitions_now > 10 * {_FITTING_PARTITIONS}",
-        "partitions",
-        f"2 * {_FITTING_PARTITIONS}",
-        "largest_shuffle_mb",
-        "total_cores",
-        saving=True,
-    ),
-    _advice(
-        "tune_more_memory",
-        "Concurrent tasks can need more memory than an executor has for them",
-        f"executor_mb > 0 AND {_HEAP_NEEDED_MB} > executor_mb",
-        "memory",
-        _FITTING_MEMORY,
-        "task_peak_mb",
-        "executor_cores",
-        "executor_mb",
-    ),
-    _advice(
-        "tune_less_memory",
-        "Executors have several times the memory that their tasks use",
-        f"""status = 'FINISHED' AND task_peak_mb > 0 AND executor_mb >= 4096
-            AND 4 * {_HEAP_NEEDED_MB} < executor_mb""",
-        "memory",
-        _FITTING_MEMORY,
-        "task_peak_mb",
-        "executor_cores",
-        "executor_mb",
-        saving=True,
-    ),
-    _advice(
-        "tune_fewer_executors",
-        "No stage has tasks for even half of the cores",
-        "widest_stage > 0 AND executor_count > 1 AND executor_cores > 0"
-        " AND 2 * widest_stage < total_cores",
-        "instances",
-        "ceil(try_divide(widest_stage, executor_cores))",
-        "widest_stage",
-        "total_cores",
-        saving=True,
-    ),
-    _advice(
-        "tune_failure_exclusion",
-        "More than one task in twenty fails and is run again",
-        "failed_tasks >= 5 AND 20 * failed_tasks > tasks",
-        "exclusion",
-        "true",
-        "failed_tasks",
-        "tasks",
-    ),
-)
+def _executor_facts(executors: DataFrame) -> DataFrame:
+    return _by_application(executors, EXECUTORS).agg(
+        F.max("total_cores").alias("executor_cores"), F.max("max_memory_mb").alias("executor_mb")
+    )
 
 
-def tuning_advice(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
-    """One row per application and piece of advice, from the newest row of each stored key.
+def _setting_facts(settings: DataFrame) -> DataFrame:
+    watched = settings.where(F.col("config_key").isin(*SETTINGS.values()))
+    values = (F.trim(value_of(key)).alias(fact) for fact, key in SETTINGS.items())
+    return _by_application(watched, CONFIGS).agg(*values)
+
+
+def _adaptive_is_on() -> Column:
+    """Where the setting is absent or garbled, the version decides: it is on from Spark 3.2."""
+    on_by_default = ~F.col("spark_version").rlike(r"^([12]\.|3\.[01]\.)")
+    return F.coalesce(F.col("adaptive").try_cast("boolean"), on_by_default, F.lit(True))
+
+
+def _skew_rules() -> list[Rule]:
+    data_is_skewed = F.col("most_skewed.skew_factor") > SKEWED_ABOVE
+    return [
+        _advice(
+            "tune_adaptive_execution",
+            "Uneven data slows a stage, and adaptive execution is off",
+            when=data_is_skewed & ~_adaptive_is_on(),
+            change=("adaptive", F.lit("true")),
+            evidence=["most_skewed"],
+        ),
+        _advice(
+            "tune_skew_threshold",
+            "Uneven data slows a stage although adaptive execution is on",
+            when=data_is_skewed & _adaptive_is_on(),
+            change=("skew_threshold", F.lit("64m")),
+            evidence=["most_skewed"],
+        ),
+        _advice(
+            "tune_speculation",
+            "Some tasks straggle although they read no more than their peers",
+            when=F.col("straggling") > SKEWED_ABOVE,
+            change=("speculation", F.lit("true")),
+            evidence=["straggling"],
+        ),
+    ]
+
+
+def _partition_rules() -> list[Rule]:
+    current = or_else("partitions", DEFAULT_PARTITIONS).try_cast("bigint")
+    shuffled_mb = F.col("largest_shuffle_mb")
+    fitting = F.greatest(F.ceil(shuffled_mb / TARGET_PARTITION_MB), "total_cores", F.lit(1))
+    return [
+        _advice(
+            "tune_more_partitions",
+            "Shuffle partitions are large enough to spill",
+            when=(F.col("shuffle_mb_per_task") > 4 * TARGET_PARTITION_MB) & (fitting > current),
+            change=("partitions", fitting),
+            evidence=["shuffle_mb_per_task", "largest_shuffle_mb"],
+        ),
+        _advice(
+            "tune_fewer_partitions",
+            "Shuffles are cut into far more partitions than their size needs",
+            when=~_adaptive_is_on() & (shuffled_mb > 0) & (current > 10 * fitting),
+            change=("partitions", 2 * fitting),
+            evidence=["largest_shuffle_mb", "total_cores"],
+            saving=True,
+        ),
+    ]
+
+
+def _executor_rules() -> list[Rule]:
+    cores, heap_mb, widest = F.col("executor_cores"), F.col("executor_mb"), F.col("widest_stage")
+    needed_mb = F.col("task_peak_mb") / USABLE_HEAP_SHARE * cores
+    fitting_memory = F.concat(F.greatest(F.ceil(1.25 * needed_mb / 1024), F.lit(2)), F.lit("g"))
+    oversized = (needed_mb > 0) & (heap_mb >= 4096) & (4 * needed_mb < heap_mb)
+    half_idle = (widest > 0) & (2 * widest < F.col("total_cores"))
+    return [
+        _advice(
+            "tune_more_memory",
+            "Concurrent tasks can need more memory than an executor has for them",
+            when=(heap_mb > 0) & (needed_mb > heap_mb),
+            change=("memory", fitting_memory),
+            evidence=["task_peak_mb", "executor_cores", "executor_mb"],
+        ),
+        _advice(
+            "tune_less_memory",
+            "Executors have several times the memory that their tasks use",
+            when=oversized & (F.col("status") == "FINISHED"),
+            change=("memory", fitting_memory),
+            evidence=["task_peak_mb", "executor_cores", "executor_mb"],
+            saving=True,
+        ),
+        _advice(
+            "tune_fewer_executors",
+            "No stage has tasks for even half of the cores",
+            when=half_idle & (F.col("executor_count") > 1) & (cores > 0),
+            change=("instances", F.ceil(F.try_divide(widest, cores))),
+            evidence=["widest_stage", "total_cores"],
+            saving=True,
+        ),
+        _advice(
+            "tune_failure_exclusion",
+            "More than one task in twenty fails and is run again",
+            when=(F.col("failed_tasks") >= 5) & exceeds_share("failed_tasks", "tasks", 0.05),
+            change=("exclusion", F.lit("true")),
+            evidence=["failed_tasks", "tasks"],
+        ),
+    ]
 
-    Every table is reduced to one row per application before any of them are joined.
-    """
 
-    def per_app(table: Table, where: str = "true", **facts: str) -> DataFrame:
-        rows = latest_per_key(read_table(spark, source, table, scope).where(where), table.key)
-        return rows.groupBy(*APP_KEY).agg(*named(**facts))
-
-    uneven = "(input_skew_factor > 2 OR shuffle_read_bytes > 0)"
-    stages = per_app(
-        STAGES,
-        data_skew=f"max(skew_factor) FILTER (WHERE {uneven})",
-        data_skew_stage=f"max_by(stage_id, struct(skew_factor, -stage_id)) FILTER (WHERE {uneven})",
-        straggling=f"max(skew_factor) FILTER (WHERE NOT {uneven})",
-        largest_shuffle_mb=f"ceil(max(shuffle_read_bytes) / {MEGABYTE})",
-        shuffle_mb_per_task=f"ceil(max(try_divide(shuffle_read_bytes, num_tasks)) / {MEGABYTE})",
-        task_peak_mb=f"ceil(max(peak_memory_max) / {MEGABYTE})",
-        widest_stage="max(CAST(num_tasks AS bigint))",
-        tasks="sum(num_tasks)",
-        failed_tasks="sum(num_failed_tasks)",
-    )
-    executors = per_app(
-        EXECUTORS, executor_cores="max(total_cores)", executor_mb="max(max_memory_mb)"
+def _advice(
+    rule_id: str,
+    problem: str,
+    when: Column,
+    change: tuple[str, Column],
+    evidence: Sequence[str],
+    saving: bool = False,
+) -> Rule:
+    """A rule that proposes to ``change`` a setting to a value, unless it has that value already.
+
+    A mere ``saving`` is for information. A real problem is critical if the application failed.
+    """
+    setting, value = change
+    key, current, proposed = F.lit(SETTINGS[setting]), F.col(setting), value.cast("string")
+    severity = F.when(F.col("status") == "FAILED", "CRITICAL").otherwise("WARNING")
+    return Rule(
+        rule_id=rule_id,
+        description=problem,
+        condition=when & ~F.lower(current).eqNullSafe(proposed),
+        severity=F.lit("INFO") if saving else severity,
+        evidence=evidence,
+        suggestion=F.format_string("Set %s=%s (now %s).", key, proposed, or_else(current, "unset")),
+        extras={"config_key": key, "current_value": current, "suggested_value": proposed},
     )
-    values = {
-        fact: f"max(trim(config_value)) FILTER (WHERE config_key = '{key}')"
-        for fact, key in SETTINGS.items()
-    }
-    settings = per_app(CONFIGS, one_of("config_key", SETTINGS.values()), **values)
-    facts = latest_per_key(read_table(spark, source, APPLICATIONS, scope), APP_KEY)
-    for more in (stages, executors, settings):
-        facts = facts.join(more, list(APP_KEY), "left")
-    facts = facts.selectExpr("*", "try_cast(coalesce(partitions, '200') AS bigint) partitions_now")
-    return apply_rules(facts, RULES)

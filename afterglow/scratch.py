@@ -12,9 +12,10 @@ from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from afterglow import storage
-from afterglow.functions.expressions import named
+from afterglow.functions.columns import ColumnOrName
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = Lock()
@@ -26,7 +27,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="afterglow-"))
     return context.getCheckpointDir()
@@ -45,21 +46,24 @@ def new_folder(spark: SparkSession, label: str) -> str:
         return f"{_run_folders[root]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return the written copy."""
     return _write(rows, new_folder(rows.sparkSession, label))
 
 
-def stage_and_count(rows: DataFrame, label: str, condition: str = "true") -> tuple[DataFrame, int]:
-    """Like :func:`stage`, counting on the way the rows that meet ``condition``."""
+def materialize_and_count(
+    rows: DataFrame, label: str, condition: ColumnOrName | None = None
+) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, counting on the way all rows or those that meet ``condition``."""
     seen = Observation()
-    copy = stage(rows.observe(seen, *named(matches=f"count_if({condition})")), label)
-    return copy, seen.get["matches"]
+    count = F.count("*") if condition is None else F.count_if(condition)
+    copy = materialize(rows.observe(seen, count.alias("count")), label)
+    return copy, seen.get["count"]
 
 
 @contextmanager
-def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like :func:`stage`, for a bulky copy that is not needed after the block."""
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a bulky copy that is not needed after the block."""
     folder = new_folder(rows.sparkSession, label)
     try:
         yield _write(rows, folder)

@@ -1,15 +1,29 @@
-"""The listener events that the library understands, and where their fields lie in the JSON.
-
-A field is null if it is absent, empty or of another type. Where Spark versions and vendors spell a
-field differently, the first spelling that has a value counts. ``/`` separates nested keys.
-"""
-
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from afterglow.functions.expressions import listed, matches
+"""The listener events that the library understands, and where their fields lie in the JSON."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from afterglow.sources.json_fields import (
+    Field,
+    counter,
+    flag,
+    integer,
+    integer_or_digits,
+    integer_or_list,
+    integers,
+    nonzero_integer,
+    raw_json,
+    text,
+    text_or_member,
+)
+
+# For each kind of event, its fields by column name.
+EventFields = Mapping[str, Mapping[str, Field]]
 
 KIND_PREFIX = "SparkListener"
+LOG_START = "SparkListenerLogStart"
 APPLICATION_START = "SparkListenerApplicationStart"
 APPLICATION_END = "SparkListenerApplicationEnd"
 JOB_START = "SparkListenerJobStart"
@@ -23,92 +37,6 @@ ENVIRONMENT_UPDATE = "SparkListenerEnvironmentUpdate"
 SQL_START = "SparkListenerSQLExecutionStart"
 SQL_END = "SparkListenerSQLExecutionEnd"
 
-
-@dataclass(frozen=True)
-class Field:
-    """A field's spellings, the type they are parsed as, and the SQL that makes a value of one."""
-
-    paths: tuple[str, ...]
-    parsed_as: str
-    convert: Callable[[str], str] = str
-    default: str = "NULL"
-
-    def expression(self, locate: Callable[[str], str]) -> str:
-        values = listed(self.convert(locate(path)) for path in self.paths)
-        return f"coalesce({values}, {self.default})"
-
-
-def _holds(variant: str, json_type: str) -> str:
-    return f"schema_of_variant({variant}) = '{json_type}'"
-
-
-def _as_text(variant: str) -> str:
-    value = f"CAST({variant} AS string)"
-    return f"if({_holds(variant, 'STRING')} AND {value} != '', {value}, NULL)"
-
-
-def integer(*paths: str, default: str = "NULL") -> Field:
-    return Field(paths, "bigint", default=default)
-
-
-def counter(*paths: str) -> Field:
-    return integer(*paths, default="0")
-
-
-def integers(path: str) -> Field:
-    return Field((path,), "array<bigint>")
-
-
-def flag(path: str) -> Field:
-    return Field((path,), "boolean", default="false")
-
-
-def text(*paths: str) -> Field:
-    """Parsed as a variant, because as a string any other JSON value would pass for its own text."""
-    return Field(paths, "variant", _as_text)
-
-
-def raw_json(path: str) -> Field:
-    """The value's JSON text, in which keys keep their order and their repeats."""
-    return Field((path,), "string")
-
-
-def nonzero_integer(*paths: str) -> Field:
-    return Field(paths, "bigint", lambda number: f"if({number} != 0, {number}, NULL)")
-
-
-def integer_or_digits(*paths: str) -> Field:
-    def convert(variant: str) -> str:
-        digits = matches(_as_text(variant), r"^[0-9]+\z")
-        return f"if({_holds(variant, 'BIGINT')} OR {digits}, try_cast({variant} AS bigint), NULL)"
-
-    return Field(paths, "variant", convert)
-
-
-def integer_or_list(*paths: str) -> Field:
-    def convert(variant: str) -> str:
-        return (
-            f"CASE schema_of_variant({variant}) "
-            f"WHEN 'BIGINT' THEN array(CAST({variant} AS bigint)) "
-            f"WHEN 'ARRAY<BIGINT>' THEN CAST({variant} AS array<bigint>) "
-            "WHEN 'ARRAY<VOID>' THEN array() END"
-        )
-
-    return Field(paths, "variant", convert)
-
-
-def text_or_member(*paths: str, members: tuple[str, ...]) -> Field:
-    """Text that stands either by itself or in an object, under one of ``members``."""
-
-    def convert(variant: str) -> str:
-        inner = (f"try_variant_get({variant}, '$.{member}', 'variant')" for member in members)
-        return f"coalesce({listed(map(_as_text, (variant, *inner)))})"
-
-    return Field(paths, "variant", convert)
-
-
-EVENT_NAME = text("Event")
-
 _STAGE_INFO = {
     "stage_id": integer("Stage Info/Stage ID"),
     "attempt_id": counter("Stage Info/Stage Attempt ID"),
@@ -135,7 +63,7 @@ _SQL_EXECUTION = {
     "event_time": nonzero_integer("timestamp", "time", "Timestamp"),
 }
 
-EVENT_FIELDS: dict[str, dict[str, Field]] = {
+EVENT_FIELDS: EventFields = {
     APPLICATION_START: {
         "app_id": text("App ID"),
         "app_name": text("App Name"),
@@ -207,3 +135,43 @@ EVENT_FIELDS: dict[str, dict[str, Field]] = {
         "job_ids": integer_or_list("jobIds", "Job IDs", "job_ids"),
     },
 }
+
+# The accumulators, below "internal.metrics.", in which stock Spark logs the totals of a stage.
+_STAGE_ACCUMULATORS = {
+    "input_bytes": ["input.bytesRead"],
+    "input_records": ["input.recordsRead"],
+    "output_bytes": ["output.bytesWritten"],
+    "output_records": ["output.recordsWritten"],
+    "shuffle_read_bytes": ["shuffle.read.remoteBytesRead", "shuffle.read.localBytesRead"],
+    "shuffle_read_records": ["shuffle.read.recordsRead"],
+    "shuffle_write_bytes": ["shuffle.write.bytesWritten"],
+    "shuffle_write_records": ["shuffle.write.recordsWritten"],
+}
+
+
+def _accumulated(metrics: list[str]) -> Field:
+    names = [f"internal.metrics.{metric}" for metric in metrics]
+
+    def total(accumulators: Column) -> Column:
+        values = F.filter(accumulators, lambda each: each["name"].isin(names))["value"]
+        zero = F.lit(0).cast("bigint")
+        return F.aggregate(values, zero, lambda so_far, value: so_far + value.try_cast("bigint"))
+
+    parsed_as = "array<struct<Name: string, Value: string>>"
+    return Field.at(["Stage Info/Accumulables"], parsed_as, total)
+
+
+def _with_fallbacks(kind: str, fallbacks: Mapping[str, Field]) -> dict[str, Field]:
+    fields = EVENT_FIELDS[kind]
+    return {**fields, **{name: fields[name].otherwise(more) for name, more in fallbacks.items()}}
+
+
+# The same fields, also looked for in the places where unpatched Spark logs them.
+STOCK_EVENT_FIELDS: EventFields = {
+    **EVENT_FIELDS,
+    LOG_START: {"spark_version": text("Spark Version")},
+    STAGE_COMPLETED: _with_fallbacks(
+        STAGE_COMPLETED, {name: _accumulated(at) for name, at in _STAGE_ACCUMULATORS.items()}
+    ),
+    SQL_END: _with_fallbacks(SQL_END, {"error": text("errorMessage")}),
+}

@@ -5,127 +5,146 @@ is that string after the last dot. Each line is parsed once, against a schema th
 fields asked for. The functions work on streams as they do on tables.
 """
 
-from collections.abc import Collection, Iterable
+import re
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import listed, literal, matches, one_of
-from afterglow.sources.event_fields import EVENT_FIELDS, EVENT_NAME, KIND_PREFIX, Field
+from afterglow.functions.columns import computed_once
+from afterglow.sources.event_fields import EVENT_FIELDS, KIND_PREFIX, EventFields
+from afterglow.sources.json_fields import Field
 
-_STRICT_JSON = """map(
-    'allowSingleQuotes', 'false',
-    'allowNonNumericNumbers', 'false',
-    'columnNameOfCorruptRecord', '_doubtful')"""
+# Standard JSON only, and without the parser's limits, which the plan of a large query exceeds.
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
+    "columnNameOfCorruptRecord": "doubtful",
+}
 
 
 def decode(
-    lines: DataFrame, kinds: Collection[str], fields: Collection[str] | None = None
+    lines: DataFrame,
+    kinds: Collection[str],
+    fields: Collection[str] | None = None,
+    known: EventFields = EVENT_FIELDS,
 ) -> DataFrame:
     """The events of the given ``kinds``, with ``kind`` and ``fields`` in place of ``line``.
 
-    Without ``fields``, all fields of these kinds are decoded. Lines that cannot be of these kinds
-    are dropped by a text search before any parsing, which spares most loads the task events.
+    Without ``fields``, all ``known`` fields of these kinds are decoded. Lines that cannot be of
+    these kinds are dropped by a text search before any parsing, which spares most loads the task
+    events.
     """
     candidates = lines.where(may_be_kind(kinds))
-    return parse_lines(candidates, kinds, fields).where(is_kind(*kinds)).drop("line")
+    return parse_lines(candidates, kinds, fields, known).where(is_kind(*kinds)).drop("line")
 
 
 def parse_lines(
-    lines: DataFrame, kinds: Collection[str] = (), fields: Collection[str] | None = None
+    lines: DataFrame,
+    kinds: Collection[str] = (),
+    fields: Collection[str] | None = None,
+    known: EventFields = EVENT_FIELDS,
 ) -> DataFrame:
-    """All lines, with ``kind`` (null if the line is no event) and the fields of ``kinds``."""
-    wanted = _wanted_fields(kinds, fields)
-    layout = _Layout([EVENT_NAME, *(field for uses in wanted.values() for field in uses)])
-    columns = lines.columns
+    """All lines, with ``kind`` (null if the line is no event) and the fields of ``kinds``.
 
+    In events of a kind that does not have it, a field is missing.
+    """
     # JSON lets an object repeat a key, the last value counting. Variants refuse that by default.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    # The parser stops after the first value, so the line is put in an envelope that closes only if
-    # nothing follows the object. Unpacking by a generator keeps later filters from being pushed
-    # below the parse, where each would repeat it.
-    envelope = """concat('{"_values":[', line, '],"_closed":true}')"""
-    parsed = f"from_json({envelope}, {literal(layout.envelope_type())}, {_STRICT_JSON})"
-    unpacked = f"inline(array(CAST({parsed} AS {layout.envelope_type(renamed=True)})))"
-
-    # A field of the wrong type raises the same doubt as broken JSON; a second look tells which.
-    whole = """_closed AND size(_values) = 1
-        AND (_doubtful IS NULL OR try_parse_json(_doubtful) IS NOT NULL)"""
-    kind = f"if({whole}, substring_index({EVENT_NAME.expression(layout.locate)}, '.', -1), NULL)"
-
-    def by_kind(uses: dict[Field, list[str]]) -> str:
-        cases = (
-            f"WHEN {is_kind(*used_by)} THEN {field.expression(layout.locate)}"
-            for field, used_by in uses.items()
-        )
-        return f"CASE {' '.join(cases)} END"
+    wanted = _wanted_fields(known, kinds, fields)
+    types = {"Event": "variant"}
+    for uses in wanted.values():
+        types.update((each.path, each.parsed_as) for field in uses for each in field.spellings)
 
+    name = _parsed_at("Event")
+    is_named = _is_one_value(F.col("_envelope")) & (F.schema_of_variant(name) == "STRING")
+    kind = F.when(F.col("_name") != "", F.substring_index("_name", ".", -1))
     return (
-        lines.selectExpr("*", unpacked)
-        .selectExpr(*columns, "get(_values, 0) AS _event", f"{kind} AS kind")
-        .selectExpr(*columns, "kind", *(f"{by_kind(wanted[name])} AS {name}" for name in wanted))
+        lines.withColumn("_envelope", computed_once(_parse_enveloped(types)))
+        .withColumn("_event", F.get("_envelope.content", 0))
+        .withColumn("_name", computed_once(F.when(is_named, name.cast("string"))))
+        .withColumn("kind", kind)
+        .select(*lines.columns, "kind", *(_value(wanted[name]).alias(name) for name in wanted))
     )
 
 
-def may_be_kind(kinds: Collection[str]) -> str:
+def may_be_kind(kinds: Collection[str]) -> Column:
     """A cheap test of ``line`` that every event of these kinds passes, and few other lines do."""
     names = "|".join(kind.removeprefix(KIND_PREFIX) for kind in kinds)
-    mentions_kind = matches("line", f'{KIND_PREFIX}(?:{names})"')
-    may_escape_letters = r"contains(line, '\\u00')"
-    return f"({mentions_kind} OR {may_escape_letters})"
+    mentions_kind = F.col("line").rlike(f'{KIND_PREFIX}(?:{names})"')
+    may_escape_letters = F.col("line").contains("\\u00")
+    return mentions_kind | may_escape_letters
 
 
-def is_kind(*kinds: str) -> str:
-    return one_of("kind", kinds)
+def is_kind(*kinds: str) -> Column:
+    return F.col("kind").isin(*kinds)
 
 
 def _wanted_fields(
-    kinds: Iterable[str], names: Collection[str] | None
+    known: EventFields, kinds: Collection[str], names: Collection[str] | None
 ) -> dict[str, dict[Field, list[str]]]:
     """For each output column, its definitions and the kinds that use each of them."""
-    wanted: dict[str, dict[Field, list[str]]] = {}
+    wanted = defaultdict(lambda: defaultdict(list))
     for kind in kinds:
-        for name, field in EVENT_FIELDS[kind].items():
+        for name, field in known[kind].items():
             if names is None or name in names:
-                wanted.setdefault(name, {}).setdefault(field, []).append(kind)
-    unknown = set(names or ()) - set(wanted)
-    if unknown:
+                wanted[name][field].append(kind)
+    if unknown := set(names or ()) - set(wanted):
         raise ValueError(f"these kinds of event have no field {sorted(unknown)}")
     return wanted
 
 
-class _Layout:
-    """The nested struct type that holds some fields.
+def _value(uses: Mapping[Field, list[str]]) -> Column:
+    """The first spelling that has a value, among those of the event's own kind."""
+    spelled = (
+        spelling.value(_parsed_at(spelling.path), applies=is_kind(*kinds))
+        for field, kinds in uses.items()
+        for spelling in field.spellings
+    )
+    defaults = (F.lit(field.default) for field in uses if field.default is not None)
+    return F.coalesce(*spelled, *defaults)
+
+
+def _parse_enveloped(types: Mapping[str, str]) -> Column:
+    """``line`` parsed as the ``content`` of an envelope, with the given types at the given paths.
 
-    JSON keys may differ in case alone, like ``error`` and ``Error``, which column names may not. So
-    the parsed struct is cast to one whose members also carry their position in their name.
+    The parser stops after the first value and ignores the rest of a line. The envelope is
+    ``closed`` only if nothing but further values follows.
     """
+    envelope = F.concat(F.lit('{"content":['), "line", F.lit('],"closed":true}'))
+    envelope_type = "struct<content: array<{}>, closed: boolean, doubtful: string>"
+    parsed = F.from_json(envelope, envelope_type.format(_struct_type(types, str)), _PARSER_OPTIONS)
+    return parsed.cast(envelope_type.format(_struct_type(types, _member_name)))
+
+
+def _is_one_value(envelope: Column) -> Column:
+    """A field of the wrong type raises the same doubt as broken JSON; a second look tells which."""
+    doubtful = envelope["doubtful"]
+    alone = envelope["closed"] & (F.array_size(envelope["content"]) == 1)
+    return alone & (doubtful.isNull() | F.try_parse_json(doubtful).isNotNull())
+
+
+def _struct_type(types: Mapping[str, str], name_of: Callable[[str], str]) -> str:
+    """The nested struct type that has ``types`` at their paths."""
+    members = defaultdict(dict)
+    for path, leaf_type in types.items():
+        key, _, below = path.partition("/")
+        members[key][below] = leaf_type
+    declarations = (
+        f"`{name_of(key)}`: {below.get('') or _struct_type(below, name_of)}"
+        for key, below in members.items()
+    )
+    return f"struct<{', '.join(declarations)}>"
+
+
+def _member_name(key: str) -> str:
+    """JSON keys may differ in case alone, like ``error`` and ``Error``; column names may not."""
+    return re.sub("[A-Z]", r"^\g<0>", key)
+
 
-    def __init__(self, fields: Iterable[Field]):
-        self._tree: dict = {}
-        for field in fields:
-            for path in field.paths:
-                *parents, leaf = path.split("/")
-                members = self._tree
-                for key in parents:
-                    members = members.setdefault(key, {})
-                members[leaf] = field.parsed_as
-
-    def envelope_type(self, renamed: bool = False) -> str:
-        event = self._type_of(self._tree, renamed)
-        return f"struct<_values: array<{event}>, _closed: boolean, _doubtful: string>"
-
-    def locate(self, path: str) -> str:
-        """The expression for the value at ``path`` in the renamed struct ``_event``."""
-        members, expression = self._tree, "_event"
-        for key in path.split("/"):
-            expression += f".`{key} {list(members).index(key)}`"
-            members = members[key]
-        return expression
-
-    def _type_of(self, node: dict | str, renamed: bool) -> str:
-        if isinstance(node, str):
-            return node
-        names = [f"{key} {position}" if renamed else key for position, key in enumerate(node)]
-        types = [self._type_of(member, renamed) for member in node.values()]
-        return f"struct<{listed(map('`{}`: {}'.format, names, types))}>"
+def _parsed_at(path: str) -> Column:
+    return F.col(".".join(["_event", *(f"`{_member_name(key)}`" for key in path.split("/"))]))

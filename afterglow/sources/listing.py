@@ -6,11 +6,12 @@ A listing has ``file_path``, ``cluster_name`` and ``modification_time``.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from afterglow.functions import paths
+from afterglow.functions.columns import ColumnOrName, or_else
 from afterglow.functions.dates import DAY_PATTERN, checked_day, day_of, falls_on, format_day
-from afterglow.functions.expressions import listed, literal, matches, one_of
 from afterglow.operators.joins import balanced_join
 
 
@@ -23,41 +24,42 @@ class FileRules:
     exclude_pattern: str | None = None
     max_depth: int | None = None
 
-    def accepts_name(self, path: str) -> str:
-        conditions = ["true"]
+    def accepts_name(self, path: ColumnOrName) -> Column:
+        accepted = F.lit(True)
         if self.include_pattern:
-            conditions.append(matches(paths.file_name(path), self.include_pattern))
+            accepted &= paths.file_name(path).rlike(self.include_pattern)
         if self.exclude_pattern:
-            conditions.append(f"NOT {matches(paths.file_name(path), self.exclude_pattern)}")
-        return f"({' AND '.join(conditions)})"
+            accepted &= ~paths.file_name(path).rlike(self.exclude_pattern)
+        return accepted
 
-    def accepts(self, path: str, root: str | None = None) -> str:
+    def accepts(self, path: ColumnOrName, root: ColumnOrName | None = None) -> Column:
         """Whether a file passes all rules. Depth is judged only where the ``root`` is known."""
-        conditions = [self.accepts_name(path)]
+        accepted = self.accepts_name(path)
         if self.skip_inprogress:
-            conditions.append(f"NOT {paths.in_progress(path)}")
+            accepted &= ~paths.in_progress(path)
         if root is not None and self.max_depth is not None:
-            depth = paths.folder_depth(path, root)
-            conditions.append(f"coalesce({depth} <= {self.max_depth:d}, false)")
-        return f"({' AND '.join(conditions)})"
+            accepted &= or_else(paths.folder_depth(path, root) <= self.max_depth, False)
+        return accepted
 
 
 FINISHED_LOGS = FileRules()
-YARN_LOGS = FileRules(include_pattern="^application_", exclude_pattern=r"\.(tmp|swp)\z", max_depth=3)
+YARN_LOGS = FileRules(
+    include_pattern="^application_", exclude_pattern=r"\.(tmp|swp)\z", max_depth=3
+)
 
 
 def by_modification_day(listing: DataFrame, rules: FileRules = FINISHED_LOGS) -> DataFrame:
     """The accepted files, each with the UTC day of its last change as ``dt``."""
-    accepted = listing.where(rules.accepts("file_path"))
-    return accepted.selectExpr("*", f"{day_of('modification_time')} AS dt")
+    return listing.where(rules.accepts("file_path")).withColumn("dt", day_of("modification_time"))
 
 
 def by_name_time(listing: DataFrame, day: str, rules: FileRules = FINISHED_LOGS) -> DataFrame:
     """The accepted files whose name carries a time on ``day``, with ``name_time`` and ``dt``."""
     return (
         listing.where(rules.accepts("file_path"))
-        .selectExpr("*", f"{paths.name_time('file_path')} AS name_time", f"{literal(day)} AS dt")
+        .withColumn("name_time", paths.name_time("file_path"))
         .where(falls_on("name_time", day))
+        .withColumn("dt", F.lit(day))
     )
 
 
@@ -69,32 +71,33 @@ def by_dated_folder(
     Where a cluster keeps dated folders and the day's folder directly holds logs, those are taken
     ('folder'). Otherwise all logs below the cluster's root that changed on that day are ('mtime').
     """
-    days = [checked_day(day) for day in days]
-    columns = listing.columns
     candidates = (
         balanced_join(listing, clusters.select("cluster_name", "event_log_dir"), ["cluster_name"])
         .where(paths.lies_under("file_path", "event_log_dir"))
         .where(rules.accepts("file_path", "event_log_dir"))
-        .selectExpr(*columns, f"{paths.parent_folder('file_path')} AS folder")
+        .withColumn("folder", paths.parent_folder("file_path"))
     )
     in_folder = balanced_join(candidates, dated_folders(clusters, days), ["cluster_name", "folder"])
-    modified = candidates.selectExpr("*", f"{day_of('modification_time')} AS dt")
+    modified = candidates.withColumn("dt", day_of("modification_time"))
     without_folder = balanced_join(
-        modified.where(one_of("dt", days)),
+        modified.where(F.col("dt").isin(list(days))),
         in_folder.select("cluster_name", "dt").distinct(),
         ["cluster_name", "dt"],
         "left_anti",
     )
-    return in_folder.selectExpr(*columns, "dt", "'folder' AS picked_by").unionByName(
-        without_folder.selectExpr(*columns, "dt", "'mtime' AS picked_by")
+    return (
+        in_folder.withColumn("picked_by", F.lit("folder"))
+        .unionByName(without_folder.withColumn("picked_by", F.lit("mtime")))
+        .select(*listing.columns, "dt", "picked_by")
     )
 
 
 def dated_folders(clusters: DataFrame, days: Sequence[str]) -> DataFrame:
     """The ``folder`` of each day ``dt``, for the clusters that keep dated folders."""
-    name = format_day("dt", f"coalesce(date_dir_format, '{DAY_PATTERN}')")
+    checked_days = F.lit([checked_day(day) for day in days]).cast("array<string>")
+    name = format_day("dt", or_else("date_dir_format", DAY_PATTERN))
     return (
         clusters.where("use_date_subdir")
-        .selectExpr("*", f"explode(CAST(array({listed(map(literal, days))}) AS array<string>)) dt")
-        .selectExpr("cluster_name", "dt", f"concat(event_log_dir, '/', {name}) AS folder")
+        .withColumn("dt", F.explode(checked_days))
+        .select("cluster_name", "dt", F.concat_ws("/", "event_log_dir", name).alias("folder"))
     )

@@ -1,30 +1,20 @@
-"""The places that a load can take its logs from: tables, archives and the log folders themselves."""
+"""What a load needs from a source of logs, and the sources whose logs lie in tables."""
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import astuple, dataclass, replace
-from functools import reduce
+from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from afterglow import storage
-from afterglow.functions.dates import in_utc
-from afterglow.functions.expressions import literal, matches, named, one_of
 from afterglow.operators.joins import thin_out
-from afterglow.scratch import staged
+from afterglow.scratch import materialized
 from afterglow.sources import codecs, listing
 from afterglow.sources.events import may_be_kind
 from afterglow.sources.listing import FINISHED_LOGS, FileRules
 from afterglow.sources.tables import Scope, Source, read_lines, read_table
-from afterglow.tables import LOG_CLUSTERS, LOG_FILES
-
-SCAN_MODES = ("date_subdir", "mtime", "filename")
-
-# Up to this many wanted files are named to the scan, which then opens no others.
-MAX_NAMED_FILES = 10_000
-
-_BYTE_ORDER_MARK_BYTES = 3
+from afterglow.tables import LOG_FILES, LOG_LINES
 
 
 class OpenLogs(NamedTuple):
@@ -73,162 +63,23 @@ class LogArchive:
     rules: FileRules = FINISHED_LOGS
 
     def pick(self, scope: Scope) -> DataFrame:
+        day = F.lit(single_day(scope)).alias("dt")
         accepted = self.archive.where(self.rules.accepts("file_path"))
-        day = literal(_day_of(scope))
-        return scope.apply(accepted.selectExpr("file_path", "cluster_name", f"{day} AS dt"))
-
-    def open(
-        self, files: DataFrame, kinds: Collection[str] | None = None
-    ) -> AbstractContextManager[OpenLogs]:
-        wanted = thin_out(self.archive, files, files.count(), "file_path")
-        return _read_once(files, codecs.unpack(wanted), kinds)
-
-
-@dataclass(frozen=True)
-class Cluster:
-    """Where a cluster keeps its event logs, and whether it sorts them into dated folders."""
-
-    cluster_name: str
-    event_log_dir: str
-    use_date_subdir: bool = False
-    date_dir_format: str | None = None
-
-    def __post_init__(self):
-        if not (self.cluster_name and self.event_log_dir):
-            raise ValueError("a cluster needs a name and an event_log_dir")
-
-
-@dataclass(frozen=True)
-class LogFolders:
-    """The clusters' own log folders, on any file system that Spark can read.
-
-    Plain logs are read in splits, so a huge one is shared by many tasks; a compressed one can only
-    be unpacked by a single task. Like every Spark file source, this one does not see empty files
-    or names that begin with ``.`` or ``_``.
-    """
-
-    spark: SparkSession
-    clusters: Sequence[Cluster]
-    rules: FileRules = FINISHED_LOGS
-    scan_mode: str = "date_subdir"
-
-    def __post_init__(self):
-        if self.scan_mode not in SCAN_MODES:
-            raise ValueError(f"scan_mode must be one of {SCAN_MODES}, not {self.scan_mode!r}")
-
-    def pick(self, scope: Scope) -> DataFrame:
-        chosen = [each for each in self.clusters if scope.cluster in (None, each.cluster_name)]
-        if not chosen:
-            raise ValueError(f"no log folder is configured for cluster {scope.cluster!r}")
-        return reduce(DataFrame.unionByName, (self._pick(each, _day_of(scope)) for each in chosen))
+        return scope.apply(accepted.select("file_path", "cluster_name", day))
 
     @contextmanager
     def open(self, files: DataFrame, kinds: Collection[str] | None = None) -> Iterator[OpenLogs]:
-        count, folders, first, last = files.selectExpr(
-            "count(*)", "collect_set(listed_under)", "min(modified_ms)", "max(modified_ms)"
-        ).first()
-        wanted = f"unix_millis(_metadata.file_modification_time) BETWEEN {first} AND {last}"
-        if count <= MAX_NAMED_FILES:
-            wanted = one_of("_metadata.file_path", (uri for (uri,) in files.select("uri").collect()))
-        endings = "|".join(ending.lstrip(".") for ending in codecs.CODECS)
-        compressed = matches("_metadata.file_name", rf"\.({endings})(\.inprogress)?\z")
-
-        def scan(reader: DataFrameReader, condition: str, *columns: str) -> DataFrame:
-            rows = reader.load(folders).where(f"{wanted} AND {condition}")
-            rows = rows.selectExpr("_metadata.file_path AS uri", *columns)
-            return thin_out(rows, files, count, "uri").withColumnRenamed("uri", "file_path")
-
-        # A line's number joins its split's offset, in kilobytes, with its place in its task. That
-        # orders the lines of a file, with gaps, without anyone counting them from the start.
-        plain = scan(
-            self._reader("text").option("lineSep", "\n"),
-            f"NOT {compressed}",
-            """shiftleft(_metadata.file_block_start div 1024, 31)
-                + pmod(monotonically_increasing_id(), shiftleft(1L, 31)) AS line_no""",
-            "try_validate_utf8(value) AS line",
-            "octet_length(value) + 1 AS bytes_read",
-        )
-        unpacked = codecs.unpack(scan(self._reader("binaryFile"), compressed, "content"))
-        rows = plain.unionByName(unpacked, allowMissingColumns=True)
-        by_uri = files.withColumnsRenamed({"file_path": "path", "uri": "file_path"})
-        with _read_once(by_uri, rows, kinds) as (outcomes, lines):
-            yield OpenLogs(
-                outcomes.withColumnsRenamed({"file_path": "uri", "path": "file_path"}),
-                lines.selectExpr(f"{_decoded('file_path')} AS file_path", "line_no", "line"),
-            )
-
-    def _reader(self, file_format: str) -> DataFrameReader:
-        return self.spark.read.format(file_format).options(
-            recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
-        )
-
-    def _pick(self, cluster: Cluster, day: str) -> DataFrame:
-        """The day's folder is listed first, which usually spares listing all of the history."""
-        root = storage.qualified(self.spark, cluster.event_log_dir)
-        dated = cluster.use_date_subdir and self.scan_mode == "date_subdir"
-        row = astuple(replace(cluster, event_log_dir=root, use_date_subdir=dated))
-        settings = self.spark.createDataFrame([row], LOG_CLUSTERS.ddl)
-
-        def pick_under(folder: str) -> DataFrame:
-            files = self._list(cluster, folder)
-            return listing.by_dated_folder(files, settings, [day], self.rules)
-
-        if self.scan_mode == "filename":
-            files = self._list(cluster, root).where(self.rules.accepts("file_path", literal(root)))
-            return listing.by_name_time(files, day, self.rules)
-        if dated:
-            folder = listing.dated_folders(settings, [day]).first().folder
-            if storage.is_folder(self.spark, folder):
-                picked = pick_under(folder).where("picked_by = 'folder'")
-                if not picked.isEmpty():
-                    return picked
-        return pick_under(root)
-
-    def _list(self, cluster: Cluster, folder: str) -> DataFrame:
-        return (
-            self._reader("binaryFile")
-            .load(folder)
-            .selectExpr(
-                f"{_decoded('_metadata.file_path')} AS file_path",
-                f"{literal(cluster.cluster_name)} AS cluster_name",
-                f"{in_utc('_metadata.file_modification_time')} AS modification_time",
-                "_metadata.file_size AS length",
-                "_metadata.file_path AS uri",
-                "unix_millis(_metadata.file_modification_time) AS modified_ms",
-                f"{literal(folder)} AS listed_under",
-            )
-        )
-
-
-@contextmanager
-def _read_once(
-    files: DataFrame, rows: DataFrame, kinds: Collection[str] | None
-) -> Iterator[OpenLogs]:
-    """Stage what a reader gave, keeping only the text that is needed, and judge each file.
-
-    An unpacked file is whole if it gave a closing row without an error. A file read in splits is
-    whole if its lines add up to its listed length.
-    """
-    text = "line" if kinds is None else f"if({may_be_kind(kinds)}, line, NULL)"
-    read_to_end = "closed"
-    evidence = {"reported": "max(io_error)", "closed": "bool_or(line_no IS NULL)"}
-    if "bytes_read" in rows.columns:
-        evidence["bytes_read"] = "sum(bytes_read)"
-        read_to_end += f" OR bytes_read + {_BYTE_ORDER_MARK_BYTES} >= length"
-    with staged(rows.selectExpr("* EXCEPT (line)", f"{text} AS line"), "lines") as read:
-        judged = files.join(read.groupBy("file_path").agg(*named(**evidence)), "file_path", "left")
-        error = f"if({read_to_end}, reported, 'the file vanished or could not be read to its end')"
-        yield OpenLogs(
-            judged.selectExpr(*files.columns, f"{error} AS io_error"),
-            read.where("line IS NOT NULL").select("file_path", "line_no", "line"),
-        )
-
-
-def _decoded(uri: str) -> str:
-    return f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
-
-
-def _day_of(scope: Scope) -> str:
+        rows = codecs.unpack(thin_out(self.archive, files, files.count(), "file_path"))
+        damaged = F.col("io_error").isNotNull()
+        if kinds is not None:
+            rows = rows.where(damaged | may_be_kind(kinds))
+        with materialized(rows, "lines") as unpacked:
+            errors = unpacked.where(damaged).select("file_path", "io_error")
+            lines = unpacked.where("line IS NOT NULL").select(LOG_LINES.columns)
+            yield OpenLogs(files.join(errors, "file_path", "left"), lines)
+
+
+def single_day(scope: Scope) -> str:
     if scope.dt is None:
         raise ValueError("these logs are loaded one day at a time; name the day")
     return scope.dt

@@ -5,10 +5,10 @@ from os import PathLike
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterglow import storage
-from afterglow.functions.dates import checked_day
-from afterglow.functions.expressions import literal
+from afterglow.functions.dates import checked_day, days_before
 from afterglow.tables import LOG_LINES, Table
 
 
@@ -24,7 +24,7 @@ Source = str | PathLike | TableReader
 
 @dataclass(frozen=True)
 class Scope:
-    """The part of the warehouse that a report looks at. What is left out is not restricted."""
+    """The part of the warehouse that a job looks at. What is left out is not restricted."""
 
     dt: str | None = None
     since: str | None = None
@@ -34,14 +34,24 @@ class Scope:
         for day in (self.dt, self.since):
             if day is not None:
                 checked_day(day)
+        if self.cluster == "":
+            raise ValueError("a cluster's name cannot be empty")
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        tests = {"dt =": self.dt, "dt >=": self.since, "cluster_name =": self.cluster}
-        for test, value in tests.items():
-            if value is not None:
-                rows = rows.where(f"{test} {literal(value)}")
+        if self.dt:
+            rows = rows.where(F.col("dt") == self.dt)
+        if self.since:
+            rows = rows.where(F.col("dt") >= self.since)
+        if self.cluster:
+            rows = rows.where(F.col("cluster_name") == self.cluster)
         return rows
 
+    def with_history(self, days: int | None = None) -> "Scope":
+        """What has to be read to judge this scope against the ``days`` before it, or all of them."""
+        first_day = self.dt or self.since
+        since = days_before(first_day, days) if first_day and days is not None else None
+        return Scope(since=since, cluster=self.cluster)
+
 
 EVERYTHING = Scope()
 
@@ -62,7 +72,7 @@ def has_table(spark: SparkSession, source: Source, table: Table) -> bool:
 
 
 def read_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The log lines, spread over all cores even if they are stored in fewer splits.
+    """The log lines, spread over all cores even if they are stored in far fewer splits.
 
     Logs compress so well that one small split can hold seconds of JSON parsing. Large inputs have
     splits enough and are not shuffled.

@@ -3,11 +3,12 @@
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterglow.defaults import SKEWED_ABOVE
 from afterglow.entities.stages import ATTEMPT
-from afterglow.entities.tasks import TASK_DURATION
-from afterglow.functions.expressions import named
+from afterglow.entities.tasks import task_duration
+from afterglow.functions.columns import count_status
 from afterglow.operators.cumulative import exact_percentiles
 from afterglow.operators.joins import balanced_join
 from afterglow.operators.latest import latest_per_key
@@ -21,21 +22,20 @@ from afterglow.tables import DAY_KEY, FILE_KEY, LEDGER, LOG_LINES
 def _attempt_facts(lines: DataFrame) -> DataFrame:
     """Completions and timed tasks. Each is kept, as a late completion can disqualify any task."""
     fields = ["stage_id", "attempt_id", "launch_time", "finish_time"]
-    return (
-        decode(lines, [STAGE_COMPLETED, TASK_END], fields)
-        .selectExpr(
-            *ATTEMPT,
-            "line_no",
-            f"{is_kind(STAGE_COMPLETED)} AS is_completion",
-            f"{TASK_DURATION} AS duration_ms",
-        )
-        .where("stage_id IS NOT NULL AND (is_completion OR duration_ms > 0)")
+    events = decode(lines, [STAGE_COMPLETED, TASK_END], fields)
+    facts = events.select(
+        *ATTEMPT,
+        "line_no",
+        is_kind(STAGE_COMPLETED).alias("is_completion"),
+        task_duration().alias("duration_ms"),
     )
+    return facts.where("stage_id IS NOT NULL AND (is_completion OR duration_ms > 0)")
 
 
 def _attempt_spreads(facts: DataFrame) -> DataFrame:
     """A row for every completed attempt, even one without tasks, to overwrite its earlier row."""
-    completions = facts.where("is_completion").groupBy(*ATTEMPT).agg(*named(done_at="min(line_no)"))
+    done_at = F.min("line_no").alias("done_at")
+    completions = facts.where("is_completion").groupBy(*ATTEMPT).agg(done_at)
     tasks = balanced_join(facts.where("NOT is_completion"), completions, ATTEMPT)
     in_time = tasks.where("line_no < done_at")
     spreads = exact_percentiles(in_time, ATTEMPT, "duration_ms", {"p50_ms": 50})
@@ -51,28 +51,24 @@ def stream_skew_alerts(
     *,
     state_dir: str | PathLike | None = None,
     pace: Pace = CATCH_UP,
-    skewed_above: int = SKEWED_ABOVE,
+    skewed_above: float = SKEWED_ABOVE,
 ) -> DataFrame:
     """Keep the task spread of each completed stage attempt, and return the heavily skewed ones."""
     run = StreamRun(spark, state_dir, pace)
+    spreads = ATTEMPT_SPREADS.maintain(run.read(source, LOG_LINES), run)
     return (
-        ATTEMPT_SPREADS.maintain(run.read(source, LOG_LINES), run)
-        .where(f"max_value > {skewed_above:d} * p50_ms")
-        .selectExpr(
-            "file_path",
-            "stage_id",
-            "try_cast(attempt_id AS int) AS attempt_id",
-            "value_count AS task_count",
-            "p50_ms",
-            "max_value AS max_ms",
-            "max_value / p50_ms AS skew_factor",
-        )
+        spreads.withColumnsRenamed({"value_count": "task_count", "max_value": "max_ms"})
+        .withColumn("attempt_id", F.col("attempt_id").try_cast("int"))
+        .withColumn("skew_factor", F.col("max_ms") / F.col("p50_ms"))
+        .where(F.col("skew_factor") > skewed_above)
     )
 
 
 def _attempts(ledger: DataFrame) -> DataFrame:
-    precedence = "CASE status WHEN 'SUCCESS' THEN 2 WHEN 'FAILED' THEN 1 ELSE 0 END"
-    return ledger.selectExpr(*FILE_KEY, "process_time", f"{precedence} AS precedence", "status")
+    """Of attempts at the same time, a success has precedence, and then a failure."""
+    status = F.col("status")
+    precedence = F.when(status == "SUCCESS", 2).when(status == "FAILED", 1).otherwise(0)
+    return ledger.select(*FILE_KEY, "process_time", precedence.alias("precedence"), "status")
 
 
 def _file_states(attempts: DataFrame) -> DataFrame:
@@ -81,11 +77,9 @@ def _file_states(attempts: DataFrame) -> DataFrame:
 
 def _day_figures(states: DataFrame) -> DataFrame:
     return states.groupBy("cluster_name", "dt").agg(
-        *named(
-            total_files="count(*)",
-            success_files="count_if(status = 'SUCCESS')",
-            failed_files="count_if(status = 'FAILED')",
-        )
+        F.count("*").alias("total_files"),
+        count_status("SUCCESS").alias("success_files"),
+        count_status("FAILED").alias("failed_files"),
     )
 
 
@@ -102,8 +96,8 @@ def stream_parse_failure_alerts(
 ) -> DataFrame:
     """Keep each day's files by their latest outcome, and alert where too many stand as failed."""
     run = StreamRun(spark, state_dir, pace)
-    return LOAD_FIGURES.maintain(run.read(source, LEDGER), run).selectExpr(
-        "*",
-        "failed_files / total_files AS failure_rate",
-        f"failed_files > {max_failure_rate}BD * total_files AS alert",
+    return (
+        LOAD_FIGURES.maintain(run.read(source, LEDGER), run)
+        .withColumn("failure_rate", F.col("failed_files") / F.col("total_files"))
+        .withColumn("alert", F.col("failure_rate") > max_failure_rate)
     )

@@ -3,59 +3,54 @@
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from afterglow.entities.applications import application_status
-from afterglow.entities.jobs import JOB_FAILED
-from afterglow.functions.expressions import named
-from afterglow.functions.numbers import MINUTE_MS
-from afterglow.reports.tasks import timed_tasks
+from afterglow.entities.jobs import job_failed
+from afterglow.entities.tasks import timed_tasks
+from afterglow.functions.columns import or_else
+from afterglow.functions.numbers import MINUTE_MS, round_down
 from afterglow.sources.event_fields import APPLICATION_END, APPLICATION_START, JOB_END, JOB_START
 from afterglow.sources.events import is_kind, parse_lines
-from afterglow.streaming.batch_table import ResultTable
 from afterglow.streaming.live_view import LiveView
 from afterglow.streaming.running import CATCH_UP, Pace, StreamRun
-from afterglow.tables import LOG_LINES
+from afterglow.streaming.sinks import ResultTable
+from afterglow.tables import LOG_LINES, UNKNOWN
 
 
 def _progress_facts(lines: DataFrame) -> DataFrame:
     kinds, fields = [APPLICATION_START, JOB_START, JOB_END], ["app_id", "job_id", "job_result"]
-    return (
-        parse_lines(lines, kinds, fields)
-        .where("kind IS NOT NULL")
-        .selectExpr(
-            "file_path",
-            "job_id",
-            f"if({is_kind(APPLICATION_START)}, struct(line_no, app_id), NULL) AS started",
-            f"{is_kind(APPLICATION_END)} AS ended",
-            f"if({is_kind(JOB_START)}, line_no, NULL) AS job_started_at",
-            f"if({JOB_FAILED}, line_no, NULL) AS job_failed_at",
-            "line_no AS last_line_no",
-        )
+    events = parse_lines(lines, kinds, fields).where("kind IS NOT NULL")
+    line_of_job = F.when(F.isnotnull("job_id"), F.col("line_no"))
+    return events.select(
+        "file_path",
+        "job_id",
+        F.when(is_kind(APPLICATION_START), F.struct("line_no", "app_id")).alias("started"),
+        is_kind(APPLICATION_END).alias("ended"),
+        F.when(is_kind(JOB_START), line_of_job).alias("job_started_at"),
+        F.when(job_failed(), line_of_job).alias("job_failed_at"),
+        F.col("line_no").alias("last_line_no"),
     )
 
 
 def _merge_progress(facts: DataFrame) -> DataFrame:
     return facts.groupBy("file_path", "job_id").agg(
-        *named(
-            started="max(started)",
-            ended="bool_or(ended)",
-            job_started_at="min(job_started_at)",
-            job_failed_at="max(job_failed_at)",
-            last_line_no="max(last_line_no)",
-        )
+        F.max("started").alias("started"),
+        F.bool_or("ended").alias("ended"),
+        F.min("job_started_at").alias("job_started_at"),
+        F.max("job_failed_at").alias("job_failed_at"),
+        F.max("last_line_no").alias("last_line_no"),
     )
 
 
 def _status_rows(facts: DataFrame) -> DataFrame:
-    failed_jobs = "count(job_id) FILTER (WHERE job_failed_at > job_started_at)"
+    failed_jobs = F.count_if(F.col("job_failed_at") > F.col("job_started_at"))
     return facts.groupBy("file_path").agg(
-        *named(
-            app_id="coalesce(max(started).app_id, 'unknown')",
-            status=application_status(f"{failed_jobs} > 0", "bool_or(ended)"),
-            jobs_started="count(job_id) FILTER (WHERE job_started_at IS NOT NULL)",
-            jobs_failed=failed_jobs,
-            last_line_no="max(last_line_no)",
-        )
+        or_else(F.max("started")["app_id"], UNKNOWN).alias("app_id"),
+        application_status(failed_jobs > 0, F.bool_or("ended")).alias("status"),
+        F.count("job_started_at").alias("jobs_started"),
+        failed_jobs.alias("jobs_failed"),
+        F.max("last_line_no").alias("last_line_no"),
     )
 
 
@@ -84,20 +79,17 @@ def stream_task_windows(
 ) -> DataFrame:
     """Keep totals of finished and failed tasks per host and window of their finish time."""
     run = StreamRun(spark, state_dir, pace)
-    window_start = f"finish_time - pmod(finish_time, {window_minutes * MINUTE_MS:d})"
-    key = ("window_start", "host")
+    window_start = round_down("finish_time", window_minutes * MINUTE_MS)
     totals = (
         timed_tasks(run.read(source, LOG_LINES), "host", "failed")
         .where("finish_time IS NOT NULL")
-        .selectExpr(
-            f"{window_start} AS window_start",
-            "coalesce(host, 'unknown') AS host",
-            "failed",
-            "duration_ms",
+        .groupBy(window_start.alias("window_start"), or_else("host", UNKNOWN).alias("host"))
+        .agg(
+            F.count("*").alias("task_count"),
+            F.count_if("failed").alias("failed_count"),
+            F.sum("duration_ms").alias("task_ms"),
         )
-        .groupBy(*key)
-        .agg(*named(task_count="count(*)", failed_count="count_if(failed)", task_ms="sum(duration_ms)"))
     )
-    results = ResultTable(f"{run.folder}/results", totals, key)
+    results = ResultTable(f"{run.folder}/results", totals, ["window_start", "host"])
     run.complete(totals.writeStream.outputMode("update").foreachBatch(results.publish))
     return results.read(spark)

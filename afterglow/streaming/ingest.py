@@ -3,10 +3,10 @@
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import named
 from afterglow.operators.latest import latest_per_key
-from afterglow.scratch import staged
+from afterglow.scratch import materialized
 from afterglow.sources.events import parse_lines
 from afterglow.streaming.running import CATCH_UP, Pace, StreamRun
 from afterglow.tables import APP_KEY, APPLICATIONS, LOG_LINES, Table
@@ -27,11 +27,15 @@ def stream_event_ingest(
     events = (
         parse_lines(run.read(source, LOG_LINES))
         .where("kind IS NOT NULL")
-        .selectExpr("file_path", "line_no", "kind", "line AS content")
+        .select("file_path", "line_no", "kind", F.col("line").alias("content"))
     )
     run.complete(events.writeStream.format("parquet").option("path", table))
-    counts = named(event_count="count(*)", first_line_no="min(line_no)", last_line_no="max(line_no)")
-    return spark.read.schema(events.schema).parquet(table).groupBy("file_path", "kind").agg(*counts)
+    stored = spark.read.schema(events.schema).parquet(table)
+    return stored.groupBy("file_path", "kind").agg(
+        F.count("*").alias("event_count"),
+        F.min("line_no").alias("first_line_no"),
+        F.max("line_no").alias("last_line_no"),
+    )
 
 
 def merge_newest(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
@@ -39,7 +43,7 @@ def merge_newest(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
 
     Neither the order of merges nor their repetition changes the outcome.
     """
-    with staged(latest_per_key(rows, table.key), "batch") as arrived:
+    with materialized(latest_per_key(rows, table.key), "batch") as arrived:
         stored = warehouse.read_days(table, rows_per_day(arrived))
         warehouse.replace_days(table, latest_per_key(stored.unionByName(arrived), table.key))
 
@@ -60,7 +64,7 @@ def stream_application_upsert(
     run = StreamRun(spark, state_dir, pace)
     writer = run.read(source, APPLICATIONS).writeStream
     run.complete(writer.foreachBatch(lambda rows, _: merge_newest(warehouse, APPLICATIONS, rows)))
-    return warehouse.read(APPLICATIONS).selectExpr(
+    return warehouse.read(APPLICATIONS).select(
         *APP_KEY,
         "app_name",
         "app_user",

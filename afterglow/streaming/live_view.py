@@ -5,26 +5,24 @@ application" need two, so each micro-batch is condensed to facts, the facts are
 is worked out again for just the groups that the batch touched.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import literal
 from afterglow.operators.joins import balanced_join, thin_out
-from afterglow.streaming.batch_table import BatchTable, ResultTable
 from afterglow.streaming.running import StreamRun
-
-Step = Callable[[DataFrame], DataFrame]
+from afterglow.streaming.sinks import ChangeLog, ResultTable, Step
 
 
 @dataclass(frozen=True)
 class LiveView:
     """A result with one row per ``group``, in three steps.
 
-    ``extract`` turns input rows into facts. ``merge`` condenses facts and must give the same
-    whatever batches they came in. ``summarize`` makes the row of each group from all its facts.
-    The first column of ``group`` is a text that grows with time, like a day or a log's path.
+    ``extract`` turns input rows into facts. ``merge`` condenses facts into fewer of the same
+    shape, and must give the same whatever batches they came in. ``summarize`` makes the row of each
+    group from all its facts. The first column of ``group`` should grow with time, like a day or a
+    log's path.
     """
 
     group: tuple[str, ...]
@@ -34,8 +32,9 @@ class LiveView:
 
     def maintain(self, stream: DataFrame, run: StreamRun) -> DataFrame:
         """Apply what ``stream`` brings to the view in the run's folder, and return the view."""
-        no_facts = self.merge(self.extract(run.spark.createDataFrame([], stream.schema)))
-        facts = BatchTable(f"{run.folder}/facts", no_facts.schema, self.merge)
+        arriving = self.extract(stream)
+        no_facts = run.spark.createDataFrame([], arriving.schema)
+        facts = ChangeLog(f"{run.folder}/facts", arriving.schema, self.merge)
         results = ResultTable(f"{run.folder}/results", self.summarize(no_facts), self.group)
 
         def apply(batch: DataFrame, batch_id: int) -> None:
@@ -43,15 +42,14 @@ class LiveView:
             known = facts.read(batch.sparkSession, lambda rows: self._touched(rows, new_facts))
             results.publish(self.summarize(known), batch_id)
 
-        run.complete(self.extract(stream).writeStream.foreachBatch(apply))
+        run.complete(arriving.writeStream.foreachBatch(apply))
         return results.read(run.spark)
 
     def _touched(self, facts: DataFrame, new_facts: DataFrame) -> DataFrame:
         """The facts of the groups that got new ones. The range lets the scan skip old files."""
         leading = self.group[0]
-        groups = new_facts.selectExpr(*self.group).distinct()
-        count, low, high = groups.selectExpr("count(*)", f"min({leading})", f"max({leading})").first()
-        if not count:
-            return facts.limit(0)
-        nearby = facts.where(f"{leading} BETWEEN {literal(low)} AND {literal(high)}")
-        return balanced_join(thin_out(nearby, groups, count, leading), groups, self.group, "left_semi")
+        groups = new_facts.select(*self.group).distinct()
+        count, low, high = groups.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+        nearby = facts.where(F.col(leading).between(low, high))
+        likely = thin_out(nearby, groups, count, *self.group)
+        return balanced_join(likely, groups, self.group, "left_semi")

@@ -31,7 +31,8 @@ class StreamRun:
     def __init__(self, spark: SparkSession, state_dir: str | PathLike | None, pace: Pace):
         self.spark = spark
         self.pace = pace
-        self.folder = storage.qualified(spark, str(state_dir or scratch.new_folder(spark, "stream")))
+        folder = state_dir or scratch.new_folder(spark, "stream")
+        self.folder = storage.qualified(spark, str(folder))
 
     def read(self, source: str | PathLike, table: Table) -> DataFrame:
         return read_stream(self.spark, source, table, self.pace.files_per_batch)

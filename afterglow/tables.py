@@ -10,6 +10,9 @@ DAY_KEY = ("dt", "cluster_name")
 APP_KEY = ("cluster_name", "dt", "app_id")
 FILE_KEY = ("cluster_name", "dt", "file_path")
 
+# What the tables hold for an id, a name or a host that the log does not give.
+UNKNOWN = "unknown"
+
 
 @dataclass(frozen=True)
 class Table:

@@ -7,10 +7,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from afterglow import scratch, storage
 from afterglow.functions.dates import checked_day, now
-from afterglow.functions.expressions import listed, literal, one_of
 from afterglow.operators.joins import balanced_join
 from afterglow.sources.tables import table_path
 from afterglow.tables import Table
@@ -59,12 +60,15 @@ class Warehouse:
         """Create ``table`` unless it exists, adopting any partitions already in its folder."""
         if self._is_registered(table):
             return
-        folder = self._folder(table)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` {_at(self.location)}")
+        placed = "LOCATION :folder" if self.location else ""
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{self.database}` {placed}", {"folder": self.location}
+        )
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({table.ddl})
             USING parquet OPTIONS (compression 'snappy', partitionOverwriteMode 'dynamic')
-            PARTITIONED BY (dt) {_at(folder)} COMMENT {literal(table.comment)}"""
+            PARTITIONED BY (dt) {placed} COMMENT :comment""",
+            {"folder": self._folder(table), "comment": table.comment},
         )
         if self._has_folder(table):
             self.spark.sql(f"ALTER TABLE {self.name_of(table)} RECOVER PARTITIONS")
@@ -86,7 +90,7 @@ class Warehouse:
         return _in_table_schema(self.spark.table(self.name_of(table)), table)
 
     def read_days(self, table: Table, days: Iterable[str]) -> DataFrame:
-        return self.read(table).where(one_of("dt", sorted(days)))
+        return self.read(table).where(F.col("dt").isin(sorted(days)))
 
     def days(self, table: Table) -> set[str]:
         """The table's partitions, from the catalog."""
@@ -101,7 +105,7 @@ class Warehouse:
         """Make ``rows`` the whole content of the days that they fall on, and touch no other day.
 
         ``rows`` may be read from the table itself: old files go only once the new are complete.
-        They are evaluated twice, first only to count them, so costly ones should be staged.
+        They are evaluated twice, first only to count them, so costly ones should be written first.
         """
         self._insert(table, rows, rows_per_day(rows), overwrite=True)
 
@@ -109,14 +113,14 @@ class Warehouse:
         """Write ``rows`` in place of all stored rows with the same key, and keep everything else.
 
         Only days that get rows are rewritten. A ``key`` coarser than the table's replaces whole
-        groups of rows. Returns a staged copy of ``rows`` with their ``create_time``.
+        groups of rows. Returns a written copy of ``rows`` with their ``create_time``.
         """
-        fresh = scratch.stage(rows.selectExpr("*", f"{now()} AS create_time"), table.name)
+        fresh = scratch.materialize(rows.withColumn("create_time", now()), table.name)
         merged, day_rows = _in_table_schema(fresh, table), Counter(rows_per_day(fresh))
         occupied = self.days(table) & set(day_rows)
         if occupied:
             key = key or table.key
-            replaced = fresh.selectExpr(*key).distinct()
+            replaced = fresh.select(*key).distinct()
             kept = balanced_join(self.read_days(table, occupied), replaced, key, "left_anti")
             merged = merged.unionByName(kept)
             day_rows.update(rows_per_day(kept))
@@ -125,11 +129,11 @@ class Warehouse:
 
     def drop_day(self, table: Table, day: str) -> None:
         """Drop one partition. It is no error if the day, or the table, is not there."""
-        partition = f"PARTITION (dt = {literal(checked_day(day))})"
+        partition = f"PARTITION (dt = '{checked_day(day)}')"
         if not self.has(table) or day not in self.days(table):
             return
         name = self.name_of(table)
-        nulls = listed("NULL" for column in table.columns if column != "dt")
+        nulls = ", ".join("NULL" for column in table.columns if column != "dt")
         # An external table would keep the rows of a dropped partition, for a later load to revive.
         self.spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT {nulls} WHERE false")
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
@@ -145,7 +149,7 @@ class Warehouse:
         arranged = arranged_in_files(_in_table_schema(rows, table), table, day_rows)
         if table not in self._created:
             # Inserts go by position, and a table made by others may order its columns otherwise.
-            arranged = arranged.selectExpr(*self.spark.table(self.name_of(table)).columns)
+            arranged = arranged.select(*self.spark.table(self.name_of(table)).columns)
         arranged.write.insertInto(self.name_of(table), overwrite)
 
     def _require_dynamic_overwrite(self, table: Table) -> None:
@@ -166,10 +170,8 @@ class Warehouse:
         return self.location is not None and storage.is_folder(self.spark, self._folder(table))
 
 
-def _at(folder: str | None) -> str:
-    return f"LOCATION {literal(folder)}" if folder else ""
-
-
 def _in_table_schema(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns, picked by name, in its order and its types."""
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) {name}" for name, kind in table.types.items()))
+    if missing := set(table.columns) - set(rows.columns):
+        raise ValueError(f"rows for {table.name} lack the columns {sorted(missing)}")
+    return rows.to(StructType.fromDDL(table.ddl))

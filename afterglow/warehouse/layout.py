@@ -1,12 +1,12 @@
 """How the rows of a day are laid out in data files."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Iterable, Mapping
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterglow.functions.expressions import listed, literal
 from afterglow.tables import Table
 
 ROWS_PER_FILE = 100_000
@@ -35,11 +35,11 @@ def arranged_in_files(rows: DataFrame, table: Table, day_rows: Mapping[str, int]
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(sum(files.values()), max(busy_tasks, cores))
 
-    def by_day(numbers) -> str:
-        pairs = (f"{literal(day)}, {number}" for day, number in zip(files, numbers, strict=True))
-        return f"map({listed(pairs)})[dt]"
+    def by_day(numbers: Iterable[int]) -> Column:
+        lookup = json.dumps(dict(zip(files, numbers, strict=True)))
+        return F.from_json(F.lit(lookup), "map<string, int>")[F.col("dt")]
 
-    spread = f"pmod(xxhash64({listed(table.key)}, spark_partition_id()), {by_day(files.values())})"
-    file_number = f"CAST({by_day(accumulate(files.values()))} - {spread} AS int)"
+    spread = F.pmod(F.hash(*table.key, F.spark_partition_id()), by_day(files.values()))
+    file_number = by_day(accumulate(files.values())) - spread
     sort_order = ["dt", *(column for column in table.key if column != "dt")]
-    return rows.repartitionById(tasks, F.expr(file_number)).sortWithinPartitions(*sort_order)
+    return rows.repartitionById(tasks, file_number).sortWithinPartitions(*sort_order)

@@ -50,12 +50,12 @@ DAILY_APP_STATS = View(
         GROUP BY dt, cluster_name, duration_ms
     ), blocks AS (
         SELECT dt, cluster_name, block,
-            sum(sum(apps)) OVER (PARTITION BY dt, cluster_name ORDER BY block) - sum(apps) AS before,
+            sum(sum(apps)) OVER (PARTITION BY dt, cluster_name ORDER BY block) - sum(apps) AS ahead,
             sum(sum(apps)) OVER (PARTITION BY dt, cluster_name) - 1 AS last_place
         FROM tally
         GROUP BY dt, cluster_name, block
     ), placed AS (
-        SELECT dt, cluster_name, duration_ms, last_place, before - 1
+        SELECT dt, cluster_name, duration_ms, last_place, ahead - 1
             + sum(apps) OVER (PARTITION BY dt, cluster_name, block ORDER BY duration_ms) AS place
         FROM tally JOIN blocks USING (dt, cluster_name, block)
     ), percentiles AS (
