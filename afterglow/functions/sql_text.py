@@ -61,6 +61,20 @@ def template(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"\?[?, ]*\?", "?")
 
 
+def error_signature(message: ColumnOrName) -> Column:
+    """``message`` without stack frames, and with quoted text, table names and numbers as ``?``."""
+    message = F.regexp_replace(message, r"(?m)^[ \t]+(?:at |\.\.\. ).*$", "")
+    table_name = r"(?<![\w.])[a-z]\w*\.[a-z]\w*\b(?!\.\w)"
+    particulars = rf"\B{_QUOTED}|`[^`]*+`|{table_name}|\b\w*[0-9]\w*+"
+    return F.trim(F.regexp_replace(F.regexp_replace(message, particulars, "?"), f"{_SPACE}+", " "))
+
+
+def plan_operators(plan: ColumnOrName) -> Column:
+    """The distinct operators in the trees of a physical plan, like ``SortMergeJoin``."""
+    node = r"(?m)(?:^[ :]*[+:]- |^== Physical Plan ==\n)(?:\*(?:\([0-9]+\))? )?([A-Z][A-Za-z]*)"
+    return F.array_distinct(F.regexp_extract_all(plan, F.lit(node), 1))
+
+
 def insert_target(lowered: ColumnOrName) -> Column:
     """The ``database.table`` that a lower-cased INSERT writes; empty for other statements."""
     opening = f"^{_SPACE}*insert{_SPACE}+(?:into|overwrite){_SPACE}+(?:table{_SPACE}+)?"

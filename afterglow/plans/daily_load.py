@@ -33,6 +33,7 @@ from afterglow.tables import (
 )
 from afterglow.warehouse import ledger
 from afterglow.warehouse.catalog import Warehouse
+from afterglow.warehouse.layout import rows_per_day
 
 FILE_ERROR_POLICIES = ("skip", "quarantine", "fail")
 
@@ -121,15 +122,8 @@ def load(
     scope: Scope = EVERYTHING,
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> LoadRun:
-    """Load the logs in ``scope``, reading and parsing them once for all tables.
-
-    Tables are merged by key and the ledger is written last. A load that stops at any point can
-    therefore simply be run again, and a repeated load adds no rows.
-    """
-    files = logs.pick(scope)
-    if options.resume and warehouse.has(LEDGER):
-        files = ledger.pending(files, scope.apply(warehouse.read(LEDGER)))
-    return _load_files(logs, files, warehouse, options)
+    """Load the logs in ``scope``, of however many days and clusters."""
+    return load_files(logs, logs.pick(scope), warehouse, options)
 
 
 def load_day(
@@ -161,12 +155,20 @@ def redo_day(
     warehouse.drop_day(LEDGER, day)
     others = (table for table in WAREHOUSE_TABLES if table != LEDGER)
     for_each(warehouse.spark, others, lambda table: warehouse.drop_day(table, day))
-    return _load_files(logs, files, warehouse, options)
+    return load_files(logs, files, warehouse, options)
 
 
-def _load_files(
+def load_files(
     logs: LogSource, files: DataFrame, warehouse: Warehouse, options: LoadOptions
 ) -> LoadRun:
+    """Load picked logs, reading and parsing them once for all tables.
+
+    Tables are merged by key and the ledger is written last. A load that stops at any point can
+    therefore simply be run again, and a repeated load adds no rows.
+    """
+    if options.resume and warehouse.has(LEDGER):
+        files = ledger.pending(files, warehouse.read_days(LEDGER, rows_per_day(files)))
+        files = materialize(files, "pending")
     extraction = options.extraction
     with (
         logs.open(files, list(extraction.fields(extraction.tables))) as opened,

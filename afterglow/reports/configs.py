@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterglow.functions.redaction import STRICT_POLICY, ConfigPolicy
+from afterglow.functions.redaction import REDACTED, STRICT_POLICY, ConfigPolicy
 from afterglow.operators.joins import balanced_join
 from afterglow.operators.ranking import ascending, number_rows, with_preceding
 from afterglow.reports.league import league_table
@@ -93,6 +93,30 @@ def sanitize_stored_configs(
     )
 
 
+def exposed_secrets(
+    spark: SparkSession,
+    source: Source,
+    *,
+    scope: Scope = EVERYTHING,
+    policy: ConfigPolicy = STRICT_POLICY,
+) -> DataFrame:
+    """The sensitive settings that were stored unredacted, and how many values need rotating.
+
+    The values themselves are not shown.
+    """
+    return (
+        read_table(spark, source, CONFIGS, scope)
+        .where(policy.is_secret("config_key") & ~F.col("config_value").isin(REDACTED, ""))
+        .groupBy("cluster_name", "config_key")
+        .agg(
+            F.count("*").alias("stored_rows"),
+            F.count_distinct(F.sha2("config_value", 256)).alias("distinct_values"),
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
+        )
+    )
+
+
 def config_drift(spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING) -> DataFrame:
     """The settings that were added, removed or changed since an application's previous run.
 

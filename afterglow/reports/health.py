@@ -13,6 +13,7 @@ from afterglow.tables import (
     APP_KEY,
     APPLICATIONS,
     DAY_KEY,
+    ENTITY_TABLES,
     EXECUTORS,
     FILE_KEY,
     JOBS,
@@ -60,6 +61,44 @@ def invalid_app_times(
     return balanced_join(invalid, counts, DAY_KEY)
 
 
+def orphan_rows(spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING) -> DataFrame:
+    """Per day, cluster and table, the rows whose application is not stored, which joins drop."""
+    rows = union_all(
+        read_table(spark, source, table, scope).withColumn("table_name", F.lit(table.name))
+        for table in ENTITY_TABLES
+        if table != APPLICATIONS
+    )
+    stored = read_table(spark, source, APPLICATIONS, scope).select(*APP_KEY).distinct()
+    return (
+        rows.groupBy(*APP_KEY, "table_name")
+        .count()
+        .join(stored, list(APP_KEY), "left_anti")
+        .groupBy(*DAY_KEY, "table_name")
+        .agg(F.count("*").alias("missing_apps"), F.sum("count").alias("orphan_rows"))
+    )
+
+
+def load_delays(spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING) -> DataFrame:
+    """Per day and cluster, when its applications arrived, and how many came after the next day.
+
+    An application arrives when its first row is written; a reload does not make it late.
+    """
+    days_waited = F.datediff(F.col("arrival").cast("date"), "dt")
+    return (
+        read_table(spark, source, APPLICATIONS, scope)
+        .groupBy(*APP_KEY)
+        .agg(F.min("create_time").alias("arrival"), F.max("create_time").alias("last_write"))
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.count("*").alias("app_count"),
+            F.count_if(days_waited > 1).alias("late_apps"),
+            F.count_if(F.col("last_write") > F.col("arrival")).alias("reloaded_apps"),
+            F.min("arrival").alias("first_arrival"),
+            F.max("arrival").alias("last_arrival"),
+        )
+    )
+
+
 def sample_app_rows(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING, limit: int = 10
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How tables derive from each other, as far as the collected statements tell."""
+"""How tables are used and derive from each other, as far as the collected statements tell."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from afterglow.functions.sql_text import insert_target, source_tables
 from afterglow.operators.nearest_roots import nearest_roots
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
-from afterglow.tables import SQL_EXECUTIONS
+from afterglow.tables import APP_KEY, SQL_EXECUTIONS
 
 
 def table_flows(executions: DataFrame) -> DataFrame:
@@ -28,3 +28,30 @@ def table_lineage_depth(
     flows = table_flows(read_table(spark, source, SQL_EXECUTIONS, scope))
     edges = flows.withColumnsRenamed({"source_table": "parent", "target_table": "node"})
     return nearest_roots(edges).withColumnsRenamed({"node": "table_name", "root": "nearest_root"})
+
+
+def table_usage(spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING) -> DataFrame:
+    """How often successful statements read and write each table, and which nobody reads.
+
+    A table that is written but never read marks a job that may be worth retiring. Reading it only
+    to write it again does not count.
+    """
+    lowered = F.lower("sql_text")
+    written = F.col("table_name") == F.col("target_table")
+    mentioned = F.array_union(source_tables(lowered), F.array("target_table"))
+    return (
+        read_table(spark, source, SQL_EXECUTIONS, scope)
+        .where("status = 'SUCCEEDED'")
+        .withColumn("target_table", insert_target(lowered))
+        .withColumn("table_name", F.explode(mentioned))
+        .where("table_name != ''")
+        .groupBy("table_name")
+        .agg(
+            F.count_if(written).alias("writes"),
+            F.count_if(~written).alias("reads"),
+            F.count_distinct(F.when(~written, F.struct(*APP_KEY))).alias("reading_apps"),
+            F.max(F.when(written, F.col("dt"))).alias("last_written_dt"),
+            F.max(F.when(~written, F.col("dt"))).alias("last_read_dt"),
+            F.every(written).alias("never_read"),
+        )
+    )

@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterglow.defaults import SKEWED_ABOVE
+from afterglow.functions.numbers import elapsed
+from afterglow.operators.joins import balanced_join
 from afterglow.operators.latest import latest_per_key
-from afterglow.operators.ranking import ascending, with_preceding
+from afterglow.operators.ranking import ascending, number_rows, with_preceding
 from afterglow.scratch import materialize
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
-from afterglow.tables import APP_KEY, APPLICATIONS
+from afterglow.tables import APP_KEY, APPLICATIONS, STAGES
 
 # The runs of a recurring application share a cluster and a name.
 SERIES = ("cluster_name", "app_name")
@@ -48,6 +51,73 @@ def runtime_regressions(
     )
 
 
+def failure_streaks(
+    spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING, min_failures: int = 2
+) -> DataFrame:
+    """Unbroken series of failed runs of a recurring application, and when it next succeeded.
+
+    ``dt`` is the day of the streak's last failure. ``recovered_at`` is null while it lasts.
+    """
+    ended = named_runs(spark, source, scope).where("status IN ('FINISHED', 'FAILED')")
+    runs = materialize(ended.select(*APP_KEY, "app_name", "start_time", "status"), "runs")
+    runs = materialize(number_rows(runs, SERIES, ascending(*RUN_ORDER), "place"), "runs")
+    runs = number_rows(runs, [*SERIES, "status"], ascending("place"), "place_in_status")
+
+    # The failures of a streak, and the success that ends it, follow the same number of successes.
+    failed, among_its_like = F.col("status") == "FAILED", F.col("place_in_status")
+    successes_before = F.when(failed, F.col("place") - among_its_like).otherwise(among_its_like - 1)
+    failed_run = F.when(failed, F.struct(*RUN_ORDER))
+    streaks = runs.groupBy(*SERIES, successes_before).agg(
+        F.count_if(failed).alias("failures"),
+        F.min(failed_run).alias("first"),
+        F.max(failed_run).alias("last"),
+        F.max(F.when(~failed, F.col("start_time"))).alias("recovered_at"),
+    )
+    return scope.apply(
+        streaks.where(F.col("failures") >= max(min_failures, 1)).select(
+            *SERIES,
+            "last.dt",
+            F.col("first.app_id").alias("first_app_id"),
+            F.col("last.app_id").alias("last_app_id"),
+            "failures",
+            F.col("first.start_time").alias("failing_since"),
+            "recovered_at",
+        )
+    )
+
+
+def chronic_skew(
+    spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING, min_skewed_runs: int = 2
+) -> DataFrame:
+    """The places in a recurring application's code whose stages are skewed run after run.
+
+    A stage is known across runs by its name, which is its call site. ``waiting_ms`` is the time by
+    which its slowest tasks outlasted the median ones in the skewed runs: what a fix could save.
+    """
+    skewed = F.col("skew_factor") > SKEWED_ABOVE
+    waited = F.when(skewed, elapsed("task_duration_p50", "task_duration_max"))
+    measures = ("stage_name", "task_duration_p50", "task_duration_max", "skew_factor")
+    stages = read_table(spark, source, STAGES, scope).select(*STAGES.key, "create_time", *measures)
+    per_run = (
+        latest_per_key(stages, STAGES.key)
+        .where("skew_factor > 0 AND stage_name IS NOT NULL")
+        .groupBy(*APP_KEY, "stage_name")
+        .agg(F.max("skew_factor").alias("skew_factor"), F.sum(waited).alias("waited"))
+    )
+    apps = latest_per_key(read_table(spark, source, APPLICATIONS, scope), APP_KEY)
+    return (
+        balanced_join(per_run, apps.where("app_name IS NOT NULL"), APP_KEY)
+        .groupBy(*SERIES, "stage_name")
+        .agg(
+            F.count("*").alias("measured_runs"),
+            F.count_if(skewed).alias("skewed_runs"),
+            F.max("skew_factor").alias("max_skew_factor"),
+            F.sum("waited").alias("waiting_ms"),
+        )
+        .where(F.col("skewed_runs") >= min_skewed_runs)
+    )
+
+
 def _median(numbers: Column) -> Column:
     in_order, count = F.sort_array(numbers), F.array_size(numbers)
     lower, upper = F.shiftright(count - 1, 1), F.shiftright(count, 1)

@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from afterglow.functions.columns import count_status
 from afterglow.functions.numbers import MINUTE_MS, SECOND_MS
-from afterglow.functions.sql_text import has_text, parse_id_list, template
+from afterglow.functions.sql_text import (
+    error_signature,
+    has_text,
+    parse_id_list,
+    plan_operators,
+    template,
+)
 from afterglow.operators.joins import balanced_join, thin_out
 from afterglow.operators.ranking import ascending, highest, top_per_group
 from afterglow.reports.league import league_table
@@ -156,6 +162,37 @@ def sql_template_stats(
     )
 
 
+def sql_error_signatures(
+    spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """Failed statements grouped by the kind of their error, to tell which causes cost most."""
+    failed = read_table(spark, source, SQL_EXECUTIONS, scope).where("status = 'FAILED'")
+    return failed.groupBy("cluster_name", error_signature("error_message").alias("signature")).agg(
+        F.count("*").alias("failures"),
+        F.count_distinct("dt", "app_id").alias("app_count"),
+        F.sum("duration_ms").alias("lost_ms"),
+        F.min("dt").alias("first_dt"),
+        F.max("dt").alias("last_dt"),
+    )
+
+
+def plan_operator_usage(
+    spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
+) -> DataFrame:
+    """Per day and cluster, how the statements fare whose plan holds each physical operator."""
+    return (
+        read_table(spark, source, SQL_EXECUTIONS, scope)
+        .withColumn("operator", F.explode(plan_operators("physical_plan_description")))
+        .groupBy(*DAY_KEY, "operator")
+        .agg(
+            F.count("*").alias("executions"),
+            count_status("FAILED").alias("failed"),
+            (F.avg("duration_ms") / SECOND_MS).alias("avg_duration_sec"),
+            (F.max("duration_ms") / SECOND_MS).alias("max_duration_sec"),
+        )
+    )
+
+
 def _statements(spark: SparkSession, source: Source, scope: Scope) -> DataFrame:
     statements = read_table(spark, source, SQL_EXECUTIONS, scope)
     return statements.withColumn("duration_sec", F.col("duration_ms") / SECOND_MS)

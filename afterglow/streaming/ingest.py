@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterglow.operators.latest import latest_per_key
+from afterglow.plans.daily_load import DEFAULT_OPTIONS, LoadOptions, load_files
 from afterglow.scratch import materialized
 from afterglow.sources.events import parse_lines
+from afterglow.sources.listing import by_modification_day
+from afterglow.sources.logs import LogTables
 from afterglow.streaming.running import CATCH_UP, Pace, StreamRun
-from afterglow.tables import APP_KEY, APPLICATIONS, LOG_LINES, Table
+from afterglow.tables import APP_KEY, APPLICATIONS, LEDGER, LOG_FILES, LOG_LINES, Table
 from afterglow.warehouse.catalog import Warehouse
 from afterglow.warehouse.layout import rows_per_day
 
@@ -38,6 +41,27 @@ def stream_event_ingest(
     )
 
 
+def stream_log_load(
+    spark: SparkSession,
+    source: str | PathLike,
+    *,
+    state_dir: str | PathLike | None = None,
+    pace: Pace = CATCH_UP,
+    warehouse: Warehouse | None = None,
+    options: LoadOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Load logs into all tables as they are listed, not once a day; count them by outcome.
+
+    The collector must add a log to ``log_files`` only after its lines are in ``log_lines``.
+    """
+    warehouse = _target(spark, warehouse, state_dir, LEDGER)
+    run, logs = StreamRun(spark, state_dir, pace), LogTables(spark, source)
+    writer = by_modification_day(run.read(source, LOG_FILES)).writeStream
+    run.complete(writer.foreachBatch(lambda files, _: load_files(logs, files, warehouse, options)))
+    outcomes = warehouse.read(LEDGER).groupBy("cluster_name", "dt", "status")
+    return outcomes.agg(F.count_distinct("file_path").alias("file_count"))
+
+
 def merge_newest(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     """Merge ``rows`` into the days that they fall on, keeping the newest row of each key.
 
@@ -57,10 +81,7 @@ def stream_application_upsert(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Keep one current row per application in ``warehouse``, from a stream of loads and reloads."""
-    if state_dir is not None and warehouse is None:
-        raise ValueError("a stream that is to be resumed needs a lasting warehouse as well")
-    warehouse = warehouse or Warehouse.temporary(spark)
-    warehouse.create(APPLICATIONS)
+    warehouse = _target(spark, warehouse, state_dir, APPLICATIONS)
     run = StreamRun(spark, state_dir, pace)
     writer = run.read(source, APPLICATIONS).writeStream
     run.complete(writer.foreachBatch(lambda rows, _: merge_newest(warehouse, APPLICATIONS, rows)))
@@ -74,3 +95,14 @@ def stream_application_upsert(
         "duration_ms",
         "create_time",
     )
+
+
+def _target(
+    spark: SparkSession, warehouse: Warehouse | None, state_dir: str | PathLike | None, table: Table
+) -> Warehouse:
+    """The warehouse that a stream writes to, with ``table`` in it even if no batch ever comes."""
+    if state_dir is not None and warehouse is None:
+        raise ValueError("a stream that is to be resumed needs a lasting warehouse as well")
+    warehouse = warehouse or Warehouse.temporary(spark)
+    warehouse.create(table)
+    return warehouse

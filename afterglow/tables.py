@@ -156,6 +156,7 @@ QUARANTINED_LINES = Table(
     max_files=4000,
 )
 
+COLLECTED_TABLES = (LOG_CLUSTERS, LOG_FILES, LOG_LINES, LOG_ARCHIVE)
 ENTITY_TABLES = (APPLICATIONS, JOBS, STAGES, EXECUTORS, SQL_EXECUTIONS, CONFIGS)
 HISTORY_TABLES = (*ENTITY_TABLES, LEDGER)
 WAREHOUSE_TABLES = (*HISTORY_TABLES, DIAGNOSIS, TASKS)
