@@ -9,7 +9,7 @@ from afterglow.defaults import RUN_DATE
 from afterglow.entities.applications import identify
 from afterglow.entities.extraction import Extraction
 from afterglow.functions.columns import count_status
-from afterglow.functions.dates import days_before, yesterday
+from afterglow.functions.dates import checked_day, days_before, yesterday
 from afterglow.operators.joins import union_all
 from afterglow.plans.maintenance import copy_tables, rows_before_and_after
 from afterglow.plans.quarantine import FailureLimits, set_aside
@@ -151,7 +151,7 @@ def redo_day(
     The logs are listed first, so that a wrong folder stops the job while the day is still there.
     The ledger goes before the tables, so that it never vouches for rows that are gone.
     """
-    files = logs.pick(Scope(dt=day))
+    files = logs.pick(Scope(dt=checked_day(day)))
     warehouse.drop_day(LEDGER, day)
     others = (table for table in WAREHOUSE_TABLES if table != LEDGER)
     for_each(warehouse.spark, others, lambda table: warehouse.drop_day(table, day))

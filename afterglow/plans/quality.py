@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from afterglow.functions.columns import aliased, all_of, any_of, count_status, or_else
 from afterglow.functions.numbers import safe_ratio
 from afterglow.operators.joins import union_all
-from afterglow.scratch import materialize
+from afterglow.scratch import materialize_and_count
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import APP_KEY, APPLICATIONS, DAY_KEY, FILE_KEY, LEDGER
 
@@ -63,7 +63,7 @@ def quality_gate(
 ) -> DataFrame:
     """Check each day and cluster against the quality rules, and say which pass.
 
-    With ``rules.fail_on_issue``, a broken rule raises :class:`QualityFailure` instead.
+    With ``rules.fail_on_issue``, a broken rule or an empty scope raises :class:`QualityFailure`.
     """
     applications = read_table(spark, source, APPLICATIONS, scope)
     observations = _observations(applications, read_table(spark, source, LEDGER, scope), rules)
@@ -78,7 +78,9 @@ def quality_gate(
     day_passed = all_of(map(rules.passes, rules.enabled)).alias("day_passed")
     report = observations.select(*DAY_KEY, F.inline(F.array(*verdicts)), day_passed)
     if rules.fail_on_issue:
-        report = materialize(report, "quality")
+        report, verdict_count = materialize_and_count(report, "quality")
+        if not verdict_count:
+            raise QualityFailure(f"nothing was loaded in {scope}")
         if broken := report.where("NOT passed").orderBy(*DAY_KEY, "rule_name").first():
             raise QualityFailure(
                 f"{broken.cluster_name} on {broken.dt} breaks {broken.rule_name}: {broken.observed}"

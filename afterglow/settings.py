@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import MISSING, dataclass, field, fields
 from os import PathLike
 from pathlib import Path
-from typing import Any, TypeVar
+from typing import Any, TypeVar, get_args
 
 from afterglow.entities.extraction import Extraction
 from afterglow.functions.redaction import ConfigPolicy
@@ -86,27 +86,27 @@ def parse_settings(text: str) -> Settings:
 
 
 def _filled(section: str, kind: type[Options], values: Any, **nested: Any) -> Options:
-    """``kind`` made of ``values``, each of the type of its default; without one, it is text."""
+    """``kind`` made of the ``values`` of a section, and of options from ``nested`` sections."""
     if not isinstance(values, dict):
         raise ValueError(f"{section} must be a section")
-    defaults = {each.name: each.default for each in fields(kind) if each.name not in nested}
-    if unknown := values.keys() - defaults.keys():
+    settable = [each for each in fields(kind) if each.name not in nested]
+    if unknown := values.keys() - {each.name for each in settable}:
         raise ValueError(f"[{section}] has no setting {', '.join(sorted(unknown))}")
     arguments = dict(nested)
-    for name, default in defaults.items():
-        if name in values:
-            arguments[name] = _like(default, values[name], f"[{section}] {name}")
-        elif default is MISSING:
-            raise ValueError(f"[{section}] needs {name}")
+    for each in settable:
+        if each.name in values:
+            arguments[each.name] = _as_type(values[each.name], each.type, f"{section}.{each.name}")
+        elif each.default is MISSING:
+            raise ValueError(f"[{section}] needs {each.name}")
     return kind(**arguments)
 
 
-def _like(default: Any, value: Any, label: str) -> Any:
-    if isinstance(default, tuple):
+def _as_type(value: Any, declared: Any, label: str) -> Any:
+    if declared == tuple[str, ...]:
         if isinstance(value, list) and all(isinstance(member, str) for member in value):
             return tuple(value)
         raise ValueError(f"{label} must be a list of strings")
-    expected = str if default in (None, MISSING) else type(default)
+    expected, *_ = get_args(declared) or [declared]
     if type(value) is expected or (expected is float and type(value) is int):
         return expected(value)
     raise ValueError(f"{label} must be of type {expected.__name__}")

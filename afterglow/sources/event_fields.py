@@ -158,7 +158,7 @@ def _accumulated(metrics: list[str]) -> Field:
         return F.aggregate(values, zero, lambda so_far, value: so_far + value.try_cast("bigint"))
 
     parsed_as = "array<struct<Name: string, Value: string>>"
-    return Field.at(["Stage Info/Accumulables"], parsed_as, total)
+    return Field.at(["Stage Info/Accumulables"], parsed_as, convert=total)
 
 
 def _with_fallbacks(kind: str, fallbacks: Mapping[str, Field]) -> dict[str, Field]:

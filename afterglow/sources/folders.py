@@ -128,14 +128,15 @@ class LogFolders:
         origin = {"cluster_name": F.lit(cluster_name), "listed_under": F.lit(folder)}
         logs = materialize(logs.withColumns(origin), "listing")
         if self.rules.skip_inprogress and not logs.where("rolls").isEmpty():
-            return logs.join(self._still_rolling(folder), "file_path", "left_anti")
+            is_running = paths.file_name("file_path") == F.col("name")
+            return logs.join(self._still_rolling(folder), is_running, "left_anti")
         return logs
 
     def _still_rolling(self, folder: str) -> DataFrame:
-        """The rolling logs of running applications. Markers are empty, so no scan gives them."""
+        """The ``name`` of each rolling log with a marker. It is empty, so no scan gives it."""
         reader = self._reader("binaryFile").option("pathGlobFilter", _RUNNING_MARKER)
         markers = self.spark.createDataFrame(reader.load(folder).inputFiles(), "string")
-        return markers.select(paths.parent_folder(paths.path_of_uri("value")).alias("file_path"))
+        return markers.select(paths.file_name(paths.parent_folder("value")).alias("name"))
 
     def _read(self, parts: DataFrame) -> DataFrame:
         """The rows that reading gives, each file being read in the way that suits it."""

@@ -34,7 +34,7 @@ class Field:
     default: object = None
 
     @classmethod
-    def at(cls, paths: Iterable[str], parsed_as: str, default: object = None, **reading) -> "Field":
+    def at(cls, paths: Iterable[str], parsed_as: str, *, default=None, **reading) -> "Field":
         return cls(tuple(Spelling(path, parsed_as, **reading) for path in paths), default)
 
     def otherwise(self, fallback: "Field") -> "Field":

@@ -14,7 +14,7 @@ json_lines AS MATERIALIZED (
     QUALIFY row_number() OVER (PARTITION BY file_path, line_no, node.fullkey ORDER BY node.id DESC) = 1
 ), typed_events AS MATERIALIZED (
     SELECT *
-    FROM log_events JOIN (
+    FROM log_events LEFT JOIN (
         SELECT file_path, line_no,
             map_from_entries(list((path, number))) AS n, map_from_entries(list((path, text))) AS s
         FROM leaves
