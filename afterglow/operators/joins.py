@@ -39,6 +39,16 @@ def thin_out(rows: DataFrame, wanted: DataFrame, wanted_count: int, *keys: str)
     return rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
 
 
+def narrow_to(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Measure ``wanted`` and :func:`thin_out` ``rows``; an exact join still has to follow.
+
+    The range of the first key also becomes a condition, by which a scan can skip whole files.
+    """
+    leading = F.col(keys[0])
+    count, low, high = wanted.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+    return thin_out(rows.where(leading.between(low, high)), wanted, count, *keys)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all ``parts``, matched by column name; what a part lacks is null.
 

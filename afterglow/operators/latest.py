@@ -16,6 +16,5 @@ def latest_per_key(
     before the shuffle. The result lists ``key`` first, then ``by``, then the other columns.
     """
     others = (name for name in rows.columns if name not in (*key, *by))
-    # This aggregation sorts by its keys, and tells hashes apart much faster than similar texts.
-    groups = rows.groupBy(F.xxhash64(*key), *key)
-    return groups.agg(F.max(F.struct(*by, *others)).alias("_row")).select(*key, "_row.*")
+    greatest = F.max(F.struct(*by, *others))
+    return rows.groupBy(*key).agg(greatest.alias("_row")).select(*key, "_row.*")

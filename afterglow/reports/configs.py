@@ -127,37 +127,40 @@ def config_drift(spark: SparkSession, source: Source, *, scope: Scope = EVERYTHI
     runs = named_runs(spark, source, scope).select(*APP_KEY, "app_name", "start_time")
     runs = materialize(runs.join(settings.select(*APP_KEY).distinct(), list(APP_KEY)), "runs")
     this_run = F.struct("dt", "app_id")
-    paired = with_preceding(runs, SERIES, ascending(*RUN_ORDER), this_run, 1, "earlier")
-
-    # Each comparison asks for the settings of two applications, so one join fetches both sides.
-    previous_app_id = F.get("earlier.app_id", 0).alias("previous_app_id")
-    sides = scope.apply(paired.where(F.array_size("earlier") == 1)).select(
-        "cluster_name",
-        F.struct("dt", "app_id", "app_name", previous_app_id).alias("run"),
-        F.inline(F.array_append("earlier", this_run)),
+    pairs = (
+        with_preceding(runs, SERIES, ascending(*RUN_ORDER), this_run, 1, "previous")
+        .withColumn("previous", F.explode("previous"))
+        .withColumn("pair_id", F.monotonically_increasing_id())
     )
-    is_new = (F.col("dt") == F.col("run.dt")) & (F.col("app_id") == F.col("run.app_id"))
-    stored = F.struct("create_time", F.col("config_value").alias("value"))
+    pairs = materialize(scope.apply(pairs), "pairs")
+    return balanced_join(_differences(settings, pairs), pairs, ["pair_id"]).select(
+        *CONFIGS.key,
+        "app_name",
+        F.col("previous.app_id").alias("previous_app_id"),
+        "change_type",
+        F.col("old.config_value").alias("old_value"),
+        F.col("new.config_value").alias("new_value"),
+    )
+
+
+def _differences(settings: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per pair of runs, the keys whose ``old`` and ``new`` rows differ. One join fetches both."""
+    both_runs = F.array(
+        F.struct(F.lit(False).alias("is_new"), "previous.dt", "previous.app_id"),
+        F.struct(F.lit(True).alias("is_new"), "dt", "app_id"),
+    )
+    sides = pairs.select("pair_id", "cluster_name", F.inline(both_runs))
+    is_new, stored = F.col("is_new"), F.struct("create_time", "config_value")
     old, new = F.max(F.when(~is_new, stored)), F.max(F.when(is_new, stored))
     change_type = (
         F.when(F.isnull("old"), "added")
         .when(F.isnull("new"), "removed")
-        .when(~F.equal_null("old.value", "new.value"), "changed")
+        .when(~F.equal_null("old.config_value", "new.config_value"), "changed")
     )
     return (
         balanced_join(settings, sides, APP_KEY)
-        .groupBy(F.xxhash64("run", "config_key"), "cluster_name", "run", "config_key")
+        .groupBy("pair_id", "config_key")
         .agg(old.alias("old"), new.alias("new"))
-        .select(
-            "cluster_name",
-            "run.dt",
-            "run.app_id",
-            "config_key",
-            "run.app_name",
-            "run.previous_app_id",
-            change_type.alias("change_type"),
-            F.col("old.value").alias("old_value"),
-            F.col("new.value").alias("new_value"),
-        )
+        .withColumn("change_type", change_type)
         .where("change_type IS NOT NULL")
     )

@@ -12,7 +12,7 @@ from afterglow.functions.sql_text import (
     plan_operators,
     template,
 )
-from afterglow.operators.joins import balanced_join, thin_out
+from afterglow.operators.joins import balanced_join, thin_out, union_all
 from afterglow.operators.ranking import ascending, highest, top_per_group
 from afterglow.reports.league import league_table
 from afterglow.scratch import materialize_and_count
@@ -132,11 +132,17 @@ def sql_with_app_jobs(
 def sql_with_linked_jobs(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
 ) -> DataFrame:
-    """Each statement with exactly the jobs that it lists, and whether these are stored."""
+    """Each statement with exactly the jobs that it lists, and whether these are stored.
+
+    Either table may repeat a key. An outer join can be split for a hot key on one side only, so
+    the links that find their job and those that do not are joined separately.
+    """
     listed_job = F.explode_outer(parse_id_list("job_ids"))
     links = _previews(spark, source, scope).withColumn("job_id", listed_job)
-    jobs = _job_outcomes(spark, source, scope).withColumn("is_stored", F.lit(True))
-    return balanced_join(links, jobs, JOBS.key, "left").select(
+    jobs = _job_outcomes(spark, source, scope)
+    found = balanced_join(links, jobs, JOBS.key).withColumn("is_stored", F.lit(True))
+    unfound = balanced_join(links, jobs.select(*JOBS.key).distinct(), JOBS.key, "left_anti")
+    return union_all([found, unfound]).select(
         *DAY_KEY,
         *_EXECUTION,
         "job_id",

@@ -8,7 +8,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterglow.operators.joins import thin_out
+from afterglow.operators.joins import narrow_to
 from afterglow.scratch import materialized
 from afterglow.sources import codecs, listing
 from afterglow.sources.events import may_be_kind
@@ -49,7 +49,7 @@ class LogTables:
     @contextmanager
     def open(self, files: DataFrame, kinds: Collection[str] | None = None) -> Iterator[OpenLogs]:
         lines = read_lines(self.spark, self.source)
-        yield OpenLogs(files, thin_out(lines, files, files.count(), "file_path"))
+        yield OpenLogs(files, narrow_to(lines, files, "file_path"))
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class LogArchive:
 
     @contextmanager
     def open(self, files: DataFrame, kinds: Collection[str] | None = None) -> Iterator[OpenLogs]:
-        rows = codecs.unpack(thin_out(self.archive, files, files.count(), "file_path"))
+        rows = codecs.unpack(narrow_to(self.archive, files, "file_path"))
         damaged = F.col("io_error").isNotNull()
         if kinds is not None:
             rows = rows.where(damaged | may_be_kind(kinds))

@@ -72,13 +72,16 @@ def has_table(spark: SparkSession, source: Source, table: Table) -> bool:
 
 
 def read_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The log lines, spread over all cores even if they are stored in far fewer splits.
+    return spread_over_cores(read_table(spark, source, LOG_LINES))
+
+
+def spread_over_cores(lines: DataFrame) -> DataFrame:
+    """Freshly read ``lines`` in a partition per core, if they come in far fewer splits.
 
     Logs compress so well that one small split can hold seconds of JSON parsing. Large inputs have
     splits enough and are not shuffled.
     """
-    lines = read_table(spark, source, LOG_LINES)
-    cores = spark.sparkContext.defaultParallelism
+    cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() * 2 < cores:
         return lines.repartition(cores, *LOG_LINES.key)
     return lines

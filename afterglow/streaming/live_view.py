@@ -8,9 +8,8 @@ is worked out again for just the groups that the batch touched.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from afterglow.operators.joins import balanced_join, thin_out
+from afterglow.operators.joins import balanced_join, narrow_to
 from afterglow.streaming.running import StreamRun
 from afterglow.streaming.sinks import ChangeLog, ResultTable, Step
 
@@ -46,10 +45,6 @@ class LiveView:
         return results.read(run.spark)
 
     def _touched(self, facts: DataFrame, new_facts: DataFrame) -> DataFrame:
-        """The facts of the groups that got new ones. The range lets the scan skip old files."""
-        leading = self.group[0]
+        """The facts of the groups that got new ones."""
         groups = new_facts.select(*self.group).distinct()
-        count, low, high = groups.agg(F.count("*"), F.min(leading), F.max(leading)).first()
-        nearby = facts.where(F.col(leading).between(low, high))
-        likely = thin_out(nearby, groups, count, *self.group)
-        return balanced_join(likely, groups, self.group, "left_semi")
+        return balanced_join(narrow_to(facts, groups, *self.group), groups, self.group, "left_semi")
