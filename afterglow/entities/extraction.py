@@ -1,4 +1,4 @@
-"""From log lines, by way of the entities of single logs, to the rows of the warehouse tables."""
+"""From events, by way of the entities of single logs, to the rows of the warehouse tables."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -16,8 +16,8 @@ from afterglow.sources.event_fields import (
     STOCK_EVENT_FIELDS,
     TASK_END,
     EventFields,
+    fields_of,
 )
-from afterglow.sources.events import decode
 from afterglow.tables import APP_KEY, Table
 
 _KINDS = {
@@ -52,17 +52,13 @@ class Extraction:
     def fields(self, wanted: Iterable[Table]) -> EventFields:
         """The kinds of event from which the ``wanted`` tables are built, with their fields."""
         known = STOCK_EVENT_FIELDS if self.stock_fields else EVENT_FIELDS
-        fields = {APPLICATION_START: {"app_id": known[APPLICATION_START]["app_id"]}}
+        fields = dict(fields_of([APPLICATION_START], "app_id"))
         for table in wanted:
             if table == tables.STAGES and self.task_statistics and TASK_END not in fields:
-                fields[TASK_END] = {name: known[TASK_END][name] for name in stages.TASK_FIELDS}
+                fields.update(fields_of([TASK_END], *stages.TASK_FIELDS))
             fields.update((kind, known[kind]) for kind in _KINDS[table] if kind in known)
         return fields
 
-    def events(self, lines: DataFrame, wanted: Iterable[Table]) -> DataFrame:
-        fields = self.fields(wanted)
-        return decode(lines, list(fields), known=fields)
-
     def rows(self, table: Table, events: DataFrame, logs: DataFrame) -> DataFrame:
         """The rows of ``table``, one per key, from ``logs`` that have been given their ``app_id``.
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterglow.functions.numbers import elapsed
-from afterglow.sources.event_fields import TASK_END
+from afterglow.sources.event_fields import TASK_END, fields_of
 from afterglow.sources.events import decode, is_kind
 
 KINDS = (TASK_END,)
@@ -27,7 +27,7 @@ def shuffle_read_bytes() -> Column:
 
 def timed_tasks(lines: DataFrame, *fields: str) -> DataFrame:
     """Every logged end of a task, with ``fields``, its two times and its ``duration_ms``."""
-    ends = decode(lines, KINDS, ["launch_time", "finish_time", *fields])
+    ends = decode(lines, fields_of(KINDS, "launch_time", "finish_time", *fields))
     return ends.withColumn("duration_ms", task_duration())
 
 

@@ -13,7 +13,7 @@ from afterglow.functions.dates import checked_day, days_before, yesterday
 from afterglow.operators.joins import union_all
 from afterglow.plans.maintenance import copy_tables, rows_before_and_after
 from afterglow.plans.quarantine import FailureLimits, set_aside
-from afterglow.scratch import materialize, materialized
+from afterglow.scratch import materialize
 from afterglow.session import for_each
 from afterglow.sources.logs import LogSource, LogTables
 from afterglow.sources.tables import EVERYTHING, Scope, Source
@@ -170,11 +170,8 @@ def load_files(
         files = ledger.pending(files, warehouse.read_days(LEDGER, rows_per_day(files)))
         files = materialize(files, "pending")
     extraction = options.extraction
-    with (
-        logs.open(files, list(extraction.fields(extraction.tables))) as opened,
-        materialized(extraction.events(opened.lines, extraction.tables), "events") as events,
-    ):
-        outcomes = materialize(identify(opened.files, events), "outcomes")
+    with logs.parse(files, extraction.fields(extraction.tables)) as (read_files, events):
+        outcomes = materialize(identify(read_files, events), "outcomes")
         unreadable = outcomes.where("io_error IS NOT NULL")
         if options.on_file_error == "fail" and (example := unreadable.first()):
             raise LoadFailed(f"{example.file_path} could not be read: {example.io_error}")
@@ -184,8 +181,7 @@ def load_files(
             lambda table: warehouse.upsert(table, extraction.rows(table, events, outcomes)),
         )
     if options.on_file_error == "quarantine":
-        with logs.open(unreadable.select(*files.columns)) as reopened:
-            set_aside(unreadable, reopened.lines, warehouse)
+        set_aside(unreadable, logs.lines(unreadable), warehouse)
     entries = ledger.entries(outcomes)
     warehouse.append(LEDGER, entries)
     return LoadRun(entries.drop("process_time"), written, options.limits)

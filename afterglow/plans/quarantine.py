@@ -64,8 +64,8 @@ def quarantine_failed_files(
     """Quarantine the unreadable logs, and tell for each whether its day has too many of them."""
     logs = LogTables(spark, source)
     files = logs.pick(scope)
-    with logs.open(files.where("io_error IS NOT NULL")) as (unreadable, lines):
-        details = set_aside(unreadable, lines, warehouse or Warehouse.temporary(spark))
+    unreadable = files.where("io_error IS NOT NULL")
+    details = set_aside(unreadable, logs.lines(unreadable), warehouse or Warehouse.temporary(spark))
     days = files.groupBy(*DAY_KEY).agg(
         F.count("*").alias("day_files"), F.count("io_error").alias("day_failed_files")
     )

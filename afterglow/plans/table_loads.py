@@ -10,7 +10,6 @@ from afterglow.functions.columns import or_else
 from afterglow.functions.redaction import DEFAULT_POLICY, ConfigPolicy
 from afterglow.operators.joins import balanced_join
 from afterglow.plans.maintenance import copy_tables
-from afterglow.scratch import materialized
 from afterglow.sources.logs import LogSource, LogTables
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import (
@@ -40,10 +39,7 @@ def load_table(
 
     Returns the rows that were written.
     """
-    with (
-        logs.open(logs.pick(scope), list(extraction.fields([table]))) as (files, lines),
-        materialized(extraction.events(lines, [table]), "events") as events,
-    ):
+    with logs.parse(logs.pick(scope), extraction.fields([table])) as (files, events):
         return warehouse.upsert(table, extraction.rows(table, events, identify(files, events)))
 
 

@@ -12,7 +12,7 @@ from afterglow.operators.intervals import levels_over_time
 from afterglow.operators.joins import balanced_join, union_all
 from afterglow.operators.latest import latest_per_key
 from afterglow.scratch import materialize
-from afterglow.sources.event_fields import APPLICATION_END, TASK_END
+from afterglow.sources.event_fields import APPLICATION_END, TASK_END, fields_of
 from afterglow.sources.events import decode, is_kind
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_lines, read_table
 from afterglow.tables import APP_KEY, APPLICATIONS, DAY_KEY, JOBS, LOG_FILES, UNKNOWN
@@ -63,10 +63,11 @@ def executor_utilization(spark: SparkSession, source: Source) -> DataFrame:
     An executor is held until its removal or else its application's end. One whose time or cores
     are unknown is left out, with its tasks.
     """
-    fields = ["executor_id", "event_time", "host", "total_cores", "max_memory"]
-    kinds = [*executors.KINDS, APPLICATION_END, TASK_END]
-    events = decode(read_lines(spark, source), kinds, [*fields, "launch_time", "finish_time"])
-    events = materialize(events, "events")
+    fields = {
+        **fields_of([*executors.KINDS, APPLICATION_END]),
+        **fields_of([TASK_END], "executor_id", "launch_time", "finish_time"),
+    }
+    events = materialize(decode(read_lines(spark, source), fields), "events")
     ends = (
         events.where(is_kind(APPLICATION_END))
         .groupBy("file_path")

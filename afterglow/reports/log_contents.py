@@ -10,7 +10,7 @@ from afterglow.functions.redaction import AUDIT_POLICY, ConfigPolicy
 from afterglow.functions.sql_text import has_text, statement
 from afterglow.operators.latest import latest_per_key
 from afterglow.operators.longest_paths import longest_paths
-from afterglow.sources.event_fields import SQL_START, STAGE_COMPLETED
+from afterglow.sources.event_fields import SQL_START, STAGE_COMPLETED, fields_of
 from afterglow.sources.events import decode, parse_lines
 from afterglow.sources.tables import Source, read_lines
 
@@ -33,13 +33,14 @@ def decode_events(spark: SparkSession, source: Source) -> DataFrame:
 
 def classify_sql_text(spark: SparkSession, source: Source) -> DataFrame:
     """For each start of an execution, where its statement comes from; 'none' is not loaded."""
+    fields = fields_of([SQL_START], "execution_id", "sql_text", "description")
     text_source = (
         F.when(has_text("sql_text"), "sql_text")
         .when(F.isnotnull("statement"), "description")
         .otherwise("none")
     )
     return (
-        decode(read_lines(spark, source), [SQL_START], ["execution_id", "sql_text", "description"])
+        decode(read_lines(spark, source), fields)
         .withColumn("statement", statement("sql_text", "description"))
         .select(
             "file_path",
@@ -55,7 +56,7 @@ def audit_config_keys(
     spark: SparkSession, source: Source, *, policy: ConfigPolicy = AUDIT_POLICY
 ) -> DataFrame:
     """The names of each log's Spark, system and Java settings, secrets marked, without values."""
-    events = decode(read_lines(spark, source), configs.KINDS)
+    events = decode(read_lines(spark, source), fields_of(configs.KINDS))
     return configs.settings(events, policy).drop("precedence")
 
 
@@ -64,12 +65,13 @@ def stage_critical_path(spark: SparkSession, source: Source) -> DataFrame:
 
     No number of executors can finish a stage sooner than its ``path_ms``.
     """
-    fields = ["stage_id", "parent_ids", "submission_time", "completion_time"]
-    completions = decode(read_lines(spark, source), [STAGE_COMPLETED], fields).select(
+    times = ("submission_time", "completion_time")
+    fields = fields_of([STAGE_COMPLETED], "stage_id", "parent_ids", *times)
+    completions = decode(read_lines(spark, source), fields).select(
         F.col("file_path").alias("graph"),
         F.col("stage_id").alias("node"),
         "line_no",
-        elapsed("submission_time", "completion_time").alias("weight"),
+        elapsed(*times).alias("weight"),
         F.col("parent_ids").alias("parents"),
     )
     stages = latest_per_key(completions.where("node IS NOT NULL"), ["graph", "node"], ["line_no"])

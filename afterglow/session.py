@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.hadoop.hive.exec.dynamic.partition.mode": "nonstrict",
+    # Most logs are small and slow to parse. At the default cost a task would get only 32 of them.
+    "spark.sql.files.openCostInBytes": "128k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

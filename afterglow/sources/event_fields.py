@@ -1,6 +1,6 @@
 """The listener events that the library understands, and where their fields lie in the JSON."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -175,3 +175,14 @@ STOCK_EVENT_FIELDS: EventFields = {
     ),
     SQL_END: _with_fallbacks(SQL_END, {"error": text("errorMessage")}),
 }
+
+
+def fields_of(kinds: Iterable[str], *names: str) -> EventFields:
+    """These kinds of event, each with those of the named fields that it has; by default all."""
+    known = {kind: EVENT_FIELDS[kind] for kind in kinds}
+    if unknown := set(names).difference(*known.values()):
+        raise ValueError(f"these kinds of event have no field {sorted(unknown)}")
+    return {
+        kind: {name: fields[name] for name in names or fields if name in fields}
+        for kind, fields in known.items()
+    }

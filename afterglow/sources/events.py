@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from afterglow.functions.columns import computed_once
-from afterglow.sources.event_fields import EVENT_FIELDS, KIND_PREFIX, EventFields
-from afterglow.sources.json_fields import Field
+from afterglow.sources.event_fields import KIND_PREFIX, EventFields
+from afterglow.sources.json_fields import Field, as_text
 
 # Standard JSON only, and without the parser's limits, which the plan of a large query exceeds.
 _PARSER_OPTIONS = {
@@ -26,47 +26,35 @@ _PARSER_OPTIONS = {
 }
 
 
-def decode(
-    lines: DataFrame,
-    kinds: Collection[str],
-    fields: Collection[str] | None = None,
-    known: EventFields = EVENT_FIELDS,
-) -> DataFrame:
-    """The events of the given ``kinds``, with ``kind`` and ``fields`` in place of ``line``.
+def decode(lines: DataFrame, fields: EventFields) -> DataFrame:
+    """The events of the kinds in ``fields``, with ``kind`` and these fields in place of ``line``.
 
-    Without ``fields``, all ``known`` fields of these kinds are decoded. Lines that cannot be of
-    these kinds are dropped by a text search before any parsing, which spares most loads the task
-    events.
+    Lines that cannot be of these kinds are dropped by a text search before any parsing, which
+    spares most loads the task events.
     """
-    candidates = lines.where(may_be_kind(kinds))
-    return parse_lines(candidates, kinds, fields, known).where(is_kind(*kinds)).drop("line")
+    candidates = lines.where(may_be_kind(fields))
+    return parse_lines(candidates, fields).where(is_kind(*fields)).drop("line")
 
 
-def parse_lines(
-    lines: DataFrame,
-    kinds: Collection[str] = (),
-    fields: Collection[str] | None = None,
-    known: EventFields = EVENT_FIELDS,
-) -> DataFrame:
-    """All lines, with ``kind`` (null if the line is no event) and the fields of ``kinds``.
+def parse_lines(lines: DataFrame, fields: EventFields | None = None) -> DataFrame:
+    """All lines, with ``kind``, which is null if the line is no event, and any ``fields``.
 
     In events of a kind that does not have it, a field is missing.
     """
     # JSON lets an object repeat a key, the last value counting. Variants refuse that by default.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
-    wanted = _wanted_fields(known, kinds, fields)
+    wanted = _by_column(fields or {})
     types = {"Event": "variant"}
     for uses in wanted.values():
         types.update((each.path, each.parsed_as) for field in uses for each in field.spellings)
 
-    name = _parsed_at("Event")
-    is_named = _is_one_value(F.col("_envelope")) & (F.schema_of_variant(name) == "STRING")
+    event_name = F.when(_is_one_value(F.col("_envelope")), as_text(_parsed_at("Event")))
     kind = F.when(F.col("_name") != "", F.substring_index("_name", ".", -1))
     return (
         lines.withColumn("_envelope", computed_once(_parse_enveloped(types)))
         .withColumn("_event", F.get("_envelope.content", 0))
-        .withColumn("_name", computed_once(F.when(is_named, name.cast("string"))))
+        .withColumn("_name", computed_once(event_name))
         .withColumn("kind", kind)
         .select(*lines.columns, "kind", *(_value(wanted[name]).alias(name) for name in wanted))
     )
@@ -84,18 +72,13 @@ def is_kind(*kinds: str) -> Column:
     return F.col("kind").isin(*kinds)
 
 
-def _wanted_fields(
-    known: EventFields, kinds: Collection[str], names: Collection[str] | None
-) -> dict[str, dict[Field, list[str]]]:
+def _by_column(fields: EventFields) -> dict[str, dict[Field, list[str]]]:
     """For each output column, its definitions and the kinds that use each of them."""
-    wanted = defaultdict(lambda: defaultdict(list))
-    for kind in kinds:
-        for name, field in known[kind].items():
-            if names is None or name in names:
-                wanted[name][field].append(kind)
-    if unknown := set(names or ()) - set(wanted):
-        raise ValueError(f"these kinds of event have no field {sorted(unknown)}")
-    return wanted
+    uses = defaultdict(lambda: defaultdict(list))
+    for kind in fields:
+        for name, field in fields[kind].items():
+            uses[name][field].append(kind)
+    return uses
 
 
 def _value(uses: Mapping[Field, list[str]]) -> Column:

@@ -1,6 +1,6 @@
 """Reading event logs straight from the folders to which the clusters write them."""
 
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from afterglow import storage
 from afterglow.functions import paths
-from afterglow.functions.columns import ColumnOrName, or_else, to_column
+from afterglow.functions.columns import or_else
 from afterglow.functions.dates import timestamp_of_millis
 from afterglow.functions.numbers import GIGABYTE
 from afterglow.operators.joins import thin_out, union_all
 from afterglow.scratch import materialize, materialized
 from afterglow.sources import codecs, listing
-from afterglow.sources.events import may_be_kind
+from afterglow.sources.event_fields import EventFields
+from afterglow.sources.events import is_kind, may_be_kind, parse_lines
 from afterglow.sources.listing import FINISHED_LOGS, FileRules
-from afterglow.sources.logs import OpenLogs, single_day
+from afterglow.sources.logs import ParsedLogs, single_day
 from afterglow.sources.tables import Scope
-from afterglow.tables import LOG_CLUSTERS
+from afterglow.tables import LOG_CLUSTERS, LOG_LINES
 
 SCAN_MODES = ("date_subdir", "mtime", "filename")
 
@@ -27,7 +28,8 @@ SCAN_MODES = ("date_subdir", "mtime", "filename")
 MAX_NAMED_FILES = 500
 
 # A rolling log is a folder of numbered parts, beside a marker that tells if it is still written.
-_ROLLED_PART = r"/eventlog_v2_[^/]+/events_([0-9]+)_[^/]+\z"
+_ROLLING_FOLDER = "/eventlog_v2_"
+_ROLLED_PART = _ROLLING_FOLDER + r"[^/]+/events_([0-9]+)_[^/]+\z"
 _RUNNING_MARKER = f"appstatus_*{paths.IN_PROGRESS_ENDING}"
 
 _BYTE_ORDER_MARK_BYTES = 3
@@ -79,20 +81,19 @@ class LogFolders:
             raise ValueError(f"no log folder is configured for cluster {scope.cluster!r}")
         return union_all(self._pick(cluster, single_day(scope)) for cluster in chosen)
 
+    def lines(self, files: DataFrame) -> DataFrame:
+        rows = self._read(_parts_of(files)).where("line IS NOT NULL")
+        return _placed_in_logs(rows).select(LOG_LINES.columns)
+
     @contextmanager
-    def open(self, files: DataFrame, kinds: Collection[str] | None = None) -> Iterator[OpenLogs]:
-        parts = files.select("file_path", "listed_under", F.inline("parts"))
-        rows = self._read(parts)
-        if kinds is not None:
-            rows = rows.withColumn("line", F.when(may_be_kind(kinds), F.col("line")))
-        with materialized(rows, "lines") as read:
-            earlier_parts = F.shiftleft(or_else(_part_number("uri"), 0), 32)
-            lines = read.where("line IS NOT NULL").select(
-                _log_path("uri").alias("file_path"),
-                (earlier_parts + F.col("line_no")).alias("line_no"),
-                "line",
-            )
-            yield OpenLogs(files.join(_errors(parts, read), "file_path", "left"), lines)
+    def parse(self, files: DataFrame, fields: EventFields) -> Iterator[ParsedLogs]:
+        # Unwanted lines lose their text but keep their row, as evidence of how much was read.
+        parts = _parts_of(files)
+        rows = self._read(parts).withColumn("line", F.when(may_be_kind(fields), F.col("line")))
+        parsed = parse_lines(_placed_in_logs(rows), fields).drop("line")
+        with materialized(parsed, "events") as read:
+            events = read.where(is_kind(*fields)).drop("uri", "io_error", "bytes_read")
+            yield ParsedLogs(files.join(_errors(parts, read), "file_path", "left"), events)
 
     def _pick(self, cluster: Cluster, day: str) -> DataFrame:
         """The day's folder is listed first, which usually spares listing all of the history."""
@@ -114,16 +115,18 @@ class LogFolders:
 
     def _list(self, cluster_name: str, folder: str) -> DataFrame:
         """The logs below ``folder`` as they are now, each with the files that are its ``parts``."""
+        # No content is read, so a task can take many more files than the scan would give it.
+        cores = self.spark.sparkContext.defaultParallelism
         files = self._reader("binaryFile").load(folder)
         parts = files.select(
             F.col("_metadata.file_path").alias("uri"),
             "length",
             F.unix_millis("modificationTime").alias("modified_ms"),
-        )
-        logs = parts.groupBy(_log_path("uri").alias("file_path")).agg(
+        ).coalesce(cores)
+        logs = parts.groupBy(_log_path(F.col("uri")).alias("file_path")).agg(
             timestamp_of_millis(F.max("modified_ms")).alias("modification_time"),
             F.collect_list(F.struct(*parts.columns)).alias("parts"),
-            F.bool_or(F.col("uri").rlike(_ROLLED_PART)).alias("rolls"),
+            F.bool_or(_is_rolled(F.col("uri"))).alias("rolls"),
         )
         origin = {"cluster_name": F.lit(cluster_name), "listed_under": F.lit(folder)}
         logs = materialize(logs.withColumns(origin), "listing")
@@ -148,7 +151,7 @@ class LogFolders:
         return union_all(rows)
 
     def _way_to_read(self, uri: Column, length: Column) -> Column:
-        splittable = ~(codecs.is_compressed(uri) | uri.rlike(_ROLLED_PART))
+        splittable = ~(codecs.is_compressed(uri) | _is_rolled(uri))
         huge = length > self.stream_above_bytes
         return F.when(splittable, "text").when(huge, "stream").otherwise("binaryFile")
 
@@ -171,7 +174,7 @@ class LogFolders:
 
     def _streamed(self, parts: DataFrame, count: int) -> DataFrame:
         files = parts.repartition(count).withColumn("content", F.lit(None).cast("binary"))
-        return codecs.unpack(files, "uri")
+        return codecs.unpack(files, "uri").repartition("uri", "line_no")
 
     def _scan(self, file_format: str, parts: DataFrame, count: int, *columns: Column) -> DataFrame:
         """``columns`` of the wanted ``parts``. Conditions on metadata spare opening other files."""
@@ -212,10 +215,23 @@ def _errors(parts: DataFrame, read: DataFrame) -> DataFrame:
     )
 
 
-def _part_number(uri: ColumnOrName) -> Column:
-    return F.regexp_extract(uri, _ROLLED_PART, 1).try_cast("bigint")
+def _parts_of(files: DataFrame) -> DataFrame:
+    return files.select("file_path", "listed_under", F.inline("parts"))
+
 
+def _placed_in_logs(rows: DataFrame) -> DataFrame:
+    """Give each line of a file the ``file_path`` of its log, and its ``line_no`` in that log."""
+    uri = F.when(F.isnotnull("line"), F.col("uri"))
+    part_no = F.when(_is_rolled(uri), F.regexp_extract(uri, _ROLLED_PART, 1).cast("bigint"))
+    line_no = F.shiftleft(or_else(part_no, 0), 32) + F.col("line_no")
+    return rows.withColumns({"file_path": _log_path(uri), "line_no": line_no})
 
-def _log_path(uri: ColumnOrName) -> Column:
+
+def _log_path(uri: Column) -> Column:
     path = paths.path_of_uri(uri)
-    return F.when(to_column(uri).rlike(_ROLLED_PART), paths.parent_folder(path)).otherwise(path)
+    return F.when(_is_rolled(uri), paths.parent_folder(path)).otherwise(path)
+
+
+def _is_rolled(uri: Column) -> Column:
+    """This is asked for every line, so a plain search goes before the pattern."""
+    return uri.contains(_ROLLING_FOLDER) & uri.rlike(_ROLLED_PART)

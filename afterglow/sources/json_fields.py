@@ -64,7 +64,7 @@ def flag(*paths: str) -> Field:
 
 def text(*paths: str) -> Field:
     """Parsed as a variant, because as a string any other JSON value would pass for its own text."""
-    return Field.at(paths, "variant", convert=_as_text, blank="")
+    return Field.at(paths, "variant", convert=as_text, blank="")
 
 
 def raw_json(*paths: str) -> Field:
@@ -85,13 +85,14 @@ def text_or_member(*paths: str, members: tuple[str, ...]) -> Field:
 
     def convert(variant: Column) -> Column:
         inner = (F.try_variant_get(variant, f"$.{member}", "variant") for member in members)
-        texts = F.transform(F.array(variant, *inner), _as_text)
+        texts = F.transform(F.array(variant, *inner), as_text)
         return F.get(F.filter(texts, lambda each: each != ""), 0)
 
     return Field.at(paths, "variant", convert=convert)
 
 
-def _as_text(variant: Column) -> Column:
+def as_text(variant: Column) -> Column:
+    """The string that a variant holds; null if it holds anything else."""
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 

@@ -1,6 +1,6 @@
 """What a load needs from a source of logs, and the sources whose logs lie in tables."""
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
@@ -11,27 +11,31 @@ from pyspark.sql import functions as F
 from afterglow.operators.joins import narrow_to
 from afterglow.scratch import materialized
 from afterglow.sources import codecs, listing
-from afterglow.sources.events import may_be_kind
+from afterglow.sources.event_fields import EventFields
+from afterglow.sources.events import decode, is_kind, may_be_kind, parse_lines
 from afterglow.sources.listing import FINISHED_LOGS, FileRules
-from afterglow.sources.tables import Scope, Source, read_lines, read_table
+from afterglow.sources.tables import Scope, Source, read_lines, read_table, spread_over_cores
 from afterglow.tables import LOG_FILES, LOG_LINES
 
 
-class OpenLogs(NamedTuple):
-    """``files`` with the ``io_error`` of each, and ``lines``, among which may be other files'."""
+class ParsedLogs(NamedTuple):
+    """``files`` with the ``io_error`` of each, and a written copy of their ``events``."""
 
     files: DataFrame
-    lines: DataFrame
+    events: DataFrame
 
 
 class LogSource(Protocol):
+    """Among the lines and events of the files asked for, there may be some of other files."""
+
     def pick(self, scope: Scope) -> DataFrame:
         """The logs in ``scope``: ``file_path``, ``cluster_name``, ``dt`` and what reading needs."""
 
-    def open(
-        self, files: DataFrame, kinds: Collection[str] | None = None
-    ) -> AbstractContextManager[OpenLogs]:
-        """Read picked files. Given ``kinds``, lines that are no such events may be left out."""
+    def lines(self, files: DataFrame) -> DataFrame:
+        """The lines of picked files, as far as they can be read."""
+
+    def parse(self, files: DataFrame, fields: EventFields) -> AbstractContextManager[ParsedLogs]:
+        """Read picked files once, for their events with these ``fields`` and for their errors."""
 
 
 @dataclass(frozen=True)
@@ -46,10 +50,13 @@ class LogTables:
         files = read_table(self.spark, self.source, LOG_FILES)
         return scope.apply(listing.by_modification_day(files, self.rules))
 
+    def lines(self, files: DataFrame) -> DataFrame:
+        return narrow_to(read_lines(self.spark, self.source), files, "file_path")
+
     @contextmanager
-    def open(self, files: DataFrame, kinds: Collection[str] | None = None) -> Iterator[OpenLogs]:
-        lines = read_lines(self.spark, self.source)
-        yield OpenLogs(files, narrow_to(lines, files, "file_path"))
+    def parse(self, files: DataFrame, fields: EventFields) -> Iterator[ParsedLogs]:
+        with materialized(decode(self.lines(files), fields), "events") as events:
+            yield ParsedLogs(files, events)
 
 
 @dataclass(frozen=True)
@@ -67,16 +74,21 @@ class LogArchive:
         accepted = self.archive.where(self.rules.accepts("file_path"))
         return scope.apply(accepted.select("file_path", "cluster_name", day))
 
+    def lines(self, files: DataFrame) -> DataFrame:
+        return self._unpacked(files).where("line IS NOT NULL").select(LOG_LINES.columns)
+
     @contextmanager
-    def open(self, files: DataFrame, kinds: Collection[str] | None = None) -> Iterator[OpenLogs]:
-        rows = codecs.unpack(narrow_to(self.archive, files, "file_path"))
-        damaged = F.col("io_error").isNotNull()
-        if kinds is not None:
-            rows = rows.where(damaged | may_be_kind(kinds))
-        with materialized(rows, "lines") as unpacked:
-            errors = unpacked.where(damaged).select("file_path", "io_error")
-            lines = unpacked.where("line IS NOT NULL").select(LOG_LINES.columns)
-            yield OpenLogs(files.join(errors, "file_path", "left"), lines)
+    def parse(self, files: DataFrame, fields: EventFields) -> Iterator[ParsedLogs]:
+        damaged = F.isnotnull("io_error")
+        rows = self._unpacked(files).where(damaged | may_be_kind(fields))
+        parsed = parse_lines(spread_over_cores(rows), fields).drop("line")
+        with materialized(parsed, "events") as read:
+            errors = read.where(damaged).select("file_path", "io_error")
+            events = read.where(is_kind(*fields)).drop("io_error")
+            yield ParsedLogs(files.join(errors, "file_path", "left"), events)
+
+    def _unpacked(self, files: DataFrame) -> DataFrame:
+        return codecs.unpack(narrow_to(self.archive, files, "file_path"))
 
 
 def single_day(scope: Scope) -> str:

@@ -12,7 +12,7 @@ from afterglow.functions.columns import count_status
 from afterglow.operators.cumulative import exact_percentiles
 from afterglow.operators.joins import balanced_join
 from afterglow.operators.latest import latest_per_key
-from afterglow.sources.event_fields import STAGE_COMPLETED, TASK_END
+from afterglow.sources.event_fields import STAGE_COMPLETED, TASK_END, fields_of
 from afterglow.sources.events import decode, is_kind
 from afterglow.streaming.live_view import LiveView
 from afterglow.streaming.running import CATCH_UP, Pace, StreamRun
@@ -22,7 +22,7 @@ from afterglow.tables import DAY_KEY, FILE_KEY, LEDGER, LOG_LINES
 def _attempt_facts(lines: DataFrame) -> DataFrame:
     """Completions and timed tasks. Each is kept, as a late completion can disqualify any task."""
     fields = ["stage_id", "attempt_id", "launch_time", "finish_time"]
-    events = decode(lines, [STAGE_COMPLETED, TASK_END], fields)
+    events = decode(lines, fields_of([STAGE_COMPLETED, TASK_END], *fields))
     facts = events.select(
         *ATTEMPT,
         "line_no",

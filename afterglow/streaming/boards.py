@@ -10,7 +10,13 @@ from afterglow.entities.jobs import job_failed
 from afterglow.entities.tasks import timed_tasks
 from afterglow.functions.columns import or_else
 from afterglow.functions.numbers import MINUTE_MS, round_down
-from afterglow.sources.event_fields import APPLICATION_END, APPLICATION_START, JOB_END, JOB_START
+from afterglow.sources.event_fields import (
+    APPLICATION_END,
+    APPLICATION_START,
+    JOB_END,
+    JOB_START,
+    fields_of,
+)
 from afterglow.sources.events import is_kind, parse_lines
 from afterglow.streaming.live_view import LiveView
 from afterglow.streaming.running import CATCH_UP, Pace, StreamRun
@@ -19,8 +25,8 @@ from afterglow.tables import LOG_LINES, UNKNOWN
 
 
 def _progress_facts(lines: DataFrame) -> DataFrame:
-    kinds, fields = [APPLICATION_START, JOB_START, JOB_END], ["app_id", "job_id", "job_result"]
-    events = parse_lines(lines, kinds, fields).where("kind IS NOT NULL")
+    fields = fields_of([APPLICATION_START, JOB_START, JOB_END], "app_id", "job_id", "job_result")
+    events = parse_lines(lines, fields).where("kind IS NOT NULL")
     line_of_job = F.when(F.isnotnull("job_id"), F.col("line_no"))
     return events.select(
         "file_path",

@@ -9,6 +9,7 @@ from afterglow.sources.event_fields import (
     JOB_START,
     SQL_END,
     SQL_START,
+    fields_of,
 )
 from afterglow.sources.events import decode, parse_lines
 from afterglow.tables import LOG_LINES
@@ -25,8 +26,8 @@ def column(rows, name):
     return [row[name] for row in rows.orderBy("line_no").collect()]
 
 
-@pytest.mark.parametrize("kinds", [(), list(EVENT_FIELDS)], ids=["no fields", "all fields"])
-def test_only_one_whole_object_with_a_name_is_an_event(lines, kinds):
+@pytest.mark.parametrize("fields", [None, EVENT_FIELDS], ids=["no fields", "all fields"])
+def test_only_one_whole_object_with_a_name_is_an_event(lines, fields):
     cases = {
         ' \t{"Event":"a.b.Note"}\r': "Note",
         '{"Event":"First","Event":"Last"}': "Last",
@@ -49,19 +50,20 @@ def test_only_one_whole_object_with_a_name_is_an_event(lines, kinds):
         "null": None,
         "": None,
     }
-    found = column(parse_lines(lines(*cases), kinds), "kind")
+    found = column(parse_lines(lines(*cases), fields), "kind")
     assert dict(zip(cases, found, strict=True)) == cases
 
 
 def test_the_text_search_neither_loses_nor_invents_events(lines):
     escaped = '{"Job ID":1,"Event":"SparkListener\\u004aobStart"}'
     mention = event("Note", {"Job ID": 2, "about": {"Event": JOB_START}})
-    assert column(decode(lines(escaped, mention, job_start(3)), [JOB_START]), "job_id") == [1, 3]
+    events = decode(lines(escaped, mention, job_start(3)), fields_of([JOB_START]))
+    assert column(events, "job_id") == [1, 3]
 
 
 def test_a_field_of_another_type_is_missing_and_spoils_no_other(lines):
     odd = event("ApplicationStart", {"App ID": 7, "Timestamp": "12", "App Name": "", "User": "7"})
-    (row,) = decode(lines(odd), [APPLICATION_START]).collect()
+    (row,) = decode(lines(odd), fields_of([APPLICATION_START])).collect()
     assert (row.app_id, row.event_time, row.app_name, row.app_user) == (None, None, None, "7")
 
 
@@ -71,7 +73,7 @@ def test_the_first_spelling_with_a_value_counts(lines):
             sql_end(0, at=5, timestamp=0, Timestamp=9, error="", Error={"Message": "boom"}),
             sql_end("x", execution_id="012", exception={"code": 1}, job_ids=4),
         ),
-        [SQL_END],
+        fields_of([SQL_END]),
     )
     assert column(rows, "execution_id") == [0, 12]
     assert column(rows, "event_time") == [5, None]
@@ -82,22 +84,23 @@ def test_the_first_spelling_with_a_value_counts(lines):
 def test_a_repeated_key_counts_with_its_last_value(lines):
     fields = '"Job ID":1,"Job ID":2,"Job Result":{"Result":"a","Result":"b"}'
     line = f'{{"Event":"{JOB_END}",{fields}}}'
-    (row,) = decode(lines(line), [JOB_END]).collect()
+    (row,) = decode(lines(line), fields_of([JOB_END])).collect()
     assert (row.job_id, row.job_result) == (2, "b")
 
 
 def test_fields_are_read_only_from_their_own_kind(lines):
     stray = event("ApplicationStart", {"Job ID": 5})
-    assert column(decode(lines(stray), [APPLICATION_START, JOB_START]), "job_id") == [None]
+    events = decode(lines(stray), fields_of([APPLICATION_START, JOB_START]))
+    assert column(events, "job_id") == [None]
 
 
 def test_huge_and_deep_events_are_read_whole(lines):
     huge = sql_start(1, "SELECT " + "x" * 21_000_000)
     deep = sql_start(2, "SELECT 2")[:-1] + ',"sparkPlanInfo":' + "[" * 3000 + "]" * 3000 + "}"
-    descriptions = column(decode(lines(huge, deep), [SQL_START], ["description"]), "description")
-    assert list(map(len, descriptions)) == [21_000_007, 8]
+    events = decode(lines(huge, deep), fields_of([SQL_START], "description"))
+    assert list(map(len, column(events, "description"))) == [21_000_007, 8]
 
 
-def test_an_unknown_field_is_refused(lines):
+def test_an_unknown_field_is_refused():
     with pytest.raises(ValueError, match="no field"):
-        decode(lines(""), [JOB_START], ["host"])
+        fields_of([JOB_START], "host")

@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 
 from afterglow.sources import folders
+from afterglow.sources.event_fields import JOB_START, fields_of
 from afterglow.sources.folders import Cluster, LogFolders
 from afterglow.sources.listing import FileRules
 from afterglow.sources.tables import Scope
-from tests.support.events import as_file
+from tests.support.events import as_file, job_start
 from tests.support.session import settings
 from tests.support.tables import DAY, values
 
@@ -40,8 +41,9 @@ def picked(logs: LogFolders) -> list[str]:
 
 def read(logs: LogFolders, files=None) -> dict[str, list[str] | None]:
     """Each log's lines in order, or None if it failed."""
-    with logs.open(logs.pick(THE_DAY) if files is None else files) as (outcomes, lines):
-        rows = lines.orderBy("line_no").collect()
+    files = logs.pick(THE_DAY) if files is None else files
+    rows = logs.lines(files).orderBy("line_no").collect()
+    with logs.parse(files, fields_of([JOB_START])) as (outcomes, _):
         return {
             relative(path): None if error else [row.line for row in rows if row.file_path == path]
             for path, error in values(outcomes, "file_path", "io_error")
@@ -90,10 +92,14 @@ def test_each_cluster_has_its_own_folder(spark, root):
 
 
 def test_a_file_read_in_many_splits_keeps_its_order(spark, root):
-    lines = [f"line {number}" for number in range(20_000)]
-    put(root / "huge", as_file(lines))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
-        assert read(LogFolders(spark, [Cluster("main", str(root))])) == {"huge": lines}
+    put(root / "huge", as_file(f"{job_start(number)}\nno event" for number in range(3000)))
+    logs = LogFolders(spark, [Cluster("main", str(root))])
+    with (
+        settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}),
+        logs.parse(logs.pick(THE_DAY), fields_of([JOB_START])) as (outcomes, events),
+    ):
+        assert [job for _, job in values(events, "line_no", "job_id")] == list(range(3000))
+        assert values(outcomes, "io_error") == [None]
 
 
 @pytest.mark.parametrize("named_files", [0, 500], ids=["many files", "few files"])
