@@ -1,14 +1,16 @@
 """The rules that flag an application as failed, long-running or skewed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterglow.defaults import LONG_RUNNING_ABOVE_MS, SEVERELY_SKEWED_ABOVE, SKEWED_ABOVE
 from afterglow.operators.joins import union_all
 from afterglow.operators.ranking import ascending, top_per_group
-from afterglow.reports.rules import SEVERITIES, Rule, apply_rules
+from afterglow.reports.rules import PRESSING, Rule, apply_rules, most_severe_first
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
-from afterglow.tables import APP_KEY, APPLICATIONS, STAGES
+from afterglow.tables import APP_KEY, APPLICATIONS, DIAGNOSIS, STAGES
 
 
 def findings(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
@@ -45,20 +47,35 @@ def top_diagnoses(
 ) -> DataFrame:
     """Each day's most pressing findings over all clusters, and how many there are in all."""
     severity = F.col("severity")
-    pressing = findings(spark, source, scope).where(severity.isin("CRITICAL", "WARNING"))
+    pressing = findings(spark, source, scope).where(severity.isin(*PRESSING))
     totals = pressing.groupBy("dt").agg(
         F.count_if(severity == "CRITICAL").alias("day_critical"),
         F.count_if(severity == "WARNING").alias("day_warning"),
     )
     shown = ("cluster_name", "app_id", "rule_id")
-    order = [F.array_position(F.lit(SEVERITIES), severity).asc(), *ascending(*shown)]
     return (
-        top_per_group(pressing, ["dt"], order, limit)
+        top_per_group(pressing, ["dt"], [most_severe_first(), *ascending(*shown)], limit)
         .join(totals, "dt")
         .select("dt", "rank_no", *shown, "severity", "day_critical", "day_warning")
     )
 
 
+def stored_diagnoses(
+    spark: SparkSession,
+    source: Source,
+    *,
+    scope: Scope = EVERYTHING,
+    severities: Sequence[str] = PRESSING,
+) -> DataFrame:
+    """The findings and advice in the diagnosis table, with their evidence, most severe first."""
+    return (
+        read_table(spark, source, DIAGNOSIS, scope)
+        .where(F.col("severity").isin(list(severities)))
+        .select(*DIAGNOSIS.key, *DIAGNOSIS.attributes)
+        .orderBy(most_severe_first(), *DIAGNOSIS.key)
+    )
+
+
 def _rules() -> list[Rule]:
     duration, skew = F.col("duration_ms"), F.col("skew_factor")
     return [

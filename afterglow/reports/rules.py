@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from afterglow.tables import APP_KEY
 
-# From the most pressing to the least.
 SEVERITIES = ["CRITICAL", "WARNING", "INFO"]
+PRESSING = ("CRITICAL", "WARNING")
+
+
+def most_severe_first() -> Column:
+    return F.array_position(F.lit(SEVERITIES), F.col("severity")).asc()
 
 
 @dataclass(frozen=True)

@@ -14,6 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Above 2000 partitions Spark otherwise averages block sizes, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.hadoop.hive.exec.dynamic.partition.mode": "nonstrict",
     # Most logs are small and slow to parse. At the default cost a task would get only 32 of them.

@@ -60,6 +60,7 @@ _VALUES = {
     "sql_text": STATEMENTS,
     "physical_plan_description": ["== Physical Plan ==\n*(2) Sort\n:- Exchange\n   +- Sort", ""],
     "job_ids": ["[]", "[1, 2]", "[2,2,9]", " [0] ", "[1,", "", "[1.5]", '["1"]', "[1]x", "3"],
+    "severity": ["CRITICAL", "WARNING", "INFO"],
     "config_key": CONFIG_KEYS,
     "config_value": CONFIG_VALUES,
     "config_category": ["spark", "spark", "system", "java"],
@@ -80,9 +81,8 @@ def awkward_tables(seed: int) -> dict[Table, list[dict]]:
         {"cluster_name": "north", "event_log_dir": "/north", "use_date_subdir": True},
         {"cluster_name": "south", "event_log_dir": "/south", "date_dir_format": "yyyy/MM/dd"},
     ]
-    history = {
-        table: [_stored_row(random, table) for _ in range(400)] for table in tables.HISTORY_TABLES
-    }
+    stored = (*tables.HISTORY_TABLES, tables.DIAGNOSIS)
+    history = {table: [_stored_row(random, table) for _ in range(400)] for table in stored}
     return {
         tables.LOG_CLUSTERS: clusters,
         tables.LOG_FILES: files,

@@ -51,7 +51,9 @@ def write_tables(folder: Path, tables: Mapping[Table, Iterable[dict]]) -> Path:
 
 
 def read_rows(folder: Path, table: Table) -> list[dict]:
-    return pq.read_table(folder / f"{table.name}.parquet").to_pylist()
+    """The rows of ``table``; none if ``folder`` does not have it."""
+    location = folder / f"{table.name}.parquet"
+    return pq.read_table(location).to_pylist() if location.exists() else []
 
 
 def run_sql(folder: Path, statement: str) -> tuple[list[str], list[tuple]]:

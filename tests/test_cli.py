@@ -44,6 +44,8 @@ def test_a_day_in_operation(run, spark, tmp_path, warehouse, capsys):
     for command in ("check", "diagnose", "compact", "backfill spark_stages --task-statistics"):
         assert run(f"{command} --date {DAY}") == SUCCEEDED
     assert values(warehouse.read(DIAGNOSIS), "app_id", "rule_id") == [("b", "app_failed")]
+    assert run("report stored_diagnoses severities=CRITICAL,INFO") == SUCCEEDED
+    assert "The application failed" in capsys.readouterr().out
     assert values(warehouse.read(STAGES), "task_duration_max") == [50, 50]
 
     assert run(f"report latest_apps limit=1 --date {DAY} --output {tmp_path}/latest") == SUCCEEDED

@@ -8,6 +8,8 @@ import pytest
 
 from afterglow.plans.archive import load_archive, load_archived_logs
 from afterglow.sources import codecs
+from afterglow.sources.logs import LogArchive
+from afterglow.sources.tables import Scope
 from afterglow.tables import APPLICATIONS, LEDGER, LOG_ARCHIVE
 from tests.support.events import app_start, as_file, job_start, small_application
 from tests.support.tables import DAY, frame, values, write_tables
@@ -76,6 +78,12 @@ def test_lines_are_whole_across_chunks(spark):
     assert lines == [(None, None), (1, "a"), (2, long_line), (3, ""), (4, "last")]
 
 
+def test_the_lines_before_the_damage_can_be_salvaged(spark):
+    row = {"file_path": "cut.gz", "content": gzip.compress(b"a\nb\n")[:-4]}
+    logs = LogArchive(frame(spark, LOG_ARCHIVE, [row]))
+    assert values(logs.lines(logs.pick(Scope(dt=DAY))), "line") == ["a", "b"]
+
+
 def test_a_damaged_file_fails_alone_and_whole(spark, tmp_path, warehouse):
     log = as_file([app_start("first"), job_start(1), "", job_start(1), app_start("last") + "\r"])
     log += job_start(2).encode().replace(b"Properties", b"\xff") + b"\n" + job_start(3).encode()

@@ -7,6 +7,7 @@ from afterglow.entities.extraction import Extraction
 from afterglow.entities.stages import TASK_STATISTICS
 from afterglow.functions.redaction import REDACTED, ConfigPolicy
 from afterglow.scratch import materialize
+from afterglow.sources.events import decode
 from afterglow.sources.listing import by_modification_day
 from afterglow.tables import (
     APPLICATIONS,
@@ -115,7 +116,7 @@ def rows_of(spark):
     stories = {name: [app_start(name), *lines] for name, lines in STORIES.items()}
     tables = collected(stories | OTHER_LOGS)
     lines = frame(spark, LOG_LINES, tables[LOG_LINES])
-    events = materialize(extraction.events(lines, extraction.tables), "events")
+    events = materialize(decode(lines, extraction.fields(extraction.tables)), "events")
     logs = identify(by_modification_day(frame(spark, LOG_FILES, tables[LOG_FILES])), events)
     loaded = {table: extraction.rows(table, events, logs).collect() for table in extraction.tables}
 
