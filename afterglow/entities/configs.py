@@ -72,5 +72,8 @@ def _pairs(properties: Column) -> Column:
     """The ``[key, value]`` arrays in the JSON text of either a list of them or an object."""
     members = F.map_entries(F.from_json(properties, "map<string, string>"))
     of_object = F.transform(members, lambda member: F.array(member["key"], member["value"]))
-    of_list = F.from_json(properties, "array<array<string>>")
+    # One entry that is no list spoils the quick reading of all, so they are then read one by one.
+    entries = F.from_json(properties, "array<string>")
+    one_by_one = F.transform(entries, lambda entry: F.from_json(entry, "array<string>"))
+    of_list = F.coalesce(F.from_json(properties, "array<array<string>>"), one_by_one)
     return F.when(properties.startswith("["), of_list).otherwise(of_object)

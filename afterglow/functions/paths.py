@@ -8,6 +8,11 @@ from afterglow.functions.columns import ColumnOrName, to_column
 # Spark gives a log this ending until its application has stopped.
 IN_PROGRESS_ENDING = ".inprogress"
 
+# A rolling log is a folder of numbered parts, beside a marker that tells if it is still written.
+_ROLLING_FOLDER = "/eventlog_v2_"
+_ROLLED_PART = _ROLLING_FOLDER + r"[^/]+/events_([0-9]{1,9})_[^/]+\z"
+RUNNING_MARKER_GLOB = f"appstatus_*{IN_PROGRESS_ENDING}"
+
 
 def file_name(path: ColumnOrName) -> Column:
     return F.substring_index(path, "/", -1)
@@ -48,3 +53,20 @@ def path_of_uri(uri: ColumnOrName) -> Column:
     uri = to_column(uri)
     unescaped = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return F.when(uri.contains("%"), unescaped).otherwise(uri)
+
+
+def is_rolled(path: ColumnOrName) -> Column:
+    """Whether a file is a part of a rolling log. The plain search spares most paths the pattern."""
+    path = to_column(path)
+    return path.contains(_ROLLING_FOLDER) & path.rlike(_ROLLED_PART)
+
+
+def part_number(path: ColumnOrName) -> Column:
+    """The place of a part in its rolling log; null for any other file."""
+    return F.when(is_rolled(path), F.regexp_extract(path, _ROLLED_PART, 1).cast("bigint"))
+
+
+def log_path(uri: ColumnOrName) -> Column:
+    """The path of the log that a file belongs to: its own, or that of its rolling log's folder."""
+    path = path_of_uri(uri)
+    return F.when(is_rolled(uri), parent_folder(path)).otherwise(path)

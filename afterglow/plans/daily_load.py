@@ -49,7 +49,7 @@ _ROW_COUNT_COLUMNS = {
 
 
 class LoadFailed(RuntimeError):
-    """More logs were unreadable than the options allow."""
+    """More logs were unreadable than the options allow, or there were none to redo a day from."""
 
 
 @dataclass(frozen=True)
@@ -144,14 +144,20 @@ def load_day(
 
 
 def redo_day(
-    logs: LogSource, warehouse: Warehouse, day: str, options: LoadOptions = DEFAULT_OPTIONS
+    logs: LogSource,
+    warehouse: Warehouse,
+    day: str,
+    options: LoadOptions = DEFAULT_OPTIONS,
+    even_without_logs: bool = False,
 ) -> LoadRun:
     """Drop ``day`` from every table, for all clusters, and load it anew.
 
-    The logs are listed first, so that a wrong folder stops the job while the day is still there.
-    The ledger goes before the tables, so that it never vouches for rows that are gone.
+    The logs are listed first, so that a wrong folder or expired logs stop the job while the day is
+    still there. The ledger goes before the tables, so that it never vouches for rows that are gone.
     """
     files = logs.pick(Scope(dt=checked_day(day)))
+    if not even_without_logs and files.isEmpty():
+        raise LoadFailed(f"there are no logs of {day}, so the day was left as it is")
     warehouse.drop_day(LEDGER, day)
     others = (table for table in WAREHOUSE_TABLES if table != LEDGER)
     for_each(warehouse.spark, others, lambda table: warehouse.drop_day(table, day))
@@ -231,5 +237,5 @@ def rerun_day(
 ) -> DataFrame:
     """Rehearse redoing one day on a copy of the history, and show each partition's row counts."""
     copy = copy_tables(source, Warehouse.temporary(spark), HISTORY_TABLES)
-    redo_day(LogTables(spark, source), copy, target_date)
+    redo_day(LogTables(spark, source), copy, target_date, even_without_logs=True)
     return rows_before_and_after(source, copy, HISTORY_TABLES).drop("file_count")

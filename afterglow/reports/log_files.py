@@ -1,4 +1,4 @@
-"""What lies in the log folders, judged from the listing alone."""
+"""What lies in the log folders, told from the listing alone."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

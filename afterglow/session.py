@@ -20,6 +20,8 @@ SESSION_SETTINGS = {
     "spark.hadoop.hive.exec.dynamic.partition.mode": "nonstrict",
     # Most logs are small and slow to parse. At the default cost a task would get only 32 of them.
     "spark.sql.files.openCostInBytes": "128k",
+    # A load generates more classes than the default cache holds, and a stream repeats it often.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from afterglow.sources.json_fields import (
     Field,
     counter,
+    digits,
     flag,
     integer,
     integer_or_digits,
@@ -76,7 +77,7 @@ EVENT_FIELDS: EventFields = {
         "job_id": integer("Job ID"),
         "submission_time": integer("Submission Time"),
         "stage_ids": integers("Stage IDs"),
-        "execution_id": integer_or_digits("Properties/spark.sql.execution.id"),
+        "execution_id": digits("Properties/spark.sql.execution.id"),
     },
     JOB_END: {
         "job_id": integer("Job ID"),

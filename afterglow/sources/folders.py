@@ -4,19 +4,19 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterglow import storage
 from afterglow.functions import paths
-from afterglow.functions.columns import or_else
 from afterglow.functions.dates import timestamp_of_millis
 from afterglow.functions.numbers import GIGABYTE
-from afterglow.operators.joins import thin_out, union_all
+from afterglow.operators.joins import union_all
 from afterglow.scratch import materialize, materialized
-from afterglow.sources import codecs, listing
+from afterglow.sources import listing
 from afterglow.sources.event_fields import EventFields
 from afterglow.sources.events import is_kind, may_be_kind, parse_lines
+from afterglow.sources.files import PartReader, placed_in_logs, read_errors, tolerant_reader
 from afterglow.sources.listing import FINISHED_LOGS, FileRules
 from afterglow.sources.logs import ParsedLogs, single_day
 from afterglow.sources.tables import Scope
@@ -24,18 +24,6 @@ from afterglow.tables import LOG_CLUSTERS, LOG_LINES
 
 SCAN_MODES = ("date_subdir", "mtime", "filename")
 
-# Up to this many wanted files are named to the scan, which then opens no others.
-MAX_NAMED_FILES = 500
-
-# A rolling log is a folder of numbered parts, beside a marker that tells if it is still written.
-_ROLLING_FOLDER = "/eventlog_v2_"
-_ROLLED_PART = _ROLLING_FOLDER + r"[^/]+/events_([0-9]+)_[^/]+\z"
-_RUNNING_MARKER = f"appstatus_*{paths.IN_PROGRESS_ENDING}"
-
-_BYTE_ORDER_MARK_BYTES = 3
-_UNFINISHED = "the file vanished or could not be read to its end"
-_READ_ROWS = "uri string, line_no bigint, line string, io_error string, bytes_read bigint"
-
 
 @dataclass(frozen=True)
 class Cluster:
@@ -55,14 +43,10 @@ class Cluster:
 class LogFolders:
     """The clusters' own log folders, on any file system that Spark can read.
 
-    A log is one file or, if it rolls, a folder of them. ``scan_mode`` tells which logs belong to a
-    day: those in its dated folder if there are any, else those that last changed on it
-    ('date_subdir'); always the latter ('mtime'); or those named after a time on it ('filename').
-
-    Plain files are read in splits, so a huge one is shared by many tasks. A compressed one has to
-    be unpacked by a single task, which above ``stream_above_bytes`` streams it through PyArrow's
-    file systems instead of holding it. Like every Spark file source, this one does not see empty
-    files or names that begin with ``.`` or ``_``.
+    ``scan_mode`` tells which logs belong to a day: those in its dated folder if there are any, else
+    those that last changed on it ('date_subdir'); always the latter ('mtime'); or those named after
+    a time on it ('filename'). Like every Spark file source, this one does not see empty files or
+    names that begin with ``.`` or ``_``.
     """
 
     spark: SparkSession
@@ -83,17 +67,17 @@ class LogFolders:
 
     def lines(self, files: DataFrame) -> DataFrame:
         rows = self._read(_parts_of(files)).where("line IS NOT NULL")
-        return _placed_in_logs(rows).select(LOG_LINES.columns)
+        return placed_in_logs(rows).select(LOG_LINES.columns)
 
     @contextmanager
     def parse(self, files: DataFrame, fields: EventFields) -> Iterator[ParsedLogs]:
         # Unwanted lines lose their text but keep their row, as evidence of how much was read.
         parts = _parts_of(files)
         rows = self._read(parts).withColumn("line", F.when(may_be_kind(fields), F.col("line")))
-        parsed = parse_lines(_placed_in_logs(rows), fields).drop("line")
+        parsed = parse_lines(placed_in_logs(rows), fields).drop("line")
         with materialized(parsed, "events") as read:
             events = read.where(is_kind(*fields)).drop("uri", "io_error", "bytes_read")
-            yield ParsedLogs(files.join(_errors(parts, read), "file_path", "left"), events)
+            yield ParsedLogs(files.join(read_errors(parts, read), "file_path", "left"), events)
 
     def _pick(self, cluster: Cluster, day: str) -> DataFrame:
         """The day's folder is listed first, which usually spares listing all of the history."""
@@ -117,16 +101,16 @@ class LogFolders:
         """The logs below ``folder`` as they are now, each with the files that are its ``parts``."""
         # No content is read, so a task can take many more files than the scan would give it.
         cores = self.spark.sparkContext.defaultParallelism
-        files = self._reader("binaryFile").load(folder)
+        files = tolerant_reader(self.spark, "binaryFile").load(folder)
         parts = files.select(
             F.col("_metadata.file_path").alias("uri"),
             "length",
             F.unix_millis("modificationTime").alias("modified_ms"),
         ).coalesce(cores)
-        logs = parts.groupBy(_log_path(F.col("uri")).alias("file_path")).agg(
+        logs = parts.groupBy(paths.log_path("uri").alias("file_path")).agg(
             timestamp_of_millis(F.max("modified_ms")).alias("modification_time"),
             F.collect_list(F.struct(*parts.columns)).alias("parts"),
-            F.bool_or(_is_rolled(F.col("uri"))).alias("rolls"),
+            F.bool_or(paths.is_rolled("uri")).alias("rolls"),
         )
         origin = {"cluster_name": F.lit(cluster_name), "listed_under": F.lit(folder)}
         logs = materialize(logs.withColumns(origin), "listing")
@@ -137,101 +121,14 @@ class LogFolders:
 
     def _still_rolling(self, folder: str) -> DataFrame:
         """The ``name`` of each rolling log with a marker. It is empty, so no scan gives it."""
-        reader = self._reader("binaryFile").option("pathGlobFilter", _RUNNING_MARKER)
-        markers = self.spark.createDataFrame(reader.load(folder).inputFiles(), "string")
+        reader = tolerant_reader(self.spark, "binaryFile")
+        uris = reader.load(folder, pathGlobFilter=paths.RUNNING_MARKER_GLOB).inputFiles()
+        markers = self.spark.createDataFrame(uris, "string")
         return markers.select(paths.file_name(paths.parent_folder("value")).alias("name"))
 
     def _read(self, parts: DataFrame) -> DataFrame:
-        """The rows that reading gives, each file being read in the way that suits it."""
-        way = self._way_to_read(F.col("uri"), F.col("length"))
-        readers = {"text": self._in_splits, "binaryFile": self._whole, "stream": self._streamed}
-        rows = [self.spark.createDataFrame([], _READ_ROWS).limit(0)]
-        for name, count in parts.groupBy(way).count().collect():
-            rows.append(readers[name](parts.where(way == name), count))
-        return union_all(rows)
-
-    def _way_to_read(self, uri: Column, length: Column) -> Column:
-        splittable = ~(codecs.is_compressed(uri) | _is_rolled(uri))
-        huge = length > self.stream_above_bytes
-        return F.when(splittable, "text").when(huge, "stream").otherwise("binaryFile")
-
-    def _in_splits(self, parts: DataFrame, count: int) -> DataFrame:
-        # A line's number joins its split's offset, in kilobytes, with its place in its task. That
-        # orders the lines of a file, with gaps, without anyone counting them from the start.
-        split = F.shiftright("_metadata.file_block_start", 10)
-        place = F.pmod(F.monotonically_increasing_id(), F.lit(1 << 28))
-        return self._scan(
-            "text",
-            parts,
-            count,
-            (F.shiftleft(split, 28) + place).alias("line_no"),
-            F.try_validate_utf8("value").alias("line"),
-            (F.octet_length("value") + 1).alias("bytes_read"),
-        )
-
-    def _whole(self, parts: DataFrame, count: int) -> DataFrame:
-        return codecs.unpack(self._scan("binaryFile", parts, count, F.col("content")), "uri")
-
-    def _streamed(self, parts: DataFrame, count: int) -> DataFrame:
-        files = parts.repartition(count).withColumn("content", F.lit(None).cast("binary"))
-        return codecs.unpack(files, "uri").repartition("uri", "line_no")
-
-    def _scan(self, file_format: str, parts: DataFrame, count: int, *columns: Column) -> DataFrame:
-        """``columns`` of the wanted ``parts``. Conditions on metadata spare opening other files."""
-        folders, first, last = parts.agg(
-            F.collect_set("listed_under"), F.min("modified_ms"), F.max("modified_ms")
-        ).first()
-        uri = F.col("_metadata.file_path")
-        if count <= MAX_NAMED_FILES:
-            wanted = uri.isin([part.uri for part in parts.select("uri").collect()])
-        else:
-            wanted = F.unix_millis("_metadata.file_modification_time").between(first, last)
-            wanted &= self._way_to_read(uri, F.col("_metadata.file_size")) == file_format
-        rows = self._reader(file_format).load(folders).where(wanted)
-        return thin_out(rows.select(uri.alias("uri"), *columns), parts, count, "uri")
-
-    def _reader(self, file_format: str) -> DataFrameReader:
-        return self.spark.read.format(file_format).options(
-            recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True, lineSep="\n"
-        )
-
-
-def _errors(parts: DataFrame, read: DataFrame) -> DataFrame:
-    """The ``io_error`` of each log, null if all of its parts were read to their end.
-
-    The scan passes over a file that breaks off. So a file that was read in splits counts as whole
-    only if its lines add up to its listed length, and an unpacked one if it gave its closing row.
-    """
-    evidence = read.groupBy("uri").agg(
-        F.sum("bytes_read").alias("bytes_read"), F.bool_or(F.isnull("line_no")).alias("closed")
-    )
-    reported = read.where("io_error IS NOT NULL").select("uri", "io_error")
-    finished = F.col("closed") | (F.col("bytes_read") + _BYTE_ORDER_MARK_BYTES >= F.col("length"))
-    return (
-        parts.join(evidence, "uri", "left")
-        .join(reported, "uri", "left")
-        .groupBy("file_path")
-        .agg(F.max(F.when(finished, F.col("io_error")).otherwise(_UNFINISHED)).alias("io_error"))
-    )
+        return PartReader(self.spark, self.stream_above_bytes).read(parts)
 
 
 def _parts_of(files: DataFrame) -> DataFrame:
     return files.select("file_path", "listed_under", F.inline("parts"))
-
-
-def _placed_in_logs(rows: DataFrame) -> DataFrame:
-    """Give each line of a file the ``file_path`` of its log, and its ``line_no`` in that log."""
-    uri = F.when(F.isnotnull("line"), F.col("uri"))
-    part_no = F.when(_is_rolled(uri), F.regexp_extract(uri, _ROLLED_PART, 1).cast("bigint"))
-    line_no = F.shiftleft(or_else(part_no, 0), 32) + F.col("line_no")
-    return rows.withColumns({"file_path": _log_path(uri), "line_no": line_no})
-
-
-def _log_path(uri: Column) -> Column:
-    path = paths.path_of_uri(uri)
-    return F.when(_is_rolled(uri), paths.parent_folder(path)).otherwise(path)
-
-
-def _is_rolled(uri: Column) -> Column:
-    """This is asked for every line, so a plain search goes before the pattern."""
-    return uri.contains(_ROLLING_FOLDER) & uri.rlike(_ROLLED_PART)

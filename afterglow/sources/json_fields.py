@@ -72,6 +72,11 @@ def raw_json(*paths: str) -> Field:
     return Field.at(paths, "string")
 
 
+def digits(*paths: str) -> Field:
+    """An integer that is written as a string."""
+    return Field.at(paths, "variant", convert=_from_digits)
+
+
 def integer_or_digits(*paths: str) -> Field:
     return Field.at(paths, "variant", convert=_as_integer)
 
@@ -96,10 +101,13 @@ def as_text(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string"))
 
 
+def _from_digits(variant: Column) -> Column:
+    return F.regexp_extract(as_text(variant), r"^[0-9]+\z", 0).try_cast("bigint")
+
+
 def _as_integer(variant: Column) -> Column:
-    shape = F.schema_of_variant(variant)
-    digits = (shape == "STRING") & variant.cast("string").rlike(r"^[0-9]+\z")
-    return F.when((shape == "BIGINT") | digits, variant.try_cast("bigint"))
+    number = F.when(F.schema_of_variant(variant) == "BIGINT", variant.cast("bigint"))
+    return number.otherwise(_from_digits(variant))
 
 
 def _as_integers(variant: Column) -> Column:

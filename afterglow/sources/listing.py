@@ -33,7 +33,7 @@ class FileRules:
         return accepted
 
     def accepts(self, path: ColumnOrName, root: ColumnOrName | None = None) -> Column:
-        """Whether a file passes all rules. Depth is judged only where the ``root`` is known."""
+        """Whether a file passes all rules. Depth is checked only where the ``root`` is known."""
         accepted = self.accepts_name(path)
         if self.skip_inprogress:
             accepted &= ~paths.in_progress(path)

@@ -47,7 +47,7 @@ class Scope:
         return rows
 
     def with_history(self, days: int | None = None) -> "Scope":
-        """What to read to judge this scope against the ``days`` before it, by default all."""
+        """What to read to compare this scope with the ``days`` before it, by default all."""
         first_day = self.dt or self.since
         since = days_before(first_day, days) if first_day and days is not None else None
         return Scope(since=since, cluster=self.cluster)

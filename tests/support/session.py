@@ -11,6 +11,7 @@ def local_session(folder: Path) -> SparkSession:
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.driver.memory": "4g",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.sources.partitionOverwriteMode": "static",

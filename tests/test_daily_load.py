@@ -106,6 +106,8 @@ def test_redoing_a_day_replaces_it_and_spares_the_others(spark, logs, arrive, wa
         warehouse.append(table, frame(spark, table, stored))
     warehouse.append(LEDGER, frame(spark, LEDGER, [{"file_path": "/logs/a", "status": "SUCCESS"}]))
     arrive("a")
+    with pytest.raises(LoadFailed, match="no logs"):
+        redo_day(logs, warehouse, "2026-03-07")
     for _ in range(2):
         redo_day(logs, warehouse, DAY)
         assert values(warehouse.read(APPLICATIONS), "app_id") == ["a", "earlier"]

@@ -97,8 +97,8 @@ STORIES = {
     ],
     # The token is made up.
     "budget": [
-        environment([["spark.a", "1"], ["x", "1"], ["spark.token", "abc"], ["spark.a", "2"]]),
-        environment({"spark.token": "abd", "spark.z": None, "spark.a": "past the budget"}),
+        environment([["spark.a", "1"], "no pair", ["spark.token", "abc"], ["spark.a", "2"]]),
+        environment({"x": "1", "spark.token": "abd", "spark.z": None, "spark.a": "too late"}),
     ],
     "categories": [environment({"spark.a": "own"}, {"spark.a": "system", "spark.b": "system"})],
 }

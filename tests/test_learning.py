@@ -1,4 +1,4 @@
-"""Models are judged on held-out days, against the plain baselines that they have to match."""
+"""Models are scored on held-out days, against the plain baselines that they have to match."""
 
 import numpy as np
 import pandas as pd

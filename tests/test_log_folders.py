@@ -7,7 +7,6 @@ from pathlib import Path
 
 import pytest
 
-from afterglow.sources import folders
 from afterglow.sources.event_fields import JOB_START, fields_of
 from afterglow.sources.folders import Cluster, LogFolders
 from afterglow.sources.listing import FileRules
@@ -104,7 +103,7 @@ def test_a_file_read_in_many_splits_keeps_its_order(spark, root):
 
 @pytest.mark.parametrize("named_files", [0, 500], ids=["many files", "few files"])
 def test_unreadable_files_fail_alone(spark, root, monkeypatch, named_files):
-    monkeypatch.setattr(folders, "MAX_NAMED_FILES", named_files)
+    monkeypatch.setattr("afterglow.sources.files.MAX_NAMED_FILES", named_files)
     # These files are damaged on purpose.
     put(root / "odd 100%+é", b"\xef\xbb\xbfa\r\n\xff\nb")
     put(root / "whole.gz", gzip.compress(b"a\nb\n"))
