@@ -97,6 +97,7 @@ def stream(site: Installation, args: Namespace) -> None:
         "pace": Pace(args.files_per_batch, args.interval),
         "warehouse": site.warehouse,
         "options": site.settings.load,
+        "rules": site.settings.files,
     }
     arguments = registry.arguments(job, offered, args.parameters)
     job(site.spark, args.source or site.collected, **arguments).show(args.rows, truncate=80)

@@ -2,8 +2,8 @@
 
 Both use only what is known when it is submitted. Names and users are too many to give each a
 coefficient, so each is replaced by what earlier runs with that value came to, worked out by
-aggregation and attached by join. A small generalised linear model then weighs these track records
-against the size and the starting hour of the application.
+aggregation and attached by join. A small generalised linear model starts from the name's own track
+record, and corrects it by the others, by size and by starting hour as far as the data bears out.
 """
 
 import math
@@ -27,6 +27,9 @@ from afterglow.tables import APP_KEY, APPLICATIONS
 CATEGORIES = ["app_name", "app_user", "cluster_name", "spark_version"]
 FOLDS = 5
 
+# The penalty on corrections. It is fixed in total, so it fades as the history grows.
+SHRINKAGE = 100
+
 
 @dataclass(frozen=True)
 class Family:
@@ -89,7 +92,7 @@ def _forecast(examples: DataFrame, score_from: str, family: Family) -> DataFrame
     inputs = [*(f"{category}_record" for category in CATEGORIES), *measures]
     vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(described)
     learner = GeneralizedLinearRegression(
-        family=family.name, regParam=2 / count, maxIter=10, tol=1e-3
+        family=family.name, offsetCol="app_name_record", regParam=SHRINKAGE / count, tol=1e-3
     )
     scored = learner.fit(vectors.where(is_past)).transform(vectors.where(~is_past))
     in_range = F.least(F.greatest("prediction", F.lit(low)), F.lit(high))

@@ -1,9 +1,14 @@
-"""Filling the diagnosis table with findings and with tuning advice."""
+"""Filling the diagnosis table with findings and with tuning advice.
 
-from pyspark.sql import DataFrame, SparkSession
+Each job replaces its own earlier rows within the scope, so what no longer holds is withdrawn.
+"""
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from afterglow.functions.columns import all_of
 from afterglow.reports.findings import findings
-from afterglow.reports.tuning import tuning_advice
+from afterglow.reports.tuning import RULE_PREFIX, tuning_advice
 from afterglow.sources.tables import EVERYTHING, Scope, Source
 from afterglow.tables import DIAGNOSIS
 from afterglow.warehouse.catalog import Warehouse
@@ -17,8 +22,7 @@ def diagnose_applications(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Record the failed, long-running and skewed applications, with severity and evidence."""
-    warehouse = warehouse or Warehouse.temporary(spark)
-    return warehouse.upsert(DIAGNOSIS, findings(spark, source, scope)).drop("create_time")
+    return _record(findings(spark, source, scope), ~_is_advice(), scope, warehouse)
 
 
 def suggest_tuning(
@@ -29,5 +33,14 @@ def suggest_tuning(
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Record for each application which setting to change, to what, and on what evidence."""
-    warehouse = warehouse or Warehouse.temporary(spark)
-    return warehouse.upsert(DIAGNOSIS, tuning_advice(spark, source, scope)).drop("create_time")
+    return _record(tuning_advice(spark, source, scope), _is_advice(), scope, warehouse)
+
+
+def _is_advice() -> Column:
+    return F.col("rule_id").startswith(RULE_PREFIX)
+
+
+def _record(rows: DataFrame, own: Column, scope: Scope, warehouse: Warehouse | None) -> DataFrame:
+    warehouse = warehouse or Warehouse.temporary(rows.sparkSession)
+    outdated = all_of([own, *scope.conditions()])
+    return warehouse.replace_where(DIAGNOSIS, rows, outdated).drop("create_time")

@@ -14,6 +14,9 @@ from afterglow.reports.rules import Rule, apply_rules
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import APP_KEY, APPLICATIONS, CONFIGS, EXECUTORS, STAGES, Table
 
+# Every rule here has an id that begins so, which tells advice from findings in the table.
+RULE_PREFIX = "tune_"
+
 TARGET_PARTITION_MB = 128
 
 # Spark's defaults: its shuffle partitions, and the share of the heap for execution and storage.

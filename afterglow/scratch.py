@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +20,7 @@ from afterglow.functions.columns import ColumnOrName
 
 _run_folders: dict[str, str] = {}
 _run_folders_lock = Lock()
+_open_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -35,15 +37,18 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """The path of an unused folder in this run's working space."""
-    with _run_folders_lock:
-        root = shared_root(spark)
-        if root not in _run_folders:
-            folder = f"{root}/afterglow-{uuid.uuid4().hex}"
-            file_system, path = storage.locate(spark, folder)
-            file_system.mkdirs(path)
-            file_system.deleteOnExit(path)
-            _run_folders[root] = storage.qualified(spark, folder)
-        return f"{_run_folders[root]}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{_open_workspace.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[None]:
+    """Remove the working copies made within the block at its end, for jobs that never stop."""
+    with _short_lived_folder(spark, "workspace") as folder:
+        outer = _open_workspace.set(folder)
+        try:
+            yield
+        finally:
+            _open_workspace.reset(outer)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -64,14 +69,32 @@ def materialize_and_count(
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a bulky copy that is not needed after the block."""
-    folder = new_folder(rows.sparkSession, label)
-    try:
+    with _short_lived_folder(rows.sparkSession, label) as folder:
         yield _write(rows, folder)
-    finally:
-        file_system, path = storage.locate(rows.sparkSession, folder)
-        file_system.delete(path, True)
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    with _run_folders_lock:
+        root = shared_root(spark)
+        if root not in _run_folders:
+            folder = f"{root}/afterglow-{uuid.uuid4().hex}"
+            file_system, path = storage.locate(spark, folder)
+            file_system.mkdirs(path)
+            file_system.deleteOnExit(path)
+            _run_folders[root] = storage.qualified(spark, folder)
+        return _run_folders[root]
+
+
+@contextmanager
+def _short_lived_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, path = storage.locate(spark, folder)
+        file_system.delete(path, True)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,6 +43,7 @@ def for_each(
     items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         running = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in running.items()}

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from os import PathLike
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterglow import storage
@@ -37,13 +37,19 @@ class Scope:
         if self.cluster == "":
             raise ValueError("a cluster's name cannot be empty")
 
-    def apply(self, rows: DataFrame) -> DataFrame:
+    def conditions(self) -> list[Column]:
+        conditions = []
         if self.dt:
-            rows = rows.where(F.col("dt") == self.dt)
+            conditions.append(F.col("dt") == self.dt)
         if self.since:
-            rows = rows.where(F.col("dt") >= self.since)
+            conditions.append(F.col("dt") >= self.since)
         if self.cluster:
-            rows = rows.where(F.col("cluster_name") == self.cluster)
+            conditions.append(F.col("cluster_name") == self.cluster)
+        return conditions
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        for condition in self.conditions():
+            rows = rows.where(condition)
         return rows
 
     def with_history(self, days: int | None = None) -> "Scope":

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from afterglow.operators.latest import latest_per_key
 from afterglow.plans.daily_load import DEFAULT_OPTIONS, LoadOptions, load_files
-from afterglow.scratch import materialized
+from afterglow.scratch import materialized, workspace
 from afterglow.sources.events import parse_lines
-from afterglow.sources.listing import by_modification_day
+from afterglow.sources.listing import FINISHED_LOGS, FileRules, by_modification_day
 from afterglow.sources.logs import LogTables
 from afterglow.streaming.running import CATCH_UP, Pace, StreamRun
 from afterglow.tables import APP_KEY, APPLICATIONS, LEDGER, LOG_FILES, LOG_LINES, Table
@@ -49,6 +49,7 @@ def stream_log_load(
     pace: Pace = CATCH_UP,
     warehouse: Warehouse | None = None,
     options: LoadOptions = DEFAULT_OPTIONS,
+    rules: FileRules = FINISHED_LOGS,
 ) -> DataFrame:
     """Load logs into all tables as they are listed, not once a day; count them by outcome.
 
@@ -56,8 +57,13 @@ def stream_log_load(
     """
     warehouse = _target(spark, warehouse, state_dir, LEDGER)
     run, logs = StreamRun(spark, state_dir, pace), LogTables(spark, source)
-    writer = by_modification_day(run.read(source, LOG_FILES)).writeStream
-    run.complete(writer.foreachBatch(lambda files, _: load_files(logs, files, warehouse, options)))
+
+    def load_batch(files: DataFrame, batch_id: int) -> None:
+        with workspace(spark):
+            load_files(logs, files, warehouse, options)
+
+    listed = by_modification_day(run.read(source, LOG_FILES), rules)
+    run.complete(listed.writeStream.foreachBatch(load_batch))
     outcomes = warehouse.read(LEDGER).groupBy("cluster_name", "dt", "status")
     return outcomes.agg(F.count_distinct("file_path").alias("file_count"))
 

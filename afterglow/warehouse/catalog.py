@@ -6,11 +6,12 @@ from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from afterglow import scratch, storage
+from afterglow.functions.columns import or_else
 from afterglow.functions.dates import checked_day, now
 from afterglow.operators.joins import balanced_join
 from afterglow.sources.tables import table_path
@@ -115,7 +116,7 @@ class Warehouse:
         Only days that get rows are rewritten. A ``key`` coarser than the table's replaces whole
         groups of rows. Returns a written copy of ``rows`` with their ``create_time``.
         """
-        fresh = scratch.materialize(rows.withColumn("create_time", now()), table.name)
+        fresh = _stamped_copy(rows, table)
         merged, day_rows = _in_table_schema(fresh, table), Counter(rows_per_day(fresh))
         occupied = self.days(table) & set(day_rows)
         if occupied:
@@ -127,6 +128,21 @@ class Warehouse:
         self._insert(table, merged, day_rows, overwrite=True)
         return fresh
 
+    def replace_where(self, table: Table, rows: DataFrame, outdated: Column) -> DataFrame:
+        """Like :meth:`upsert`, but in place of all ``outdated`` rows, whatever their keys."""
+        fresh = _stamped_copy(rows, table)
+        merged, day_rows = _in_table_schema(fresh, table), Counter(rows_per_day(fresh))
+        touched = set(day_rows)
+        if self.has(table):
+            touched.update(rows_per_day(self.read(table).where(outdated)))
+            kept = self.read_days(table, touched).where(~or_else(outdated, False))
+            merged = merged.unionByName(kept)
+            day_rows.update(rows_per_day(kept))
+        self._insert(table, merged, day_rows, overwrite=True)
+        for emptied in touched - set(day_rows):
+            self.drop_day(table, emptied)
+        return fresh
+
     def drop_day(self, table: Table, day: str) -> None:
         """Drop one partition. It is no error if the day, or the table, is not there."""
         partition = f"PARTITION (dt = '{checked_day(day)}')"
@@ -170,6 +186,10 @@ class Warehouse:
         return self.location is not None and storage.is_folder(self.spark, self._folder(table))
 
 
+def _stamped_copy(rows: DataFrame, table: Table) -> DataFrame:
+    return scratch.materialize(rows.withColumn("create_time", now()), table.name)
+
+
 def _in_table_schema(rows: DataFrame, table: Table) -> DataFrame:
     """The table's columns, picked by name, in its order and its types."""
     if missing := set(table.columns) - set(rows.columns):

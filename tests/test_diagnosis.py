@@ -6,8 +6,9 @@ from afterglow.crosscheck import duckdb_sql
 from afterglow.functions.numbers import GIGABYTE, MEGABYTE
 from afterglow.plans.diagnosis import diagnose_applications, suggest_tuning
 from afterglow.reports.findings import findings
+from afterglow.sources.tables import Scope
 from afterglow.tables import APPLICATIONS, CONFIGS, DIAGNOSIS, EXECUTORS, STAGES
-from tests.support.tables import assert_same_rows, run_sql, write_tables
+from tests.support.tables import assert_same_rows, run_sql, values, write_tables
 
 HEALTHY = {
     "status": "FINISHED",
@@ -76,3 +77,12 @@ def test_findings_and_advice_share_the_table_and_do_not_pile_up(spark, mixed_tab
     assert len(stored) == len(expected) + advised
     for row in stored:
         assert row.rule_desc and row.suggestion and json.loads(row.diagnosis_detail)
+
+
+def test_findings_that_no_longer_hold_are_withdrawn_within_the_scope(spark, tmp_path, warehouse):
+    apps = [{}, {"cluster_name": "other"}, {"dt": "2026-03-01"}]
+    for status, scope in (("FAILED", Scope()), ("FINISHED", Scope(cluster="main"))):
+        tables = {APPLICATIONS: [app | {"status": status} for app in apps], STAGES: []}
+        source = write_tables(tmp_path / status, tables)
+        diagnose_applications(spark, source, scope=scope, warehouse=warehouse)
+    assert values(warehouse.read(DIAGNOSIS), "cluster_name") == ["other"]

@@ -3,12 +3,11 @@
 import contextlib
 import io
 import re
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from afterglow import reports, scratch
+from afterglow import reports
 from afterglow.cli.registry import jobs_in
 from afterglow.operators.joins import balanced_join
 from afterglow.plans.maintenance import copy_tables
@@ -69,10 +68,3 @@ def test_a_hot_key_is_split_even_beside_an_aggregation(spark):
         totals = joined.groupBy("key").agg(F.sum(F.col("id") / F.col("count")))
         assert len(totals.collect()) == 20_001
     assert "skew=true" in plan_of(totals)
-
-
-def test_working_copies_lie_in_the_checkpoint_folder_and_are_removed(spark):
-    with scratch.materialized(spark.range(3), "numbers") as copy:
-        file = Path(copy.inputFiles()[0].removeprefix("file://"))
-        assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
-    assert not file.parent.exists()

@@ -1,5 +1,7 @@
 """Streams give the same whatever the batches, and across stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from afterglow.cli.registry import STREAMS
 from afterglow.crosscheck import duckdb_sql
 from afterglow.streaming.alerts import stream_skew_alerts
+from afterglow.streaming.boards import stream_task_windows
 from afterglow.streaming.ingest import stream_application_upsert
 from afterglow.streaming.running import Pace
 from afterglow.streaming.sinks import ChangeLog, ResultTable
@@ -49,6 +52,29 @@ def test_late_lines_raise_correct_and_withdraw_an_alert(spark, tmp_path):
     assert alerts_after(early_end) == []
 
 
+def test_a_stream_with_an_interval_follows_its_source_until_it_is_stopped(spark, tmp_path):
+    def wait_for_batch(batch_id):
+        deadline = time.monotonic() + 120
+        while not (tmp_path / f"state/checkpoint/commits/{batch_id}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    source = write_tables(tmp_path / "source", {LOG_LINES: numbered({"a": [task_end(0, 10)]})})
+    options = {"state_dir": tmp_path / "state", "pace": Pace(interval="1 second")}
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_task_windows, spark, source, **options)
+        try:
+            wait_for_batch(0)
+            arriving = write_tables(tmp_path, {LOG_LINES: numbered({"b": [task_end(0, 20)]})})
+            for file in arriving.glob("*.parquet/*"):
+                file.rename(source / file.relative_to(arriving))
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert values(running.result(), "task_count", "task_ms") == [(2, 30)]
+
+
 def test_a_batch_that_broke_off_counts_once(spark, tmp_path, monkeypatch):
     log = [task_end(0, 10), task_end(0, 10), task_end(0, 100), stage_completed(0)]
     source = write_tables(tmp_path / "source", {LOG_LINES: numbered({"log": log})})
