@@ -22,6 +22,11 @@ def highest(measure: str, *tie_breakers: str) -> list[Column]:
     return [F.desc_nulls_last(measure), *ascending(*tie_breakers)]
 
 
+def sorted_evenly(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """All rows in ``order``. Ties go by input partition, so that copies do not fill one task."""
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def top_per_group(
     rows: DataFrame,
     group: Sequence[str],

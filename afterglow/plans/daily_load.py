@@ -76,16 +76,21 @@ DEFAULT_OPTIONS = LoadOptions()
 
 @dataclass(frozen=True)
 class LoadRun:
-    """What a load did: the ledger entries it added, with ``app_id``, and the rows it wrote."""
+    """A load's files, the ledger entries of those it read, with ``app_id``, and what it wrote."""
 
+    picked: DataFrame
     entries: DataFrame
     written: dict[Table, DataFrame]
     limits: FailureLimits
 
     def statistics(self) -> DataFrame:
-        """Per cluster and day: files by outcome, whether too many failed, and rows by table."""
+        """Per cluster and day: files read by outcome, whether too many failed, and rows by table.
+
+        Failures are weighed against all picked files, so retrying a day's few does not fail it.
+        """
         counted = {_ROW_COUNT_COLUMNS[table]: rows for table, rows in self.written.items()}
-        marked = (rows.select(*DAY_KEY, F.lit(True).alias(name)) for name, rows in counted.items())
+        tallied = {**counted, "picked_files": self.picked}
+        marked = (rows.select(*DAY_KEY, F.lit(True).alias(name)) for name, rows in tallied.items())
         return (
             union_all([self.entries.select(*DAY_KEY, "status"), *marked])
             .groupBy(*DAY_KEY)
@@ -93,8 +98,9 @@ class LoadRun:
                 F.count("status").alias("total_files"),
                 count_status("SUCCESS").alias("success_files"),
                 count_status("FAILED").alias("failed_files"),
-                *(F.count(name).alias(name) for name in counted),
+                *(F.count(name).alias(name) for name in tallied),
             )
+            .where("total_files > 0")
             .select(
                 "cluster_name",
                 "dt",
@@ -102,7 +108,7 @@ class LoadRun:
                 "success_files",
                 "failed_files",
                 (100 * F.col("success_files") / F.col("total_files")).alias("success_pct"),
-                self.limits.rate_exceeded("failed_files", "total_files").alias("run_failed"),
+                self.limits.rate_exceeded("failed_files", "picked_files").alias("run_failed"),
                 *counted,
             )
         )
@@ -165,17 +171,17 @@ def redo_day(
 
 
 def load_files(
-    logs: LogSource, files: DataFrame, warehouse: Warehouse, options: LoadOptions
+    logs: LogSource, picked: DataFrame, warehouse: Warehouse, options: LoadOptions
 ) -> LoadRun:
     """Load picked logs, reading and parsing them once for all tables.
 
     Tables are merged by key and the ledger is written last. A load that stops at any point can
     therefore simply be run again, and a repeated load adds no rows.
     """
+    files, extraction = picked, options.extraction
     if options.resume and warehouse.has(LEDGER):
-        files = ledger.pending(files, warehouse.read_days(LEDGER, rows_per_day(files)))
-        files = materialize(files, "pending")
-    extraction = options.extraction
+        recorded = warehouse.read_days(LEDGER, rows_per_day(picked))
+        files = materialize(ledger.pending(picked, recorded), "pending")
     with logs.parse(files, extraction.fields(extraction.tables)) as (read_files, events):
         outcomes = materialize(identify(read_files, events), "outcomes")
         unreadable = outcomes.where("io_error IS NOT NULL")
@@ -190,7 +196,7 @@ def load_files(
         set_aside(unreadable, logs.lines(unreadable), warehouse)
     entries = ledger.entries(outcomes)
     warehouse.append(LEDGER, entries)
-    return LoadRun(entries.drop("process_time"), written, options.limits)
+    return LoadRun(picked, entries.drop("process_time"), written, options.limits)
 
 
 def daily_log_load(

@@ -13,7 +13,7 @@ from afterglow.functions.sql_text import (
     template,
 )
 from afterglow.operators.joins import balanced_join, thin_out, union_all
-from afterglow.operators.ranking import ascending, highest, top_per_group
+from afterglow.operators.ranking import ascending, highest, sorted_evenly, top_per_group
 from afterglow.reports.league import league_table
 from afterglow.scratch import materialize_and_count
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
@@ -47,12 +47,9 @@ def failed_sql_executions(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Every failed statement with its error, newest first."""
-    return (
-        _statements(spark, source, scope)
-        .where("status = 'FAILED'")
-        .select(*DAY_KEY, *_EXECUTION, "start_time", "sql_text", "error_message", "duration_sec")
-        .orderBy(*highest("start_time", *_EXECUTION))
-    )
+    failed = _statements(spark, source, scope).where("status = 'FAILED'")
+    shown = (*DAY_KEY, *_EXECUTION, "start_time", "sql_text", "error_message", "duration_sec")
+    return sorted_evenly(failed.select(*shown), highest("start_time"))
 
 
 def search_sql_text(

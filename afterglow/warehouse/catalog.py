@@ -77,7 +77,7 @@ class Warehouse:
 
     def create_view(self, view: View) -> None:
         self.create(view.table)
-        query = view.query.format(table=self.name_of(view.table))
+        query = view.definition(self.name_of(view.table))
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(view)} AS {query}")
 
     def has(self, table: Table) -> bool:

@@ -3,9 +3,11 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from afterglow.defaults import LONG_RUNNING_ABOVE_MS, SKEWED_ABOVE
 from afterglow.functions.numbers import MINUTE_MS
+from afterglow.operators.ranking import sorted_evenly
 from afterglow.tables import APPLICATIONS, STAGES, Table
 
 
@@ -16,9 +18,16 @@ class View:
     name: str
     table: Table
     query: str
+    descending: tuple[str, ...] = ()
+
+    def definition(self, table_name: str) -> str:
+        order = ", ".join(f"{column} DESC" for column in self.descending)
+        return self.query.format(table=table_name) + (f"ORDER BY {order}" if order else "")
 
     def over(self, rows: DataFrame) -> DataFrame:
-        return rows.sparkSession.sql(self.query, table=rows)
+        selected = rows.sparkSession.sql(self.query, table=rows)
+        order = [F.desc(column) for column in self.descending]
+        return sorted_evenly(selected, order) if order else selected
 
 
 def _interpolated(fraction: str) -> str:
@@ -79,8 +88,8 @@ SKEWED_STAGES = View(
         task_duration_max, task_duration_p50, num_tasks
     FROM {{table}}
     WHERE skew_factor > {SKEWED_ABOVE}
-    ORDER BY dt DESC, skew_factor DESC, cluster_name, app_id, stage_id
     """,
+    descending=("dt", "skew_factor"),
 )
 
 LONG_RUNNING_APPS = View(
@@ -91,8 +100,8 @@ LONG_RUNNING_APPS = View(
         duration_ms / {MINUTE_MS} AS duration_minutes, status, executor_count, total_cores
     FROM {{table}}
     WHERE duration_ms > {LONG_RUNNING_ABOVE_MS}
-    ORDER BY dt DESC, duration_ms DESC, cluster_name, app_id
     """,
+    descending=("dt", "duration_ms"),
 )
 
 VIEWS = (DAILY_APP_STATS, SKEWED_STAGES, LONG_RUNNING_APPS)

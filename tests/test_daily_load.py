@@ -87,6 +87,7 @@ def test_too_many_unreadable_logs_fail_the_run_after_it_has_written(logs, arrive
     quarantined = values(warehouse.read(QUARANTINED_FILES), "error_msg", "saved_lines")
     assert quarantined == [("lost", 11), ("x" * 500, 11)]
 
+    assert values(load_day(logs, warehouse, "main", DAY).entries, "status") == ["FAILED"]
     with pytest.raises(LoadFailed, match="1 of 1"):
         load_day(logs, warehouse, "other", DAY, LoadOptions(on_file_error="quarantine"))
     assert warehouse.read(QUARANTINED_LINES).count() == 22

@@ -16,6 +16,7 @@ from afterglow.operators.ranking import (
     ascending,
     highest,
     number_rows,
+    sorted_evenly,
     top_per_group,
     with_preceding,
 )
@@ -64,6 +65,15 @@ def test_rows_are_numbered_within_groups(spark, random, max_window_rows):
     assert_same_rows(result.collect(), expected)
 
 
+def test_sorting_spreads_equal_rows(spark):
+    data = spark.range(8000, numPartitions=8).select(F.least("id", F.lit(100)).alias("value"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        partitions = sorted_evenly(data, highest("value")).rdd.glom().collect()
+    found = [row.value for partition in partitions for row in partition]
+    assert found == [100] * 7900 + list(range(99, -1, -1))
+    assert max(map(len, partitions)) <= 4000
+
+
 @pytest.mark.parametrize("limit", [0, 3, 1200])
 def test_the_top_of_each_group_for_any_limit(spark, limit):
     data = spark.range(3000).withColumn("key", F.col("id") % 2)
