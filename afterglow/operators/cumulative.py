@@ -5,8 +5,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from afterglow.functions.columns import or_else
 from afterglow.functions.numbers import floor_div
+from afterglow.operators.joins import union_all
 
 
 def with_running_total(
@@ -14,29 +14,32 @@ def with_running_total(
 ) -> DataFrame:
     """Add ``running_total`` and ``grand_total`` of ``amount`` along the bigint ``position``.
 
-    ``tally`` has one row per group and position, none of them null. Positions are cut into blocks
-    of ``2 ** block_bits``, which bounds the rows that one window sorts. Each block starts from the
-    sum of the blocks before it, and only these block sums of a group meet in one task.
+    ``tally`` has one row per group and non-null position. Positions are cut into blocks of
+    ``2 ** block_bits``, which bounds the rows that one window sorts. Each block starts from the sum
+    of the blocks before it, and only these block sums of a group meet in one task.
     """
-    # A nullable block would get a null check on one side of the join only. The two sides could
-    # then not share the shuffle that makes the tally, and would each compute it.
-    blocked = tally.withColumn("_block", or_else(F.shiftright(position, block_bits), 0))
+    blocked = tally.withColumn("_block", F.shiftright(position, block_bits))
     all_blocks = Window.partitionBy(*group)
-    blocks = (
+    earlier_blocks = all_blocks.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+
+    # These rows have no position, so each sorts to the front of its block.
+    openings = (
         blocked.groupBy(*group, "_block")
         .agg(F.sum(amount).alias("_sum"))
         .select(
             *group,
             "_block",
-            (F.sum("_sum").over(all_blocks.orderBy("_block")) - F.col("_sum")).alias("_carried"),
+            F.sum("_sum").over(earlier_blocks).alias(amount),
             F.sum("_sum").over(all_blocks).alias("grand_total"),
         )
     )
-    within_block = F.sum(amount).over(Window.partitionBy(*group, "_block").orderBy(position))
+    so_far = Window.partitionBy(*group, "_block").orderBy(F.asc_nulls_first(position))
     return (
-        blocked.join(blocks, [*group, "_block"])
-        .withColumn("running_total", F.col("_carried") + within_block)
-        .drop("_block", "_carried")
+        union_all([blocked, openings])
+        .withColumn("running_total", F.sum(amount).over(so_far))
+        .withColumn("grand_total", F.max("grand_total").over(so_far))
+        .where(F.isnotnull(position))
+        .drop("_block")
     )
 
 

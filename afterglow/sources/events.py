@@ -12,7 +12,7 @@ from collections.abc import Callable, Collection, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from afterglow.functions.columns import computed_once
+from afterglow.functions.columns import any_of, computed_once
 from afterglow.sources.event_fields import KIND_PREFIX, EventFields
 from afterglow.sources.json_fields import Field, as_text
 
@@ -25,6 +25,9 @@ _PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": "doubtful",
 }
 
+# Beyond this many kinds, one pattern is quicker than a search for each.
+_MAX_PLAIN_SEARCHES = 2
+
 
 def decode(lines: DataFrame, fields: EventFields) -> DataFrame:
     """The events of the kinds in ``fields``, with ``kind`` and these fields in place of ``line``.
@@ -62,9 +65,12 @@ def parse_lines(lines: DataFrame, fields: EventFields | None = None) -> DataFram
 
 def may_be_kind(kinds: Collection[str]) -> Column:
     """A cheap test of ``line`` that every event of these kinds passes, and few other lines do."""
-    names = "|".join(kind.removeprefix(KIND_PREFIX) for kind in kinds)
-    mentions_kind = F.col("line").rlike(f'{KIND_PREFIX}(?:{names})"')
-    may_escape_letters = F.col("line").contains("\\u00")
+    line, names = F.col("line"), [kind.removeprefix(KIND_PREFIX) for kind in kinds]
+    if len(names) <= _MAX_PLAIN_SEARCHES:
+        mentions_kind = any_of(line.contains(name) for name in names)
+    else:
+        mentions_kind = line.rlike(f'{KIND_PREFIX}(?:{"|".join(names)})"')
+    may_escape_letters = line.contains("\\u00")
     return mentions_kind | may_escape_letters
 
 
