@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
     # A load generates more classes than the default cache holds, and a stream repeats it often.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM would interpret a longer generated method, such as that for a wide event, forever.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
