@@ -79,7 +79,7 @@ def report(site: Installation, args: Namespace) -> None:
         "target_date": yesterday(),
         "score_from": first_of_month(yesterday()),
     }
-    arguments = registry.arguments(job, offered, args.parameters)
+    arguments = registry.arguments(job, offered, args.set)
     if scope != EVERYTHING and "scope" not in arguments:
         raise ValueError(f"{args.name} cannot be narrowed to a day or a cluster")
     rows = job(site.spark, site, **arguments)
@@ -99,7 +99,7 @@ def stream(site: Installation, args: Namespace) -> None:
         "options": site.settings.load,
         "rules": site.settings.files,
     }
-    arguments = registry.arguments(job, offered, args.parameters)
+    arguments = registry.arguments(job, offered, args.set)
     job(site.spark, args.source or site.collected, **arguments).show(args.rows, truncate=80)
 
 

@@ -98,5 +98,5 @@ def _stream_options(parser: ArgumentParser) -> None:
 
 
 def _result_options(parser: ArgumentParser) -> None:
-    parser.add_argument("parameters", nargs="*", metavar="name=value")
+    parser.add_argument("--set", action="append", default=[], help="a parameter, like limit=5")
     parser.add_argument("--rows", type=int, default=50, help="how many rows to show")

@@ -38,7 +38,7 @@ STREAMS = jobs_in(streaming)
 def describe(job: Job) -> str:
     """The job's name, its plain parameters and the first line of its documentation."""
     summary = inspect.getdoc(job).splitlines()[0].replace("``", "")
-    usage = " ".join([job.__name__, *(f"[{name}=]" for name in _plain(job))])
+    usage = " ".join([job.__name__, *(f"[--set {name}=]" for name in _plain(job))])
     return f"{usage}\n    {summary}"
 
 

@@ -56,3 +56,11 @@ def in_units(amount: ColumnOrName, unit: int) -> Column:
 def exceeds_share(part: ColumnOrName, whole: ColumnOrName, share: float) -> Column:
     """Whether ``part`` is more than ``share`` of ``whole``; exactly that share is not."""
     return safe_ratio(part, whole) > share
+
+
+def megabytes_of(memory_setting: ColumnOrName) -> Column:
+    """A memory setting like ``4g`` or ``512mb`` in megabytes, which a bare number is; else null."""
+    lowered, pattern = F.lower(memory_setting), r"^([0-9]+)(?:([kmgt])b?)?\z"
+    number, unit = (F.regexp_extract(lowered, pattern, group) for group in (1, 2))
+    steps_above_megabytes = F.when(unit == "", 0).otherwise(F.position(unit, F.lit("kmgt")) - 2)
+    return number.try_cast("double") * F.pow(1024.0, steps_above_megabytes)

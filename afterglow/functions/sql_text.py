@@ -63,7 +63,7 @@ def template(text: ColumnOrName) -> Column:
 
 def error_signature(message: ColumnOrName) -> Column:
     """``message`` without stack frames, and with quoted text, table names and numbers as ``?``."""
-    message = F.regexp_replace(message, r"(?m)^[ \t]+(?:at |\.\.\. ).*$", "")
+    message = F.regexp_replace(message, r"(?m)^(?:\t| +at ).*$", "")
     table_name = r"(?<![\w.])[a-z]\w*\.[a-z]\w*\b(?!\.\w)"
     particulars = rf"\B{_QUOTED}|`[^`]*+`|{table_name}|\b\w*[0-9]\w*+"
     return F.trim(F.regexp_replace(F.regexp_replace(message, particulars, "?"), f"{_SPACE}+", " "))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from afterglow.defaults import SKEWED_ABOVE
 from afterglow.functions.columns import or_else
-from afterglow.functions.numbers import MEGABYTE, exceeds_share
+from afterglow.functions.numbers import MEGABYTE, exceeds_share, megabytes_of
 from afterglow.operators.latest import latest_per_key
 from afterglow.reports.configs import value_of
 from afterglow.reports.rules import Rule, apply_rules
@@ -140,11 +140,14 @@ def _partition_rules() -> list[Rule]:
 
 
 def _executor_rules() -> list[Rule]:
-    cores, heap_mb, widest = F.col("executor_cores"), F.col("executor_mb"), F.col("widest_stage")
+    cores, widest = F.col("executor_cores"), F.col("widest_stage")
+    heap_mb = F.coalesce(megabytes_of("memory"), "executor_mb")
     needed_mb = F.col("task_peak_mb") / USABLE_HEAP_SHARE * cores
     fitting_memory = F.concat(F.greatest(F.ceil(1.25 * needed_mb / 1024), F.lit(2)), F.lit("g"))
     oversized = (needed_mb > 0) & (heap_mb >= 4096) & (4 * needed_mb < heap_mb)
     half_idle = (widest > 0) & (2 * widest < F.col("total_cores"))
+    enough = F.ceil(F.try_divide(widest, cores))
+    requested = F.least(F.col("instances").try_cast("int"), "executor_count")
     return [
         _advice(
             "tune_more_memory",
@@ -164,8 +167,8 @@ def _executor_rules() -> list[Rule]:
         _advice(
             "tune_fewer_executors",
             "No stage has tasks for even half of the cores",
-            when=half_idle & (F.col("executor_count") > 1) & (cores > 0),
-            change=("instances", F.ceil(F.try_divide(widest, cores))),
+            when=half_idle & (enough > 0) & (enough < requested),
+            change=("instances", enough),
             evidence=["widest_stage", "total_cores"],
             saving=True,
         ),

@@ -44,11 +44,11 @@ def test_a_day_in_operation(run, spark, tmp_path, warehouse, capsys):
     for command in ("check", "diagnose", "compact", "backfill spark_stages --task-statistics"):
         assert run(f"{command} --date {DAY}") == SUCCEEDED
     assert values(warehouse.read(DIAGNOSIS), "app_id", "rule_id") == [("b", "app_failed")]
-    assert run("report stored_diagnoses severities=CRITICAL,INFO") == SUCCEEDED
+    assert run(f"report stored_diagnoses --date {DAY} --set severities=CRITICAL,INFO") == SUCCEEDED
     assert "The application failed" in capsys.readouterr().out
     assert values(warehouse.read(STAGES), "task_duration_max") == [50, 50]
 
-    assert run(f"report latest_apps limit=1 --date {DAY} --output {tmp_path}/latest") == SUCCEEDED
+    assert run(f"report latest_apps --set limit=1 --output {tmp_path}/latest") == SUCCEEDED
     assert values(spark.read.parquet(f"{tmp_path}/latest"), "app_id") == ["a"]
     assert run(f"export {tmp_path}/weekly --run-date {DAY}") == SUCCEEDED
     assert list((tmp_path / "weekly").glob("*.csv"))
@@ -72,8 +72,8 @@ def test_raw_logs_are_reported_and_streamed_from_the_collected_tables(run, tmp_p
     "command",
     [
         "load --cluster west",
-        "report latest_apps size=3",
-        "report latest_apps limit=many",
+        "report latest_apps --set size=3",
+        "report latest_apps --set limit=many",
         "report decode_events --cluster main",
         "--settings missing.toml setup",
     ],
@@ -84,7 +84,7 @@ def test_mistaken_commands_are_refused(run, command):
 
 def test_the_list_needs_no_settings(capsys):
     assert main(["list"]) == SUCCEEDED
-    assert "search_sql_text [keyword=]" in capsys.readouterr().out
+    assert "search_sql_text [--set keyword=]" in capsys.readouterr().out
 
 
 def test_the_example_settings_are_valid_with_every_option_enabled():

@@ -26,7 +26,11 @@ HEALTHY = {
     "max_memory_mb": 8192,
 }
 UNEVEN = {"skew_factor": 9.0, "input_skew_factor": 8.0}
-SPECULATING = {"config_key": "spark.speculation", "config_value": " TRUE"}
+
+
+def setting(name: str, value: str) -> dict:
+    return {"config_key": f"spark.{name}", "config_value": value}
+
 
 # How an application differs from a healthy one, and the advice that it should get.
 CASES = {
@@ -34,7 +38,7 @@ CASES = {
     "old and uneven": (UNEVEN | {"spark_version": "3.1.3"}, ("tune_adaptive_execution", "true")),
     "uneven": (UNEVEN, ("tune_skew_threshold", "64m")),
     "straggling": ({"skew_factor": 9.0}, ("tune_speculation", "true")),
-    "already speculating": ({"skew_factor": 9.0} | SPECULATING, None),
+    "already speculating": ({"skew_factor": 9.0} | setting("speculation", " TRUE"), None),
     "large shuffle": ({"shuffle_read_bytes": 200 * GIGABYTE}, ("tune_more_partitions", "1600")),
     "tiny shuffle": (
         {"shuffle_read_bytes": MEGABYTE, "spark_version": "2.4.8"},
@@ -43,6 +47,8 @@ CASES = {
     "hungry": ({"peak_memory_max": 3 * GIGABYTE}, ("tune_more_memory", "25g")),
     "modest": ({"peak_memory_max": 10 * MEGABYTE}, ("tune_less_memory", "2g")),
     "narrow": ({"num_tasks": 1}, ("tune_fewer_executors", "1")),
+    "hungry and fed": ({"peak_memory_max": 3 * GIGABYTE} | setting("executor.memory", "32G"), None),
+    "narrow and small": ({"num_tasks": 1} | setting("executor.instances", "0"), None),
     "flaky": ({"num_failed_tasks": 11, "status": "FAILED"}, ("tune_failure_exclusion", "true")),
 }
 

@@ -49,6 +49,11 @@ def test_rounding_is_that_of_the_exact_quotient(check, unit):
     check(numbers.in_units("x", unit), cases, "bigint")
 
 
+def test_memory_settings_in_megabytes(check):
+    cases = {"4G": 4096, "512mb": 512, "2048k": 2, "1t": 2**20, "300": 300, "4g0": None, "": None}
+    check(numbers.megabytes_of("x"), cases)
+
+
 @pytest.mark.parametrize("text", ["2026-3-8", "20260308", "2026-02-30", "2026-03-08\n", "", None])
 def test_malformed_days_are_refused(text):
     with pytest.raises(ValueError):
@@ -108,7 +113,7 @@ def test_templates_hide_literals(check):
 def test_error_signatures_keep_only_the_kind_of_error(check):
     cases = {
         "Table not found: core.orders": "Table not found: ?",
-        "java.io.IOException: lost blk_42\n\tat a.B.c(B.scala:1)\n\t... 3 more\nCaused by: 'x'": (
+        "java.io.IOException: lost blk_42\n\tat B.c(B.java:1)\n\t... 3 more\nCaused by: 'x'\n\ta": (
             "java.io.IOException: lost ? Caused by: ?"
         ),
         "Can't resolve `a`, it's gone": "Can't resolve ?, it's gone",
