@@ -59,11 +59,13 @@ def test_a_cut_or_mislabelled_file_is_noticed(pack, ending):
             unpacked(f"log.{ending}", damaged)
 
 
-def test_snappy_as_hadoop_frames_it(spark, tmp_path):
-    lines = spark.range(100_000, numPartitions=1).selectExpr("CAST(id AS string)")
-    lines.write.text(str(tmp_path / "out"), compression="snappy")
-    (file,) = (tmp_path / "out").glob("part*.snappy")
-    assert unpacked(file.name, file.read_bytes()) == as_file(map(str, range(100_000)))
+@pytest.mark.parametrize("codec", ["lz4", "snappy"])
+def test_blocks_as_hadoop_frames_them(spark, tmp_path, codec):
+    lines = [*map(str, range(100_000)), "longer than a block " * 40_000, "last"]
+    text = spark.createDataFrame(lines, "string").coalesce(1)
+    text.write.text(str(tmp_path / "out"), compression=codec)
+    (file,) = (tmp_path / "out").glob(f"part*.{codec}")
+    assert unpacked(file.name, file.read_bytes()) == as_file(lines)
 
 
 def test_a_codec_that_cannot_be_read_is_not_taken_for_plain_text(pack):
