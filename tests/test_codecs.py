@@ -1,18 +1,21 @@
 """Unpacking files. The damaged ones here are damaged on purpose."""
 
 import bz2
+import contextlib
 import gzip
+import json
 import zlib
 
 import pytest
 
 from afterglow.plans.archive import load_archive, load_archived_logs
 from afterglow.sources import codecs
+from afterglow.sources.event_fields import APPLICATION_START, JOB_START
 from afterglow.sources.logs import LogArchive
 from afterglow.sources.tables import Scope
 from afterglow.tables import APPLICATIONS, LEDGER, LOG_ARCHIVE
 from tests.support.events import app_start, as_file, job_start, small_application
-from tests.support.tables import DAY, frame, values, write_tables
+from tests.support.tables import DAY, frame, read_rows, values, write_tables
 
 PLAIN = as_file(job_start(number) for number in range(20_000))
 ENDINGS = ["gz", "bz2", "deflate", "lz4", "snappy", "zstd"]
@@ -115,6 +118,30 @@ def test_a_damaged_file_fails_alone_and_whole(spark, tmp_path, warehouse):
     assert len(errors) == 3 and all(0 < len(error) <= 500 for error in errors)
 
 
+def read_by_hand(file_path: str, cluster_name: str, content: bytes) -> tuple:
+    try:
+        text = gzip.decompress(content) if file_path.endswith(".gz") else content
+    except codecs.DAMAGE:
+        return file_path, cluster_name, "FAILED", None, None, None, None
+    lines = text.removesuffix(b"\n").split(b"\n") if text else []
+    app_id, events, jobs = None, 0, set()
+    for line in lines:
+        with contextlib.suppress(ValueError, TypeError, KeyError, AttributeError):
+            event = json.loads(line.decode())
+            kind = event["Event"].rpartition(".")[2]
+            events += event["Event"] != ""
+            if kind == APPLICATION_START:
+                app_id = event.get("App ID")
+            if kind == JOB_START and type(event["Job ID"]) is int:
+                jobs.add(event["Job ID"])
+    return file_path, cluster_name, "SUCCESS", app_id or "unknown", len(lines), events, len(jobs)
+
+
+def test_the_sample_archive_reads_as_it_does_by_hand(spark, data_dir):
+    expected = sorted(read_by_hand(**row) for row in read_rows(data_dir / "sf0.1", LOG_ARCHIVE))
+    assert values(load_archived_logs(spark, data_dir / "sf0.1")) == expected
+
+
 def test_every_codec_loads_into_the_same_tables(spark, warehouse, pack):
     files = {f"log.{name}": pack(name, as_file(small_application(name))) for name in ENDINGS}
     files["cut.lz4"] = pack("lz4", as_file(small_application("cut")) + PLAIN)[:-30]
