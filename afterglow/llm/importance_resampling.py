@@ -6,8 +6,11 @@ taking the top k samples by weight without replacement (Xie et al., "Data Select
 Models via Importance Resampling", 2023).
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 from math import ceil, sqrt
+from operator import and_
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,53 +22,73 @@ from afterglow.llm.words import ODD, Texts, find_words, hash_words, in_chunks, o
 from afterglow.scratch import materialize, workspace
 
 BUCKETS = 1 << 18
-# Both models are smoothed towards each other by this many sightings of each bucket.
-SMOOTHING = 1.0
+# Two models differ in a bucket only if their counts do by more than this many standard errors.
+MIN_EVIDENCE = 5
 # Every text is weighed as if it had this many n-grams, or length alone would decide.
-EXAMPLE_NGRAMS = 512
-MAX_TARGET_DOCS = 500_000
+EXAMPLE_NGRAMS = 1024
+MAX_LABELS = 500_000
+
+
+class Draw(NamedTuple):
+    """Keep ``share`` of the documents, favouring those that resemble the texts of ``target``."""
+
+    target: DataFrame
+    share: float
 
 
 def importance_resample(
-    docs: DataFrame, target: DataFrame, share: float, buckets: int = BUCKETS, seed: int = 0
+    docs: DataFrame, draws: Sequence[Draw], buckets: int = BUCKETS, seed: int = 0
 ) -> DataFrame:
-    """Add ``log_weight``, ``gumbel_key`` and ``kept``, which holds for ``share`` of ``docs``.
+    """Add ``log_weights``, one for each of ``draws``, and whether all of them ``kept`` the row.
 
-    The raw model counts all of ``docs``, and the other all texts of ``target``. The number to keep
-    is rounded up. The noise is a hash of ``seed``, id and text, so reruns and retries agree.
+    The first draw weighs its target against all of ``docs``. Each further one takes from what is
+    left, and weighs its target against the one before. That lets it see a faint trait, such as a
+    few slurs, that a gross one would drown. The number to keep is rounded up. The noise is a hash
+    of ``seed``, id and text, so reruns and retries agree.
 
-    A null or wordless text has weight 0, a log weight of minus infinity, and is never kept. Long
-    texts count whole. Repeated rows tie, and rows that tie with the last one kept are kept too.
-    Rows need no id. With an empty target all weights are equal. Every row stays, with its columns.
+    A null or wordless text has a log weight of minus infinity and is never kept. Long texts count
+    whole. Repeated rows tie, and rows that tie with the last one kept are kept too. Rows need no
+    id. With an empty target all weights are equal. Every row stays, with its columns.
     """
-    if not 0 <= share <= 1:
-        raise ValueError("share must be between 0 and 1")
-    ratios = log_ratios(count_ngrams(target, buckets), count_ngrams(docs, buckets))
-    noise = -F.log(-F.log(uniform(F.lit(seed), "doc_id", "text")))
-    keyed = docs.withColumn("log_weight", _log_weight(docs, ratios)).withColumn(
-        "gumbel_key", F.col("log_weight") + noise
-    )
-    key = F.col("gumbel_key")
-    return keyed.withColumn("kept", (key >= _last_key(keyed, share)) & (key > -np.inf))
+    if not draws or not all(0 <= draw.share <= 1 for draw in draws):
+        raise ValueError("there must be a draw, and shares must be between 0 and 1")
+    models = [count_ngrams(texts, buckets) for texts in (docs, *(draw.target for draw in draws))]
+    ratios = np.stack([log_ratios(target, raw) for raw, target in pairwise(models)])
+    weighed = docs.withColumn("log_weights", _log_weights(docs, ratios))
+    keys = [
+        F.col("log_weights")[n] - F.log(-F.log(uniform(F.lit(seed), F.lit(n), "doc_id", "text")))
+        for n in range(len(draws))
+    ]
+    kept = keys[0] > -np.inf
+    for key, last in zip(keys, _last_keys(weighed.select(*keys), draws), strict=True):
+        kept &= key >= last
+    return weighed.withColumn("kept", kept)
 
 
 def resample_like_labelled(
-    docs: DataFrame, labels: DataFrame, good: Column, max_target_docs: int = MAX_TARGET_DOCS
+    docs: DataFrame, labels: DataFrame, criteria: Sequence[Column], max_labels: int = MAX_LABELS
 ) -> DataFrame:
-    """:func:`importance_resample` towards the documents whose ``labels`` meet ``good``.
+    """:func:`importance_resample` with a draw for each of the ``criteria`` on ``labels``.
+
+    A draw's target is the labelled documents that meet its criterion and all earlier ones. It keeps
+    the share that does so among the labelled, and three standard errors more, so that chance in the
+    labels costs no good documents. Without labels, all texts with words are kept.
 
-    ``labels`` has ``doc_id``. Of those for which ``good`` is not null, a sample of at most
-    ``max_target_docs`` is broadcast; an id with several labels is good if all are. As many
-    documents are kept as that sample suggests are good, and three standard errors more, so that
-    chance in the labels costs no good documents. Without labels, all texts with words are kept.
+    ``labels`` has ``doc_id``. Of those that decide every criterion, a sample of at most
+    ``max_labels`` is used and broadcast. An id with several labels meets what all of them do.
     """
-    verdicts = labels.groupBy("doc_id").agg(F.bool_and(good).alias("good")).dropna()
-    sample = materialize(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_target_docs), "labels")
+    met = [F.bool_and(test).alias(f"met_{n}") for n, test in enumerate(accumulate(criteria, and_))]
+    verdicts = labels.groupBy("doc_id").agg(*met).dropna()
+    sample = materialize(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_labels), "labels")
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    count, good_count = labelled.agg(F.count("*"), F.count_if("good")).first()
-    rate = (good_count + 1) / (count + 2)
-    share = min(rate + 3 * sqrt(rate * (1 - rate) / (count + 2)), 1.0)
-    return importance_resample(docs, labelled.where("good"), share)
+    tests = sample.columns[1:]
+    counts = labelled.agg(F.count("*"), *map(F.count_if, tests)).first()
+    draws = []
+    for test, (tried, passed) in zip(tests, pairwise(counts), strict=True):
+        rate = (passed + 1) / (tried + 2)
+        share = min(rate + 3 * sqrt(rate * (1 - rate) / (tried + 2)), 1.0)
+        draws.append(Draw(labelled.where(test), share))
+    return importance_resample(docs, draws)
 
 
 def count_ngrams(docs: DataFrame, buckets: int) -> np.ndarray:
@@ -86,8 +109,13 @@ def count_ngrams(docs: DataFrame, buckets: int) -> np.ndarray:
 
 def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
     """Per bucket, the log of its probability in the target over that in the raw text."""
-    expected = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1))
-    return np.log((target_counts + SMOOTHING) / (expected + SMOOTHING))
+    fraction = target_counts.sum() / max(raw_counts.sum(), 1)
+    expected = raw_counts * fraction
+    # A target that is part of the raw text varies like a sample without replacement.
+    is_part = (target_counts <= raw_counts).all()
+    error = np.sqrt(expected * (1 - fraction if is_part else 1 + fraction))
+    telling = np.abs(target_counts - expected) > MIN_EVIDENCE * error
+    return np.log((target_counts + 1) / (expected + 1)) * telling
 
 
 def _ngrams(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,25 +128,31 @@ def _ngrams(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     return hashed.view(np.int64), np.concatenate([owners, owners[1:][in_one_text]])
 
 
-def _log_weight(docs: DataFrame, ratios: np.ndarray) -> Column:
+def _log_weights(docs: DataFrame, ratios: np.ndarray) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
+    n_draws, buckets = ratios.shape
 
     def weigh(texts: pa.Array) -> pa.Array:
         weights = []
         for chunk in in_chunks(texts):
-            ngrams, owners = _ngrams(chunk, len(shared.value))
-            sums = np.bincount(owners, shared.value[ngrams], len(chunk.bounds) - 1)
-            counts = np.bincount(owners, minlength=len(sums))
-            weights.append(np.where(counts, sums * EXAMPLE_NGRAMS / counts.clip(1), -np.inf))
-        return pa.array(np.concatenate(weights))
-
-    return F.arrow_udf(weigh, "double").asNondeterministic()("text")
-
-
-def _last_key(keyed: DataFrame, share: float) -> float:
-    """The exact k-th largest key. Only keys are sorted, and none but that one is collected."""
-    with workspace(keyed.sparkSession):
-        keys = materialize(keyed.select("gumbel_key"), "keys")
-        ranked = with_offsets(keys, [F.desc("gumbel_key")], F.lit(1), "rank")
-        last = ranked.where(F.col("rank") == ceil(round(share * keys.count(), 6)) - 1).collect()
-    return last[0].gumbel_key if last else np.inf
+            ngrams, owners = _ngrams(chunk, buckets)
+            counts = np.bincount(owners, minlength=len(chunk.bounds) - 1)
+            sums = np.array([np.bincount(owners, row[ngrams], len(counts)) for row in shared.value])
+            weights.append(np.where(counts, sums * EXAMPLE_NGRAMS / counts.clip(1), -np.inf).T)
+        bounds = np.arange(len(texts) + 1) * n_draws
+        return pa.ListArray.from_arrays(bounds, np.concatenate(weights).ravel())
+
+    return F.arrow_udf(weigh, "array<double>").asNondeterministic()("text")
+
+
+def _last_keys(keys: DataFrame, draws: Sequence[Draw]) -> list[float]:
+    """For each draw, the exact k-th largest key. Only keys are sorted, and only these collected."""
+    found, names = [], [f"key_{n}" for n in range(len(draws))]
+    with workspace(keys.sparkSession):
+        left = materialize(keys.toDF(*names), "keys")
+        for name, draw in zip(names, draws, strict=True):
+            ranked = with_offsets(left.select(name), [F.desc(name)], F.lit(1), "rank")
+            last = ranked.where(F.col("rank") == ceil(round(draw.share * left.count(), 6)) - 1)
+            found.append(min((row[name] for row in last.collect()), default=np.inf))
+            left = left.where(F.col(name) >= found[-1])
+    return found

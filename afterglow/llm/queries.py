@@ -21,9 +21,9 @@ SHARDS = 16
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 
 
-def is_exemplary() -> Column:
-    """Whether a row of ``labels`` marks text of good quality that is not known to be toxic."""
-    return (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+def quality_criteria() -> list[Column]:
+    """What ``labels`` must say of a text: that it is good, and then not that it is toxic."""
+    return [F.col("quality") == 1, ~F.col("toxic").eqNullSafe(1)]
 
 
 def stored_size() -> Column:
@@ -90,8 +90,11 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document is drawn when resampling towards the good, harmless labelled ones."""
     docs, labels = (read_corpus(spark, folder, name) for name in ("documents", "labels"))
-    resampled = resample_like_labelled(docs, labels, is_exemplary())
-    return resampled.select("doc_id", "kept", "log_weight", "gumbel_key")
+    resampled = resample_like_labelled(docs, labels, quality_criteria())
+    good, harmless = (F.col("log_weights")[draw] for draw in range(2))
+    return resampled.select(
+        "doc_id", "kept", good.alias("quality_log_weight"), harmless.alias("harmless_log_weight")
+    )
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
