@@ -12,7 +12,7 @@ from afterglow.llm.decontamination import drop_contaminated
 from afterglow.llm.importance_resampling import resample_like_labelled
 from afterglow.llm.jaccard_join import drop_near_duplicates
 from afterglow.llm.mixing import cyclic_weights, mix
-from afterglow.llm.queries import SHARD_DIMENSIONS, SHARDS, is_exemplary, stored_size
+from afterglow.llm.queries import SHARD_DIMENSIONS, SHARDS, quality_criteria, stored_size
 from afterglow.llm.sharding import kd_shards
 from afterglow.scratch import materialize
 
@@ -21,7 +21,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what resembles the documents labelled good and harmless. Wordless texts go."""
-    resampled = resample_like_labelled(docs, read_corpus(spark, sf_dir, "labels"), is_exemplary())
+    labels = read_corpus(spark, sf_dir, "labels")
+    resampled = resample_like_labelled(docs, labels, quality_criteria())
     return resampled.where("kept").select(*DOCUMENT_COLUMNS)
 
 
