@@ -82,7 +82,7 @@ class _BlockReader(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in _TAG_BITS:
             self.end_block()
-            if tag != "br" and self.open_counts["p"] and not self.open[-1][1] & BIT["unseen"]:
+            if tag != "br" and self.open_counts["p"] and self._is_outside_controls():
                 self.handle_endtag("p")
             while self.open[-1][0] in _ENDS.get(tag, ()):
                 self.handle_endtag(self.open[-1][0])
@@ -106,6 +106,9 @@ class _BlockReader(HTMLParser):
                 self.common_path &= path
                 self.link_chars += len(data) if path & BIT["link"] else 0
 
+    def _is_outside_controls(self) -> bool:
+        return not self.open[-1][1] & BIT["unseen"] or not any(map(self.open_counts.get, _UNSEEN))
+
     def end_block(self) -> None:
         if self.common_path != -1:
             text = "".join(self.pieces)
