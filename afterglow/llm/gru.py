@@ -18,6 +18,8 @@ END = 0
 EMBEDDING, HIDDEN = 12, 16
 # Gradients flow back so many tokens. The state itself flows on through the whole document.
 WINDOW = 16
+# Scoring keeps no gradients, so its windows span this many tokens over all lanes.
+SCORING_CELLS = 1 << 15
 
 
 def _shapes(class_bounds: np.ndarray) -> Shapes:
@@ -60,7 +62,7 @@ class Gru:
         grid = np.full(((start + lengths).max() + 1, n_lanes), END, tokens.dtype)
         grid[1:].reshape(-1)[cells] = tokens
         state, scores = np.zeros((HIDDEN, n_lanes), np.float32), []
-        for window in _windows(grid, max(WINDOW, 32768 // n_lanes)):
+        for window in _windows(grid, max(WINDOW, SCORING_CELLS // n_lanes)):
             states, _ = self._forward(window[:-1], state)
             scores.append(self._predict(states, window[1:], None)[0])
             state = states[-1]
