@@ -23,6 +23,12 @@ def days_before(day: str, days: int) -> str:
     return (date.fromisoformat(checked_day(day)) - timedelta(days)).isoformat()
 
 
+def millis_of_day(day: str) -> range:
+    """The epoch milliseconds that fall on ``day``."""
+    start = (date.fromisoformat(checked_day(day)) - date(1970, 1, 1)).days * DAY_MS
+    return range(start, start + DAY_MS)
+
+
 def first_of_month(day: str) -> str:
     return date.fromisoformat(checked_day(day)).replace(day=1).isoformat()
 
@@ -37,12 +43,21 @@ def yesterday() -> str:
 
 def timestamp_of_millis(millis: ColumnOrName) -> Column:
     """Epoch milliseconds as the zone-less UTC timestamp that the tables hold."""
-    return F.timestamp_add("MILLISECOND", millis, F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.timestamp_add("MILLISECOND", millis, _epoch())
 
 
 def in_utc(timestamp: ColumnOrName) -> Column:
     """A timestamp with a zone as a zone-less one in UTC."""
-    return timestamp_of_millis(F.unix_millis(timestamp))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(timestamp), _epoch())
+
+
+def as_instant(timestamp: ColumnOrName) -> Column:
+    """The instant that a zone-less timestamp denotes in UTC, whatever the session's zone."""
+    return F.timestamp_seconds((to_column(timestamp) - _epoch()).cast("decimal(20, 6)"))
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01").cast("timestamp_ntz")
 
 
 def now() -> Column:

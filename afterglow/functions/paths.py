@@ -10,8 +10,8 @@ IN_PROGRESS_ENDING = ".inprogress"
 
 # A rolling log is a folder of numbered parts, beside a marker that tells if it is still written.
 _ROLLING_FOLDER = "/eventlog_v2_"
-_ROLLED_PART = _ROLLING_FOLDER + r"[^/]+/events_([0-9]{1,9})_[^/]+\z"
-RUNNING_MARKER_GLOB = f"appstatus_*{IN_PROGRESS_ENDING}"
+_ROLLED_PART = _ROLLING_FOLDER + r"[^/]*/events_0*([0-9]{1,9})_[^/]*\z"
+_IN_ROLLING_FOLDER = _ROLLING_FOLDER + r"[^/]*/[^/]+\z"
 
 
 def file_name(path: ColumnOrName) -> Column:
@@ -66,7 +66,21 @@ def part_number(path: ColumnOrName) -> Column:
     return F.when(is_rolled(path), F.regexp_extract(path, _ROLLED_PART, 1).cast("bigint"))
 
 
-def log_path(uri: ColumnOrName) -> Column:
+def is_rolling_folder(folder: str) -> bool:
+    return folder[folder.rfind("/") :].startswith(_ROLLING_FOLDER)
+
+
+def in_rolling_folder(path: ColumnOrName) -> Column:
+    """Whether a file belongs to a rolling log, be it a part, a marker or a stray."""
+    path = to_column(path)
+    return path.contains(_ROLLING_FOLDER) & path.rlike(_IN_ROLLING_FOLDER)
+
+
+def is_part(path: ColumnOrName) -> Column:
+    """Whether a file holds lines of its log."""
+    return is_rolled(path) | ~in_rolling_folder(path)
+
+
+def log_path(path: ColumnOrName) -> Column:
     """The path of the log that a file belongs to: its own, or that of its rolling log's folder."""
-    path = path_of_uri(uri)
-    return F.when(is_rolled(uri), parent_folder(path)).otherwise(path)
+    return F.when(in_rolling_folder(path), parent_folder(path)).otherwise(to_column(path))

@@ -5,34 +5,39 @@ gives the planner true sizes. Everything lies in one folder that this process ma
 that is removed when Spark shuts down.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import islice
 from threading import Lock
+from weakref import WeakKeyDictionary
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from afterglow import storage
 from afterglow.functions.columns import ColumnOrName
 
+PAGE_ROWS = 50_000
+
 _run_folders: dict[str, str] = {}
 _run_folders_lock = Lock()
+_folder_of_copy: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _open_workspace: ContextVar[str | None] = ContextVar("workspace", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one gets a temporary one."""
+    """The session's checkpoint folder. A local session without one uses its warehouse folder."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="afterglow-"))
-    return context.getCheckpointDir()
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -42,7 +47,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[None]:
-    """Remove the working copies made within the block at its end, for jobs that never stop."""
+    """Remove the working copies made within the block at its end."""
     with _short_lived_folder(spark, "workspace") as folder:
         outer = _open_workspace.set(folder)
         try:
@@ -53,7 +58,17 @@ def workspace(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and return the written copy."""
-    return _write(rows, new_folder(rows.sparkSession, label))
+    folder = new_folder(rows.sparkSession, label)
+    copy = _write(rows, folder)
+    _folder_of_copy[copy] = folder
+    return copy
+
+
+def discard(*copies: DataFrame) -> None:
+    """Remove results of :func:`materialize` that nothing will read again."""
+    for copy in copies:
+        file_system, path = storage.locate(copy.sparkSession, _folder_of_copy.pop(copy))
+        file_system.delete(path, True)
 
 
 def materialize_and_count(
@@ -66,15 +81,26 @@ def materialize_and_count(
     return copy, seen.get["count"]
 
 
+def materialize_rows(spark: SparkSession, rows: Iterable[tuple], ddl: str, label: str) -> DataFrame:
+    """A written copy of rows that only this process can make. It holds one page at a time."""
+    rows, folder, schema = iter(rows), new_folder(spark, label), StructType.fromDDL(ddl)
+    copy = spark.createDataFrame([], schema).limit(0)
+    while page := list(islice(rows, PAGE_ROWS)):
+        columns = pa.table(list(map(list, zip(*page, strict=True))), schema.names)
+        spark.createDataFrame(columns, schema).coalesce(1).write.parquet(folder, mode="append")
+        copy = spark.read.schema(schema).parquet(folder)
+    return copy
+
+
 @contextmanager
-def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, label: str, *partition_by: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for a bulky copy that is not needed after the block."""
     with _short_lived_folder(rows.sparkSession, label) as folder:
-        yield _write(rows, folder)
+        yield _write(rows, folder, *partition_by)
 
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _write(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

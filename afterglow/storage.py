@@ -1,8 +1,26 @@
-"""Questions about single paths, answered by the file system that the session would use."""
+"""Questions about paths, answered by the file system that the session would use."""
 
+import random
+import time
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+class FileEntry(NamedTuple):
+    path: str
+    length: int
+    modified_ms: int
+
+
+class LockTimeout(RuntimeError):
+    """Another job did not let go of a lock in time."""
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -15,6 +33,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toString()
 
 
+def as_uri(spark: SparkSession, path: str) -> str:
+    return locate(spark, path)[1].toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, located = locate(spark, path)
     return file_system.exists(located)
@@ -25,7 +47,83 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(located)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob. Meant for a job's own few marker files, not for data."""
-    file_system, located = locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """What lies directly in one of a job's own small folders; nothing if it does not exist."""
+    file_system, located = locate(spark, folder)
+    if not file_system.exists(located):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(located)]
+
+
+def walk(
+    spark: SparkSession, root: str, enter: Callable[[str], bool], wanted: Callable[[str, int], bool]
+) -> Iterator[FileEntry]:
+    """The files below ``root``, empty and hidden ones too, as storage pages through them.
+
+    ``enter`` tells by a folder's path whether to look into it, and ``wanted`` by a file's folder
+    and modification time whether to report it. Only the way to the current folder is remembered.
+    """
+    file_system, located = locate(spark, root)
+    statuses = file_system.listStatusIterator(located)
+    while statuses.hasNext():
+        status = statuses.next()
+        if status.isDirectory():
+            if enter(folder := status.getPath().toString()):
+                yield from walk(spark, folder, enter, wanted)
+        elif wanted(root, modified_ms := status.getModificationTime()):
+            yield FileEntry(status.getPath().toString(), status.getLen(), modified_ms)
+
+
+def read_failure(spark: SparkSession, path: str, offset: int, length: int) -> str:
+    """Why a file listed with ``length`` bytes was read only up to ``offset``, in storage's words.
+
+    Errors of the file system's setup are raised, since they say nothing about the file.
+    """
+    file_system, located = locate(spark, path)
+    try:
+        if (length_now := file_system.getFileStatus(located).getLen()) != length:
+            return f"the file was listed with {length} bytes but now has {length_now}"
+        stream = file_system.open(located)
+        try:
+            stream.seek(min(offset, length))
+            stream.readNBytes(1 << 20)
+        finally:
+            stream.close()
+    except Py4JJavaError as error:
+        io_exception = getattr(spark._jvm, "java.io.IOException")._java_lang_class
+        if not io_exception.isInstance(error.java_exception):
+            raise
+        return error.java_exception.toString()
+    return f"the read broke off after {offset} of {length} bytes, but storage now serves the next"
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, located = locate(spark, path)
+    stream = file_system.create(located)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+@contextmanager
+def lock(spark: SparkSession, folder: str, wait_seconds: float) -> Iterator[None]:
+    """Be the only holder of the lock ``folder`` among all threads and applications.
+
+    A contender leaves a claim there and holds the lock if it then sees no other; else it withdraws
+    and tries again. That needs no atomic create, which object stores lack. The claim of a job that
+    was killed stays, as nobody can know that it has stopped writing, and must be removed by hand.
+    """
+    name, deadline = f"claim-{uuid.uuid4().hex}", time.monotonic() + wait_seconds
+    file_system, claim = locate(spark, f"{folder}/{name}")
+    while True:
+        file_system.mkdirs(claim)
+        try:
+            if not (others := [other for other in names_in(spark, folder) if other != name]):
+                yield
+                return
+        finally:
+            file_system.delete(claim, False)
+        if time.monotonic() >= deadline:
+            raise LockTimeout(f"{folder}/{others[0]} is held; remove it if its job is dead")
+        time.sleep(random.uniform(0.05, 0.5))

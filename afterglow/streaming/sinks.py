@@ -18,16 +18,21 @@ BATCHES_PER_MERGE = 16
 
 class _Part(NamedTuple):
     first_batch: int
-    last_batch: int
+    span: int
     folder: str
 
+    @property
+    def next_batch(self) -> int:
+        return self.first_batch + self.span
+
 
 class ChangeLog:
     """A table to which each micro-batch adds a folder, and whose rows ``fold`` combines.
 
     A folder is named after its batches and counts once it is complete, so a replayed batch adds
-    nothing twice. Whenever ``batches_per_merge`` folders of equal span have gathered they are
-    folded into one that readers take in their place, which keeps a long-lived stream quick to read.
+    nothing twice. Whenever ``batches_per_merge`` folders of equal span have gathered on a shelf,
+    they are folded into one that readers take in their place. Only the open shelf of each span is
+    ever listed. Folded folders that this run wrote are removed once their batch is committed.
     """
 
     def __init__(
@@ -41,21 +46,24 @@ class ChangeLog:
         self._schema = schema
         self._fold = fold
         self._batches_per_merge = batches_per_merge
+        self._written: set[_Part] = set()
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Write a batch's rows, already folded among themselves, and return the written copy."""
         spark = rows.sparkSession
         parts = self._parts(spark)
-        if parts and parts[-1].last_batch >= batch_id:
-            return self._scan(spark, parts[-1:])
-        parts.append(self._write(rows, batch_id, batch_id))
+        next_batch = parts[-1].next_batch if parts else 0
+        if batch_id > next_batch:
+            raise ValueError(f"{self._folder} lacks the batches from {next_batch} on")
+        if batch_id == next_batch:
+            self._remove(spark, self._written.difference(parts))
+            parts.append(self._write(rows, batch_id, 1))
 
         span = 1
         while (batch_id + 1) % (span * self._batches_per_merge) == 0:
             span *= self._batches_per_merge
-        if span > 1:
-            due = [part for part in parts if part.first_batch > batch_id - span]
-            self._write(self._fold(self._scan(spark, due)), due[0].first_batch, batch_id)
+        if len(due := [part for part in parts if part.first_batch > batch_id - span]) > 1:
+            self._write(self._fold(self._scan(spark, due)), due[0].first_batch, span)
         return self._scan(spark, parts[-1:])
 
     def read(self, spark: SparkSession, narrow: Step | None = None) -> DataFrame:
@@ -66,21 +74,38 @@ class ChangeLog:
             return rows
         return self._fold(narrow(rows) if narrow else rows)
 
-    def _write(self, rows: DataFrame, first_batch: int, last_batch: int) -> _Part:
-        folder = f"{self._folder}/{first_batch}-{last_batch}-{uuid.uuid4().hex[:8]}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
-        return _Part(first_batch, last_batch, folder)
+    def _shelf(self, first_batch: int, span: int) -> str:
+        return f"{self._folder}/{span}/{first_batch // (span * self._batches_per_merge)}"
+
+    def _write(self, rows: DataFrame, first_batch: int, span: int) -> _Part:
+        name = f"{first_batch}-{first_batch + span - 1}-{uuid.uuid4().hex[:8]}"
+        part = _Part(first_batch, span, f"{self._shelf(first_batch, span)}/{name}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(part.folder)
+        self._written.add(part)
+        return part
+
+    def _remove(self, spark: SparkSession, parts: set[_Part]) -> None:
+        for part in parts:
+            file_system, path = storage.locate(spark, part.folder)
+            file_system.delete(path, True)
+        self._written -= parts
 
     def _parts(self, spark: SparkSession) -> list[_Part]:
         """The fewest complete folders that hold every batch once, oldest first."""
-        complete = []
-        for marker in storage.matching(spark, f"{self._folder}/*/_SUCCESS"):
-            first_batch, last_batch, _ = marker.split("/")[-2].split("-")
-            complete.append(_Part(int(first_batch), int(last_batch), marker.rpartition("/")[0]))
-        parts = []
-        for part in sorted(complete, key=lambda part: (part.first_batch, -part.last_batch)):
-            if not parts or part.first_batch > parts[-1].last_batch:
-                parts.append(part)
+        parts, next_batch = [], 0
+        spans = map(int, filter(str.isdigit, storage.names_in(spark, self._folder)))
+        for span in sorted(spans, reverse=True):
+            shelf = self._shelf(next_batch, span)
+            shelved = [
+                _Part(int(name.partition("-")[0]), span, f"{shelf}/{name}")
+                for name in storage.names_in(spark, shelf)
+            ]
+            for part in sorted(shelved):
+                marker = f"{part.folder}/_SUCCESS"
+                if part.first_batch == next_batch and storage.exists(spark, marker):
+                    parts.append(part)
+                    next_batch = part.next_batch
         return parts
 
     def _scan(self, spark: SparkSession, parts: Sequence[_Part]) -> DataFrame:

@@ -28,6 +28,15 @@ class Table:
     def types(self) -> dict[str, str]:
         return dict(column.split() for column in self.ddl.split(","))
 
+    @property
+    def stored_types(self) -> dict[str, str]:
+        """The types in a warehouse. Hive has no zone-less timestamp, so instants are stored."""
+        return {name: kind.removesuffix("_ntz") for name, kind in self.types.items()}
+
+    @property
+    def stored_ddl(self) -> str:
+        return ", ".join(f"{name} {kind}" for name, kind in self.stored_types.items())
+
     @property
     def columns(self) -> list[str]:
         return list(self.types)
@@ -68,6 +77,12 @@ LOG_ARCHIVE = Table(
     "file_path string, cluster_name string, content binary",
     ("file_path",),
 )
+LOG_PACKED = Table(
+    "log_packed",
+    "Logs as Spark stores them: single or rolled, plain or in its block compressions",
+    "file_path string, cluster_name string, modification_time timestamp_ntz, content binary",
+    ("file_path",),
+)
 
 APPLICATIONS = _entity(
     "spark_applications",
@@ -141,6 +156,12 @@ LEDGER = Table(
     process_time timestamp_ntz, duration_ms bigint, error_msg string, dt string""",
     FILE_KEY,
 )
+APP_LOGS = Table(
+    "spark_application_logs",
+    "One row per loaded log, with its application",
+    "cluster_name string, app_id string, file_path string, create_time timestamp_ntz, dt string",
+    FILE_KEY,
+)
 QUARANTINED_FILES = Table(
     "spark_quarantined_files",
     "One row per unreadable log, with its error",
@@ -156,7 +177,7 @@ QUARANTINED_LINES = Table(
     max_files=4000,
 )
 
-COLLECTED_TABLES = (LOG_CLUSTERS, LOG_FILES, LOG_LINES, LOG_ARCHIVE)
+COLLECTED_TABLES = (LOG_CLUSTERS, LOG_FILES, LOG_LINES, LOG_ARCHIVE, LOG_PACKED)
 ENTITY_TABLES = (APPLICATIONS, JOBS, STAGES, EXECUTORS, SQL_EXECUTIONS, CONFIGS)
 HISTORY_TABLES = (*ENTITY_TABLES, LEDGER)
 WAREHOUSE_TABLES = (*HISTORY_TABLES, DIAGNOSIS, TASKS)

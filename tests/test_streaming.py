@@ -97,13 +97,14 @@ def test_a_change_log_merges_old_batches_and_ignores_replays(spark, tmp_path):
     batches = [(random.randrange(3), 2**number) for number in range(7)]
     log = ChangeLog(str(tmp_path), spark.createDataFrame([], schema).schema, totals, 2)
     assert values(log.read(spark)) == []
-    (tmp_path / "3-3-unfinished").mkdir()
+    (tmp_path / "1/1/3-3-unfinished").mkdir(parents=True)
     for batch_id, row in enumerate(batches):
         for _ in range(2):
             log.add(spark.createDataFrame([row], schema), batch_id)
     assert values(log.read(spark)) == values(totals(spark.createDataFrame(batches, schema)))
     spans_read = {file.split("/")[-2][:3] for file in log.read(spark).inputFiles()}
     assert spans_read == {"0-3", "4-5", "6-6"}
+    assert {marker.parent.name[:3] for marker in tmp_path.rglob("_SUCCESS")} == spans_read
 
 
 def test_a_lasting_checkpoint_needs_a_lasting_table(spark, tmp_path):
