@@ -1,10 +1,12 @@
 """The listener events that the library understands, and where their fields lie in the JSON."""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from afterglow.functions.columns import or_else
 from afterglow.sources.json_fields import (
     Field,
     counter,
@@ -151,12 +153,14 @@ _STAGE_ACCUMULATORS = {
 
 
 def _accumulated(metrics: list[str]) -> Field:
-    names = [f"internal.metrics.{metric}" for metric in metrics]
+    """The sum over ``metrics`` of the last value logged for each."""
+
+    def last_value(accumulators: Column, metric: str) -> Column:
+        own = F.filter(accumulators, lambda each: each["name"] == f"internal.metrics.{metric}")
+        return or_else(F.try_element_at(own["value"], F.lit(-1)).try_cast("bigint"), 0)
 
     def total(accumulators: Column) -> Column:
-        values = F.filter(accumulators, lambda each: each["name"].isin(names))["value"]
-        zero = F.lit(0).cast("bigint")
-        return F.aggregate(values, zero, lambda so_far, value: so_far + value.try_cast("bigint"))
+        return reduce(F.try_add, (last_value(accumulators, metric) for metric in metrics))
 
     parsed_as = "array<struct<Name: string, Value: string>>"
     return Field.at(["Stage Info/Accumulables"], parsed_as, convert=total)

@@ -6,6 +6,7 @@ fields asked for. The functions work on streams as they do on tables.
 """
 
 import re
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from afterglow.functions.columns import any_of, computed_once
 from afterglow.sources.event_fields import KIND_PREFIX, EventFields
-from afterglow.sources.json_fields import Field, as_text
+from afterglow.sources.json_fields import Field, Spelling, as_text
 
 # Standard JSON only, and without the parser's limits, which the plan of a large query exceeds.
 _PARSER_OPTIONS = {
@@ -25,6 +26,16 @@ _PARSER_OPTIONS = {
     "columnNameOfCorruptRecord": "doubtful",
 }
 
+# A key that no line can know, so that none can close or repeat the envelope it is parsed in.
+_SEAL = uuid.uuid4().hex
+
+# The types that the parser can refuse a value for, as a variant names them.
+_STRICT_TYPES = {
+    "bigint": ["BIGINT"],
+    "boolean": ["BOOLEAN"],
+    "array<bigint>": ["ARRAY<BIGINT>", "ARRAY<VOID>"],
+}
+
 # Beyond this many kinds, one pattern is quicker than a search for each.
 _MAX_PLAIN_SEARCHES = 2
 
@@ -48,16 +59,18 @@ def parse_lines(lines: DataFrame, fields: EventFields | None = None) -> DataFram
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     wanted = _by_column(fields or {})
-    types = {"Event": "variant"}
+    types = {"Event": "variant", _SEAL: "boolean"}
     for uses in wanted.values():
         types.update((each.path, each.parsed_as) for field in uses for each in field.spellings)
 
-    event_name = F.when(_is_one_value(F.col("_envelope")), as_text(_parsed_at("Event")))
+    event_name = F.when(_is_one_value(), as_text(_parsed_at("Event")))
     kind = F.when(F.col("_name") != "", F.substring_index("_name", ".", -1))
     return (
         lines.withColumn("_envelope", computed_once(_parse_enveloped(types)))
         .withColumn("_event", F.get("_envelope.content", 0))
-        .withColumn("_name", computed_once(event_name))
+        .withColumn("_second_look", F.try_parse_json("_envelope.doubtful"))
+        .withColumn("_name", event_name)
+        .withColumn("_name", computed_once(F.col("_name")))
         .withColumn("kind", kind)
         .select(*lines.columns, "kind", *(_value(wanted[name]).alias(name) for name in wanted))
     )
@@ -90,7 +103,7 @@ def _by_column(fields: EventFields) -> dict[str, dict[Field, list[str]]]:
 def _value(uses: Mapping[Field, list[str]]) -> Column:
     """The first spelling that has a value, among those of the event's own kind."""
     spelled = (
-        spelling.value(_parsed_at(spelling.path), applies=is_kind(*kinds))
+        spelling.value(_parsed_at(spelling.path), applies=is_kind(*kinds) & _is_last(spelling))
         for field, kinds in uses.items()
         for spelling in field.spellings
     )
@@ -98,23 +111,33 @@ def _value(uses: Mapping[Field, list[str]]) -> Column:
     return F.coalesce(*spelled, *defaults)
 
 
+def _is_last(spelling: Spelling) -> Column:
+    """Of a repeated key the parser keeps the last value that fits, which may not be the last."""
+    if spelling.parsed_as not in _STRICT_TYPES:
+        return F.lit(True)
+    path = "".join(f"['{key}']" for key in spelling.path.split("/"))
+    last = F.try_variant_get("_second_look", f"$['{_SEAL}'][0]{path}", "variant")
+    fits = F.schema_of_variant(last).isin(_STRICT_TYPES[spelling.parsed_as])
+    return F.isnull("_second_look") | fits
+
+
 def _parse_enveloped(types: Mapping[str, str]) -> Column:
     """``line`` parsed as the ``content`` of an envelope, with the given types at the given paths.
 
-    The parser stops after the first value and ignores the rest of a line. The envelope is
-    ``closed`` only if nothing but further values follows.
+    The parser stops after the first value and ignores the rest of a line. In the envelope, a line
+    is just one value if the seal comes right after it.
     """
-    envelope = F.concat(F.lit('{"content":['), "line", F.lit('],"closed":true}'))
-    envelope_type = "struct<content: array<{}>, closed: boolean, doubtful: string>"
-    parsed = F.from_json(envelope, envelope_type.format(_struct_type(types, str)), _PARSER_OPTIONS)
-    return parsed.cast(envelope_type.format(_struct_type(types, _member_name)))
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), "line", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    envelope_type = "struct<`{}`: array<{}>, doubtful: string>"
+    as_written = envelope_type.format(_SEAL, _struct_type(types, str))
+    parsed = F.from_json(envelope, as_written, _PARSER_OPTIONS)
+    return parsed.cast(envelope_type.format("content", _struct_type(types, _member_name)))
 
 
-def _is_one_value(envelope: Column) -> Column:
+def _is_one_value() -> Column:
     """A field of the wrong type raises the same doubt as broken JSON; a second look tells which."""
-    doubtful = envelope["doubtful"]
-    alone = envelope["closed"] & (F.array_size(envelope["content"]) == 1)
-    return alone & (doubtful.isNull() | F.try_parse_json(doubtful).isNotNull())
+    sealed = F.get("_envelope.content", 1)[_SEAL]
+    return sealed & (F.isnull("_envelope.doubtful") | F.isnotnull("_second_look"))
 
 
 def _struct_type(types: Mapping[str, str], name_of: Callable[[str], str]) -> str:

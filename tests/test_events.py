@@ -35,6 +35,8 @@ def test_only_one_whole_object_with_a_name_is_an_event(lines, fields):
         '{"Event":"ends."}': "",
         '{"Event":"Mistyped","Job ID":"x","Stage Info":[1]}': "Mistyped",
         '{"Event":"Torn"': None,
+        '{"Event":"SparkListenerJobStart","Job ID":3}],"x":[': None,
+        '1],"content":[{"Event":"Reopened"}': None,
         '{"Event":"Tail"} x': None,
         '{"Event":"Bracket"}]}': None,
         '{"Event":"A"}{"Event":"B"}': None,
@@ -88,6 +90,12 @@ def test_a_repeated_key_counts_with_its_last_value(lines):
     assert (row.job_id, row.job_result) == (2, "b")
 
 
+def test_a_repeated_key_is_missing_if_its_last_value_has_another_type(lines):
+    repeats = ['"Job ID":1,"Job ID":"x"', '"Job ID":"x","Job ID":2', '"Job ID":3,"Stage IDs":"x"']
+    events = lines(*(f'{{"Event":"{JOB_START}",{fields}}}' for fields in repeats))
+    assert column(decode(events, fields_of([JOB_START])), "job_id") == [None, 2, 3]
+
+
 def test_fields_are_read_only_from_their_own_kind(lines):
     stray = event("ApplicationStart", {"Job ID": 5})
     events = decode(lines(stray), fields_of([APPLICATION_START, JOB_START]))
