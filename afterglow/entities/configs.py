@@ -1,12 +1,13 @@
 """Settings: the Spark, system and Java properties that an application logged."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from afterglow.functions.redaction import ConfigPolicy
 from afterglow.operators.ranking import ascending, top_per_group
 from afterglow.sources.event_fields import ENVIRONMENT_UPDATE
 from afterglow.sources.events import is_kind
+from afterglow.sources.properties import with_admitted_properties
 
 KINDS = (ENVIRONMENT_UPDATE,)
 CATEGORIES = ["spark", "system", "java"]
@@ -21,13 +22,10 @@ def settings(events: DataFrame, policy: ConfigPolicy) -> DataFrame:
     """
     setting = ("file_path", "config_category", "config_key")
     entries = (
-        _entries(events)
-        .where(F.isnotnull("config_key") & policy.admits("config_key", "config_category"))
+        with_admitted_properties(events.where(is_kind(*KINDS)), policy)
+        .select("file_path", "line_no", F.inline("properties"))
         .groupBy(*setting, "line_no")
-        .agg(
-            F.min("place").alias("place"),
-            F.max_by(policy.stored_value("config_key", "value"), "place").alias("config_value"),
-        )
+        .agg(F.min("place").alias("place"), F.max_by("config_value", "place").alias("config_value"))
         .withColumn("section", F.array_position(F.lit(CATEGORIES), F.col("config_category")))
     )
     as_written = ascending("line_no", "section", "place")
@@ -39,41 +37,3 @@ def settings(events: DataFrame, policy: ConfigPolicy) -> DataFrame:
             (-F.min("section")).alias("precedence"),
         )
     )
-
-
-def _entries(events: DataFrame) -> DataFrame:
-    """Every property of every environment event, with its ``place`` in its list."""
-    wrapped = F.from_json("environment", "`Spark Properties` string, `System Properties` string")
-    is_wrapped = F.col("environment").rlike(r'^\{\s*"')
-    lists = {
-        name: F.when(is_wrapped, wrapped[f"{name.title()} Properties"]).otherwise(F.col(field))
-        for name, field in {"spark": "spark_properties", "system": "system_properties"}.items()
-    }
-    key, origin = F.get("pair", 0), F.col("origin")
-    category = F.when((origin == "system") & key.startswith("java."), "java").otherwise(origin)
-    return (
-        events.where(is_kind(*KINDS))
-        .withColumns(lists)
-        .unpivot(["file_path", "line_no"], list(lists), "origin", "properties")
-        .select("*", F.posexplode(_pairs(F.col("properties"))).alias("place", "pair"))
-        .where(F.array_size("pair") >= 2)
-        .select(
-            "file_path",
-            "line_no",
-            "place",
-            category.alias("config_category"),
-            key.alias("config_key"),
-            F.get("pair", 1).alias("value"),
-        )
-    )
-
-
-def _pairs(properties: Column) -> Column:
-    """The ``[key, value]`` arrays in the JSON text of either a list of them or an object."""
-    members = F.map_entries(F.from_json(properties, "map<string, string>"))
-    of_object = F.transform(members, lambda member: F.array(member["key"], member["value"]))
-    # One entry that is no list spoils the quick reading of all, so they are then read one by one.
-    entries = F.from_json(properties, "array<string>")
-    one_by_one = F.transform(entries, lambda entry: F.from_json(entry, "array<string>"))
-    of_list = F.coalesce(F.from_json(properties, "array<array<string>>"), one_by_one)
-    return F.when(properties.startswith("["), of_list).otherwise(of_object)

@@ -10,6 +10,7 @@ from afterglow.functions.columns import or_else
 from afterglow.functions.redaction import DEFAULT_POLICY, ConfigPolicy
 from afterglow.operators.joins import balanced_join
 from afterglow.plans.maintenance import copy_tables
+from afterglow.scratch import workspace
 from afterglow.sources.logs import LogSource, LogTables
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import (
@@ -39,7 +40,8 @@ def load_table(
 
     Returns the rows that were written.
     """
-    with logs.parse(logs.pick(scope), extraction.fields([table])) as (files, events):
+    fields = extraction.fields([table])
+    with logs.parse(logs.pick(scope), fields, extraction.config_policy) as (files, events):
         return warehouse.upsert(table, extraction.rows(table, events, identify(files, events)))
 
 
@@ -178,5 +180,6 @@ def _load_and_read(
     extraction: Extraction = _USUAL,
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.temporary(spark)
-    load_table(LogTables(spark, source), warehouse, table, scope, extraction)
+    with workspace(spark):
+        load_table(LogTables(spark, source), warehouse, table, scope, extraction)
     return scope.apply(warehouse.read(table)).select(*table.key, *table.attributes)

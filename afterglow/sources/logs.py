@@ -8,12 +8,14 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from afterglow.functions.redaction import DEFAULT_POLICY, ConfigPolicy
 from afterglow.operators.joins import narrow_to
 from afterglow.scratch import materialized
 from afterglow.sources import codecs, listing
 from afterglow.sources.event_fields import EventFields
 from afterglow.sources.events import decode, is_kind, may_be_kind, parse_lines
 from afterglow.sources.listing import FINISHED_LOGS, FileRules
+from afterglow.sources.properties import with_admitted_properties
 from afterglow.sources.tables import Scope, Source, read_lines, read_table, spread_over_cores
 from afterglow.tables import LOG_FILES, LOG_LINES
 
@@ -34,7 +36,9 @@ class LogSource(Protocol):
     def lines(self, files: DataFrame) -> DataFrame:
         """The lines of picked files, as far as they can be read."""
 
-    def parse(self, files: DataFrame, fields: EventFields) -> AbstractContextManager[ParsedLogs]:
+    def parse(
+        self, files: DataFrame, fields: EventFields, policy: ConfigPolicy = DEFAULT_POLICY
+    ) -> AbstractContextManager[ParsedLogs]:
         """Read picked files once, for their events with these ``fields`` and for their errors."""
 
 
@@ -54,8 +58,10 @@ class LogTables:
         return narrow_to(read_lines(self.spark, self.source), files, "file_path")
 
     @contextmanager
-    def parse(self, files: DataFrame, fields: EventFields) -> Iterator[ParsedLogs]:
-        with materialized(decode(self.lines(files), fields), "events") as events:
+    def parse(
+        self, files: DataFrame, fields: EventFields, policy: ConfigPolicy = DEFAULT_POLICY
+    ) -> Iterator[ParsedLogs]:
+        with stored_events(decode(self.lines(files), fields), fields, policy) as events:
             yield ParsedLogs(files, events)
 
 
@@ -78,11 +84,12 @@ class LogArchive:
         return self._unpacked(files).where("line IS NOT NULL").select(LOG_LINES.columns)
 
     @contextmanager
-    def parse(self, files: DataFrame, fields: EventFields) -> Iterator[ParsedLogs]:
+    def parse(
+        self, files: DataFrame, fields: EventFields, policy: ConfigPolicy = DEFAULT_POLICY
+    ) -> Iterator[ParsedLogs]:
         damaged = F.isnotnull("io_error")
         rows = self._unpacked(files).where(damaged | may_be_kind(fields))
-        parsed = parse_lines(spread_over_cores(rows), fields).drop("line")
-        with materialized(parsed, "events") as read:
+        with stored_events(parse_lines(spread_over_cores(rows), fields), fields, policy) as read:
             errors = read.where(damaged).select("file_path", "io_error")
             events = read.where(is_kind(*fields)).drop("io_error")
             yield ParsedLogs(files.join(errors, "file_path", "left"), events)
@@ -91,6 +98,18 @@ class LogArchive:
         return codecs.unpack(narrow_to(self.archive, files, "file_path"))
 
 
+def stored_events(
+    parsed: DataFrame, fields: EventFields, policy: ConfigPolicy
+) -> AbstractContextManager[DataFrame]:
+    """A working copy of parsed lines, from which each table reads only its own kinds of event.
+
+    It holds no raw line, and settings only as far and in such form as ``policy`` admits them.
+    """
+    safe = with_admitted_properties(parsed.drop("line"), policy)
+    wanted_kind = F.when(is_kind(*fields), F.col("kind"))
+    return materialized(safe.withColumn("kind", wanted_kind), "events", "kind")
+
+
 def single_day(scope: Scope) -> str:
     if scope.dt is None:
         raise ValueError("these logs are loaded one day at a time; name the day")
