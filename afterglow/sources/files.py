@@ -1,118 +1,130 @@
 """Reading the files that make up listed logs, and telling which were read to their end.
 
 A log is one file or, if it rolls, a folder of numbered files. Either way its files are its parts,
-given as rows of the log's ``file_path``, the folder it was ``listed_under``, and the file's
-``uri``, ``length`` and ``modified_ms``.
+given as rows of the log's ``file_path`` and the file's ``path`` and ``length``. Every file is read
+by its listed path through the session's Hadoop file systems, whatever its size and however many
+there are.
 """
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from afterglow import storage
 from afterglow.functions import paths
 from afterglow.functions.columns import or_else
-from afterglow.operators.joins import thin_out, union_all
+from afterglow.operators.joins import union_all
+from afterglow.scratch import materialize, materialize_rows
 from afterglow.sources import codecs
 
-# Up to this many wanted files are named to the scan, which then opens no others.
-MAX_NAMED_FILES = 500
-
 _BYTE_ORDER_MARK_BYTES = 3
-_UNFINISHED = "the file vanished or could not be read to its end"
-_READ_ROWS = "uri string, line_no bigint, line string, io_error string, bytes_read bigint"
+_READ_ROWS = "path string, line_no bigint, line string, io_error string, bytes_read bigint"
+_PLAIN, _ROLLED = "plain", "rolled"
+
 
+def read_parts(parts: DataFrame) -> DataFrame:
+    """A row per line, with the ``path`` of its file and what :func:`read_errors` goes by.
 
-def tolerant_reader(spark: SparkSession, file_format: str) -> DataFrameReader:
-    """A reader of whole folder trees that passes over files which vanish or break off."""
-    return spark.read.format(file_format).options(
-        recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True, lineSep="\n"
+    A plain file is read in splits, so a huge one is shared by many tasks. A compressed file streams
+    through a single task. Like any file scan, this one holds the names of the files that it reads.
+    """
+    spark = parts.sparkSession
+    uncompressed = F.when(paths.is_rolled("path"), _ROLLED).otherwise(_PLAIN)
+    way = F.coalesce(codecs.ending_of("path"), uncompressed)
+    is_hidden = paths.file_name("path").rlike(r"^[._]|\._COPYING_\z")
+    listed = parts.where("length > 0").select(way, is_hidden, "path").distinct().collect()
+    rows = [spark.createDataFrame([], _READ_ROWS).limit(0)]
+    for (way, hidden), files in groupby(sorted(listed), lambda file: file[:2]):
+        rows.append(_read(spark, way, hidden, [file.path for file in files]))
+    return union_all(rows)
+
+
+def _read(spark: SparkSession, way: str, hidden: bool, files: list[str]) -> DataFrame:
+    reader = spark.read.format("binaryFile" if way == _ROLLED else "text").options(
+        ignoreCorruptFiles=True, ignoreMissingFiles=True, lineSep="\n", __globPaths__=False
+    )
+    ending = "" if way in (_PLAIN, _ROLLED) else way
+    if ending:
+        reader = reader.options(**codecs.leave_packed(spark, ending))
+    names, path = files, paths.path_of_uri("_metadata.file_path")
+    if hidden:
+        names, path = _under_visible_names(spark, reader, files, ending)
+    try:
+        scan = reader.load(names)
+    except AnalysisException:
+        # A scan refuses to start if a file has vanished since it was listed.
+        remaining = [file for file in files if storage.exists(spark, file)]
+        if remaining == files:
+            raise
+        return _read(spark, way, hidden, remaining)
+    if way == _ROLLED:
+        return codecs.unpack(scan.select(path.alias("path"), "content"), "path")
+    if ending:
+        piece = F.col("value").cast("binary")
+        return codecs.unpack_pieces(scan.select(path.alias("path"), "_metadata.file_size", piece))
+    # A line's number joins its split's offset, in kilobytes, with its place in its task. That
+    # orders the lines of a file, with gaps, without anyone counting them from the start.
+    split = F.shiftright("_metadata.file_block_start", 10)
+    place = F.pmod(F.monotonically_increasing_id(), F.lit(1 << 28))
+    return scan.select(
+        path.alias("path"),
+        (F.shiftleft(split, 28) + place).alias("line_no"),
+        F.try_validate_utf8("value").alias("line"),
+        (F.octet_length("value") + 1).alias("bytes_read"),
     )
 
 
-@dataclass(frozen=True)
-class PartReader:
-    """Reads each file in the way that suits it.
+def _under_visible_names(
+    spark: SparkSession, reader: DataFrameReader, files: Sequence[str], ending: str
+) -> tuple[list[str], Column]:
+    """Links to files whose names Spark's scans pass over, and the true path of a scanned row.
 
-    A plain file is read in splits, so a huge one is shared by many tasks. A compressed file, or a
-    part of a rolling log, is unpacked by a single task. Above ``stream_above_bytes`` that task
-    streams it through PyArrow's file systems instead of holding it, and deals out its lines.
+    The links are a mount table that exists only in the options of ``reader``.
     """
-
-    spark: SparkSession
-    stream_above_bytes: int
-
-    def read(self, parts: DataFrame) -> DataFrame:
-        """A row per line, with the ``uri`` of its file and what :func:`read_errors` goes by."""
-        way = self._way_to_read(F.col("uri"), F.col("length"))
-        readers = {"text": self._in_splits, "binaryFile": self._whole, "stream": self._streamed}
-        rows = [self.spark.createDataFrame([], _READ_ROWS).limit(0)]
-        for name, count in parts.groupBy(way).count().collect():
-            rows.append(readers[name](parts.where(way == name), count))
-        return union_all(rows)
-
-    def _way_to_read(self, uri: Column, length: Column) -> Column:
-        splittable = ~(codecs.is_compressed(uri) | paths.is_rolled(uri))
-        huge = length > self.stream_above_bytes
-        return F.when(splittable, "text").when(huge, "stream").otherwise("binaryFile")
-
-    def _in_splits(self, parts: DataFrame, count: int) -> DataFrame:
-        # A line's number joins its split's offset, in kilobytes, with its place in its task. That
-        # orders the lines of a file, with gaps, without anyone counting them from the start.
-        split = F.shiftright("_metadata.file_block_start", 10)
-        place = F.pmod(F.monotonically_increasing_id(), F.lit(1 << 28))
-        return self._scan(
-            "text",
-            parts,
-            count,
-            (F.shiftleft(split, 28) + place).alias("line_no"),
-            F.try_validate_utf8("value").alias("line"),
-            (F.octet_length("value") + 1).alias("bytes_read"),
-        )
-
-    def _whole(self, parts: DataFrame, count: int) -> DataFrame:
-        return codecs.unpack(self._scan("binaryFile", parts, count, F.col("content")), "uri")
-
-    def _streamed(self, parts: DataFrame, count: int) -> DataFrame:
-        files = parts.repartition(count).withColumn("content", F.lit(None).cast("binary"))
-        return codecs.unpack(files, "uri").repartition("uri", "line_no")
-
-    def _scan(self, file_format: str, parts: DataFrame, count: int, *columns: Column) -> DataFrame:
-        """``columns`` of the wanted ``parts``. Conditions on metadata spare opening other files."""
-        folders, first, last = parts.agg(
-            F.collect_set("listed_under"), F.min("modified_ms"), F.max("modified_ms")
-        ).first()
-        uri = F.col("_metadata.file_path")
-        if count <= MAX_NAMED_FILES:
-            wanted = uri.isin([part.uri for part in parts.select("uri").collect()])
-        else:
-            wanted = F.unix_millis("_metadata.file_modification_time").between(first, last)
-            wanted &= self._way_to_read(uri, F.col("_metadata.file_size")) == file_format
-        rows = tolerant_reader(self.spark, file_format).load(folders).where(wanted)
-        return thin_out(rows.select(uri.alias("uri"), *columns), parts, count, "uri")
+    table, links = f"logs{uuid.uuid4().hex}", []
+    reader.option("fs.viewfs.impl.disable.cache", True)
+    for file in files:
+        link = f"/{file.encode().hex()}{ending}"
+        reader.option(f"fs.viewfs.mounttable.{table}.link.{link}", storage.as_uri(spark, file))
+        links.append(f"viewfs://{table}{link}")
+    encoded = F.substring_index(paths.file_name("_metadata.file_path"), ".", 1)
+    return links, F.unhex(encoded).cast("string")
 
 
 def placed_in_logs(rows: DataFrame) -> DataFrame:
     """Give each line of a file the ``file_path`` of its log, and its ``line_no`` in that log."""
-    uri = F.when(F.isnotnull("line"), F.col("uri"))
-    line_no = F.shiftleft(or_else(paths.part_number(uri), 0), 32) + F.col("line_no")
-    return rows.withColumns({"file_path": paths.log_path(uri), "line_no": line_no})
+    path = F.when(F.isnotnull("line"), F.col("path"))
+    line_no = F.shiftleft(or_else(paths.part_number(path), 0), 32) + F.col("line_no")
+    return rows.withColumns({"file_path": paths.log_path(path), "line_no": line_no})
 
 
 def read_errors(parts: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``io_error`` of each log, null if ``rows`` show that all its parts were read whole.
+    """The ``io_error`` of each log of which ``rows`` do not show that all parts were read whole.
 
-    A file that was read in splits is whole if its lines add up to its listed length, and an
-    unpacked one if it gave its closing row.
+    A file is whole if the bytes read add up to its listed length and its codec found no damage. A
+    scan does not tell why it gave up on a file, so storage is asked about each of those again.
     """
-    evidence = rows.groupBy("uri").agg(
-        F.sum("bytes_read").alias("bytes_read"), F.bool_or(F.isnull("line_no")).alias("closed")
-    )
-    reported = rows.where("io_error IS NOT NULL").select("uri", "io_error")
-    finished = F.col("closed") | (F.col("bytes_read") + _BYTE_ORDER_MARK_BYTES >= F.col("length"))
-    return (
-        parts.join(evidence, "uri", "left")
-        .join(reported, "uri", "left")
-        .groupBy("file_path")
-        .agg(F.max(F.when(finished, F.col("io_error")).otherwise(_UNFINISHED)).alias("io_error"))
+    evidence = rows.groupBy("path").agg(F.sum("bytes_read").alias("bytes_read"))
+    damage = rows.where("io_error IS NOT NULL").select("path", "io_error")
+    cut_short = or_else(F.col("bytes_read") + _BYTE_ORDER_MARK_BYTES < F.col("length"), True)
+    suspects = materialize(
+        parts.where("length > 0")
+        .join(evidence, "path", "left")
+        .join(damage, "path", "left")
+        .where(cut_short | F.isnotnull("io_error")),
+        "suspects",
     )
+
+    def failures() -> Iterator[tuple[str, str]]:
+        for part in suspects.where(cut_short).toLocalIterator():
+            offset = part.bytes_read or 0
+            yield part.file_path, storage.read_failure(spark, part.path, offset, part.length)
+
+    spark = parts.sparkSession
+    unread = materialize_rows(spark, failures(), "file_path string, io_error string", "failures")
+    errors = union_all([unread, suspects.where(~cut_short)])
+    return errors.groupBy("file_path").agg(F.max("io_error").alias("io_error"))

@@ -1,6 +1,6 @@
 """Reading event logs straight from the folders to which the clusters write them."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from afterglow import storage
 from afterglow.functions import paths
-from afterglow.functions.dates import timestamp_of_millis
-from afterglow.functions.numbers import GIGABYTE
+from afterglow.functions.dates import millis_of_day, timestamp_of_millis
+from afterglow.functions.redaction import DEFAULT_POLICY, ConfigPolicy
 from afterglow.operators.joins import union_all
-from afterglow.scratch import materialize, materialized
+from afterglow.scratch import materialize, materialize_rows
 from afterglow.sources import listing
 from afterglow.sources.event_fields import EventFields
 from afterglow.sources.events import is_kind, may_be_kind, parse_lines
-from afterglow.sources.files import PartReader, placed_in_logs, read_errors, tolerant_reader
+from afterglow.sources.files import placed_in_logs, read_errors, read_parts
 from afterglow.sources.listing import FINISHED_LOGS, FileRules
-from afterglow.sources.logs import ParsedLogs, single_day
+from afterglow.sources.logs import ParsedLogs, single_day, stored_events
 from afterglow.sources.tables import Scope
 from afterglow.tables import LOG_CLUSTERS, LOG_LINES
 
@@ -45,15 +45,15 @@ class LogFolders:
 
     ``scan_mode`` tells which logs belong to a day: those in its dated folder if there are any, else
     those that last changed on it ('date_subdir'); always the latter ('mtime'); or those named after
-    a time on it ('filename'). Like every Spark file source, this one does not see empty files or
-    names that begin with ``.`` or ``_``.
+    a time on it ('filename'). Empty and hidden files are logs like any other.
+
+    A folder is walked once, and only entries that may belong to the day are kept, in a table.
     """
 
     spark: SparkSession
     clusters: Sequence[Cluster]
     rules: FileRules = FINISHED_LOGS
     scan_mode: str = "date_subdir"
-    stream_above_bytes: int = GIGABYTE
 
     def __post_init__(self):
         if self.scan_mode not in SCAN_MODES:
@@ -66,17 +66,18 @@ class LogFolders:
         return union_all(self._pick(cluster, single_day(scope)) for cluster in chosen)
 
     def lines(self, files: DataFrame) -> DataFrame:
-        rows = self._read(_parts_of(files)).where("line IS NOT NULL")
+        rows = read_parts(_parts_of(files)).where("line IS NOT NULL")
         return placed_in_logs(rows).select(LOG_LINES.columns)
 
     @contextmanager
-    def parse(self, files: DataFrame, fields: EventFields) -> Iterator[ParsedLogs]:
+    def parse(
+        self, files: DataFrame, fields: EventFields, policy: ConfigPolicy = DEFAULT_POLICY
+    ) -> Iterator[ParsedLogs]:
         # Unwanted lines lose their text but keep their row, as evidence of how much was read.
         parts = _parts_of(files)
-        rows = self._read(parts).withColumn("line", F.when(may_be_kind(fields), F.col("line")))
-        parsed = parse_lines(placed_in_logs(rows), fields).drop("line")
-        with materialized(parsed, "events") as read:
-            events = read.where(is_kind(*fields)).drop("uri", "io_error", "bytes_read")
+        rows = read_parts(parts).withColumn("line", F.when(may_be_kind(fields), F.col("line")))
+        with stored_events(parse_lines(placed_in_logs(rows), fields), fields, policy) as read:
+            events = read.where(is_kind(*fields)).drop("path", "io_error", "bytes_read")
             yield ParsedLogs(files.join(read_errors(parts, read), "file_path", "left"), events)
 
     def _pick(self, cluster: Cluster, day: str) -> DataFrame:
@@ -88,47 +89,36 @@ class LogFolders:
             layout = self.spark.createDataFrame([row], LOG_CLUSTERS.ddl)
             folder = listing.dated_folders(layout, [day]).collect()[0].folder
             if storage.is_folder(self.spark, folder):
-                directly_inside = paths.parent_folder("file_path") == folder
-                logs = self._list(name, folder).where(accepted & directly_inside)
+                logs = self._list(name, folder, paths.is_rolling_folder).where(accepted)
                 if not logs.isEmpty():
                     return logs.withColumn("dt", F.lit(day))
-        logs = self._list(name, root).where(accepted)
         if self.scan_mode == "filename":
-            return listing.by_name_time(logs, day, self.rules)
+            return listing.by_name_time(self._list(name, root).where(accepted), day, self.rules)
+        logs = self._list(name, root, modified=millis_of_day(day)).where(accepted)
         return Scope(dt=day).apply(listing.by_modification_day(logs, self.rules))
 
-    def _list(self, cluster_name: str, folder: str) -> DataFrame:
-        """The logs below ``folder`` as they are now, each with the files that are its ``parts``."""
-        # No content is read, so a task can take many more files than the scan would give it.
-        cores = self.spark.sparkContext.defaultParallelism
-        files = tolerant_reader(self.spark, "binaryFile").load(folder)
-        parts = files.select(
-            F.col("_metadata.file_path").alias("uri"),
-            "length",
-            F.unix_millis("modificationTime").alias("modified_ms"),
-        ).coalesce(cores)
-        logs = parts.groupBy(paths.log_path("uri").alias("file_path")).agg(
-            timestamp_of_millis(F.max("modified_ms")).alias("modification_time"),
-            F.collect_list(F.struct(*parts.columns)).alias("parts"),
-            F.bool_or(paths.is_rolled("uri")).alias("rolls"),
+    def _list(
+        self,
+        cluster_name: str,
+        root: str,
+        enter: Callable[[str], bool] = lambda folder: True,
+        modified: range | None = None,
+    ) -> DataFrame:
+        """The logs below ``root`` as they are now, each with the files that are its ``parts``."""
+
+        def wanted(folder: str, millis: int) -> bool:
+            return modified is None or millis in modified or paths.is_rolling_folder(folder)
+
+        entries = storage.walk(self.spark, root, enter, wanted)
+        columns = "path string, length bigint, modified_ms bigint"
+        files = materialize_rows(self.spark, entries, columns, "files").withColumns(
+            {
+                "cluster_name": F.lit(cluster_name),
+                "modification_time": timestamp_of_millis("modified_ms"),
+            }
         )
-        origin = {"cluster_name": F.lit(cluster_name), "listed_under": F.lit(folder)}
-        logs = materialize(logs.withColumns(origin), "listing")
-        if self.rules.skip_inprogress and not logs.where("rolls").isEmpty():
-            is_running = paths.file_name("file_path") == F.col("name")
-            return logs.join(self._still_rolling(folder), is_running, "left_anti")
-        return logs
-
-    def _still_rolling(self, folder: str) -> DataFrame:
-        """The ``name`` of each rolling log with a marker. It is empty, so no scan gives it."""
-        reader = tolerant_reader(self.spark, "binaryFile")
-        uris = reader.load(folder, pathGlobFilter=paths.RUNNING_MARKER_GLOB).inputFiles()
-        markers = self.spark.createDataFrame(uris, "string")
-        return markers.select(paths.file_name(paths.parent_folder("value")).alias("name"))
-
-    def _read(self, parts: DataFrame) -> DataFrame:
-        return PartReader(self.spark, self.stream_above_bytes).read(parts)
+        return materialize(listing.as_logs(files, self.rules), "listing")
 
 
 def _parts_of(files: DataFrame) -> DataFrame:
-    return files.select("file_path", "listed_under", F.inline("parts"))
+    return files.select("file_path", F.inline("parts"))

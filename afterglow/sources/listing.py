@@ -48,6 +48,22 @@ YARN_LOGS = FileRules(
 )
 
 
+def as_logs(files: DataFrame, rules: FileRules, *aggregates: Column) -> DataFrame:
+    """The listing of the logs that ``files`` make up, with their ``parts`` and any ``aggregates``.
+
+    A file, and a part, has a ``path`` and a ``length``. A rolling log changed when any of its files
+    did, and is ``in_progress`` if any is.
+    """
+    part = F.when(paths.is_part("path"), F.struct("path", "length"))
+    logs = files.groupBy("cluster_name", paths.log_path("path").alias("file_path")).agg(
+        F.max("modification_time").alias("modification_time"),
+        F.bool_or(paths.in_progress("path")).alias("in_progress"),
+        F.collect_list(part).alias("parts"),
+        *aggregates,
+    )
+    return logs.where("NOT in_progress") if rules.skip_inprogress else logs
+
+
 def by_modification_day(listing: DataFrame, rules: FileRules = FINISHED_LOGS) -> DataFrame:
     """The accepted files, each with the UTC day of its last change as ``dt``."""
     return listing.where(rules.accepts("file_path")).withColumn("dt", day_of("modification_time"))

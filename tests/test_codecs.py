@@ -76,6 +76,12 @@ def test_a_codec_that_cannot_be_read_is_not_taken_for_plain_text(pack):
         unpacked("log.lzf", pack("lzf", PLAIN))
 
 
+def test_a_block_is_measured_against_the_bytes_that_are_there():
+    for sizes in (b"\xff" * 8, b"\x01\x00\x00\x00" + b"\xff" * 4):
+        with pytest.raises(codecs.DAMAGE):
+            unpacked("log.lz4", codecs.LZ4_MAGIC + b"\x20" + sizes + bytes(9))
+
+
 def test_lines_are_whole_across_chunks(spark):
     long_line = "é" * codecs.CHUNK_BYTES
     row = {"file_path": "log", "content": f"a\n{long_line}\n\nlast".encode()}

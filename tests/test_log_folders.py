@@ -2,16 +2,20 @@
 
 import gzip
 import os
+import uuid
 from datetime import UTC, datetime
 from pathlib import Path
+from random import Random
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
+from afterglow.plans.daily_load import load
 from afterglow.sources.event_fields import JOB_START, fields_of
 from afterglow.sources.folders import Cluster, LogFolders
 from afterglow.sources.listing import FileRules
 from afterglow.sources.tables import Scope
-from tests.support.events import as_file, job_start
+from tests.support.events import app_start, as_file, job_start
 from tests.support.session import settings
 from tests.support.tables import DAY, values
 
@@ -101,9 +105,7 @@ def test_a_file_read_in_many_splits_keeps_its_order(spark, root):
         assert values(outcomes, "io_error") == [None]
 
 
-@pytest.mark.parametrize("named_files", [0, 500], ids=["many files", "few files"])
-def test_unreadable_files_fail_alone(spark, root, monkeypatch, named_files):
-    monkeypatch.setattr("afterglow.sources.files.MAX_NAMED_FILES", named_files)
+def test_unreadable_files_fail_alone(spark, root):
     # These files are damaged on purpose.
     put(root / "odd 100%+é", b"\xef\xbb\xbfa\r\n\xff\nb")
     put(root / "whole.gz", gzip.compress(b"a\nb\n"))
@@ -118,13 +120,52 @@ def test_unreadable_files_fail_alone(spark, root, monkeypatch, named_files):
         (root / name).unlink()
     failed = dict.fromkeys(["cut.gz", "vanishes", "vanishes.gz", "shrinks"])
     assert read(logs, files) == {"odd 100%+é": ["a\r", "b"], "whole.gz": ["a", "b"], **failed}
+    with logs.parse(files, fields_of([JOB_START])) as (outcomes, _):
+        errors = {relative(log.file_path): log.io_error for log in outcomes.collect()}
+    assert "FileNotFoundException" in errors["vanishes"] and "EOFError" in errors["cut.gz"]
+    assert errors["shrinks"] == "the file was listed with 45 bytes but now has 5"
+
+
+def test_compressed_files_of_any_size_stream_through_any_hadoop_file_system(spark, root):
+    random, table = Random(1), uuid.uuid4().hex
+    lines = [random.randbytes(500).hex() for _ in range(3000)]
+    put(root / "small.gz", gzip.compress(b"a\nb\n"))
+    put(root / "large.gz", gzip.compress(as_file(lines)))
+    put(root / "_hidden.gz", gzip.compress(b"c"))
+    put(root / "cut.gz", gzip.compress(as_file(lines))[:-2])
+    mounts = spark._jsc.hadoopConfiguration()
+    mounts.set(f"fs.viewfs.mounttable.t{table}.link./mount", root.parent.as_uri())
+    logs = LogFolders(spark, [Cluster("main", f"viewfs://t{table}/mount/{root.name}")])
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = read(logs)
+    assert found == {"small.gz": ["a", "b"], "large.gz": lines, "_hidden.gz": ["c"], "cut.gz": None}
+
+
+def test_a_file_system_that_is_not_set_up_is_an_error_and_not_damage(spark):
+    with pytest.raises(Py4JJavaError, match="No FileSystem"):
+        LogFolders(spark, [Cluster("main", "unheard://of/logs")]).pick(THE_DAY)
+
+
+@pytest.mark.parametrize("others", [0, 520])
+def test_a_touched_file_is_read_among_any_number_of_others(spark, root, monkeypatch, others):
+    monkeypatch.setattr("afterglow.scratch.PAGE_ROWS", 200)
+    for name in ("touched", *map(str, range(others))):
+        put(root / name)
+    logs = LogFolders(spark, [Cluster("main", str(root))])
+    files = logs.pick(THE_DAY)
+    put(root / "touched", modified="2026-03-20T00:00")
+    with logs.parse(files, fields_of([JOB_START])) as (outcomes, _):
+        assert values(outcomes, "io_error") == [None] * (others + 1)
 
 
-def test_a_compressed_file_too_large_to_hold_is_streamed(spark, root):
-    put(root / "large.gz", gzip.compress(b"a\nb\n"))
-    put(root / "cut.gz", gzip.compress(b"a\nb\n")[:-2])
-    logs = LogFolders(spark, [Cluster("main", str(root))], stream_above_bytes=10)
-    assert read(logs) == {"large.gz": ["a", "b"], "cut.gz": None}
+def test_empty_and_hidden_files_are_logs_with_ledger_rows(spark, root, warehouse):
+    put(root / "empty", b"")
+    put(root / ".dotted 100%", as_file([app_start("dotted")]))
+    put(root / "_folder/_underlined", as_file([app_start("underlined")]))
+    put(root / "_folder/[glob]*", as_file([app_start("bracketed")]))
+    run = load(LogFolders(spark, [Cluster("main", str(root))]), warehouse, THE_DAY)
+    apps = ["bracketed", "dotted", "underlined", "unknown"]
+    assert values(run.entries, "app_id", "status") == [(app, "SUCCESS") for app in apps]
 
 
 def test_the_parts_of_a_rolling_log_are_one_log(spark, root):
