@@ -10,6 +10,7 @@ from afterglow.functions.dates import checked_day, today, yesterday
 from afterglow.plans.daily_load import LoadFailed
 from afterglow.plans.quality import QualityFailure
 from afterglow.settings import read_settings
+from afterglow.storage import LockTimeout
 from afterglow.streaming.running import CATCH_UP
 
 SUCCEEDED, DATA_FAILED, REFUSED = 0, 1, 2
@@ -23,7 +24,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return SUCCEEDED
     try:
         args.run(Installation(read_settings(args.settings), f"afterglow {args.command}"), args)
-    except (LoadFailed, QualityFailure) as failure:
+    except (LoadFailed, LockTimeout, QualityFailure) as failure:
         print(f"failed: {failure}", file=sys.stderr)
         return DATA_FAILED
     except (ValueError, FileNotFoundError) as mistake:

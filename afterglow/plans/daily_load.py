@@ -1,27 +1,31 @@
 """The daily job: from event logs to the entity tables and the ledger."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterglow.defaults import RUN_DATE
 from afterglow.entities.applications import identify
 from afterglow.entities.extraction import Extraction
 from afterglow.functions.columns import count_status
-from afterglow.functions.dates import checked_day, days_before, yesterday
-from afterglow.operators.joins import union_all
+from afterglow.functions.dates import checked_day, yesterday
+from afterglow.operators.joins import balanced_join, union_all
 from afterglow.plans.maintenance import copy_tables, rows_before_and_after
 from afterglow.plans.quarantine import FailureLimits, set_aside
-from afterglow.scratch import materialize
+from afterglow.scratch import materialize, materialize_and_count, workspace
 from afterglow.session import for_each
 from afterglow.sources.logs import LogSource, LogTables
 from afterglow.sources.tables import EVERYTHING, Scope, Source
 from afterglow.tables import (
+    APP_KEY,
+    APP_LOGS,
     APPLICATIONS,
     CONFIGS,
     DAY_KEY,
     EXECUTORS,
+    FILE_KEY,
     HISTORY_TABLES,
     JOBS,
     LEDGER,
@@ -76,42 +80,27 @@ DEFAULT_OPTIONS = LoadOptions()
 
 @dataclass(frozen=True)
 class LoadRun:
-    """A load's files, the ledger entries of those it read, with ``app_id``, and what it wrote."""
+    """A finished load. It holds a few numbers per cluster and day, and no working copy."""
 
-    picked: DataFrame
-    entries: DataFrame
-    written: dict[Table, DataFrame]
-    limits: FailureLimits
+    warehouse: Warehouse
+    process_time: Column
+    summary: DataFrame
 
     def statistics(self) -> DataFrame:
         """Per cluster and day: files read by outcome, whether too many failed, and rows by table.
 
         Failures are weighed against all picked files, so retrying a day's few does not fail it.
         """
-        counted = {_ROW_COUNT_COLUMNS[table]: rows for table, rows in self.written.items()}
-        tallied = {**counted, "picked_files": self.picked}
-        marked = (rows.select(*DAY_KEY, F.lit(True).alias(name)) for name, rows in tallied.items())
-        return (
-            union_all([self.entries.select(*DAY_KEY, "status"), *marked])
-            .groupBy(*DAY_KEY)
-            .agg(
-                F.count("status").alias("total_files"),
-                count_status("SUCCESS").alias("success_files"),
-                count_status("FAILED").alias("failed_files"),
-                *(F.count(name).alias(name) for name in tallied),
-            )
-            .where("total_files > 0")
-            .select(
-                "cluster_name",
-                "dt",
-                "total_files",
-                "success_files",
-                "failed_files",
-                (100 * F.col("success_files") / F.col("total_files")).alias("success_pct"),
-                self.limits.rate_exceeded("failed_files", "picked_files").alias("run_failed"),
-                *counted,
-            )
-        )
+        return self.summary
+
+    @property
+    def entries(self) -> DataFrame:
+        """The rows that this load added to the ledger, with the ``app_id`` of the loaded logs."""
+        days = rows_per_day(self.summary)
+        recorded = self.warehouse.read_days(LEDGER, days)
+        added = recorded.where(F.col("process_time") == self.process_time)
+        loaded = self.warehouse.read_days(APP_LOGS, days).withColumn("status", F.lit("SUCCESS"))
+        return added.join(loaded, [*FILE_KEY, "status"], "left").drop("process_time", "create_time")
 
     def raise_if_failed(self) -> None:
         worst = self.statistics().where("run_failed").orderBy("success_pct").first()
@@ -129,7 +118,8 @@ def load(
     options: LoadOptions = DEFAULT_OPTIONS,
 ) -> LoadRun:
     """Load the logs in ``scope``, of however many days and clusters."""
-    return load_files(logs, logs.pick(scope), warehouse, options)
+    with workspace(warehouse.spark):
+        return load_files(logs, logs.pick(scope), warehouse, options)
 
 
 def load_day(
@@ -161,42 +151,110 @@ def redo_day(
     The logs are listed first, so that a wrong folder or expired logs stop the job while the day is
     still there. The ledger goes before the tables, so that it never vouches for rows that are gone.
     """
-    files = logs.pick(Scope(dt=checked_day(day)))
-    if not even_without_logs and files.isEmpty():
-        raise LoadFailed(f"there are no logs of {day}, so the day was left as it is")
-    warehouse.drop_day(LEDGER, day)
-    others = (table for table in WAREHOUSE_TABLES if table != LEDGER)
-    for_each(warehouse.spark, others, lambda table: warehouse.drop_day(table, day))
-    return load_files(logs, files, warehouse, options)
+    with workspace(warehouse.spark):
+        files = logs.pick(Scope(dt=checked_day(day)))
+        if not even_without_logs and files.isEmpty():
+            raise LoadFailed(f"there are no logs of {day}, so the day was left as it is")
+        warehouse.drop_day(LEDGER, day)
+        others = (table for table in (*WAREHOUSE_TABLES, APP_LOGS) if table != LEDGER)
+        for_each(warehouse.spark, others, lambda table: warehouse.drop_day(table, day))
+        return load_files(logs, files, warehouse, options)
 
 
 def load_files(
-    logs: LogSource, picked: DataFrame, warehouse: Warehouse, options: LoadOptions
+    logs: LogSource,
+    picked: DataFrame,
+    warehouse: Warehouse,
+    options: LoadOptions,
+    one_of_many: bool = False,
 ) -> LoadRun:
     """Load picked logs, reading and parsing them once for all tables.
 
     Tables are merged by key and the ledger is written last. A load that stops at any point can
-    therefore simply be run again, and a repeated load adds no rows.
+    therefore simply be run again, and a repeated load adds no rows. The tables end up the same in
+    whatever order and portions logs are loaded. A load that is ``one_of_many`` for its day adds
+    files instead of rewriting the day, unless keys recur.
     """
     files, extraction = picked, options.extraction
+    fields, policy = extraction.fields(extraction.tables), extraction.config_policy
+    merge = warehouse.add if one_of_many else warehouse.upsert
+
+    def write(events: DataFrame, outcomes: DataFrame) -> dict[Table, DataFrame]:
+        def rows(table: Table) -> DataFrame:
+            if table == APP_LOGS:
+                return outcomes.where("io_error IS NULL").select("file_path", *APP_KEY)
+            return extraction.rows(table, events, outcomes)
+
+        tables = (*extraction.tables, APP_LOGS)
+        return for_each(warehouse.spark, tables, lambda table: merge(table, rows(table)))
+
     if options.resume and warehouse.has(LEDGER):
         recorded = warehouse.read_days(LEDGER, rows_per_day(picked))
         files = materialize(ledger.pending(picked, recorded), "pending")
-    with logs.parse(files, extraction.fields(extraction.tables)) as (read_files, events):
+    is_first_load = not warehouse.has(APP_LOGS)
+    with logs.parse(files, fields, policy) as (read_files, events):
         outcomes = materialize(identify(read_files, events), "outcomes")
         unreadable = outcomes.where("io_error IS NOT NULL")
         if options.on_file_error == "fail" and (example := unreadable.first()):
             raise LoadFailed(f"{example.file_path} could not be read: {example.io_error}")
-        written = for_each(
-            warehouse.spark,
-            extraction.tables,
-            lambda table: warehouse.upsert(table, extraction.rows(table, events, outcomes)),
-        )
+        written = write(events, outcomes)
+    if not is_first_load and (later := _later_attempts(logs, outcomes, warehouse)):
+        with logs.parse(later, fields, policy) as (read_files, events):
+            write(events, materialize(identify(read_files, events), "outcomes"))
     if options.on_file_error == "quarantine":
         set_aside(unreadable, logs.lines(unreadable), warehouse)
-    entries = ledger.entries(outcomes)
+
+    process_time = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    entries = ledger.entries(outcomes).withColumn("process_time", process_time)
     warehouse.append(LEDGER, entries)
-    return LoadRun(picked, entries.drop("process_time"), written, options.limits)
+    summary = _summarize(picked, entries, written, options.limits)
+    return LoadRun(warehouse, process_time, warehouse.spark.createDataFrame(summary.toArrow()))
+
+
+def _later_attempts(logs: LogSource, loaded: DataFrame, warehouse: Warehouse) -> DataFrame | None:
+    """The logs of earlier loads that outrank one just ``loaded``, and so must be written again."""
+    earliest = loaded.groupBy(*APP_KEY).agg(F.min("file_path").alias("earliest"))
+    known = warehouse.read_days(APP_LOGS, rows_per_day(loaded))
+    outranking = (
+        balanced_join(known, earliest, APP_KEY)
+        .where("file_path > earliest")
+        .join(loaded, list(FILE_KEY), "left_anti")
+    )
+    outranking, count = materialize_and_count(outranking.select(*FILE_KEY), "outranking")
+    if not count:
+        return None
+    days = outranking.select(*DAY_KEY).distinct().collect()
+    listed = union_all(logs.pick(Scope(dt=day, cluster=cluster)) for day, cluster in days)
+    return materialize(listed.join(outranking, list(FILE_KEY), "left_semi"), "later")
+
+
+def _summarize(
+    picked: DataFrame, entries: DataFrame, written: Mapping[Table, DataFrame], limits: FailureLimits
+) -> DataFrame:
+    counted = {_ROW_COUNT_COLUMNS[table]: written[table] for table in written if table != APP_LOGS}
+    tallied = {**counted, "picked_files": picked}
+    marked = (rows.select(*DAY_KEY, F.lit(True).alias(name)) for name, rows in tallied.items())
+    return (
+        union_all([entries.select(*DAY_KEY, "status"), *marked])
+        .groupBy(*DAY_KEY)
+        .agg(
+            F.count("status").alias("total_files"),
+            count_status("SUCCESS").alias("success_files"),
+            count_status("FAILED").alias("failed_files"),
+            *(F.count(name).alias(name) for name in tallied),
+        )
+        .where("total_files > 0")
+        .select(
+            "cluster_name",
+            "dt",
+            "total_files",
+            "success_files",
+            "failed_files",
+            (100 * F.col("success_files") / F.col("total_files")).alias("success_pct"),
+            limits.rate_exceeded("failed_files", "picked_files").alias("run_failed"),
+            *counted,
+        )
+    )
 
 
 def daily_log_load(
@@ -238,10 +296,8 @@ def resume_daily_load(
     )
 
 
-def rerun_day(
-    spark: SparkSession, source: Source, *, target_date: str = days_before(RUN_DATE, 2)
-) -> DataFrame:
-    """Rehearse redoing one day on a copy of the history, and show each partition's row counts."""
+def rerun_day(spark: SparkSession, source: Source, *, target_date: str | None = None) -> DataFrame:
+    """Rehearse redoing a day, by default yesterday, on a copy, and count each partition's rows."""
     copy = copy_tables(source, Warehouse.temporary(spark), HISTORY_TABLES)
-    redo_day(LogTables(spark, source), copy, target_date, even_without_logs=True)
-    return rows_before_and_after(source, copy, HISTORY_TABLES).drop("file_count")
+    redo_day(LogTables(spark, source), copy, target_date or yesterday(), even_without_logs=True)
+    return rows_before_and_after(source, copy, HISTORY_TABLES)

@@ -1,5 +1,6 @@
 """Setting up a warehouse, and repairing it after double loads."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from afterglow.operators.joins import union_all
 from afterglow.operators.latest import latest_per_key
+from afterglow.scratch import materialize_rows
 from afterglow.session import for_each
 from afterglow.sources.tables import EVERYTHING, Scope, Source, has_table, read_table
 from afterglow.tables import APPLICATIONS, ENTITY_TABLES, HISTORY_TABLES, WAREHOUSE_TABLES, Table
@@ -34,38 +36,38 @@ def copy_tables(source: Source, warehouse: Warehouse, tables: Iterable[Table]) -
 
 def compact(
     source: Source, warehouse: Warehouse, tables: Iterable[Table], scope: Scope = EVERYTHING
-) -> None:
+) -> list[tuple[Table, str, int, int]]:
     """Rewrite the days in ``scope`` with the newest row of each key, in few and large files.
 
-    To do so in place, pass the warehouse as its own ``source``.
+    To do so in place, pass the warehouse as its own ``source``. Returns for each table and day its
+    rows before and after, which are counted from the keys alone.
     """
     if scope.cluster is not None:
         raise ValueError("a day is rewritten as a whole, for all of its clusters")
+    partitions = []
 
-    def rewrite(table: Table) -> None:
+    def newest(table: Table) -> tuple[DataFrame, dict[str, int]]:
         stored = read_table(warehouse.spark, source, table, scope)
-        warehouse.replace_days(table, latest_per_key(stored, table.key))
+        copies = stored.groupBy(*table.key).count()
+        days = copies.groupBy("dt").agg(F.sum("count"), F.count("*")).collect()
+        partitions.extend([(table, *day) for day in days])
+        return latest_per_key(stored, table.key), {day: after for day, _, after in days}
 
-    for_each(warehouse.spark, tables, rewrite)
+    for_each(warehouse.spark, tables, lambda t: warehouse.rewrite_days(t, lambda: newest(t)))
+    return partitions
 
 
 def rows_before_and_after(before: Source, after: Warehouse, tables: Sequence[Table]) -> DataFrame:
-    """Per table and day, its rows in ``before``, and its rows and data files in ``after``."""
-    parts = []
-    for table in tables:
-        partition = (F.lit(table.name).alias("table_name"), "dt")
-        written = after.spark.table(after.name_of(table))
-        parts.append(read_table(after.spark, before, table).select(*partition))
-        parts.append(written.select(*partition, "_metadata.file_name"))
-    return (
-        union_all(parts)
-        .groupBy("table_name", "dt")
-        .agg(
-            F.count_if(F.isnull("file_name")).alias("rows_before"),
-            F.count("file_name").alias("rows_after"),
-            F.count_distinct("file_name").cast("int").alias("file_count"),
+    """Per table and day, its rows in ``before`` and in ``after``."""
+    sides = {"rows_before": before, "rows_after": after}
+    rows = union_all(
+        read_table(after.spark, source, table).select(
+            F.lit(table.name).alias("table_name"), "dt", F.lit(True).alias(side)
         )
+        for table in tables
+        for side, source in sides.items()
     )
+    return rows.groupBy("table_name", "dt").agg(*(F.count(side).alias(side) for side in sides))
 
 
 def create_warehouse(
@@ -105,5 +107,15 @@ def compact_partitions(
 ) -> DataFrame:
     """Write compacted copies of the entity tables, and show each partition's rows and files."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    compact(source, warehouse, ENTITY_TABLES)
-    return rows_before_and_after(source, warehouse, ENTITY_TABLES)
+    partitions = compact(source, warehouse, ENTITY_TABLES)
+
+    def files_per_folder(table: Table) -> Counter:
+        return Counter(file.split("/")[-2] for file in warehouse.read(table).inputFiles())
+
+    files = for_each(spark, ENTITY_TABLES, files_per_folder)
+    rows = (
+        (table.name, day, before, after, files[table][f"dt={day}"])
+        for table, day, before, after in partitions
+    )
+    columns = "table_name string, dt string, rows_before bigint, rows_after bigint, file_count int"
+    return materialize_rows(spark, rows, columns, "partitions")

@@ -53,14 +53,16 @@ def stream_log_load(
 ) -> DataFrame:
     """Load logs into all tables as they are listed, not once a day; count them by outcome.
 
-    The collector must add a log to ``log_files`` only after its lines are in ``log_lines``.
+    The collector must add a log to ``log_files`` only after its lines are in ``log_lines``. The
+    tables end up as a daily load would leave them, in whatever order logs arrive. A batch of new
+    applications only adds files, so compact a day once it is over.
     """
     warehouse = _target(spark, warehouse, state_dir, LEDGER)
     run, logs = StreamRun(spark, state_dir, pace), LogTables(spark, source)
 
     def load_batch(files: DataFrame, batch_id: int) -> None:
         with workspace(spark):
-            load_files(logs, files, warehouse, options)
+            load_files(logs, files, warehouse, options, one_of_many=True)
 
     listed = by_modification_day(run.read(source, LOG_FILES), rules)
     run.complete(listed.writeStream.foreachBatch(load_batch))
@@ -74,8 +76,13 @@ def merge_newest(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     Neither the order of merges nor their repetition changes the outcome.
     """
     with materialized(latest_per_key(rows, table.key), "batch") as arrived:
-        stored = warehouse.read_days(table, rows_per_day(arrived))
-        warehouse.replace_days(table, latest_per_key(stored.unionByName(arrived), table.key))
+
+        def newest() -> tuple[DataFrame, dict[str, int]]:
+            stored = warehouse.read_days(table, rows_per_day(arrived))
+            merged = latest_per_key(stored.unionByName(arrived), table.key)
+            return merged, rows_per_day(merged)
+
+        warehouse.rewrite_days(table, newest)
 
 
 def stream_application_upsert(

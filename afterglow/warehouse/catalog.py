@@ -3,7 +3,8 @@
 import re
 import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from os import PathLike
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,13 +13,15 @@ from pyspark.sql.types import StructType
 
 from afterglow import scratch, storage
 from afterglow.functions.columns import or_else
-from afterglow.functions.dates import checked_day, now
-from afterglow.operators.joins import balanced_join
+from afterglow.functions.dates import as_instant, checked_day, in_utc, now
+from afterglow.operators.joins import balanced_join, narrow_to
 from afterglow.sources.tables import table_path
-from afterglow.tables import Table
+from afterglow.tables import DAY_KEY, Table
 from afterglow.warehouse.layout import arranged_in_files, rows_per_day
 from afterglow.warehouse.views import View
 
+LOCK_WAIT_SECONDS = 3600
+
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
@@ -29,7 +32,10 @@ class Warehouse:
     by every report without a catalog, and a session without a metastore finds its tables there
     again. ``table_names`` gives tables and views other names in the catalog.
 
-    Parquet tables have no transactions: two writers must not change the same day at once.
+    Parquet tables have no transactions, so writers take turns: each holds a lock on the table, in
+    the warehouse's own storage, from reading the rows that it keeps until it has written. One that
+    has waited for ``lock_wait_seconds`` gives up before it writes. Timestamps are stored as
+    instants, which Hive can read, and are given and taken as zone-less UTC.
     """
 
     def __init__(
@@ -38,11 +44,13 @@ class Warehouse:
         database: str,
         location: str | PathLike | None = None,
         table_names: Mapping[str, str] | None = None,
+        lock_wait_seconds: float = LOCK_WAIT_SECONDS,
     ):
         self.spark = spark
         self.database = database
         self.location = storage.qualified(spark, str(location)) if location else None
         self._table_names = dict(table_names or {})
+        self._lock_wait_seconds = lock_wait_seconds
         self._created: set[Table] = set()
         for name in (database, *self._table_names.values()):
             if not re.fullmatch(r"\w+", name, re.ASCII):
@@ -62,18 +70,15 @@ class Warehouse:
         if self._is_registered(table):
             return
         placed = "LOCATION :folder" if self.location else ""
+        self._create_database()
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` {placed}", {"folder": self.location}
-        )
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({table.ddl})
+            f"""CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({table.stored_ddl})
             USING parquet OPTIONS (compression 'snappy', partitionOverwriteMode 'dynamic')
             PARTITIONED BY (dt) {placed} COMMENT :comment""",
             {"folder": self._folder(table), "comment": table.comment},
         )
-        if self._has_folder(table):
-            self.spark.sql(f"ALTER TABLE {self.name_of(table)} RECOVER PARTITIONS")
         self._created.add(table)
+        self._adopt_days(table)
 
     def create_view(self, view: View) -> None:
         self.create(view.table)
@@ -85,8 +90,7 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The table as it is now, whichever session last wrote it."""
-        if not self._is_registered(table) and self._has_folder(table):
-            self.create(table)
+        self._adopt_days(table)
         self.spark.catalog.refreshTable(self.name_of(table))
         return _in_table_schema(self.spark.table(self.name_of(table)), table)
 
@@ -100,15 +104,27 @@ class Warehouse:
         return {partition.removeprefix("dt=") for (partition,) in partitions}
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self._insert(table, rows, rows_per_day(rows), overwrite=False)
+        day_rows = rows_per_day(rows)
+        with self._writing(table):
+            self._insert(table, rows, day_rows, overwrite=False)
 
     def replace_days(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the days that they fall on, and touch no other day.
 
-        ``rows`` may be read from the table itself: old files go only once the new are complete.
         They are evaluated twice, first only to count them, so costly ones should be written first.
         """
-        self._insert(table, rows, rows_per_day(rows), overwrite=True)
+        self.rewrite_days(table, lambda: (rows, rows_per_day(rows)))
+
+    def rewrite_days(
+        self, table: Table, revise: Callable[[], tuple[DataFrame, Mapping[str, int]]]
+    ) -> None:
+        """Like :meth:`replace_days` with the rows, and their number per day, from ``revise``.
+
+        That may read the table itself: no other writer comes in between, and old files go only
+        once the new are complete.
+        """
+        with self._writing(table):
+            self._insert(table, *revise(), overwrite=True)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
         """Write ``rows`` in place of all stored rows with the same key, and keep everything else.
@@ -117,15 +133,26 @@ class Warehouse:
         groups of rows. Returns a written copy of ``rows`` with their ``create_time``.
         """
         fresh = _stamped_copy(rows, table)
-        merged, day_rows = _in_table_schema(fresh, table), Counter(rows_per_day(fresh))
-        occupied = self.days(table) & set(day_rows)
-        if occupied:
-            key = key or table.key
-            replaced = fresh.select(*key).distinct()
-            kept = balanced_join(self.read_days(table, occupied), replaced, key, "left_anti")
-            merged = merged.unionByName(kept)
-            day_rows.update(rows_per_day(kept))
-        self._insert(table, merged, day_rows, overwrite=True)
+        with self._writing(table):
+            self._merge(table, fresh, rows_per_day(fresh), key or table.key)
+        return fresh
+
+    def add(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Like :meth:`upsert`, but a day none of whose keys recur just gets further files.
+
+        That suits many small writes to one day, which is then compacted once.
+        """
+        fresh = _stamped_copy(rows, table)
+        day_rows, clashing = rows_per_day(fresh), {}
+        with self._writing(table):
+            if occupied := self.days(table) & set(day_rows):
+                ids = [name for name in table.key if name not in DAY_KEY]
+                stored = narrow_to(self.read_days(table, occupied), fresh, *ids)
+                recurring = balanced_join(stored, fresh, table.key, "left_semi")
+                clashing = {day: day_rows.pop(day) for day in rows_per_day(recurring)}
+            self._merge(table, fresh.where(F.col("dt").isin(list(clashing))), clashing, table.key)
+            new = fresh.where(F.col("dt").isin(list(day_rows)))
+            self._insert(table, new, day_rows, overwrite=False)
         return fresh
 
     def replace_where(self, table: Table, rows: DataFrame, outdated: Column) -> DataFrame:
@@ -133,22 +160,67 @@ class Warehouse:
         fresh = _stamped_copy(rows, table)
         merged, day_rows = _in_table_schema(fresh, table), Counter(rows_per_day(fresh))
         touched = set(day_rows)
+        with self._writing(table):
+            if self.has(table):
+                touched.update(rows_per_day(self.read(table).where(outdated)))
+                kept = self.read_days(table, touched).where(~or_else(outdated, False))
+                merged = merged.unionByName(kept)
+                day_rows.update(rows_per_day(kept))
+            self._insert(table, merged, day_rows, overwrite=True)
+            for emptied in touched - set(day_rows):
+                self._drop(table, emptied)
+        return fresh
+
+    def drop_day(self, table: Table, day: str) -> None:
+        """Drop one partition. It is no error if the day, or the table, is not there."""
+        checked_day(day)
         if self.has(table):
-            touched.update(rows_per_day(self.read(table).where(outdated)))
-            kept = self.read_days(table, touched).where(~or_else(outdated, False))
+            with self._writing(table):
+                if day in self.days(table):
+                    self._drop(table, day)
+
+    @contextmanager
+    def _writing(self, table: Table) -> Iterator[None]:
+        if self.location is None:
+            self._create_database()
+        home = self.location or self.spark.catalog.getDatabase(self.database).locationUri
+        with storage.lock(self.spark, f"{home}/_locks/{table.name}", self._lock_wait_seconds):
+            self._adopt_days(table)
+            yield
+
+    def _create_database(self) -> None:
+        placed = "LOCATION :folder" if self.location else ""
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{self.database}` {placed}", {"folder": self.location}
+        )
+
+    def _adopt_days(self, table: Table) -> None:
+        """Register the days that sessions with another catalog have written."""
+        names = storage.names_in(self.spark, self._folder(table)) if self.location else []
+        on_storage = {name.removeprefix("dt=") for name in names if name.startswith("dt=")}
+        unknown = on_storage and on_storage - self.days(table)
+        filled = [
+            f"PARTITION (dt = '{checked_day(day)}')"
+            for day in sorted(unknown)
+            if storage.names_in(self.spark, f"{self._folder(table)}/dt={day}")
+        ]
+        if filled:
+            added = " ".join(filled)
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD IF NOT EXISTS {added}")
+
+    def _merge(
+        self, table: Table, rows: DataFrame, day_rows: Mapping[str, int], key: Sequence[str]
+    ) -> None:
+        merged, day_rows = _in_table_schema(rows, table), Counter(day_rows)
+        if occupied := self.days(table) & set(day_rows):
+            replaced = rows.select(*key).distinct()
+            kept = balanced_join(self.read_days(table, occupied), replaced, key, "left_anti")
             merged = merged.unionByName(kept)
             day_rows.update(rows_per_day(kept))
         self._insert(table, merged, day_rows, overwrite=True)
-        for emptied in touched - set(day_rows):
-            self.drop_day(table, emptied)
-        return fresh
 
-    def drop_day(self, table: Table, day: str) -> None:
-        """Drop one partition. It is no error if the day, or the table, is not there."""
-        partition = f"PARTITION (dt = '{checked_day(day)}')"
-        if not self.has(table) or day not in self.days(table):
-            return
-        name = self.name_of(table)
+    def _drop(self, table: Table, day: str) -> None:
+        name, partition = self.name_of(table), f"PARTITION (dt = '{checked_day(day)}')"
         nulls = ", ".join("NULL" for column in table.columns if column != "dt")
         # An external table would keep the rows of a dropped partition, for a later load to revive.
         self.spark.sql(f"INSERT OVERWRITE {name} {partition} SELECT {nulls} WHERE false")
@@ -162,7 +234,7 @@ class Warehouse:
             return
         if overwrite:
             self._require_dynamic_overwrite(table)
-        arranged = arranged_in_files(_in_table_schema(rows, table), table, day_rows)
+        arranged = arranged_in_files(_in_table_schema(rows, table, stored=True), table, day_rows)
         if table not in self._created:
             # Inserts go by position, and a table made by others may order its columns otherwise.
             arranged = arranged.select(*self.spark.table(self.name_of(table)).columns)
@@ -190,8 +262,11 @@ def _stamped_copy(rows: DataFrame, table: Table) -> DataFrame:
     return scratch.materialize(rows.withColumn("create_time", now()), table.name)
 
 
-def _in_table_schema(rows: DataFrame, table: Table) -> DataFrame:
-    """The table's columns, picked by name, in its order and its types."""
+def _in_table_schema(rows: DataFrame, table: Table, stored: bool = False) -> DataFrame:
+    """The table's columns, picked by name, in its order and its types or its ``stored`` ones."""
     if missing := set(table.columns) - set(rows.columns):
         raise ValueError(f"rows for {table.name} lack the columns {sorted(missing)}")
-    return rows.to(StructType.fromDDL(table.ddl))
+    other_kind, convert = ("timestamp_ntz", as_instant) if stored else ("timestamp", in_utc)
+    converted = {name: convert(name) for name, kind in rows.dtypes if kind == other_kind}
+    schema = StructType.fromDDL(table.stored_ddl if stored else table.ddl)
+    return rows.withColumns(converted).to(schema)

@@ -1,13 +1,19 @@
 """The daily job as an operator meets it: run twice, stopped half way, redone, fed bad files."""
 
 from datetime import datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from afterglow import storage
+from afterglow.entities.applications import identify
 from afterglow.functions.dates import yesterday
 from afterglow.plans.daily_load import LoadFailed, LoadOptions, load, load_day, redo_day
 from afterglow.plans.quarantine import FailureLimits
+from afterglow.session import for_each
 from afterglow.sources.logs import LogTables
+from afterglow.streaming.ingest import stream_log_load
 from afterglow.tables import (
     APPLICATIONS,
     DIAGNOSIS,
@@ -20,7 +26,7 @@ from afterglow.tables import (
     TASKS,
 )
 from afterglow.warehouse.catalog import Warehouse
-from tests.support.events import collected, small_application
+from tests.support.events import app_start, collected, environment, job_start, small_application
 from tests.support.tables import DAY, frame, values, write_tables
 
 
@@ -116,6 +122,68 @@ def test_redoing_a_day_replaces_it_and_spares_the_others(spark, logs, arrive, wa
         assert values(warehouse.read(LEDGER), "file_path") == ["/logs/a"]
 
 
+def test_clusters_loaded_side_by_side_keep_each_others_rows(spark, logs, arrive, warehouse):
+    for cluster in "ab":
+        arrive(cluster, cluster_name=cluster)
+
+    def load_apart(cluster):
+        own_catalog = Warehouse(spark, f"{warehouse.database}_{cluster}", warehouse.location)
+        load_day(logs, own_catalog, cluster, DAY)
+
+    for_each(spark, "ab", load_apart)
+    for table in (*ENTITY_TABLES, LEDGER):
+        assert values(warehouse.read(table), "cluster_name") == ["a", "b"]
+
+
+def test_a_writer_that_cannot_get_its_turn_writes_nothing(spark, warehouse):
+    impatient = Warehouse(spark, warehouse.database, warehouse.location, lock_wait_seconds=0)
+    held = storage.lock(spark, f"{warehouse.location}/_locks/{JOBS.name}", 0)
+    with held, pytest.raises(storage.LockTimeout):
+        impatient.upsert(JOBS, frame(spark, JOBS, [{"job_id": 1}]))
+    assert not warehouse.has(JOBS)
+
+
+def test_attempts_streamed_out_of_order_load_as_in_one_batch(spark, logs, tmp_path, warehouse):
+    def attempt(number, *jobs):
+        starts = (job_start(job, at=number) for job in jobs)
+        return {f"/logs/a_{number}": [*small_application("a"), app_start("a", at=number), *starts]}
+
+    def stream(arriving):
+        write_tables(logs.source, collected(arriving))
+        stream_log_load(spark, logs.source, state_dir=tmp_path / "state", warehouse=warehouse)
+        return set(tmp_path.glob("warehouse/*/*/*.parquet"))
+
+    stream(attempt(1, 1, 2) | attempt(3, 3))
+    files = stream(attempt(2, 2, 3))
+    assert files < stream({"/logs/b": small_application("b")})
+    at_once = load(logs, Warehouse.temporary(spark)).warehouse
+    for table in ENTITY_TABLES:
+        streamed = values(warehouse.read(table).drop("create_time"))
+        loaded = values(at_once.read(table).drop("create_time"))
+        assert streamed == loaded
+    jobs = warehouse.read(JOBS).where("job_id > 0")
+    assert values(jobs, "job_id", "submission_time") == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_working_copies_hold_no_secret_and_end_with_the_load(spark, logs, warehouse, monkeypatch):
+    def working_copies():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).rglob("*.parquet")) - earlier
+
+    def look_around(files, events):
+        seen.extend(str(pq.ParquetFile(file).read().to_pylist()) for file in working_copies())
+        return identify(files, events)
+
+    # The password is made up.
+    settings = environment({"spark.db.password": "hunter2", "spark.a": "plain"}, {"pin": "hunter2"})
+    write_tables(logs.source, collected({"log": [settings]}))
+    seen, earlier = [], set()
+    earlier = working_copies()
+    monkeypatch.setattr("afterglow.plans.daily_load.identify", look_around)
+    load(logs, warehouse)
+    assert "plain" in "".join(seen) and "hunter2" not in "".join(seen)
+    assert not working_copies()
+
+
 def test_invalid_requests_are_refused(logs, warehouse):
     for attempt in (
         lambda: load_day(logs, warehouse, "main", "08.03.2026"),
