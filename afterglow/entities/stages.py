@@ -7,7 +7,7 @@ from afterglow.entities.jobs import outcome
 from afterglow.entities.order import last_event, last_line
 from afterglow.functions.columns import or_else
 from afterglow.functions.numbers import elapsed, rounded_ratio, small_count
-from afterglow.operators.cumulative import exact_percentiles
+from afterglow.operators.cumulative import percentiles_of_tally
 from afterglow.operators.joins import balanced_join, union_all
 from afterglow.scratch import materialize
 from afterglow.sources.event_fields import (
@@ -102,7 +102,8 @@ def _after_previous_end(line_no: str) -> Column:
 def _task_statistics(events: DataFrame, runs: DataFrame) -> DataFrame:
     """Percentiles, skew and peak memory of the tasks that ended during each stage's last run.
 
-    Tasks that took no time, or read nothing, say nothing about the spread of that measure.
+    Tasks that took no time, or read nothing, say nothing about the spread of that measure. Task
+    events, the largest input, are read once, into a tally of their distinct values.
     """
     bounds = runs.select(
         *STAGE, "closing.attempt_id", "previous_end", F.col("closing.line_no").alias("end")
@@ -113,17 +114,21 @@ def _task_statistics(events: DataFrame, runs: DataFrame) -> DataFrame:
         .where(_after_previous_end("line_no") & (F.col("line_no") < F.col("end")))
         .withColumn("duration", duration)
     )
-    amounts = tasks.unpivot(STAGE, ["duration", "input_bytes"], "measure", "amount")
-    telling = amounts.where("amount > 0")
-    percents = {"p50": 50, "p75": 75, "p95": 95}
-    spreads = exact_percentiles(telling, [*STAGE, "measure"], "amount", percents)
+    measures = ["duration", "input_bytes"]
+    amounts = tasks.unpivot([*STAGE, "peak_memory"], measures, "measure", "amount")
+    tally = amounts.groupBy(*STAGE, "measure", "amount").agg(
+        F.count("*").alias("count"), F.max("peak_memory").alias("peak_memory")
+    )
+    tally = materialize(tally, "task-tally")
+    telling, percents = tally.where("amount > 0"), {"p50": 50, "p75": 75, "p95": 95}
+    spreads = percentiles_of_tally(telling, [*STAGE, "measure"], "amount", percents)
     spreads = spreads.withColumn("skew", rounded_ratio("max_value", "p50"))
 
     def of(measure: str, statistic: str) -> Column:
         return F.max(F.when(F.col("measure") == measure, F.col(statistic)))
 
     return (
-        union_all([spreads, tasks.select(*STAGE, "peak_memory")])
+        union_all([spreads, tally.select(*STAGE, "peak_memory")])
         .groupBy(*STAGE)
         .agg(
             *(of("duration", name).alias(f"task_duration_{name}") for name in percents),

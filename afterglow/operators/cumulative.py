@@ -65,12 +65,22 @@ def exact_percentiles(
     ``value`` is a bigint column without nulls. A percentile is always one of the values, never an
     interpolation. Equal values are counted before the shuffle.
     """
+    return percentiles_of_tally(rows.groupBy(*group, value).count(), group, value, percents, rank)
+
+
+def percentiles_of_tally(
+    tally: DataFrame,
+    group: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    rank: Callable[[Column, int], Column] = upper_rank,
+) -> DataFrame:
+    """:func:`exact_percentiles` from one row per group and ``value``, with its ``count``."""
 
     def percentile(percent: int) -> Column:
         reached = F.col("running_total") > rank(F.col("grand_total"), percent)
         return F.min(F.when(reached, F.col(value)))
 
-    tally = rows.groupBy(*group, value).count()
     return (
         with_running_total(tally, group, value, "count")
         .groupBy(*group)
