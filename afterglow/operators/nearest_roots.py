@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterglow.operators.joins import balanced_join, union_all
-from afterglow.scratch import materialize, materialize_and_count
+from afterglow.operators.joins import balanced_join, thin_out, union_all
+from afterglow.scratch import discard, materialize, materialize_and_count
 
 _JUMPS_PER_PASS = 3
+_HOPS_PER_PASS = 4
+_FRONTIERS_PER_MERGE = 8
 
 
 def nearest_roots(edges: DataFrame) -> DataFrame:
@@ -25,7 +27,9 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
         F.col("node").alias("parent"), "anchor", (F.col("distance") + 1).alias("distance")
     )
     into_anchors = balanced_join(edges, nodes.where("distance = 0"), ["node"], "left_semi")
-    shortcuts = materialize(balanced_join(into_anchors, above, ["parent"]), "shortcuts")
+    in_place = nodes.where("distance = 0").select("node", "anchor", "distance")
+    shortcuts = union_all([balanced_join(into_anchors, above, ["parent"]).drop("parent"), in_place])
+    shortcuts = materialize(shortcuts, "shortcuts")
     roots = nodes.where("is_root").select(
         "anchor", F.col("distance").alias("hops"), F.col("node").alias("root")
     )
@@ -49,12 +53,13 @@ def _anchored(edges: DataFrame) -> DataFrame:
             (~in_chain).alias("anchored"),
         )
     )
-    adrift_before = None
+    adrift_before, earlier = None, []
     while True:
         nodes, adrift = materialize_and_count(nodes, "anchors", ~F.col("anchored"))
+        discard(*earlier)
         if adrift in (0, adrift_before):
             return nodes
-        adrift_before = adrift
+        adrift_before, earlier = adrift, [nodes]
         pointers = nodes.select("node", F.struct("anchor", "distance", "anchored").alias("onward"))
         pointers = pointers.withColumnRenamed("node", "anchor")
         for _ in range(_JUMPS_PER_PASS):
@@ -68,22 +73,38 @@ def _anchored(edges: DataFrame) -> DataFrame:
 
 
 def _search(roots: DataFrame, shortcuts: DataFrame) -> DataFrame:
-    """Spread ``hops`` and ``root`` from anchors that just improved, until none improves."""
-    best = roots.withColumn("improved", F.lit(True))
-    while True:
-        offers = balanced_join(shortcuts, best.where("improved"), ["anchor"]).select(
-            F.col("node").alias("anchor"),
-            (F.col("hops") + F.col("distance")).alias("hops"),
-            "root",
-            "improved",
-        )
-        merged = (
-            best.withColumn("improved", F.lit(False))
-            .unionByName(offers)
-            .groupBy("anchor")
-            .agg(F.min(F.struct("hops", "root", "improved")).alias("best"))
-            .select("anchor", "best.*")
-        )
-        best, improved = materialize_and_count(merged, "hops", "improved")
-        if not improved:
-            return best.drop("improved")
+    """Spread ``hops`` and ``root`` from anchors that just improved, until none improves.
+
+    A pass takes several hops and writes only what it improved. Now and then these frontiers are
+    merged into one, and the merged ones removed.
+    """
+    frontier, count = materialize_and_count(roots, "frontier")
+    frontiers = [frontier]
+    while count:
+        reached = frontier
+        for _ in range(_HOPS_PER_PASS):
+            reached = _nearest([_one_hop_further(reached, shortcuts)])
+        reached, count = materialize_and_count(reached, "reached")
+        known = thin_out(union_all(frontiers), reached, count, "anchor")
+        best = _nearest([known, reached.withColumn("new", F.lit(True))])
+        frontier, count = materialize_and_count(best.where("new").drop("new"), "frontier")
+        discard(reached)
+        if len(frontiers) == _FRONTIERS_PER_MERGE:
+            merged = materialize(_nearest(frontiers), "frontiers")
+            discard(*frontiers)
+            frontiers = [merged]
+        frontiers.append(frontier)
+    return _nearest(frontiers)
+
+
+def _one_hop_further(reached: DataFrame, shortcuts: DataFrame) -> DataFrame:
+    """Every anchor has a shortcut of no length to itself, so what was reached stays so."""
+    return balanced_join(shortcuts, reached, ["anchor"]).select(
+        F.col("node").alias("anchor"), (F.col("hops") + F.col("distance")).alias("hops"), "root"
+    )
+
+
+def _nearest(offers: list[DataFrame]) -> DataFrame:
+    rows = union_all(offers)
+    best = F.min(F.struct(*(name for name in rows.columns if name != "anchor")))
+    return rows.groupBy("anchor").agg(best.alias("best")).select("anchor", "best.*")
