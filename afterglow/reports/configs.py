@@ -121,7 +121,8 @@ def config_drift(spark: SparkSession, source: Source, *, scope: Scope = EVERYTHI
     """The settings that were added, removed or changed since an application's previous run.
 
     Uses the newest row of each application and setting. Runs without any stored setting are passed
-    over, as their settings were lost rather than removed.
+    over, as their settings were lost rather than removed. Runs are paired by their keys alone, and
+    values are then read only for the days of the pairs in ``scope``.
     """
     settings = read_table(spark, source, CONFIGS, scope.with_history())
     runs = named_runs(spark, source, scope).select(*APP_KEY, "app_name", "start_time")
@@ -133,7 +134,9 @@ def config_drift(spark: SparkSession, source: Source, *, scope: Scope = EVERYTHI
         .withColumn("pair_id", F.monotonically_increasing_id())
     )
     pairs = materialize(scope.apply(pairs), "pairs")
-    return balanced_join(_differences(settings, pairs), pairs, ["pair_id"]).select(
+    (days,) = pairs.agg(F.array_union(F.collect_set("dt"), F.collect_set("previous.dt"))).first()
+    differences = _differences(settings.where(F.col("dt").isin(days)), pairs)
+    return balanced_join(differences, pairs, ["pair_id"]).select(
         *CONFIGS.key,
         "app_name",
         F.col("previous.app_id").alias("previous_app_id"),

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterglow.entities.tasks import timed_tasks
-from afterglow.functions.dates import day_of
-from afterglow.operators.joins import balanced_join
+from afterglow.operators.joins import balanced_join, narrow_to
 from afterglow.scratch import materialize
-from afterglow.sources.tables import EVERYTHING, Scope, Source, read_lines, read_table
-from afterglow.tables import APPLICATIONS, LOG_FILES, SQL_EXECUTIONS
+from afterglow.sources.tables import EVERYTHING, Scope, Source, read_files, read_lines, read_table
+from afterglow.tables import APPLICATIONS, SQL_EXECUTIONS
 
 # A quantile's rank is off by at most one in this many.
 QUANTILE_ACCURACY = 2000
@@ -23,13 +22,13 @@ def approx_task_percentiles(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Task time percentiles per cluster and day, within 0.05% by rank; count and maximum exact."""
-    files = read_table(spark, source, LOG_FILES).withColumn("dt", day_of("modification_time"))
-    tasks = timed_tasks(read_lines(spark, source)).where("duration_ms > 0")
+    files = read_files(spark, source, scope)
+    tasks = timed_tasks(narrow_to(read_lines(spark, source), files, "file_path"))
     fractions = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     quantiles = F.approx_percentile("duration_ms", list(fractions.values()), QUANTILE_ACCURACY)
     estimates = (F.get("quantiles", place).alias(name) for place, name in enumerate(fractions))
     return (
-        balanced_join(tasks, scope.apply(files), ["file_path"])
+        balanced_join(tasks.where("duration_ms > 0"), files, ["file_path"])
         .groupBy("cluster_name", "dt")
         .agg(
             F.count("*").alias("task_count"),

@@ -9,6 +9,7 @@ from afterglow.defaults import LONG_RUNNING_ABOVE_MS, SEVERELY_SKEWED_ABOVE, SKE
 from afterglow.operators.joins import union_all
 from afterglow.operators.ranking import ascending, top_per_group
 from afterglow.reports.rules import PRESSING, Rule, apply_rules, most_severe_first
+from afterglow.scratch import materialize
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import APP_KEY, APPLICATIONS, DIAGNOSIS, STAGES
 
@@ -47,7 +48,7 @@ def top_diagnoses(
 ) -> DataFrame:
     """Each day's most pressing findings over all clusters, and how many there are in all."""
     severity = F.col("severity")
-    pressing = findings(spark, source, scope).where(severity.isin(*PRESSING))
+    pressing = materialize(findings(spark, source, scope).where(severity.isin(*PRESSING)), "found")
     totals = pressing.groupBy("dt").agg(
         F.count_if(severity == "CRITICAL").alias("day_critical"),
         F.count_if(severity == "WARNING").alias("day_warning"),

@@ -12,16 +12,16 @@ from afterglow.operators.latest import latest_per_key
 from afterglow.operators.longest_paths import longest_paths
 from afterglow.sources.event_fields import SQL_START, STAGE_COMPLETED, fields_of
 from afterglow.sources.events import decode, parse_lines
-from afterglow.sources.tables import Source, read_lines
+from afterglow.sources.tables import EVERYTHING, Scope, Source, read_lines
 
 
-def decode_events(spark: SparkSession, source: Source) -> DataFrame:
+def decode_events(spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING) -> DataFrame:
     """Account for every line of every log: as an event of some kind, as blank or as skipped."""
     line_class = (
         F.when(F.isnotnull("kind"), "event").when(has_text("line"), "skipped").otherwise("blank")
     )
     return (
-        parse_lines(read_lines(spark, source))
+        parse_lines(read_lines(spark, source, scope))
         .groupBy("file_path", line_class.alias("line_class"), or_else("kind", "").alias("kind"))
         .agg(
             F.count("*").alias("line_count"),
@@ -31,7 +31,9 @@ def decode_events(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def classify_sql_text(spark: SparkSession, source: Source) -> DataFrame:
+def classify_sql_text(
+    spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
+) -> DataFrame:
     """For each start of an execution, where its statement comes from; 'none' is not loaded."""
     fields = fields_of([SQL_START], "execution_id", "sql_text", "description")
     text_source = (
@@ -40,7 +42,7 @@ def classify_sql_text(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("none")
     )
     return (
-        decode(read_lines(spark, source), fields)
+        decode(read_lines(spark, source, scope), fields)
         .withColumn("statement", statement("sql_text", "description"))
         .select(
             "file_path",
@@ -53,21 +55,27 @@ def classify_sql_text(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def audit_config_keys(
-    spark: SparkSession, source: Source, *, policy: ConfigPolicy = AUDIT_POLICY
+    spark: SparkSession,
+    source: Source,
+    *,
+    scope: Scope = EVERYTHING,
+    policy: ConfigPolicy = AUDIT_POLICY,
 ) -> DataFrame:
     """The names of each log's Spark, system and Java settings, secrets marked, without values."""
-    events = decode(read_lines(spark, source), fields_of(configs.KINDS))
+    events = decode(read_lines(spark, source, scope), fields_of(configs.KINDS))
     return configs.settings(events, policy).drop("precedence")
 
 
-def stage_critical_path(spark: SparkSession, source: Source) -> DataFrame:
+def stage_critical_path(
+    spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
+) -> DataFrame:
     """For each completed stage, the slowest and the deepest chain of stages that leads to it.
 
     No number of executors can finish a stage sooner than its ``path_ms``.
     """
     times = ("submission_time", "completion_time")
     fields = fields_of([STAGE_COMPLETED], "stage_id", "parent_ids", *times)
-    completions = decode(read_lines(spark, source), fields).select(
+    completions = decode(read_lines(spark, source, scope), fields).select(
         F.col("file_path").alias("graph"),
         F.col("stage_id").alias("node"),
         "line_no",

@@ -10,18 +10,23 @@ from afterglow.functions.numbers import safe_ratio
 from afterglow.operators.cumulative import exact_percentiles, lower_rank
 from afterglow.operators.joins import balanced_join
 from afterglow.scratch import materialize
-from afterglow.sources.tables import Source, read_lines
+from afterglow.sources.tables import EVERYTHING, Scope, Source, read_lines
 
 
-def task_duration_percentiles(spark: SparkSession, source: Source) -> DataFrame:
+def task_duration_percentiles(
+    spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Exact percentiles of task time per log, each the lower of two neighbouring values."""
-    tasks = timed_tasks(read_lines(spark, source)).dropna(subset=["launch_time", "finish_time"])
+    tasks = timed_tasks(read_lines(spark, source, scope))
+    tasks = tasks.dropna(subset=["launch_time", "finish_time"])
     percents = {"p50_ms": 50, "p75_ms": 75, "p95_ms": 95}
     spreads = exact_percentiles(tasks, ["file_path"], "duration_ms", percents, lower_rank)
     return spreads.withColumnsRenamed({"value_count": "task_count", "max_value": "max_ms"})
 
 
-def stage_io_from_tasks(spark: SparkSession, source: Source) -> DataFrame:
+def stage_io_from_tasks(
+    spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
+) -> DataFrame:
     """I/O, throughput and garbage collection per stage attempt, summed from its tasks.
 
     This serves logs whose stage events carry no totals, and attempts that never completed.
@@ -30,7 +35,7 @@ def stage_io_from_tasks(spark: SparkSession, source: Source) -> DataFrame:
     fields = ("stage_id", "attempt_id", *reads, "output_bytes", "shuffle_write_bytes", "gc_time")
     bytes_read = F.col("input_bytes") + F.col("shuffle_read_bytes")
     return (
-        timed_tasks(read_lines(spark, source), *fields)
+        timed_tasks(read_lines(spark, source, scope), *fields)
         .where("stage_id IS NOT NULL")
         .groupBy(*ATTEMPT)
         .agg(
@@ -49,11 +54,15 @@ def stage_io_from_tasks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def slow_hosts(
-    spark: SparkSession, source: Source, *, straggler_above: float = SKEWED_ABOVE
+    spark: SparkSession,
+    source: Source,
+    *,
+    scope: Scope = EVERYTHING,
+    straggler_above: float = SKEWED_ABOVE,
 ) -> DataFrame:
     """Per host, how its tasks compare with the median task of their own stage attempt."""
     tasks = materialize(
-        timed_tasks(read_lines(spark, source), "stage_id", "attempt_id", "host", "failed")
+        timed_tasks(read_lines(spark, source, scope), "stage_id", "attempt_id", "host", "failed")
         .where("stage_id IS NOT NULL AND host IS NOT NULL AND duration_ms > 0")
         .select(*ATTEMPT, "host", "failed", "duration_ms"),
         "tasks",

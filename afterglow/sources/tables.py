@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterglow import storage
-from afterglow.functions.dates import checked_day, days_before
-from afterglow.tables import LOG_LINES, Table
+from afterglow.functions.dates import checked_day, day_of, days_before
+from afterglow.operators.joins import balanced_join, narrow_to
+from afterglow.tables import LOG_FILES, LOG_LINES, Table
 
 
 class TableReader(Protocol):
@@ -29,9 +30,10 @@ class Scope:
     dt: str | None = None
     since: str | None = None
     cluster: str | None = None
+    until: str | None = None
 
     def __post_init__(self):
-        for day in (self.dt, self.since):
+        for day in (self.dt, self.since, self.until):
             if day is not None:
                 checked_day(day)
         if self.cluster == "":
@@ -43,6 +45,8 @@ class Scope:
             conditions.append(F.col("dt") == self.dt)
         if self.since:
             conditions.append(F.col("dt") >= self.since)
+        if self.until:
+            conditions.append(F.col("dt") <= self.until)
         if self.cluster:
             conditions.append(F.col("cluster_name") == self.cluster)
         return conditions
@@ -53,10 +57,15 @@ class Scope:
         return rows
 
     def with_history(self, days: int | None = None) -> "Scope":
-        """What to read to compare this scope with the ``days`` before it, by default all."""
+        """What to read to compare this scope with the ``days`` before it.
+
+        By default that is all days, even later ones, under which a long earlier run is filed.
+        """
+        if days is None:
+            return Scope(cluster=self.cluster)
         first_day = self.dt or self.since
-        since = days_before(first_day, days) if first_day and days is not None else None
-        return Scope(since=since, cluster=self.cluster)
+        since = first_day and days_before(first_day, days)
+        return Scope(since=since, until=self.dt or self.until, cluster=self.cluster)
 
 
 EVERYTHING = Scope()
@@ -77,8 +86,20 @@ def has_table(spark: SparkSession, source: Source, table: Table) -> bool:
     return source.has(table)
 
 
-def read_lines(spark: SparkSession, source: Source) -> DataFrame:
-    return spread_over_cores(read_table(spark, source, LOG_LINES))
+def read_files(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+    """The listed files within ``scope``, whose ``dt`` is the day on which they last changed."""
+    files = read_table(spark, source, LOG_FILES)
+    return scope.apply(files.withColumn("dt", day_of("modification_time")))
+
+
+def read_lines(spark: SparkSession, source: Source, scope: Scope = EVERYTHING) -> DataFrame:
+    """The lines of the files within ``scope``; other lines are dropped before any is parsed."""
+    lines = read_table(spark, source, LOG_LINES)
+    if scope == EVERYTHING:
+        return spread_over_cores(lines)
+    files = read_files(spark, source, scope).select("file_path")
+    narrowed = narrow_to(spread_over_cores(lines), files, "file_path")
+    return balanced_join(narrowed, files, ["file_path"], "left_semi")
 
 
 def spread_over_cores(lines: DataFrame) -> DataFrame:

@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from afterglow import reports
 from afterglow.cli.registry import jobs_in
+from afterglow.entities import stages as stage_entities
+from afterglow.entities.extraction import Extraction
+from afterglow.entities.jobs import jobs
 from afterglow.operators.joins import balanced_join
 from afterglow.plans.maintenance import copy_tables
 from afterglow.reports import applications, stages, tasks
+from afterglow.scratch import materialize
+from afterglow.sources.logs import LogTables
 from afterglow.sources.tables import Scope
-from afterglow.tables import STAGES
+from afterglow.tables import ENTITY_TABLES, STAGES
 from tests.support.session import settings
 from tests.support.tables import DAY
 
@@ -56,6 +61,32 @@ def test_lines_are_scanned_and_parsed_once(spark, mixed_tables):
     assert plan_of(report).count("FileScan") == plan_of(report).count("from_json(") == 1
 
 
+@pytest.mark.parametrize("name", ["approx_task_percentiles", "wasted_task_time", "decode_events"])
+def test_a_scope_drops_lines_before_they_are_parsed(spark, mixed_tables, name):
+    plan = plan_of(REPORTS[name](spark, mixed_tables, scope=Scope(dt=DAY)))
+    assert re.search(r"(?s)from_json.*LeftSemi.*FileScan parquet \[file_path#\d+,line", plan)
+
+
+def test_each_table_reads_only_its_kinds_of_event(spark, mixed_tables):
+    logs = LogTables(spark, mixed_tables)
+    with logs.parse(logs.pick(Scope(dt=DAY)), Extraction().fields(ENTITY_TABLES)) as (_, events):
+        plan = plan_of(jobs(events), "formatted")
+    assert re.search(r"PartitionFilters: .*kind#\d+ IN \(\w+JobStart,\w+JobEnd\)", plan)
+
+
+def test_task_events_are_read_once_for_the_statistics_of_stages(spark, mixed_tables, monkeypatch):
+    def recording(rows, label):
+        plans.append(plan_of(rows, "formatted"))
+        return materialize(rows, label)
+
+    plans, logs = [], LogTables(spark, mixed_tables)
+    monkeypatch.setattr(stage_entities, "materialize", recording)
+    fields = Extraction(task_statistics=True).fields([STAGES])
+    with logs.parse(logs.pick(Scope(dt=DAY)), fields) as (_, events):
+        plans.append(plan_of(stage_entities.stages(events, with_task_statistics=True), "formatted"))
+    assert len(re.findall(r"PartitionFilters: .*= SparkListenerTaskEnd", "".join(plans))) == 1
+
+
 def test_a_hot_key_is_split_even_beside_an_aggregation(spark):
     rows = spark.range(60_000, numPartitions=8).withColumn("key", F.least("id", F.lit(20_000)))
     small_partitions = {
