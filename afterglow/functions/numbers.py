@@ -58,9 +58,9 @@ def exceeds_share(part: ColumnOrName, whole: ColumnOrName, share: float) -> Colu
     return safe_ratio(part, whole) > share
 
 
-def megabytes_of(memory_setting: ColumnOrName) -> Column:
-    """A memory setting like ``4g`` or ``512mb`` in megabytes, which a bare number is; else null."""
-    lowered, pattern = F.lower(memory_setting), r"^([0-9]+)(?:([kmgt])b?)?\z"
+def megabytes_of(size_setting: ColumnOrName, bare_unit: str = "m") -> Column:
+    """A size like ``4g`` or ``512mb`` in megabytes, or null. A bare number is in ``bare_unit``."""
+    lowered, pattern = F.lower(size_setting), r"^([0-9]+)(b|[kmgt]b?|)\z"
     number, unit = (F.regexp_extract(lowered, pattern, group) for group in (1, 2))
-    steps_above_megabytes = F.when(unit == "", 0).otherwise(F.position(unit, F.lit("kmgt")) - 2)
-    return number.try_cast("double") * F.pow(1024.0, steps_above_megabytes)
+    letter = F.left(F.concat(unit, F.lit(bare_unit)), F.lit(1))
+    return number.try_cast("double") * F.pow(1024.0, F.position(letter, F.lit("bkmgt")) - 3)

@@ -18,6 +18,7 @@ from afterglow.tables import APP_KEY, APPLICATIONS, CONFIGS, EXECUTORS, STAGES,
 RULE_PREFIX = "tune_"
 
 TARGET_PARTITION_MB = 128
+SKEW_THRESHOLD_MB = 64
 
 # Spark's defaults: its shuffle partitions, and the share of the heap for execution and storage.
 DEFAULT_PARTITIONS = "200"
@@ -91,6 +92,8 @@ def _adaptive_is_on() -> Column:
 
 def _skew_rules() -> list[Rule]:
     data_is_skewed = F.col("most_skewed.skew_factor") > SKEWED_ABOVE
+    # Only a lower threshold splits more partitions. Spark's default is above the one advised.
+    can_be_lowered = or_else(megabytes_of("skew_threshold", "b") > SKEW_THRESHOLD_MB, True)
     return [
         _advice(
             "tune_adaptive_execution",
@@ -102,8 +105,8 @@ def _skew_rules() -> list[Rule]:
         _advice(
             "tune_skew_threshold",
             "Uneven data slows a stage although adaptive execution is on",
-            when=data_is_skewed & _adaptive_is_on(),
-            change=("skew_threshold", F.lit("64m")),
+            when=data_is_skewed & _adaptive_is_on() & can_be_lowered,
+            change=("skew_threshold", F.lit(f"{SKEW_THRESHOLD_MB}m")),
             evidence=["most_skewed"],
         ),
         _advice(

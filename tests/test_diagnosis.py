@@ -25,6 +25,7 @@ HEALTHY = {
     "total_cores": 4,
     "max_memory_mb": 8192,
 }
+THRESHOLD = "sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"
 UNEVEN = {"skew_factor": 9.0, "input_skew_factor": 8.0}
 
 
@@ -37,6 +38,9 @@ CASES = {
     "healthy": ({}, None),
     "old and uneven": (UNEVEN | {"spark_version": "3.1.3"}, ("tune_adaptive_execution", "true")),
     "uneven": (UNEVEN, ("tune_skew_threshold", "64m")),
+    "splitting late": (UNEVEN | setting(THRESHOLD, "1G"), ("tune_skew_threshold", "64m")),
+    "splitting early": (UNEVEN | setting(THRESHOLD, "16m"), None),
+    "splitting early, in bytes": (UNEVEN | setting(THRESHOLD, "16777216"), None),
     "straggling": ({"skew_factor": 9.0}, ("tune_speculation", "true")),
     "already speculating": ({"skew_factor": 9.0} | setting("speculation", " TRUE"), None),
     "large shuffle": ({"shuffle_read_bytes": 200 * GIGABYTE}, ("tune_more_partitions", "1600")),
