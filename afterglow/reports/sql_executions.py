@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterglow.functions.columns import count_status
+from afterglow.functions.columns import count_status, or_else
 from afterglow.functions.numbers import MINUTE_MS, SECOND_MS
 from afterglow.functions.sql_text import (
     error_signature,
@@ -13,14 +13,25 @@ from afterglow.functions.sql_text import (
     template,
 )
 from afterglow.operators.joins import balanced_join, thin_out, union_all
+from afterglow.operators.latest import latest_per_key
 from afterglow.operators.ranking import ascending, highest, sorted_evenly, top_per_group
 from afterglow.reports.league import league_table
 from afterglow.scratch import materialize_and_count
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
-from afterglow.tables import APP_KEY, APPLICATIONS, DAY_KEY, JOBS, SQL_EXECUTIONS
+from afterglow.tables import APP_KEY, APPLICATIONS, DAY_KEY, JOBS, SQL_EXECUTIONS, STAGES
 
 _EXECUTION = ("app_id", "execution_id")
 
+# What a statement costs, and the column of its stages that each cost is the sum of.
+_STAGE_COSTS = {
+    "stage_ms": "duration_ms",
+    "task_count": "num_tasks",
+    "input_bytes": "input_bytes",
+    "output_bytes": "output_bytes",
+    "shuffle_read_bytes": "shuffle_read_bytes",
+    "shuffle_write_bytes": "shuffle_write_bytes",
+}
+
 
 def latest_sql_executions(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING, limit: int = 20
@@ -151,6 +162,38 @@ def sql_with_linked_jobs(
     )
 
 
+def sql_stage_costs(spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING) -> DataFrame:
+    """What each statement read, shuffled and lost to skew, from the stages of the jobs it lists.
+
+    Uses the newest row of each statement and stage. A stage counts fully for every statement that
+    lists its job. Stages are summed per job first, so a statement meets one row for each job.
+    """
+    skew = F.col("skew_factor")
+    most_skewed = F.when(skew > 0, F.struct(skew, F.bitwise_not("stage_id").alias("earliness")))
+    per_job = (
+        latest_per_key(read_table(spark, source, STAGES, scope), STAGES.key)
+        .where("job_id >= 0")
+        .groupBy(*JOBS.key)
+        .agg(
+            F.count("*").alias("stage_count"),
+            *(F.sum(column).alias(cost) for cost, column in _STAGE_COSTS.items()),
+            F.max(most_skewed).alias("most_skewed"),
+        )
+    )
+    stored = read_table(spark, source, SQL_EXECUTIONS, scope)
+    executions = latest_per_key(stored, SQL_EXECUTIONS.key)
+    listed_job = F.explode_outer(parse_id_list("job_ids")).alias("job_id")
+    return (
+        balanced_join(executions.select(*SQL_EXECUTIONS.key, listed_job), per_job, JOBS.key, "left")
+        .groupBy(*SQL_EXECUTIONS.key)
+        .agg(
+            *(or_else(F.sum(cost), 0).alias(cost) for cost in ("stage_count", *_STAGE_COSTS)),
+            F.max("most_skewed").skew_factor.alias("max_skew_factor"),
+            F.bitwise_not(F.max("most_skewed").earliness).alias("max_skew_stage_id"),
+        )
+    )
+
+
 def sql_template_stats(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
 ) -> DataFrame:
