@@ -32,6 +32,15 @@ _QUOTED = "'[^']*+'"
 _TABLE_NAME = rf"({_WORD}++\.{_WORD}++)"
 _INTEGER = "-?(?:0|[1-9][0-9]*+)"
 
+# The lower-case words before a table's name that tell what a statement does with it.
+_ROLE_KEYWORDS = {
+    "write": "(?:into|overwrite)(?: table)?|update|delete from|truncate table"
+    "|(?:create|replace)(?: external)? table(?: if not exists)?",
+    "admin": "(?:drop|alter|analyze|refresh|repair|uncache) table(?: if exists)?"
+    "|desc(?:ribe)?(?: table)?(?: extended| formatted)?|show (?:partitions|create table)",
+    "read": "from|join|using|table",
+}
+
 
 def has_text(text: ColumnOrName) -> Column:
     """Whether there is more to ``text`` than white space; null for null."""
@@ -87,6 +96,27 @@ def source_tables(lowered: ColumnOrName) -> Column:
     return F.array_distinct(F.regexp_extract_all(lowered, F.lit(pattern), 1))
 
 
+def table_mentions(text: ColumnOrName) -> Column:
+    """Every ``database.table`` in a statement as a ``name`` and its ``role``.
+
+    The role is 'write', 'read', 'admin' for statements like DROP that touch no rows, or 'bare' for
+    a name without a telling keyword before it. That may be a table in a comma join, but also a
+    column after an alias. Case, backticks, comments and string literals make no difference.
+    """
+    unspoken = r"""(?s)'(?:[^'\\]++|\\.)*+'|"(?:[^"\\]++|\\.)*+"|--[^\n]*+|/\*.*?\*/"""
+    code = F.replace(F.regexp_replace(F.lower(text), unspoken, " "), F.lit("`"), F.lit(" "))
+    code = F.regexp_replace(F.regexp_replace(code, r"\s+", " "), r" ?\. ?", ".")
+    keywords = "|".join(_ROLE_KEYWORDS.values())
+    mention = rf"(?<![\w.])(?:(?:{keywords}) )?(?:spark_catalog\.)?[a-z_]\w*+\.\w++"
+
+    def described(found: Column) -> Column:
+        roles = (F.when(found.rlike(f"^(?:{by}) "), role) for role, by in _ROLE_KEYWORDS.items())
+        name = F.substring_index(F.substring_index(found, " ", -1), ".", -2)
+        return F.struct(name.alias("name"), F.coalesce(*roles, F.lit("bare")).alias("role"))
+
+    return F.transform(F.array_distinct(F.regexp_extract_all(code, F.lit(mention), 0)), described)
+
+
 def format_id_list(ids: ColumnOrName) -> Column:
     """An array of ids as the JSON text that the tables store, like ``[2, 10]``; null is empty."""
     members = F.concat_ws(", ", to_column(ids).cast("array<string>"))

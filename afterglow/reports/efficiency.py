@@ -1,21 +1,24 @@
 """Where resources that were paid for did no useful work."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterglow.entities import executors
 from afterglow.entities.tasks import task_duration, task_status, timed_tasks
 from afterglow.functions.columns import or_else
-from afterglow.functions.dates import day_of
 from afterglow.functions.numbers import elapsed
+from afterglow.operators.cumulative import with_running_total
 from afterglow.operators.intervals import levels_over_time
-from afterglow.operators.joins import balanced_join, union_all
+from afterglow.operators.joins import balanced_join, narrow_to, union_all
 from afterglow.operators.latest import latest_per_key
+from afterglow.operators.ranking import with_preceding
 from afterglow.scratch import materialize
-from afterglow.sources.event_fields import APPLICATION_END, TASK_END, fields_of
+from afterglow.sources.event_fields import APPLICATION_END, EXECUTOR_ADDED, TASK_END, fields_of
 from afterglow.sources.events import decode, is_kind
-from afterglow.sources.tables import EVERYTHING, Scope, Source, read_lines, read_table
-from afterglow.tables import APP_KEY, APPLICATIONS, DAY_KEY, JOBS, LOG_FILES, UNKNOWN
+from afterglow.sources.tables import EVERYTHING, Scope, Source, read_files, read_lines, read_table
+from afterglow.tables import APP_KEY, APPLICATIONS, DAY_KEY, JOBS, UNKNOWN
+
+_EXECUTOR = ("file_path", "executor_id")
 
 
 def app_idle_time(spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING) -> DataFrame:
@@ -57,57 +60,93 @@ def app_idle_time(spark: SparkSession, source: Source, *, scope: Scope = EVERYTH
     )
 
 
-def executor_utilization(spark: SparkSession, source: Source) -> DataFrame:
+def executor_utilization(
+    spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
+) -> DataFrame:
     """Per log, the share of the core time held by its executors that was spent on tasks.
 
-    An executor is held until its removal or else its application's end. One whose time or cores
-    are unknown is left out, with its tasks.
+    Every addition of an executor counts. It lasts until that executor's next removal or addition,
+    else until the application's end, else until the latest time in the log. Tasks count only while
+    their executor is held and has a core for them, so the share is at most 1. Task time that does
+    not fit, because of lost events or wrong clocks, is reported as ``unplaced_task_ms``.
     """
     fields = {
         **fields_of([*executors.KINDS, APPLICATION_END]),
         **fields_of([TASK_END], "executor_id", "launch_time", "finish_time"),
     }
-    events = materialize(decode(read_lines(spark, source), fields), "events")
-    ends = (
-        events.where(is_kind(APPLICATION_END))
-        .groupBy("file_path")
-        .agg(F.max_by("event_time", "line_no").alias("end_time"))
-    )
-    core_ms = elapsed("add_time", F.coalesce("remove_time", "end_time")) * F.col("total_cores")
-    held = balanced_join(executors.executors(events), ends, ["file_path"], "left")
-    held = held.select("file_path", "executor_id", core_ms.alias("core_ms"))
-    worked = events.where(is_kind(TASK_END))
-    worked = worked.select("file_path", "executor_id", task_duration().alias("task_ms"))
+    events = materialize(decode(read_lines(spark, source, scope), fields), "events")
+    tasks = events.where(is_kind(TASK_END) & (task_duration() > 0))
+    starts_and_ends = [
+        _steps(_lifetimes(events), "event_time", "until", F.col("total_cores"), "more_cores"),
+        _steps(tasks, "launch_time", "finish_time", F.lit(1), "more_tasks"),
+    ]
+    changes = (F.sum(or_else(name, 0)).alias(name) for name in ("more_cores", "more_tasks"))
+    levels = union_all(starts_and_ends).groupBy(*_EXECUTOR, "instant").agg(*changes)
+    for name in ("cores", "tasks"):
+        levels = with_running_total(materialize(levels, name), _EXECUTOR, "instant", f"more_{name}")
+        levels = levels.withColumnRenamed("running_total", name).drop("grand_total")
+
+    def time_under(change: Column) -> Column:
+        """The integral of a level that ends at 0, from its changes."""
+        return (-F.sum(F.col("instant").cast("decimal(19, 0)") * change)).try_cast("bigint")
+
+    busy_before = F.least(*(F.col(name) - F.col(f"more_{name}") for name in ("cores", "tasks")))
+    is_held = F.col("core_ms") > 0
     return (
-        union_all([held, worked])
-        .groupBy("file_path", "executor_id")
-        .agg(F.sum("core_ms").alias("core_ms"), F.sum("task_ms").alias("task_ms"))
-        .where("core_ms > 0")
+        levels.groupBy(*_EXECUTOR)
+        .agg(
+            time_under(F.col("more_cores")).alias("core_ms"),
+            time_under(F.col("more_tasks")).alias("logged_ms"),
+            time_under(F.least("cores", "tasks") - busy_before).alias("task_ms"),
+        )
         .groupBy("file_path")
         .agg(
-            F.count("*").alias("executor_count"),
-            F.count_if(F.isnull("task_ms")).alias("unused_executors"),
+            F.count_if(is_held).alias("executor_count"),
+            F.count_if(is_held & (F.col("task_ms") == 0)).alias("unused_executors"),
             F.sum("core_ms").alias("core_ms"),
-            F.sum(or_else("task_ms", 0)).alias("task_ms"),
+            F.sum("task_ms").alias("task_ms"),
+            F.sum(F.col("logged_ms") - F.col("task_ms")).alias("unplaced_task_ms"),
         )
-        .withColumn("utilization", F.col("task_ms") / F.col("core_ms"))
+        .withColumn("utilization", F.try_divide("task_ms", "core_ms"))
+    )
+
+
+def _lifetimes(events: DataFrame) -> DataFrame:
+    """Each addition of an executor that held cores for some time, and ``until`` when."""
+    end_line = F.when(is_kind(APPLICATION_END) & F.isnotnull("event_time"), F.col("line_no"))
+    latest = F.max(F.greatest("event_time", "finish_time"))
+    ends = events.groupBy("file_path").agg(
+        F.coalesce(F.max_by("event_time", end_line), latest).alias("end_time")
     )
+    own = events.where(is_kind(*executors.KINDS)).dropna(subset=["executor_id", "event_time"])
+    followed = with_preceding(own, _EXECUTOR, [F.desc("line_no")], "event_time", 1, "next")
+    return (
+        balanced_join(followed.where(is_kind(EXECUTOR_ADDED)), ends, ["file_path"])
+        .withColumn("until", F.coalesce(F.get("next", 0), "end_time"))
+        .where("total_cores > 0 AND until > event_time")
+    )
+
+
+def _steps(intervals: DataFrame, start: str, end: str, amount: Column, name: str) -> DataFrame:
+    bounds = F.stack(F.lit(2), F.col(start), amount, F.col(end), -amount)
+    return intervals.select(*_EXECUTOR, bounds.alias("instant", name))
 
 
 def wasted_task_time(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING
 ) -> DataFrame:
     """Per day and cluster, the task time lost to failed and killed tasks, by their reason."""
-    files = read_table(spark, source, LOG_FILES).withColumn("dt", day_of("modification_time"))
+    files = read_files(spark, source, scope)
+    lines = narrow_to(read_lines(spark, source), files, "file_path")
     cause = (task_status().alias("status"), or_else("end_reason", UNKNOWN).alias("reason"))
     per_log = (
-        timed_tasks(read_lines(spark, source), "end_reason", "failed", "killed")
+        timed_tasks(lines, "end_reason", "failed", "killed")
         .groupBy("file_path", *cause)
         .agg(F.count("*").alias("tasks"), F.sum("duration_ms").alias("task_ms"))
         .where("status != 'SUCCEEDED'")
     )
     return (
-        balanced_join(per_log, scope.apply(files), ["file_path"])
+        balanced_join(per_log, files, ["file_path"])
         .groupBy(*DAY_KEY, "status", "reason")
         .agg(
             F.count("*").alias("log_count"),

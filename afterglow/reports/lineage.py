@@ -1,9 +1,10 @@
 """How tables are used and derive from each other, as far as the collected statements tell."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterglow.functions.sql_text import insert_target, source_tables
+from afterglow.functions.columns import computed_once
+from afterglow.functions.sql_text import insert_target, source_tables, table_mentions
 from afterglow.operators.nearest_roots import nearest_roots
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import APP_KEY, SQL_EXECUTIONS
@@ -34,24 +35,32 @@ def table_usage(spark: SparkSession, source: Source, *, scope: Scope = EVERYTHIN
     """How often successful statements read and write each table, and which nobody reads.
 
     A table that is written but never read marks a job that may be worth retiring. Reading it only
-    to write it again does not count.
+    to write it again does not count. To err on the safe side, any other mention of a name that is
+    known to be a table is a read, wherever in a statement it stands.
     """
-    lowered = F.lower("sql_text")
-    written = F.col("table_name") == F.col("target_table")
-    mentioned = F.array_union(source_tables(lowered), F.array("target_table"))
+
+    def has_role(*roles: str) -> Column:
+        own = F.filter("mentions", lambda mention: mention["name"] == F.col("table_name"))
+        return F.arrays_overlap(own.role, F.lit(list(roles)))
+
+    written, read = F.col("written"), ~F.col("written")
     return (
         read_table(spark, source, SQL_EXECUTIONS, scope)
         .where("status = 'SUCCEEDED'")
-        .withColumn("target_table", insert_target(lowered))
-        .withColumn("table_name", F.explode(mentioned))
-        .where("table_name != ''")
+        .select(*APP_KEY, computed_once(table_mentions("sql_text")).alias("mentions"))
+        .withColumn("table_name", F.explode(F.array_distinct("mentions.name")))
+        .where(has_role("write", "read", "bare"))
+        .withColumns({"written": has_role("write"), "is_table": has_role("write", "read")})
         .groupBy("table_name")
         .agg(
             F.count_if(written).alias("writes"),
-            F.count_if(~written).alias("reads"),
-            F.count_distinct(F.when(~written, F.struct(*APP_KEY))).alias("reading_apps"),
+            F.count_if(read).alias("reads"),
+            F.count_distinct(F.when(read, F.struct(*APP_KEY))).alias("reading_apps"),
             F.max(F.when(written, F.col("dt"))).alias("last_written_dt"),
-            F.max(F.when(~written, F.col("dt"))).alias("last_read_dt"),
+            F.max(F.when(read, F.col("dt"))).alias("last_read_dt"),
             F.every(written).alias("never_read"),
+            F.bool_or("is_table").alias("is_table"),
         )
+        .where("is_table")
+        .drop("is_table")
     )

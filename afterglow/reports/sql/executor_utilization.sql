@@ -2,23 +2,41 @@ WITH
 -- include: sources/sql/log_events.sql
 ,
 -- include: sources/sql/task_events.sql
-, last_events AS (
-    SELECT *, if(kind LIKE 'SparkListenerExecutor%', s['Executor ID'], NULL) AS executor_id
+, timed AS (
+    SELECT file_path, line_no, kind, s['Executor ID'] AS executor_id, n['Executor Info.Total Cores'] AS cores,
+        if(kind = 'SparkListenerTaskEnd', n['Task Info.Finish Time'], n['Timestamp']) AS instant
     FROM typed_events
-    QUALIFY line_no = max(line_no) OVER (PARTITION BY file_path, kind, executor_id)
-), held AS (
-    SELECT a.file_path, a.executor_id, a.n['Executor Info.Total Cores']
-        * greatest(coalesce(r.n['Timestamp'], e.n['Timestamp']) - a.n['Timestamp'], 0) AS held_ms
-    FROM last_events a
-        LEFT JOIN last_events r ON r.kind = 'SparkListenerExecutorRemoved' AND r.file_path = a.file_path
-            AND r.executor_id = a.executor_id AND r.line_no > a.line_no
-        LEFT JOIN last_events e ON e.kind = 'SparkListenerApplicationEnd' AND e.file_path = a.file_path
-    WHERE a.kind = 'SparkListenerExecutorAdded' AND a.executor_id IS NOT NULL
-), worked AS (
-    SELECT file_path, executor_id, sum(duration_ms) AS worked_ms FROM task_events GROUP BY ALL
+    WHERE instant IS NOT NULL AND kind IN ('SparkListenerExecutorAdded', 'SparkListenerExecutorRemoved',
+        'SparkListenerApplicationEnd', 'SparkListenerTaskEnd')
+), ends AS (
+    SELECT file_path,
+        coalesce(arg_max(instant, line_no) FILTER (kind = 'SparkListenerApplicationEnd'), max(instant)) AS end_time
+    FROM timed
+    GROUP BY file_path
+), intervals AS (
+    SELECT file_path, executor_id, instant AS since,
+        coalesce(lead(instant) OVER (PARTITION BY file_path, executor_id ORDER BY line_no), end_time) AS until,
+        cores, 0 AS tasks
+    FROM timed JOIN ends USING (file_path)
+    WHERE kind LIKE 'SparkListenerExecutor%' AND executor_id IS NOT NULL
+    QUALIFY kind = 'SparkListenerExecutorAdded' AND cores > 0 AND until > since
+    UNION ALL
+    SELECT file_path, coalesce(executor_id, ''), launch_time, finish_time, 0, 1 FROM task_events WHERE duration_ms > 0
+), stretches AS (
+    SELECT *, lead(instant) OVER (PARTITION BY file_path, executor_id ORDER BY instant) - instant AS ms
+    FROM (SELECT DISTINCT file_path, executor_id, unnest([since, until]) AS instant FROM intervals)
+), levels AS (
+    SELECT file_path, executor_id, instant, ms, sum(cores) AS cores, sum(tasks) AS tasks
+    FROM stretches JOIN intervals USING (file_path, executor_id)
+    WHERE instant >= since AND instant < until
+    GROUP BY ALL
+), per_executor AS (
+    SELECT file_path, sum(ms * cores) AS held, sum(ms * least(cores, tasks)) AS busy, sum(ms * tasks) AS logged
+    FROM levels
+    GROUP BY file_path, executor_id
 )
-SELECT file_path, count(*) AS executor_count, count(*) - count(worked_ms) AS unused_executors,
-    sum(held_ms)::BIGINT AS core_ms, coalesce(sum(worked_ms), 0)::BIGINT AS task_ms, task_ms / core_ms AS utilization
-FROM held LEFT JOIN worked USING (file_path, executor_id)
-WHERE held_ms > 0
+SELECT file_path, count(*) FILTER (held > 0) AS executor_count, count(*) FILTER (held > 0 AND busy = 0) AS unused_executors,
+    sum(held)::BIGINT AS core_ms, sum(busy)::BIGINT AS task_ms, sum(logged - busy)::BIGINT AS unplaced_task_ms,
+    task_ms / nullif(core_ms, 0) AS utilization
+FROM per_executor
 GROUP BY file_path
