@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from afterglow.cli import registry
 from afterglow.cli.installation import Installation
-from afterglow.functions.dates import first_of_month, today, yesterday
 from afterglow.plans import daily_load, diagnosis, maintenance, table_loads
 from afterglow.plans.daily_load import LoadOptions, LoadRun
 from afterglow.plans.export import daily_report_export
@@ -73,13 +72,7 @@ def export(site: Installation, args: Namespace) -> None:
 def report(site: Installation, args: Namespace) -> None:
     """Run a report, and show its first rows or write all of them."""
     job, scope = registry.REPORTS[args.name], Scope(args.date, args.since, args.cluster)
-    offered = {
-        "scope": scope,
-        "run_date": today(),
-        "target_date": yesterday(),
-        "score_from": first_of_month(yesterday()),
-    }
-    arguments = registry.arguments(job, offered, args.set)
+    arguments = registry.arguments(job, {"scope": scope}, args.set)
     if scope != EVERYTHING and "scope" not in arguments:
         raise ValueError(f"{args.name} cannot be narrowed to a day or a cluster")
     rows = job(site.spark, site, **arguments)

@@ -1,11 +1,7 @@
-"""Thresholds and dates that several jobs and reports share."""
+"""Thresholds that several jobs and reports share."""
 
 # A stage's skew is its slowest task over its median task.
 SKEWED_ABOVE = 5
 SEVERELY_SKEWED_ABOVE = 10
 
 LONG_RUNNING_ABOVE_MS = 3_600_000
-
-# Reports do not read the clock, so that the same call always gives the same rows. This is the day
-# they take as today when the caller names none; the command line always names one.
-RUN_DATE = "2026-03-10"

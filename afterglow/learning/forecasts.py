@@ -15,9 +15,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterglow.defaults import RUN_DATE
 from afterglow.functions.columns import or_else
-from afterglow.functions.dates import checked_day, first_of_month
+from afterglow.functions.dates import checked_day, first_of_month, yesterday
 from afterglow.functions.numbers import DAY_MS, MINUTE_MS
 from afterglow.operators.joins import balanced_join
 from afterglow.scratch import materialize
@@ -51,7 +50,7 @@ DURATION = Family("gaussian", lambda mean: mean, prior_runs=0.25, uninformed=mat
 
 
 def predict_app_failure(
-    spark: SparkSession, source: Source, *, score_from: str = first_of_month(RUN_DATE)
+    spark: SparkSession, source: Source, *, score_from: str | None = None
 ) -> DataFrame:
     """Learn from the days before ``score_from``, and give each later run its risk of failing."""
     failed = F.col("status") == "FAILED"
@@ -61,7 +60,7 @@ def predict_app_failure(
 
 
 def predict_app_duration(
-    spark: SparkSession, source: Source, *, score_from: str = first_of_month(RUN_DATE)
+    spark: SparkSession, source: Source, *, score_from: str | None = None
 ) -> DataFrame:
     """Learn from the days before ``score_from``, and forecast how long each later run takes."""
     runs = read_table(spark, source, APPLICATIONS).where("status = 'FINISHED' AND duration_ms > 0")
@@ -69,12 +68,13 @@ def predict_app_duration(
     return scored.select(*APP_KEY, "duration_ms", F.exp("forecast").alias("predicted_ms"))
 
 
-def _forecast(examples: DataFrame, score_from: str, family: Family) -> DataFrame:
+def _forecast(examples: DataFrame, score_from: str | None, family: Family) -> DataFrame:
     """The examples from ``score_from`` on, with a ``forecast`` of their ``label``.
 
-    Only the labels of earlier examples are used, and no forecast lies outside their range.
+    By default that is the start of yesterday's month. Only the labels of earlier examples are used,
+    and no forecast lies outside their range.
     """
-    is_past = F.col("dt") < checked_day(score_from)
+    is_past = F.col("dt") < checked_day(score_from or first_of_month(yesterday()))
     summary = (F.count("*"), F.avg("label"), F.min("label"), F.max("label"))
     count, mean, low, high = examples.where(is_past).agg(*summary).first()
     if low == high:

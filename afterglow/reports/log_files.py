@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterglow.defaults import RUN_DATE
 from afterglow.functions import paths
-from afterglow.functions.dates import day_of, days_before
+from afterglow.functions.dates import day_of, yesterday
 from afterglow.functions.numbers import MEGABYTE
 from afterglow.operators.joins import balanced_join
 from afterglow.sources import listing
 from afterglow.sources.listing import FINISHED_LOGS, YARN_LOGS, FileRules
-from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
+from afterglow.sources.tables import EVERYTHING, Scope, Source, read_files, read_table
 from afterglow.tables import LOG_CLUSTERS, LOG_FILES
 
 
@@ -54,10 +53,9 @@ def log_file_size_groups(
     spark: SparkSession, source: Source, *, scope: Scope = EVERYTHING, large_above_mb: int = 50
 ) -> DataFrame:
     """Per cluster and day, the number and bytes of large and of small files, to size the load."""
-    files = read_table(spark, source, LOG_FILES).withColumn("dt", day_of("modification_time"))
     size_class = F.when(F.col("length") > large_above_mb * MEGABYTE, "large").otherwise("small")
     return (
-        scope.apply(files)
+        read_files(spark, source, scope)
         .groupBy("cluster_name", "dt", size_class.alias("size_class"))
         .agg(
             F.count("*").alias("file_count"),
@@ -68,10 +66,10 @@ def log_file_size_groups(
 
 
 def select_files_by_name_date(
-    spark: SparkSession, source: Source, *, target_date: str = days_before(RUN_DATE, 1)
+    spark: SparkSession, source: Source, *, target_date: str | None = None
 ) -> DataFrame:
-    """The logs whose name carries a time on ``target_date``, and whether they changed that day."""
-    modified_day = day_of("modification_time")
+    """The logs named after a time on a day, by default yesterday, and if they changed on it."""
+    target_date, modified_day = target_date or yesterday(), day_of("modification_time")
     return listing.by_name_time(read_table(spark, source, LOG_FILES), target_date).select(
         "file_path",
         "cluster_name",

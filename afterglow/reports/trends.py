@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from afterglow.defaults import RUN_DATE
 from afterglow.functions.columns import count_status
-from afterglow.functions.dates import days_before
+from afterglow.functions.dates import days_before, today
 from afterglow.functions.numbers import HOUR_MS, rounded_ratio
 from afterglow.sources.tables import EVERYTHING, Scope, Source, read_table
 from afterglow.tables import APPLICATIONS, DAY_KEY
@@ -16,10 +15,10 @@ def failure_percent() -> Column:
 
 
 def recent_applications(
-    spark: SparkSession, source: Source, scope: Scope, run_date: str, days: int
+    spark: SparkSession, source: Source, scope: Scope, run_date: str | None, days: int
 ) -> DataFrame:
-    """The application rows from ``days`` before ``run_date`` onwards."""
-    recent = Scope(since=days_before(run_date, days))
+    """The application rows from ``days`` before ``run_date``, by default today, onwards."""
+    recent = Scope(since=days_before(run_date or today(), days))
     return recent.apply(read_table(spark, source, APPLICATIONS, scope))
 
 
@@ -28,7 +27,7 @@ def recent_app_counts(
     source: Source,
     *,
     scope: Scope = EVERYTHING,
-    run_date: str = RUN_DATE,
+    run_date: str | None = None,
     days: int = 7,
 ) -> DataFrame:
     """Applications per day and cluster over the past week."""
@@ -41,7 +40,7 @@ def failure_rate_trend(
     source: Source,
     *,
     scope: Scope = EVERYTHING,
-    run_date: str = RUN_DATE,
+    run_date: str | None = None,
     days: int = 30,
 ) -> DataFrame:
     """Per day and cluster over the past month, applications and the percentage that failed."""
@@ -59,7 +58,7 @@ def resource_usage_trend(
     source: Source,
     *,
     scope: Scope = EVERYTHING,
-    run_date: str = RUN_DATE,
+    run_date: str | None = None,
     days: int = 7,
 ) -> DataFrame:
     """Per day and cluster over the past week, total run time and mean application size."""

@@ -3,17 +3,22 @@
 import pytest
 
 from afterglow import plans, reports, streaming
-from afterglow.cli.registry import jobs_in
+from afterglow.cli.registry import arguments, jobs_in
 from afterglow.crosscheck import duckdb_sql
 from tests.support.tables import assert_same_rows, run_sql
 
+# The days that the statements are written for.
+DAYS = {"run_date": "2026-03-10", "target_date": "2026-03-09"}
+OTHER_DAYS = {"rerun_day": {"target_date": "2026-03-08"}}
+
 JOBS = {name: job for name, job in jobs_in(plans, reports, streaming).items() if duckdb_sql(job)}
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_agrees_with_its_sql(spark, mixed_tables, name):
     columns, expected = run_sql(mixed_tables, duckdb_sql(JOBS[name]))
-    result = JOBS[name](spark, mixed_tables)
+    days = arguments(JOBS[name], OTHER_DAYS.get(name, DAYS), ())
+    result = JOBS[name](spark, mixed_tables, **days)
     assert expected, "the input does not exercise this job"
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)

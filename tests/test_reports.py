@@ -31,6 +31,7 @@ from tests.support.tables import DAY, assert_same_rows, read_rows, values, write
         "approx_weekly_active_users",
         "cluster_peak_cores",
         "config_drift",
+        "wasted_task_time",
         "failure_streaks",
         "runtime_regressions",
         "volume_change_alerts",
@@ -110,10 +111,10 @@ def test_errors_that_differ_in_particulars_are_one_cause(spark, tmp_path):
 
 
 def test_the_export_keeps_its_headings_and_its_order(spark, mixed_tables, tmp_path):
-    report = daily_report_export(spark, mixed_tables, folder=tmp_path / "report")
+    report = daily_report_export(spark, mixed_tables, run_date=DAY, folder=tmp_path / "report")
     (file,) = (tmp_path / "report").glob("*.csv")
     headings, *rows = csv.reader(file.read_text(encoding="utf-8").splitlines())
-    assert headings == list(HEADINGS.values())
+    assert rows and headings == list(HEADINGS.values())
     expected = sorted(values(report, "dt", "cluster_name"), key=lambda row: row[0], reverse=True)
     assert [tuple(row[:2]) for row in rows] == expected
 
