@@ -66,7 +66,8 @@ def fit(lessons: Sequence[tuple[list[Block], list[bool]]], steps: int, seed: int
     optimizer = Adam(vector)
     for step in range(steps):
         inputs, labels = zip(
-            *(examples[i] for i in random.integers(len(examples), size=_PAGES_PER_STEP)), strict=True
+            *(examples[i] for i in random.integers(len(examples), size=_PAGES_PER_STEP)),
+            strict=True,
         )
         lengths, inputs = np.array(list(map(len, labels))), np.concatenate(inputs)
         # Hiding the words of some blocks keeps the network from learning the sample's by heart.
@@ -119,7 +120,8 @@ def gradient(
         gates = [stored * admit * (1 - news * news), opened * valves * (1 - valves)]
         gate_slopes[blocks] = gates = np.concatenate(gates, axis=2)
         slopes["recurrent"] += state.mT @ gates
-        state_slopes[active], memory_slopes[active] = gates @ weights["recurrent"].mT, stored * retain
+        state_slopes[active] = gates @ weights["recurrent"].mT
+        memory_slopes[active] = stored * retain
     slopes["output"] += errors @ outputs
     slopes["direct"] += errors @ dense
     slopes["input"] += dense.T @ gate_slopes

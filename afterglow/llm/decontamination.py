@@ -121,7 +121,8 @@ def _report(block_reports: Column) -> Column:
                 combined.append(_describe(chunk, words, text, spans, ids))
         return pa.array(combined, _REPORT)
 
-    return F.arrow_udf(combine, from_arrow_type(_REPORT)).asNondeterministic()("text", block_reports)
+    combiner = F.arrow_udf(combine, from_arrow_type(_REPORT)).asNondeterministic()
+    return combiner("text", block_reports)
 
 
 def _normalised(texts: Texts) -> tuple[str, Words]:

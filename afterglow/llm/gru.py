@@ -46,7 +46,7 @@ def unigram_weights(frequencies: np.ndarray, class_bounds: np.ndarray, seed: int
 
 
 class Gru:
-    """The model whose weights are ``vector``; class ``c`` has the tokens from ``class_bounds[c]``."""
+    """The model with the weights ``vector``. Class c has the tokens from ``class_bounds[c]``."""
 
     def __init__(self, vector: np.ndarray, class_bounds: np.ndarray):
         self.vector, self.class_bounds = vector, class_bounds
@@ -105,7 +105,7 @@ class Gru:
     def _predict(
         self, states: np.ndarray, targets: np.ndarray, slopes: dict | None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log probabilities and, if ``slopes`` are to be filled, the states' slopes."""
+        """The targets' log probabilities and, if there are ``slopes`` to fill, the states'."""
         classes = self.class_of[targets.reshape(-1)]
         order = np.argsort(classes, kind="stable")
         features = np.ones((*targets.shape, HIDDEN + 1), states.dtype)
@@ -133,7 +133,8 @@ class Gru:
             rows = slice(start, start + 2048)
             softmax("classes", 0, n_classes, rows, classes[order[rows]].astype(np.int64))
         row_bounds = bounds_of(np.bincount(classes, minlength=n_classes)).tolist()
-        for (first, end), rows in zip(pairwise(self.class_bounds), pairwise(row_bounds), strict=True):
+        ranges = zip(pairwise(self.class_bounds), pairwise(row_bounds), strict=True)
+        for (first, end), rows in ranges:
             if end - first > 1 and rows[1] > rows[0]:
                 softmax("tokens", first, end, slice(*rows), tokens[slice(*rows)])
 
@@ -144,7 +145,9 @@ class Gru:
         by_cell = feature_slopes.take(back, axis=0).reshape(*targets.shape, -1)
         return scores[back], by_cell[..., :-1].transpose(0, 2, 1)
 
-    def _backward(self, inputs: np.ndarray, trace: tuple, arriving: np.ndarray, slopes: dict) -> None:
+    def _backward(
+        self, inputs: np.ndarray, trace: tuple, arriving: np.ndarray, slopes: dict
+    ) -> None:
         embedded, gates, steps = trace
         gate_slopes, carried = np.empty_like(gates), np.zeros_like(steps[0][0])
         for step in reversed(range(len(inputs))):

@@ -101,7 +101,7 @@ def measure(docs: DataFrame, host: ColumnOrName) -> DataFrame:
 
 
 def _sorted_windows(words: Column) -> Column:
-    """Each run of ``REPEAT_WINDOW`` words with its start, sorted so that equal ones are adjacent."""
+    """Each run of ``REPEAT_WINDOW`` words with its start, sorted to bring equal ones together."""
 
     def window(word: Column, start: Column) -> Column:
         phrase = F.concat_ws(" ", word, *(words[start + step] for step in range(1, REPEAT_WINDOW)))

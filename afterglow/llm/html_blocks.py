@@ -8,8 +8,8 @@ from zlib import crc32
 
 # Elements that start a new block, that have no content, and whose content is never running text.
 BLOCK_TAGS = """address article aside blockquote body br caption center dd details dialog div dl dt
-    fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav
-    ol p pre section summary table td th tr ul""".split()
+    fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu
+    nav ol p pre section summary table td th tr ul""".split()
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
     "button canvas iframe noscript object script select style svg template textarea title".split()

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from afterglow.llm import block_labeller
+from afterglow.llm.block_labeller import fit, label_pages
 from afterglow.llm.html_blocks import Block, leaf_blocks
 from afterglow.llm.html_lessons import invented_lesson, lesson_from_markup
 
@@ -41,7 +41,7 @@ def train_labeller(
     words = escape(prose.decode()).split() or ["text"]
     lessons = [lesson for lesson in map(lesson_from_markup, sample) if lesson]
     lessons += [invented_lesson(words, seed * invented_pages + n) for n in range(invented_pages)]
-    return block_labeller.fit(lessons, steps, seed)
+    return fit(lessons, steps, seed)
 
 
 def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -58,7 +58,7 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
         texts = [
             b"\n".join(block.text for block in compress(blocks, labels))
             for group in _in_groups(html)
-            for blocks, labels in zip(group, block_labeller.label_pages(weights, group), strict=True)
+            for blocks, labels in zip(group, label_pages(weights, group), strict=True)
         ]
         return pa.array(texts, pa.string())
 

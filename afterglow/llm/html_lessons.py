@@ -62,7 +62,8 @@ class _Layout:
             middle = self.region("content", self.some("menu") + middle)
         above = self.some("notice", "header", "menu", "menu", "advert", "sidebar")
         page = above + middle + self.some("sidebar", "advert", "notice") + self.some("footer") * 2
-        wrapper = self.random.choice(["div class=has-sidebar", "form", "td", *["div"] * 6, *[""] * 9])
+        wrappers = ["", "div", "div class=has-sidebar", "form", "td"]
+        (wrapper,) = self.random.choices(wrappers, [9, 6, 1, 1, 1])
         return f"<body><{wrapper}>{page}" if wrapper else f"<body>{page}"
 
     def article(self) -> str:
@@ -82,8 +83,9 @@ class _Layout:
     def insert(self) -> str:
         """What stands between two paragraphs."""
         outer, tag, count = self.random.choice(
-            [("ul", "li", 3), ("ol", "li", 2), ("table", "td", 4), ("table", "th", 2), ("dl", "dd", 2)]
-            + [("blockquote", "p", 1), ("figure", "figcaption", 1), *[("", "", 0)] * 4]
+            [("ul", "li", 3), ("ol", "li", 2), ("table", "td", 4), ("table", "th", 2)]
+            + [("dl", "dd", 2), ("blockquote", "p", 1), ("figure", "figcaption", 1)]
+            + [("", "", 0)] * 4
             + [("span", tag, 1) for tag in ("h2", "h2", "h3", "h4", "pre", "blockquote")]
         )
         if not tag:
@@ -109,7 +111,8 @@ class _Layout:
         heading, longest = f"<{heading}>{phrase}</{heading}>", 25 if telling else 100
         tag = self.random.choice(["p", "span", "div"])
         if region == "comments":
-            inner = heading + "".join(self.comment(telling) for _ in range(self.random.randint(1, 4)))
+            count = self.random.randint(1, 4)
+            inner = heading + "".join(self.comment(telling) for _ in range(count))
         elif region in ("menu", "sharing"):
             inner = self.links(phrase)
         elif region in ("header", "sidebar"):
@@ -117,7 +120,8 @@ class _Layout:
             inner = heading + blurb + self.links(self.text(1, 8)) * (telling or self.chance(0.6))
         else:
             inner = f"<{tag}>{phrase} {self.text(1, longest)}</{tag}>"
-            inner = f"<a>{inner}</a>" if self.chance(0.2) else inner + self.links("") * self.chance(0.3)
+            links = self.links("") * self.chance(0.3)
+            inner = f"<a>{inner}</a>" if self.chance(0.2) else inner + links
         return self.region(region, inner)
 
     def comment(self, telling: bool) -> str:

@@ -46,7 +46,7 @@ def remove_cross_site_lines(
 
 
 def widespread_lines(sightings: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """The values of ``line`` that ``sightings`` has with at least ``min_sites`` values of ``site``."""
+    """Each ``line`` that ``sightings`` has with at least ``min_sites`` values of ``site``."""
     margin = 1 + min_sites * DOUBTFUL_ERRORS * 1.04 / 2 ** (sketch_bits / 2)
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
     estimates = sightings.groupBy("line").agg(estimate.alias("sites"))

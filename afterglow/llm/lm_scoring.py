@@ -2,7 +2,7 @@
 
 Tokens are words, with A to Z in lower case, and one end token a document. They are counted exactly,
 by 64-bit hash. The network knows the most frequent words by name. The others are one rare token to
-it, whose probability they share by their counts, so a score is a proper log probability of the text.
+it, whose probability they share by their counts, so a score is the text's true log probability.
 
 Training is one epoch over all training documents. It goes in a few phases, in each of which every
 task trains a copy of the network on its own documents, and the copies are then averaged.
@@ -161,7 +161,9 @@ def _count_words(docs: DataFrame) -> DataFrame:
 
 def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """At most ``limit`` words, most frequent first: all that reach the lowest count that fits."""
-    spectrum = counts.groupBy("count").agg(F.count("*")).toArrow().sort_by([("count", "descending")])
+    # N tokens have fewer than the root of 2 N different counts.
+    spectrum = counts.groupBy("count").agg(F.count("*")).toArrow()
+    spectrum = spectrum.sort_by([("count", "descending")])
     levels, sizes = map(np.asarray, spectrum.columns)
     too_low = levels[np.cumsum(sizes) > limit].max(initial=0)
     head = counts.where(F.col("count") > int(too_low)).toArrow()
@@ -170,7 +172,7 @@ def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _frequency_classes(frequencies: np.ndarray) -> np.ndarray:
-    """Bounds of classes with equal sums of root frequencies. The end and rare tokens have their own."""
+    """Bounds of classes with equal sums of root frequencies, after one each for end and rare."""
     mass = np.cumsum(np.sqrt(frequencies))
     cuts = np.searchsorted(mass, np.linspace(0, mass.max(initial=0), CLASSES + 1), "right")
     return np.unique([END, _RARE, _FIRST_WORD, *(cuts + _FIRST_WORD)])
@@ -187,7 +189,9 @@ def _train_phase(
         optimizer, seen = Adam(network.vector, damping=1e-5), 0
         for batch in batches:
             found = _hashed_words(batch.column(0))
-            tokens = np.concatenate([_tokens(index.get_indexer(w), b, len(index)) for w, b in found])
+            tokens = np.concatenate(
+                [_tokens(index.get_indexer(hashes), bounds, len(index)) for hashes, bounds in found]
+            )
             lanes = int(np.clip(len(tokens) // (_MIN_UPDATES * WINDOW), 32, _MAX_LANES))
             for gradient in network.gradients(tokens, lanes):
                 optimizer.step(gradient, rate * (lanes / _MAX_LANES) ** 0.25)
@@ -238,5 +242,6 @@ def _score_batch(
         tokens.append(_tokens(ranks, bounds, named_words))
         tallies.append(pa.record_batch(tally))
     tally = pa.concat_batches(tallies)
-    scores = network.log_likelihoods(np.concatenate(tokens), bounds_of(tally["n_tokens"].to_numpy()))
+    bounds = bounds_of(tally["n_tokens"].to_numpy())
+    scores = network.log_likelihoods(np.concatenate(tokens), bounds)
     return tally.add_column(1, "network", pa.array(scores / log(10))).to_struct_array()

@@ -36,14 +36,14 @@ class Mixture:
     pieces: DataFrame
 
     def usage(self) -> DataFrame:
-        """For each input row: ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``."""
+        """Per input row: ``doc_id``, ``size``, ``source_size``, ``target`` and words ``taken``."""
         taken = self.pieces.groupBy("row", "position").agg(F.sum("n_words").alias("taken"))
         return self.documents.join(taken, ["row", "position"], "left").select(
             "row.doc_id", "size", "source_size", "target", or_else("taken", 0).alias("taken")
         )
 
     def blocks(self) -> DataFrame:
-        """For each ``shard`` and ``slot``: its block's ``parts``, each a ``doc_id`` and a ``text``."""
+        """Per ``shard`` and ``slot``: its block's ``parts``, each a ``doc_id`` and a ``text``."""
         cut = self._with_text(F.struct("shard", "slot", "position", "first_word", "n_words"))
         part = F.struct("use.position", "doc.doc_id", _excerpt(F.array("use")).alias("text"))
         parts = F.transform(F.sort_array(F.collect_list(part)), lambda p: p.dropFields("position"))
@@ -148,7 +148,7 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
 
 
 def _fill_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: int) -> DataFrame:
-    """For each slot, the block of a source that fills it and the ``words`` taken from that block."""
+    """For each slot, the block of a source that fills it and the ``words`` taken from that."""
     size, goal = F.col("source_size"), F.round("target").cast("long")
     epoch_blocks = floor_div(size + block_words - 1, block_words)
     quota = _div(goal, size) * epoch_blocks + floor_div(goal % size + block_words - 1, block_words)
@@ -215,7 +215,7 @@ def draw_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
 
 
 def _numbered_units(rows: DataFrame, amount: str, page_size: int) -> DataFrame:
-    """Number all rows' units from each row's ``offset``; a row for each ``page`` that they touch."""
+    """Number each row's units from its ``offset``, with a row for each ``page`` they touch."""
     placed = with_offsets(rows.where(F.col(amount) > 0), ["source_start"], amount, "offset")
     return _by_page(placed, F.col("offset"), F.col(amount), page_size)
 
@@ -250,7 +250,8 @@ def _pieces(documents: DataFrame, slots: DataFrame, block_words: int) -> DataFra
     return (
         parts.withColumnRenamed("page", "block")
         .join(slots, ["source_start", "block"])
-        .withColumns({"first_word": F.col("first") - start, "n_words": last_taken - F.col("first") + 1})
+        .withColumn("first_word", F.col("first") - start)
+        .withColumn("n_words", last_taken - F.col("first") + 1)
         .where(F.col("n_words") > 0)
         .select("shard", "slot", "epoch", "row", "position", "size", "first_word", "n_words")
     )

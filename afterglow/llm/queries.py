@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table of a corpus folder, as a report with a row per document."""
+"""Each operator applied to a whole table of a corpus folder, with a result row per document."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +59,8 @@ def main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page, without the page's furniture."""
     pages = read_corpus(spark, folder, "pages")
     extracted = extract_main_text(pages, train_labeller(pages))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +111,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """The words taken from each document when the sources weigh 1, 2, 3, 1, ... in order of name."""
+    """The words taken from each document when sources weigh 1, 2, 3, 1, ... in order of name."""
     docs = read_corpus(spark, folder, "documents")
     return mix(docs, cyclic_weights(docs)).usage()
 

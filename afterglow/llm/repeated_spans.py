@@ -274,7 +274,8 @@ def _as_rows(
     origins, ends = runs["start"].to_numpy()[chosen], offsets + windows + depth - 1
     data = [None] * len(chosen)
     if with_bytes:
-        data = [runs["bytes"][i].as_py()[a:b] for i, a, b in zip(chosen, offsets, ends, strict=True)]
+        spans = zip(chosen, offsets, ends, strict=True)
+        data = [runs["bytes"][run].as_py()[start:end] for run, start, end in spans]
     rows = {"row": runs["row"].take(chosen), "start": origins + offsets, "end": origins + ends}
     return pa.record_batch(rows | {"bytes": pa.array(data, runs["bytes"].type)})
 

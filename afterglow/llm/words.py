@@ -76,7 +76,8 @@ def hash_words(texts: Texts, words: Words) -> np.ndarray:
     longer = np.flatnonzero(sizes > 8)
     counts = (sizes[longer] - 1) // 8
     word, skipped = np.repeat(longer, counts), 8 * (places_in(counts) + 1)
-    parts = eights[words.starts[word] + skipped] & _FIRST_BYTES[np.minimum(sizes[word] - skipped, 8)]
+    masks = _FIRST_BYTES[np.minimum(sizes[word] - skipped, 8)]
+    parts = eights[words.starts[word] + skipped] & masks
     parts = scrambled(scrambled(parts) + skipped.view(np.uint64))
     hashes[longer] += np.add.reduceat(parts, bounds_of(counts)[:-1])
     return hashes + sizes.view(np.uint64) * ODD

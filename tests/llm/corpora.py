@@ -9,16 +9,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Names that the operators use for their own columns, given to the input to see that nothing clashes.
-CLASHING = """row key _key _record _finding _slice _base _row _sums _tail size count words lines host
-    domain kept score shard slot point tie rank node shingles bytes origin piece doc use position
-    weight target n_words n_hit n_bytes log_weights n_removed_lines""".split()
+# Names that the operators use for their own columns, given to the input to provoke clashes.
+CLASHING = """row key _key _record _finding _slice _base _row _sums _tail size count words lines
+    host domain kept score shard slot point tie rank node shingles bytes origin piece doc use
+    position weight target n_words n_hit n_bytes log_weights n_removed_lines""".split()
 
 _SYLLABLES = "ka lo mi ne su tra vel ón ßu 語".split()
 
 
 def prose(random: Random, n_words: int, syllables: list[str] = _SYLLABLES) -> str:
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(n_words))
+    made_up = ("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(n_words))
+    return " ".join(made_up)
 
 
 def odd_rows(first_id: int = 9000) -> list[tuple]:
@@ -38,7 +39,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple], clashing: bool = True)
     named = [dict(zip(schema, row, strict=True)) for row in rows]
     docs = spark.createDataFrame(pa.Table.from_pylist(named, pa.schema(schema)))
     lang = F.get(F.lit(["en", "fr", "de"]), (F.col("doc_id") % 4).cast("int")).alias("lang")
-    docs = docs.select("doc_id", "text", lang, "source", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    docs = docs.select("doc_id", "text", lang, "source", n_chars)
     return docs.withColumns(dict.fromkeys(CLASHING if clashing else (), F.lit("extra")))
 
 

@@ -40,7 +40,9 @@ def test_hits_equal_those_of_a_plain_search(spark, automaton_bytes):
     halves = passages[2].split()
     rows += [(100, " ".join(halves[:5]), "s"), (101, " ".join(halves[5:]), "s")]
     found = find_contamination(
-        documents(spark, rows), spark.createDataFrame(items, ITEM), max_automaton_bytes=automaton_bytes
+        documents(spark, rows),
+        spark.createDataFrame(items, ITEM),
+        max_automaton_bytes=automaton_bytes,
     )
     expected = [(doc_id, *by_brute_force(text, items)) for doc_id, text, _ in rows]
     assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids").collect(), expected)
@@ -48,9 +50,11 @@ def test_hits_equal_those_of_a_plain_search(spark, automaton_bytes):
 
 def test_spans_of_questions_and_answers_point_into_the_original_text(spark):
     # The benchmark item is made up.
-    items = spark.createDataFrame([(1, "Où est la gare?", "À 2 km")], ["item_id", "question", "answer"])
+    item = (1, "Où est la gare?", "À 2 km")
+    items = spark.createDataFrame([item], ["item_id", "question", "answer"])
     text = "😀 Il dit : « Où  EST, la\ngare » -- et puis (À 2 KM)."
-    (row,) = find_contamination(documents(spark, [(1, text, "s")]), items, items.columns[1:]).collect()
+    docs = documents(spark, [(1, text, "s")])
+    (row,) = find_contamination(docs, items, ["question", "answer"]).collect()
     assert [text[start:end] for start, end in row.char_spans] == ["Où  EST, la\ngare", "À 2 KM"]
 
 

@@ -12,7 +12,7 @@ def measured_by_hand(text: str | None) -> tuple:
     own = words(text)
     windows = [tuple(own[start : start + 3]) for start in range(len(own) - 2)]
     counts = Counter(windows)
-    covered = {at + step for at, each in enumerate(windows) if counts[each] > 1 for step in range(3)}
+    covered = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)}
     lines = [line for line in (text or "").split("\n") if words(line)]
     symbols = sum(char in "#*$%&|<>" for char in text or "")
     return len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(covered)
@@ -20,7 +20,8 @@ def measured_by_hand(text: str | None) -> tuple:
 
 def test_measures_of_repetitive_and_odd_texts(spark):
     random = Random(1)
-    texts = ["".join(random.choices(["a", "A", "#|", " ", " ", "\n", "\r\n"], k=n)) for n in range(120)]
+    pieces = ["a", "A", "#|", " ", " ", "\n", "\r\n"]
+    texts = ["".join(random.choices(pieces, k=n)) for n in range(120)]
     rows = [(n, text, "site") for n, text in enumerate(texts)] + odd_rows()
     judged = judge_by_host(documents(spark, rows), "source")
     expected = [(doc_id, *measured_by_hand(text)) for doc_id, text, _ in rows]
@@ -34,7 +35,8 @@ def test_a_host_is_rejected_on_evidence_and_not_on_bad_luck(spark):
     records |= {"http://WWW.spam.example:80/a": (30, 27), "https://m.spam.example/?b": (30, 26)}
     records |= {"unlucky.example": (3, 2)}
     for url, (size, bad) in records.items():
-        rows += [(len(rows) + n, "buy now" if n < bad else prose(random, 60), url) for n in range(size)]
+        for n in range(size):
+            rows.append((len(rows), "buy now" if n < bad else prose(random, 60), url))
     judged = judge_by_host(documents(spark, rows), "source").collect()
     assert {row.domain for row in judged if row.host_rejected} == {"spam.example"}
     assert all(row.kept == (not row.too_short and row.domain != "spam.example") for row in judged)

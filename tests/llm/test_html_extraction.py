@@ -14,8 +14,8 @@ from afterglow.llm.neural import named_views, random_vector
 from tests.support.tables import values
 
 FIRST = "The river rose through the night, and by morning the lower town stood in a foot of water."
-SECOND = "Engineers had warned of the old weir for years, but the repairs were put off again and again."
-REMARK = "I have lived here for forty years and have never seen the like of it, thanks for the report."
+SECOND = "Engineers had warned of the old weir for years, but repairs were put off again and again."
+REMARK = "I have lived here for forty years and never seen the like of it, thanks for the report."
 LINKS = "".join(f"<li><a href='/'>{name}</a>" for name in ("Home", "World", "Sport", "Weather"))
 STORY = f"<h1>Flood</h1><p>{FIRST}<h2>Causes</h2><p>{SECOND}</p>"
 LAYOUTS = {
@@ -43,8 +43,9 @@ def extracted(spark, weights, pages: list[str | None]) -> list[str]:
 
 
 def test_blocks_are_decoded_collapsed_and_free_of_scripts():
-    page = """<title>No</title><script>var a = "</p>no";</script><p>A&amp;B &#233;&lt;i&gt;\n\t c<b>d</b>
-        <!-- no --><br>e <a>f</a><p hidden>no<p style="display: none">no</p><![if x]>1 < 2<style>no"""
+    page = """<title>No</title><script>var a = "</p>no";</script>
+        <p>A&amp;B &#233;&lt;i&gt;\n\t c<b>d</b><!-- no --><br>e <a>f</a>
+        <p hidden>no<p style="display: none">no</p><![if x]>1 < 2<style>no"""
     assert [block.text.decode() for block in leaf_blocks(page)] == ["A&B é<i> cd", "e f", "1 < 2"]
 
 
@@ -81,7 +82,8 @@ def test_the_gradient_matches_finite_differences_and_context_reaches_both_ways()
     labels = random.random(9) < 0.5
 
     def logits(weights, blocks=inputs):
-        return block_labeller.forward(named_views(weights, block_labeller.SHAPES), blocks, lengths)[0]
+        named = named_views(weights, block_labeller.SHAPES)
+        return block_labeller.forward(named, blocks, lengths)[0]
 
     def loss(weights):
         return np.logaddexp(0, np.where(labels, -1, 1) * logits(weights)).mean()

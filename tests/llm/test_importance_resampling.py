@@ -13,7 +13,8 @@ from tests.support.tables import values
 
 
 def test_held_out_clean_text_stays_and_junk_and_toxic_text_go(spark, data_dir):
-    docs, labels = (read_corpus(spark, data_dir / "sf0.1", name) for name in ("documents", "labels"))
+    folder = data_dir / "sf0.1"
+    docs, labels = read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "labels")
     drawn = resample_like_labelled(docs, labels.where("doc_id % 4 > 0"), quality_criteria())
     held_out = drawn.select("doc_id", "kept").join(labels.where("doc_id % 4 = 0"), "doc_id")
     rates = held_out.groupBy("quality", "toxic").agg(F.avg(F.col("kept").cast("int"))).collect()
@@ -44,7 +45,9 @@ def test_odd_rows_stay_in_the_result_and_repeated_ones_tie(spark):
 
 
 def test_without_usable_labels_every_text_with_words_is_kept(spark):
-    labels = spark.createDataFrame([(9003, None, 0), (None, 1, 0)], "doc_id long, quality int, toxic int")
-    drawn = resample_like_labelled(documents(spark, odd_rows()), labels, quality_criteria()).collect()
+    unusable = [(9003, None, 0), (None, 1, 0)]
+    labels = spark.createDataFrame(unusable, "doc_id long, quality int, toxic int")
+    docs = documents(spark, odd_rows())
+    drawn = resample_like_labelled(docs, labels, quality_criteria()).collect()
     assert drawn and all(row.kept == bool(words(row.text)) for row in drawn)
     assert resample_like_labelled(documents(spark, []), labels, quality_criteria()).count() == 0

@@ -40,10 +40,12 @@ def test_components_equal_those_of_all_pairs(spark, width, threshold):
     for length, family_size in [(2, 4), (12, 8), (30, 12), (64, 40), (130, 60), (700, 5)]:
         family = [prose(random, length)]
         while len(family) < family_size:
-            family.append(edited(random, random.choice(family), random.randint(0, 1 + length // 40)))
+            original = random.choice(family)
+            family.append(edited(random, original, random.randint(0, 1 + length // 40)))
         texts += family
     on_the_threshold = [f"w{n}" for n in range(9 + width)]
-    texts += [" ".join(on_the_threshold).upper(), "\n".join(on_the_threshold[round(10 - 10 * threshold) :])]
+    shortened = on_the_threshold[round(10 - 10 * threshold) :]
+    texts += [" ".join(on_the_threshold).upper(), "\n".join(shortened)]
     ids = random.sample(range(-50, 500), len(texts))
     rows = [(doc_id, text, "s") for doc_id, text in zip(ids, texts, strict=True)] + odd_rows()
     rows.append((None, texts[-1], "s"))
@@ -63,7 +65,8 @@ def test_similar_sets_share_a_signature_whatever_their_classes(threshold):
             random.choice(sides[: 1 + overlap % 2])[random.getrandbits(50)] = random.choice(levels)
         signatures = []
         for side in sides:
-            counts, codes = zip(*sorted((n, code) for code, n in side.items() if n > 1), strict=True)
+            shared = sorted((count, code) for code, count in side.items() if count > 1)
+            counts, codes = zip(*shared, strict=True)
             signatures.append(set(prefix_signatures(len(side), codes, counts, similarity)))
         assert signatures[0] & signatures[1]
 

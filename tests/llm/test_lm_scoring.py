@@ -73,7 +73,8 @@ def test_counts_are_exact_in_the_head_and_in_the_tail(spark):
     scored = score_documents(documents(spark, rows), model)
     found = scored.select("doc_id", "n_tokens", "n_known", "base_score", "_row").collect()
     assert_same_rows(found, expected)
-    assert all(1.5 * row.base_score < row.score < 0 for row in scored.where("n_tokens > 9").collect())
+    for row in scored.where("n_tokens > 9").collect():
+        assert 1.5 * row.base_score < row.score < 0
 
 
 def test_word_order_is_learnt_across_many_tasks(spark):
@@ -96,4 +97,5 @@ def test_tables_may_be_empty(spark):
     model = train_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), model).count() == 0
     scored = score_documents(documents(spark, [(1, "a b", "s")]), model)
-    assert_same_rows(values(scored, "n_tokens", "n_known", "base_score", "score"), [(3, 0, 0.0, 0.0)])
+    found = values(scored, "n_tokens", "n_known", "base_score", "score")
+    assert_same_rows(found, [(3, 0, 0.0, 0.0)])

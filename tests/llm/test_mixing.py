@@ -37,9 +37,10 @@ def test_sources_yield_their_targets_and_blocks_hold_the_words_taken(numbered):
     assert {n for word, n in uses.items() if word.startswith("mid")} == {2, 3}
     assert sum(len(content) != 16 for content in contents) <= 7
 
-    taken = Counter(part.doc_id for block in blocks for part in block.parts for _ in part.text.split())
+    parts = [part for block in blocks for part in block.parts]
+    taken = Counter(part.doc_id for part in parts for _ in part.text.split())
     assert values(mixture.usage(), "doc_id", "taken") == [(row[0], taken[row[0]]) for row in rows]
-    assert Counter(word for text in values(mixture.texts(), "text") for word in text.split()) == uses
+    assert Counter(" ".join(values(mixture.texts(), "text")).split()) == uses
 
     shards = defaultdict(dict)
     for block, content in zip(blocks, contents, strict=True):

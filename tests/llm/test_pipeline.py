@@ -39,7 +39,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus):
     assert (selected - distinct) - {*range(200, 350)} == {400, 401}
     assert distinct - harmless == {402}
 
-    before, after = (Counter(r.source for r in rows for _ in words(r.text)) for rows in results[2:4])
+    before, after = (
+        Counter(row.source for row in rows for _ in words(row.text)) for rows in results[2:4]
+    )
     assert after.total() == pytest.approx(before.total(), abs=len(before))
     assert after["site0"] == pytest.approx(3 * after["site1"], abs=3)
     assert all(row.n_chars == len(row.text) for row in results[3])

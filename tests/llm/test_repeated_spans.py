@@ -30,10 +30,11 @@ def by_brute_force(rows: list[tuple], depth: int) -> list[tuple]:
 @pytest.mark.parametrize("depth, cell_windows", [(400, CELL_WINDOWS), (400, 64), (13, 32)])
 def test_removed_bytes_equal_those_of_counting_all_windows(spark, depth, cell_windows):
     random = Random(depth)
-    letters = ["".join(random.choices("abcdefgh", k=size)) for size in (depth - 1, depth, 3 * depth)]
+    sizes = (depth - 1, depth, 3 * depth)
+    letters = ["".join(random.choices("abcdefgh", k=size)) for size in sizes]
     passages = [*letters, prose(random, 90), "ab" * depth, "語" * (depth // 3)]
     texts = [
-        f"{prose(random, random.randint(0, 70))}{n}{random.choice(passages)}{n}{prose(random, n % 50)}"
+        f"{prose(random, n * 7 % 71)}{n}{random.choice(passages)}{n}{prose(random, n % 50)}"
         for n in range(100)
     ]
     twice, cut = prose(random, 80), "".join(random.choices("klmnopq", k=depth))

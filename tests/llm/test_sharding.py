@@ -35,9 +35,10 @@ def test_leaves_reach_the_target_despite_a_hot_source_and_ties(spark, tmp_path):
 def test_a_grid_is_cut_into_boxes_at_weighted_medians(spark):
     cells = [(x, 1000.0 * y, 3 if x < 4 else 1) for x in range(16) for y in range(16)]
     grid = spark.createDataFrame(cells, "x int, y double, bytes int")
+    sharded = kd_shards(grid, "bytes", ["x", "y"], shards=4, identity=["x", "y"])
     boxes = [
         (min(r.x for r in own), max(r.x for r in own), min(r.y for r in own), max(r.y for r in own))
-        for _, own in sorted(by_shard(kd_shards(grid, "bytes", "xy", shards=4, identity="xy")).items())
+        for _, own in sorted(by_shard(sharded).items())
     ]
     assert boxes == [(0, 3, 0, 7000), (0, 3, 8000, 15000), (4, 15, 0, 7000), (4, 15, 8000, 15000)]
 
