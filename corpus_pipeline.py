@@ -62,7 +62,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The sharded training documents of the corpus folder ``sf_dir``. Extra columns are left out."""
+    """The sharded training documents of the corpus folder ``sf_dir``, without extra columns."""
     docs = read_corpus(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
