@@ -12,7 +12,7 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import combinations, pairwise
+from itertools import chain, combinations, pairwise, repeat
 from math import ceil
 
 import numpy as np
@@ -39,8 +39,8 @@ from afterglow.scratch import materialize, materialize_and_count
 
 # Shingles that more sets share than this are indexed in pairs, and in triples.
 CLASS_LIMITS = (16, 256)
-# How many sets of a bucket are compared with its others in the first pass, and how fast that grows.
-FIRST_PIVOTS, PIVOT_GROWTH = 3, 16
+# How many sets of a bucket are compared with its others in each pass. The last number repeats.
+PIVOTS = (3, 48, 768)
 
 _HASH_BITS = 57
 
@@ -73,7 +73,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
 
 def shingle_set(text: Column, width: int) -> Column:
-    """The sorted codes of the distinct shingles. Longer ones, which tend to be rarer, come first."""
+    """The sorted codes of the distinct shingles. Longer ones, which tend to be rarer, are first."""
 
     def encode(texts: pa.Array) -> pa.Array:
         sets = [found for chunk in in_chunks(texts) for found in _shingles(lowered(chunk), width)]
@@ -135,11 +135,12 @@ def _slack(size: Column, similarity: Fraction) -> Column:
 
 
 def _profiles(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """Each row's set as a key, a size and its ``lead``: a few more first shingles than the slack."""
+    """Each row's set as a key, a size and its ``lead``: more first shingles than its slack."""
     size = F.size("shingles").cast("long")
     contents = ("shingles", F.when(size == 0, F.col("row")))
-    set_key = F.struct(F.xxhash64(*contents).alias("high"), F.xxhash64(size, *contents).alias("low"))
-    lead_size = (_slack(size, similarity) * 1.25).cast("int") + 3
+    high, low = F.xxhash64(*contents), F.xxhash64(size, *contents)
+    set_key = F.struct(high.alias("high"), low.alias("low"))
+    lead_size = (_slack(size, similarity) * 1.5).cast("int") + 3
     return texts.withColumn("shingles", shingle_set(F.col("text"), width)).select(
         "row",
         size.alias("n_shingles"),
@@ -152,7 +153,7 @@ def _with_shared_prefix(classes: DataFrame, profiles: DataFrame, similarity: Fra
     """Leave out the sets that provably have no partner, which in a crawl are most.
 
     If two sets are similar, the one whose lead ends first has all but its slack of that lead in the
-    other's lead. So either shares at least three shingles of its lead, and about a fifth of it.
+    other's lead. So either shares at least three shingles of its lead, and about a third of it.
     """
     owned = profiles.select(F.col("set_key.high").alias("owner"), F.explode("lead").alias("code"))
     unshared = (
@@ -165,8 +166,8 @@ def _with_shared_prefix(classes: DataFrame, profiles: DataFrame, similarity: Fra
     size = F.col("size")
     slack = _slack(size, similarity)
     partner_slack = _slack(size - slack, similarity)
-    lead_size = F.least((slack * 1.25).cast("int") + 3, size)
-    needed = F.least((partner_slack * 0.25).cast("int") + 3, size - slack)
+    lead_size = F.least((slack * 1.5).cast("int") + 3, size)
+    needed = F.least((partner_slack * 0.5).cast("int") + 3, size - slack)
     counted = classes.join(unshared, F.col("set_key.high") == F.col("owner"), "left")
     return counted.where((size > 0) & (lead_size - F.coalesce("unshared", F.lit(0)) >= needed))
 
@@ -215,10 +216,10 @@ def _index(sets: DataFrame, similarity: Fraction) -> DataFrame:
 
     sized = sets.withColumn("size", F.size("shingles").cast("long"))
     held = sized.select("node", "size", F.explode("shingles").alias("code"))
-    frequencies = held.groupBy("code").count().where(F.col("count") > 1)
+    frequencies = materialize(held.groupBy("code").count().where(F.col("count") > 1), "frequencies")
     signatures = F.arrow_udf(sign, "array<long>")("size", "ranked.code", "ranked.count")
     return (
-        balanced_join(held, frequencies, ["code"])
+        held.join(frequencies, "code")
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "code"))).alias("ranked"))
         .withColumn("shared", F.size("ranked").cast("long"))
@@ -239,15 +240,14 @@ def _link(sets: DataFrame, similarity: Fraction) -> DataFrame:
     entries = entries.withColumns({"component": F.col("node"), "members": F.lit(1)})
     # Stragglers go first, and among equals the sets with the least of their own.
     order = [F.col("members"), F.col("size") - F.col("shared"), F.col("node")]
-    n_pivots = FIRST_PIVOTS
-    while True:
+    for n_pivots in chain(PIVOTS, repeat(PIVOTS[-1])):
         mixed = entries.groupBy("signature").agg(
             (F.min("component") < F.max("component")).alias("mixed")
         )
         undecided = balanced_join(entries, mixed.where("mixed"), ["signature"], "left_semi")
         entries, remaining = materialize_and_count(undecided, "buckets")
         if not remaining:
-            return labels
+            break
         pivots = materialize(top_per_group(entries, ["signature"], order, n_pivots), "pivots")
         links = _verified(_candidates(entries, pivots, similarity), sets, similarity)
         labels = materialize(merge_components(labels, links), "labels")
@@ -257,7 +257,7 @@ def _link(sets: DataFrame, similarity: Fraction) -> DataFrame:
             balanced_join(labels, sizes, ["component"]), "node"
         )
         entries = materialize(relabelled, "entries")
-        n_pivots *= PIVOT_GROWTH
+    return labels
 
 
 def _suffices(overlap: Column, sizes: Column, similarity: Fraction) -> Column:
