@@ -266,16 +266,21 @@ def _suffices(overlap: Column, sizes: Column, similarity: Fraction) -> Column:
 
 
 def _candidates(entries: DataFrame, pivots: DataFrame, similarity: Fraction) -> DataFrame:
-    def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("signature", F.struct("node", "component", "size", "shared").alias(name))
+    """Each set with each pivot that it may link to, once, however many signatures they share."""
+    one, described = F.col("one"), F.struct("node", "component", "size", "shared")
 
-    one, other = F.col("one"), F.col("other")
-    possible = _suffices(F.least(one.shared, other.shared), one.size + other.size, similarity)
+    def is_possible(other: Column) -> Column:
+        at_best = _suffices(F.least(one.shared, other.shared), one.size + other.size, similarity)
+        return (one.component != other.component) & at_best
+
+    listed = F.sort_array(F.collect_list(described))
+    rivals = pivots.groupBy("signature").agg(listed.alias("rivals"))
     return (
-        side(entries, "one")
-        .join(side(pivots, "other"), "signature")
-        .where((one.component != other.component) & possible)
-        .select(F.least(one, other).alias("one"), F.greatest(one, other).alias("other"))
+        balanced_join(entries.select("signature", described.alias("one")), rivals, ["signature"])
+        .groupBy("one")
+        .agg(F.collect_set(F.filter("rivals", is_possible)).alias("rivals"))
+        .withColumn("other", F.explode(F.array_distinct(F.flatten("rivals"))))
+        .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
         .distinct()
     )
 
