@@ -32,13 +32,15 @@ def remove_cross_site_lines(
     """
 
     def without(removed: Column) -> Column:
-        lines = F.split("text", "\n")
-        numbered = F.transform(lines, lambda line, place: F.struct(place, line.alias("line")))
-        marks = F.map_from_arrays(removed, removed)
-        marked = F.map_zip_with(
-            F.map_from_entries(numbered), marks, lambda _, line, mark: F.when(mark.isNull(), line)
+        numbered = F.transform(F.split("text", "\n"), lambda line, place: F.struct(place, line))
+        # Maps are zipped by hash, whereas a search of ``removed`` for each line would be quadratic.
+        blanked = F.map_zip_with(
+            F.map_from_entries(numbered),
+            F.map_from_arrays(removed, removed),
+            lambda _, line, mark: F.when(mark.isNull(), line),
         )
-        kept = F.when(removed.isNotNull(), F.concat_ws("\n", F.map_values(marked)))
+        in_order = F.sort_array(F.map_entries(blanked))["value"]
+        kept = F.when(removed.isNotNull(), F.concat_ws("\n", in_order))
         count = F.coalesce(F.array_size(removed), F.lit(0)).cast("long")
         return F.struct(F.coalesce(kept, "text").alias("text"), count.alias("n_removed_lines"))
 

@@ -44,7 +44,8 @@ class Mixture:
 
     def blocks(self) -> DataFrame:
         """Per ``shard`` and ``slot``: its block's ``parts``, each a ``doc_id`` and a ``text``."""
-        cut = self._with_text(F.struct("shard", "slot", "position", "first_word", "n_words"))
+        use = F.struct("shard", "slot", "position", "first_word", "n_words")
+        cut = _with_text(self.docs, self.pieces, use)
         part = F.struct("use.position", "doc.doc_id", _excerpt(F.array("use")).alias("text"))
         parts = F.transform(F.sort_array(F.collect_list(part)), lambda p: p.dropFields("position"))
         return cut.groupBy("use.shard", "use.slot").agg(parts.alias("parts"))
@@ -58,22 +59,23 @@ class Mixture:
         takes = self.pieces.groupBy("row", "position", "size", "epoch").agg(
             F.when(F.sum("n_words") < F.col("size"), ranges).alias("ranges")
         )
-        cut = Mixture(self.docs, self.documents, takes)._with_text(F.struct("ranges"))
+        cut = _with_text(self.docs, takes, F.struct("ranges"))
         text = F.when(F.isnull("use.ranges"), F.col("doc.text"))
         text = text.otherwise(_excerpt(F.col("use.ranges")))
         return cut.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 
-    def _with_text(self, use: Column) -> DataFrame:
-        """Each ``use`` beside its ``doc`` and that one's ``words`` with the space after them."""
-        uses = self.pieces.groupBy("row").agg(F.collect_list(use).alias("uses"))
-        docs = self.docs.select(row_key("source").alias("row"), F.struct("*").alias("doc"))
-        words = F.regexp_extract_all("doc.text", F.lit(f"{WORD}[{WHITE_SPACE}]*"), 0)
-        return (
-            docs.dropDuplicates(["row"])
-            .join(uses, "row")
-            .withColumn("words", words)
-            .select("doc", "words", F.explode("uses").alias("use"))
-        )
+
+def _with_text(docs: DataFrame, plan: DataFrame, use: Column) -> DataFrame:
+    """Each ``use`` in ``plan``, its ``doc``, and that one's ``words`` with the space after them."""
+    uses = plan.groupBy("row").agg(F.collect_list(use).alias("uses"))
+    words = F.regexp_extract_all("doc.text", F.lit(f"{WORD}[{WHITE_SPACE}]*"), 0)
+    return (
+        docs.select(row_key("source").alias("row"), F.struct("*").alias("doc"))
+        .dropDuplicates(["row"])
+        .join(uses, "row")
+        .withColumn("words", words)
+        .select("doc", "words", F.explode("uses").alias("use"))
+    )
 
 
 def _excerpt(ranges: Column) -> Column:

@@ -39,6 +39,8 @@ from afterglow.scratch import materialize, materialize_and_count
 # An anchor with more windows than this is split over several cells, which are sorted apart.
 CELL_WINDOWS = 1 << 18
 RUN_WINDOWS = 1 << 12
+# A long text is searched in overlapping pieces of so many windows, which bounds a task's arrays.
+PIECE_WINDOWS = 1 << 18
 _ANCHOR_CHUNK_BYTES = 1 << 15
 
 _CLEANED = pa.struct(
@@ -89,11 +91,13 @@ def _repeats(docs: DataFrame, depth: int, cell_windows: int) -> DataFrame:
     The cells of a split anchor cannot see each other. Each passes on one of every distinct window,
     and these pieces of text are sorted again under longer anchors, which tell more of them apart.
     """
-    pieces = docs.select(
-        row_key().alias("row"),
-        F.lit(0).cast("long").alias("origin"),
-        F.col("text").cast("binary").alias("bytes"),
-    ).where(F.length("bytes") >= depth)
+    origins = F.sequence(F.lit(0).cast("long"), F.length("bytes") - depth, F.lit(PIECE_WINDOWS))
+    pieces = (
+        docs.select(row_key().alias("row"), F.col("text").cast("binary").alias("bytes"))
+        .where(F.length("bytes") >= depth)
+        .withColumn("origin", F.explode(origins))
+        .withColumn("bytes", F.substring("bytes", F.col("origin") + 1, PIECE_WINDOWS + depth - 1))
+    )
     anchor_bytes, found, remaining = max(depth // 4, 1), [], True
     while remaining:
         runs = _runs_to_sort(pieces, depth, anchor_bytes, cell_windows)

@@ -28,7 +28,8 @@ def by_brute_force(rows: list[tuple], depth: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("depth, cell_windows", [(400, CELL_WINDOWS), (400, 64), (13, 32)])
-def test_removed_bytes_equal_those_of_counting_all_windows(spark, depth, cell_windows):
+def test_removed_bytes_equal_those_of_counting_all_windows(spark, monkeypatch, depth, cell_windows):
+    monkeypatch.setattr("afterglow.llm.repeated_spans.PIECE_WINDOWS", 700)
     random = Random(depth)
     sizes = (depth - 1, depth, 3 * depth)
     letters = ["".join(random.choices("abcdefgh", k=size)) for size in sizes]
