@@ -33,7 +33,7 @@ from afterglow.llm.words import (
     lowered,
     scrambled,
 )
-from afterglow.operators.joins import balanced_join
+from afterglow.operators.joins import balanced_join, thin_out
 from afterglow.operators.ranking import top_per_group
 from afterglow.scratch import materialize, materialize_and_count
 
@@ -114,7 +114,8 @@ def _memberships(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
 
     wanted = _with_shared_prefix(classes, profiles, similarity).select("first.row", "node")
-    chosen = texts.join(materialize(wanted, "wanted"), "row").dropDuplicates(["node"])
+    wanted, count = materialize_and_count(wanted, "wanted")
+    chosen = thin_out(texts, wanted, count, "row").join(wanted, "row").dropDuplicates(["node"])
     sets = chosen.select("node", shingle_set(F.col("text"), width).alias("shingles"))
     labels = _link(materialize(sets, "sets"), similarity)
 
@@ -286,6 +287,9 @@ def _candidates(entries: DataFrame, pivots: DataFrame, similarity: Fraction) ->
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    pairs, count = materialize_and_count(pairs, "pairs")
+    paired = pairs.select(F.explode(F.array("one.node", "other.node")).alias("node"))
+    sets = thin_out(sets, paired, 2 * count, "node")
     for side in ("one", "other"):
         held = sets.withColumnRenamed("shingles", f"{side}_shingles")
         pairs = balanced_join(pairs.withColumn("node", F.col(side).node), held, ["node"])
