@@ -43,6 +43,7 @@ CLASS_LIMITS = (16, 256)
 PIVOTS = (3, 48, 768)
 
 _HASH_BITS = 57
+_PARITIES = [f"parity_{word}" for word in range(4)]
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -203,7 +204,11 @@ def prefix_signatures(
 
 
 def _index(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """A row for each signature of each set, with the set's size and how much of it is shared."""
+    """A row for each signature of each set, with the set's size and how much of it is shared.
+
+    Each shared shingle also flips one of the set's parity bits. Two sets differ in at least as many
+    shingles as bits (Sandes et al., "Bitmap Filter", 2020).
+    """
 
     def sign(sizes: pa.Array, codes: pa.Array, counts: pa.Array) -> pa.Array:
         def listed(array: pa.ListScalar) -> list[int]:
@@ -219,13 +224,19 @@ def _index(sets: DataFrame, similarity: Fraction) -> DataFrame:
     held = sized.select("node", "size", F.explode("shingles").alias("code"))
     frequencies = materialize(held.groupBy("code").count().where(F.col("count") > 1), "frequencies")
     signatures = F.arrow_udf(sign, "array<long>")("size", "ranked.code", "ranked.count")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("code") % 64).cast("int"))
+    word = F.shiftright("code", 6) % len(_PARITIES)
+    parities = (
+        F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name)
+        for place, name in enumerate(_PARITIES)
+    )
     return (
         held.join(frequencies, "code")
         .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "code"))).alias("ranked"))
+        .agg(F.sort_array(F.collect_list(F.struct("count", "code"))).alias("ranked"), *parities)
         .withColumn("shared", F.size("ranked").cast("long"))
         .where(F.col("size") - F.col("shared") <= _slack(F.col("size"), similarity))
-        .select("node", "size", "shared", F.explode(signatures).alias("signature"))
+        .select("node", "size", "shared", *_PARITIES, F.explode(signatures).alias("signature"))
     )
 
 
@@ -261,27 +272,24 @@ def _link(sets: DataFrame, similarity: Fraction) -> DataFrame:
     return labels
 
 
-def _suffices(overlap: Column, sizes: Column, similarity: Fraction) -> Column:
-    """Whether two sets with these ``sizes`` in sum and this ``overlap`` are similar."""
-    return overlap * similarity.denominator >= (sizes - overlap) * similarity.numerator
+def _suffices(overlap: Column, similarity: Fraction) -> Column:
+    """Whether the sets ``one`` and ``other`` are similar if they have this ``overlap``."""
+    sizes = F.col("one.size") + F.col("other.size")
+    return overlap * (similarity.numerator + similarity.denominator) >= sizes * similarity.numerator
 
 
 def _candidates(entries: DataFrame, pivots: DataFrame, similarity: Fraction) -> DataFrame:
-    """Each set with each pivot that it may link to, once, however many signatures they share."""
-    one, described = F.col("one"), F.struct("node", "component", "size", "shared")
-
-    def is_possible(other: Column) -> Column:
-        at_best = _suffices(F.least(one.shared, other.shared), one.size + other.size, similarity)
-        return (one.component != other.component) & at_best
-
-    listed = F.sort_array(F.collect_list(described))
-    rivals = pivots.groupBy("signature").agg(listed.alias("rivals"))
+    """Each set with each pivot that its counts and parity bits leave it a chance with, once."""
+    shared = F.col("one.shared"), F.col("other.shared")
+    flipped = sum(F.bit_count(F.col(f"one.{p}").bitwiseXOR(F.col(f"other.{p}"))) for p in _PARITIES)
+    at_best = F.least(*shared, F.shiftright(sum(shared) - flipped, 1))
+    sides = [F.struct(f"{s}.node", f"{s}.component", f"{s}.size") for s in ("one", "other")]
     return (
-        balanced_join(entries.select("signature", described.alias("one")), rivals, ["signature"])
-        .groupBy("one")
-        .agg(F.collect_set(F.filter("rivals", is_possible)).alias("rivals"))
-        .withColumn("other", F.explode(F.array_distinct(F.flatten("rivals"))))
-        .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+        entries.alias("one")
+        .join(pivots.alias("other"), "signature")
+        .where(F.col("one.component") != F.col("other.component"))
+        .where(_suffices(at_best, similarity))
+        .select(F.least(*sides).alias("one"), F.greatest(*sides).alias("other"))
         .distinct()
     )
 
@@ -294,8 +302,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
         held = sets.withColumnRenamed("shingles", f"{side}_shingles")
         pairs = balanced_join(pairs.withColumn("node", F.col(side).node), held, ["node"])
     overlap = F.size(F.array_intersect("one_shingles", "other_shingles")).cast("long")
-    sizes = F.col("one.size") + F.col("other.size")
-    total = similarity.numerator + similarity.denominator
-    return pairs.where(overlap * total >= sizes * similarity.numerator).select(
+    return pairs.where(_suffices(overlap, similarity)).select(
         F.col("one.component").alias("left"), F.col("other.component").alias("right")
     )
