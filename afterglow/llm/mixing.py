@@ -158,7 +158,8 @@ def _fill_slots(sources: DataFrame, block_words: int, shard_blocks: int, seed: i
         "source_start", "source_size", goal.alias("goal"), quota.alias("quota")
     )
     counts = draw_counts(taken.select("source_start", "quota"), shard_blocks, seed)
-    draws = balanced_join(counts, taken.drop("quota"), ["source_start"]).withColumn(
+    counts = balanced_join(counts, taken.drop("quota"), ["source_start"])
+    draws = _dealt_out(counts, "shard").withColumn(
         "draw", F.explode(F.sequence("first_draw", F.col("first_draw") + F.col("count") - 1))
     )
     epoch, turn = _div(F.col("draw"), epoch_blocks), F.col("draw") % epoch_blocks
@@ -186,7 +187,7 @@ def draw_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     gets the rest in closing shards.
     """
     total = quotas.agg(F.sum("quota")).first()[0] or 0
-    tickets = _numbered_units(quotas, "quota", shard_blocks).select(
+    tickets = _dealt_out(_numbered_units(quotas, "quota", shard_blocks), "page").select(
         "source_start", "quota", F.explode(F.sequence("first", "last")).alias("ticket")
     )
     slots = quotas.sparkSession.range(total).select(
@@ -216,6 +217,11 @@ def draw_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     return drawn.unionByName(closing)
 
 
+def _dealt_out(rows: DataFrame, key: str) -> DataFrame:
+    """Few rows that are about to become many, in tasks that Spark will not merge as small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def _numbered_units(rows: DataFrame, amount: str, page_size: int) -> DataFrame:
     """Number each row's units from its ``offset``, with a row for each ``page`` they touch."""
     placed = with_offsets(rows.where(F.col(amount) > 0), ["source_start"], amount, "offset")
