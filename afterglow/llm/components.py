@@ -12,7 +12,8 @@ def merge_components(labels: DataFrame, links: DataFrame) -> DataFrame:
 
     ``labels`` has the column ``component``, and ``links`` names two components as ``left`` and
     ``right``. In each pass every component joins its smallest neighbour, and the links are redrawn
-    between the merged ones. The number of passes is logarithmic even for a long chain.
+    between the merged ones. The number of passes is logarithmic even for a long chain. Without
+    links between different components, the result is ``labels`` itself.
     """
     while True:
         crossing = links.where(F.col("left") != F.col("right")).select(

@@ -33,7 +33,7 @@ from afterglow.llm.words import (
     lowered,
     scrambled,
 )
-from afterglow.operators.joins import balanced_join, thin_out
+from afterglow.operators.joins import balanced_join, thin_out, union_all
 from afterglow.operators.ranking import top_per_group
 from afterglow.scratch import materialize, materialize_and_count
 
@@ -62,6 +62,31 @@ def jaccard_components(docs: DataFrame, width: int = 5, threshold: float = 0.8)
     )
 
 
+@checkpointed
+def jaccard_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Every link of :func:`jaccard_components` as ``doc_id``, ``other_id`` and ``similarity``.
+
+    Of rows with equal sets, the one with the smallest id stands for all. The others link just to
+    it, and it to the representative of every similar set. So the result grows with the square of a
+    crowd of distinct near copies; ask for components where those are enough.
+    """
+    similarity = _checked(width, threshold)
+    profiles, classes, sets = _distinct_sets(docs, width, similarity)
+    members = join_summary(profiles.drop("lead"), classes, "set_key", "copies")
+    copies = members.where(F.col("row") != F.col("first.row"))
+    links = [copies.select("row.doc_id", "first.row.doc_id", F.lit(1.0))]
+    entries = _index(sets, similarity)
+    for n_pivots in chain(PIVOTS, repeat(PIVOTS[-1])):
+        if not (compared := _compare_with_pivots(entries, n_pivots, sets, similarity)):
+            break
+        found, entries = compared
+        for side in ("left", "right"):
+            ids = classes.select(F.col("node").alias(side), F.col("first.row").alias(f"{side}_row"))
+            found = balanced_join(found, ids, [side])
+        links.append(found.select("left_row.doc_id", "right_row.doc_id", "similarity"))
+    return union_all(part.toDF("doc_id", "other_id", "similarity") for part in links)
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Of each of the :func:`jaccard_components`, one row with the smallest id and all its columns.
 
@@ -99,12 +124,15 @@ def _shingles(texts: Texts, width: int) -> Iterator[np.ndarray]:
         yield np.concatenate([found[:1], found[1:][found[1:] != found[:-1]]])
 
 
-@checkpointed
-def _memberships(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """For each ``row``: its set's size, and its component's size and first row, the ``leader``."""
+def _checked(width: int, threshold: float) -> Fraction:
     similarity = Fraction(threshold).limit_denominator(10_000)
     if width < 1 or not 0 < similarity <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")
+    return similarity
+
+
+def _distinct_sets(docs: DataFrame, width: int, similarity: Fraction) -> tuple[DataFrame, ...]:
+    """A profile of each row, a ``node`` for each distinct set, and the sets that may have links."""
     texts = docs.select(row_key().alias("row"), "text")
     profiles = materialize(_profiles(texts, width, similarity), "profiles")
     classes = profiles.groupBy("set_key").agg(
@@ -118,9 +146,15 @@ def _memberships(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     wanted, count = materialize_and_count(wanted, "wanted")
     chosen = thin_out(texts, wanted, count, "row").join(wanted, "row").dropDuplicates(["node"])
     sets = chosen.select("node", shingle_set(F.col("text"), width).alias("shingles"))
-    labels = _link(materialize(sets, "sets"), similarity)
+    return profiles, classes, materialize(sets, "sets")
+
 
-    labelled = classes.join(labels, "node", "left").select(
+@checkpointed
+def _memberships(docs: DataFrame, width: int, threshold: float) -> DataFrame:
+    """For each ``row``: its set's size, and its component's size and first row, the ``leader``."""
+    similarity = _checked(width, threshold)
+    profiles, classes, sets = _distinct_sets(docs, width, similarity)
+    labelled = classes.join(_components(sets, similarity), "node", "left").select(
         "set_key", "first", "copies", F.coalesce("component", "node").alias("component")
     )
     components = labelled.groupBy("component").agg(
@@ -230,7 +264,7 @@ def _index(sets: DataFrame, similarity: Fraction) -> DataFrame:
         F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name)
         for place, name in enumerate(_PARITIES)
     )
-    return (
+    entries = (
         held.join(frequencies, "code")
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "code"))).alias("ranked"), *parities)
@@ -238,40 +272,51 @@ def _index(sets: DataFrame, similarity: Fraction) -> DataFrame:
         .where(F.col("size") - F.col("shared") <= _slack(F.col("size"), similarity))
         .select("node", "size", "shared", *_PARITIES, F.explode(signatures).alias("signature"))
     )
+    on_its_own = {"component": F.col("node"), "members": F.lit(1)}
+    return materialize(entries, "index").withColumns(on_its_own)
 
 
-def _link(sets: DataFrame, similarity: Fraction) -> DataFrame:
+def _components(sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The ``component`` of each ``node``, found without pairing up all sets of a bucket.
 
-    In each pass a few pivots of a bucket are compared with its sets of other components, and then
-    leave it. A bucket is done when its remaining sets are in one component, as further links among
-    them change nothing. So a crowd of near copies costs a few comparisons each.
+    Components are merged after each pass, and links within one are never looked for, as they change
+    nothing. So a crowd of near copies costs a few comparisons each.
     """
     labels = sets.select("node", F.col("node").alias("component"))
-    entries = materialize(_index(sets, similarity), "index")
-    entries = entries.withColumns({"component": F.col("node"), "members": F.lit(1)})
-    # Stragglers go first, and among equals the sets with the least of their own.
-    order = [F.col("members"), F.col("size") - F.col("shared"), F.col("node")]
+    entries = _index(sets, similarity)
     for n_pivots in chain(PIVOTS, repeat(PIVOTS[-1])):
-        mixed = entries.groupBy("signature").agg(
-            (F.min("component") < F.max("component")).alias("mixed")
-        )
-        undecided = balanced_join(entries, mixed.where("mixed"), ["signature"], "left_semi")
-        entries, remaining = materialize_and_count(undecided, "buckets")
-        if not remaining:
+        if not (compared := _compare_with_pivots(entries, n_pivots, sets, similarity)):
             break
-        pivots = materialize(top_per_group(entries, ["signature"], order, n_pivots), "pivots")
-        links = _verified(_candidates(entries, pivots, similarity), sets, similarity)
-        labels = materialize(merge_components(labels, links), "labels")
-        sizes = labels.groupBy("component").agg(F.count("*").alias("members"))
-        others = entries.join(pivots, ["signature", "node"], "left_anti")
-        relabelled = others.drop("component", "members").join(
-            balanced_join(labels, sizes, ["component"]), "node"
-        )
-        entries = materialize(relabelled, "entries")
+        links, entries = compared
+        if (merged := merge_components(labels, links)) is not labels:
+            labels = materialize(merged, "labels")
+            sizes = labels.groupBy("component").agg(F.count("*").alias("members"))
+            sized = balanced_join(labels, sizes, ["component"])
+            relabelled = entries.drop("component", "members").join(sized, "node")
+            entries = materialize(relabelled, "entries")
     return labels
 
 
+def _compare_with_pivots(
+    entries: DataFrame, n_pivots: int, sets: DataFrame, similarity: Fraction
+) -> tuple[DataFrame, DataFrame] | None:
+    """The links of each bucket's pivots to other components, and the entries without the pivots.
+
+    A bucket whose sets are all in one component is done. If all are, the result is None.
+    """
+    is_mixed = F.min("component") < F.max("component")
+    mixed = entries.groupBy("signature").agg(is_mixed.alias("mixed")).where("mixed")
+    undecided = balanced_join(entries, mixed, ["signature"], "left_semi")
+    entries, remaining = materialize_and_count(undecided, "buckets")
+    if not remaining:
+        return None
+    # Stragglers go first, and among equals the sets with the least of their own.
+    order = [F.col("members"), F.col("size") - F.col("shared"), F.col("node")]
+    pivots = materialize(top_per_group(entries, ["signature"], order, n_pivots), "pivots")
+    links = _verified(_candidates(entries, pivots, similarity), sets, similarity)
+    return links, entries.join(pivots, ["signature", "node"], "left_anti")
+
+
 def _suffices(overlap: Column, similarity: Fraction) -> Column:
     """Whether the sets ``one`` and ``other`` are similar if they have this ``overlap``."""
     sizes = F.col("one.size") + F.col("other.size")
@@ -303,5 +348,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFr
         pairs = balanced_join(pairs.withColumn("node", F.col(side).node), held, ["node"])
     overlap = F.size(F.array_intersect("one_shingles", "other_shingles")).cast("long")
     return pairs.where(_suffices(overlap, similarity)).select(
-        F.col("one.component").alias("left"), F.col("other.component").alias("right")
+        F.col("one.component").alias("left"),
+        F.col("other.component").alias("right"),
+        (overlap / (F.col("one.size") + F.col("other.size") - overlap)).alias("similarity"),
     )

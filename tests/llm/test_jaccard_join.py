@@ -6,7 +6,12 @@ from random import Random
 import pytest
 
 from afterglow.llm import jaccard_join
-from afterglow.llm.jaccard_join import drop_near_duplicates, jaccard_components, prefix_signatures
+from afterglow.llm.jaccard_join import (
+    drop_near_duplicates,
+    jaccard_components,
+    jaccard_links,
+    prefix_signatures,
+)
 from tests.llm.corpora import documents, lower, odd_rows, prose, words
 from tests.support.tables import assert_same_rows, values
 
@@ -53,6 +58,17 @@ def test_components_equal_those_of_all_pairs(spark, width, threshold):
     assert_same_rows(found.collect(), by_brute_force(rows, width, threshold))
 
 
+def test_all_links_between_distinct_sets_are_found_and_copies_link_to_their_first(spark):
+    spans = {n: range(n, n + 45 + n % 3) for n in range(70)}
+    rows = [(n, " ".join(map(str, span)), "s") for n, span in spans.items()]
+    rows += [(100, rows[5][1], "s"), (101, rows[5][1], "s"), (102, None, "s"), (103, "", "s")]
+    pairs = [(a, b, set(spans[a]), set(spans[b])) for a, b in combinations(spans, 2)]
+    expected = [(a, b, len(one & other) / len(one | other)) for a, b, one, other in pairs]
+    expected = [link for link in expected if link[2] >= 0.8] + [(5, 100, 1.0), (5, 101, 1.0)]
+    found = jaccard_links(documents(spark, rows), width=1).collect()
+    assert_same_rows([(*sorted(link[:2]), link.similarity) for link in found], expected)
+
+
 @pytest.mark.parametrize("threshold", ["1/2", "4/5", "9/10", "1"])
 def test_similar_sets_share_a_signature_whatever_their_classes(threshold):
     random, similarity = Random(threshold), Fraction(threshold)
