@@ -75,11 +75,14 @@ def jaccard_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Da
     members = join_summary(profiles.drop("lead"), classes, "set_key", "copies")
     copies = members.where(F.col("row") != F.col("first.row"))
     links = [copies.select("row.doc_id", "first.row.doc_id", F.lit(1.0))]
-    entries = _index(sets, similarity)
+    entries, passes = _index(sets, similarity), []
     for n_pivots in chain(PIVOTS, repeat(PIVOTS[-1])):
         if not (compared := _compare_with_pivots(entries, n_pivots, sets, similarity)):
             break
         found, entries = compared
+        passes.append(found)
+    if passes:
+        found = union_all(passes).distinct()
         for side in ("left", "right"):
             ids = classes.select(F.col("node").alias(side), F.col("first.row").alias(f"{side}_row"))
             found = balanced_join(found, ids, [side])
