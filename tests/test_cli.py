@@ -74,7 +74,7 @@ def test_raw_logs_are_reported_and_streamed_from_the_collected_tables(run, tmp_p
         "load --cluster west",
         "report latest_apps --set size=3",
         "report latest_apps --set limit=many",
-        "report decode_events --cluster main",
+        "report classify_log_files --cluster main",
         "--settings missing.toml setup",
     ],
 )
