@@ -1,7 +1,5 @@
 """Properties of the plans that decide whether a job survives on a large cluster."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -19,18 +17,11 @@ from afterglow.scratch import materialize
 from afterglow.sources.logs import LogTables
 from afterglow.sources.tables import Scope
 from afterglow.tables import ENTITY_TABLES, STAGES
+from tests.support.plans import NOTHING_IS_SMALL, plan_of
 from tests.support.session import settings
 from tests.support.tables import DAY
 
 REPORTS = jobs_in(reports)
-NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-def plan_of(rows, mode="simple") -> str:
-    """The physical plan; for rows that were collected, the one that finally ran."""
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode=mode)
-    return text.getvalue().partition("== Initial Plan ==")[0]
 
 
 @pytest.mark.parametrize("name", REPORTS)
