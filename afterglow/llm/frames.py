@@ -23,6 +23,15 @@ def row_key(*contents: ColumnOrName) -> Column:
     return F.struct("doc_id", F.xxhash64("text", *contents).alias("content"))
 
 
+def flat_key(key: ColumnOrName) -> Column:
+    """A struct key as a string, so that a grouping and a join by it share one shuffle.
+
+    To join structs whose fields differ in whether they may be null, Spark casts them, and then no
+    longer knows that their rows are already partitioned by the key.
+    """
+    return to_column(key).cast("string")
+
+
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``rows`` has."""
     name, taken = f"_{stem}", {column.lower() for column in rows.columns}

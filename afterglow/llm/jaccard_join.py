@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from afterglow.functions.numbers import floor_div
 from afterglow.llm.components import merge_components
-from afterglow.llm.frames import checkpointed, join_summary, row_key, spare_name
+from afterglow.llm.frames import checkpointed, flat_key, join_summary, row_key, spare_name
 from afterglow.llm.words import (
     ODD,
     Texts,
@@ -97,8 +97,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     """
     key = spare_name(docs, "key")
     leaders = _memberships(docs, width, threshold).where(F.col("row") == F.col("leader"))
-    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
-    return distinct.join(leaders.select(F.col("row").alias(key)), key, "left_semi").drop(key)
+    distinct = docs.withColumn(key, flat_key(row_key())).dropDuplicates([key])
+    return distinct.join(leaders.select(flat_key("row").alias(key)), key, "left_semi").drop(key)
 
 
 def shingle_set(text: Column, width: int) -> Column:

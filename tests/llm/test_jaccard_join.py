@@ -13,6 +13,8 @@ from afterglow.llm.jaccard_join import (
     prefix_signatures,
 )
 from tests.llm.corpora import documents, lower, odd_rows, prose, words
+from tests.support.plans import NOTHING_IS_SMALL, plan_of
+from tests.support.session import settings
 from tests.support.tables import assert_same_rows, values
 
 
@@ -103,6 +105,14 @@ def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert compared["pairs"] < 400 * 5
 
 
+def test_texts_are_shuffled_once_to_drop_their_copies(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, "a copy", "s"), (2, "a copy", "s")]))
+    with settings(spark, NOTHING_IS_SMALL):
+        # One exchange is for the texts, and one for the keys of those that stay.
+        assert plan_of(kept).count("Exchange ") == 2
+        assert values(kept, "doc_id") == [1]
+
+
 def test_no_rows_give_no_rows_and_nonsense_is_refused(spark):
     assert jaccard_components(documents(spark, [])).count() == 0
     with pytest.raises(ValueError):
