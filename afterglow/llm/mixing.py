@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from afterglow.functions.columns import or_else
 from afterglow.functions.numbers import floor_div
-from afterglow.llm.frames import join_summary, row_key, with_offsets
+from afterglow.llm.frames import flat_key, join_summary, row_key, with_offsets
 from afterglow.llm.words import WHITE_SPACE, WORD, words_of
 from afterglow.operators.joins import balanced_join
 from afterglow.scratch import materialize
@@ -44,9 +44,9 @@ class Mixture:
 
     def blocks(self) -> DataFrame:
         """Per ``shard`` and ``slot``: its block's ``parts``, each a ``doc_id`` and a ``text``."""
-        use = F.struct("shard", "slot", "position", "first_word", "n_words")
-        cut = _with_text(self.docs, self.pieces, use)
-        part = F.struct("use.position", "doc.doc_id", _excerpt(F.array("use")).alias("text"))
+        ranges = F.array(F.struct("first_word", "n_words")).alias("ranges")
+        cut = _with_text(self.docs, self.pieces, F.struct("shard", "slot", "position", ranges))
+        part = F.struct("use.position", "doc.doc_id", "doc.text")
         parts = F.transform(F.sort_array(F.collect_list(part)), lambda p: p.dropFields("position"))
         return cut.groupBy("use.shard", "use.slot").agg(parts.alias("parts"))
 
@@ -59,22 +59,26 @@ class Mixture:
         takes = self.pieces.groupBy("row", "position", "size", "epoch").agg(
             F.when(F.sum("n_words") < F.col("size"), ranges).alias("ranges")
         )
-        cut = _with_text(self.docs, takes, F.struct("ranges"))
-        text = F.when(F.isnull("use.ranges"), F.col("doc.text"))
-        text = text.otherwise(_excerpt(F.col("use.ranges")))
-        return cut.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+        return _with_text(self.docs, takes, F.struct("ranges")).select("doc.*")
 
 
 def _with_text(docs: DataFrame, plan: DataFrame, use: Column) -> DataFrame:
-    """Each ``use`` in ``plan``, its ``doc``, and that one's ``words`` with the space after them."""
-    uses = plan.groupBy("row").agg(F.collect_list(use).alias("uses"))
-    words = F.regexp_extract_all("doc.text", F.lit(f"{WORD}[{WHITE_SPACE}]*"), 0)
+    """Each ``use`` in ``plan`` with its ``doc``, cut to the use's ``ranges`` if it has any.
+
+    A text is shuffled once however often it is used, and split into words only if it is cut.
+    """
+    uses = plan.groupBy(flat_key("row").alias("key")).agg(F.collect_list(use).alias("uses"))
+    is_cut = F.exists("uses", lambda one: one.ranges.isNotNull())
+    spaced_words = F.regexp_extract_all("doc.text", F.lit(f"{WORD}[{WHITE_SPACE}]*"), 0)
+    ranges = F.col("use.ranges")
+    text = F.when(ranges.isNull(), F.col("doc.text")).otherwise(_excerpt(ranges))
     return (
-        docs.select(row_key("source").alias("row"), F.struct("*").alias("doc"))
-        .dropDuplicates(["row"])
-        .join(uses, "row")
-        .withColumn("words", words)
+        docs.select(flat_key(row_key("source")).alias("key"), F.struct("*").alias("doc"))
+        .dropDuplicates(["key"])
+        .join(uses, "key")
+        .withColumn("words", F.when(is_cut, spaced_words))
         .select("doc", "words", F.explode("uses").alias("use"))
+        .select(F.col("doc").withField("text", text).alias("doc"), "use")
     )
 
 

@@ -1,3 +1,4 @@
+import re
 from collections import Counter, defaultdict
 from random import Random
 
@@ -6,6 +7,8 @@ from pyspark.sql import functions as F
 
 from afterglow.llm.mixing import cyclic_weights, mix, permuted
 from tests.llm.corpora import documents, odd_rows, words
+from tests.support.plans import NOTHING_IS_SMALL, plan_of
+from tests.support.session import settings
 from tests.support.tables import values
 
 WEIGHTS = "source string, weight double"
@@ -51,6 +54,13 @@ def test_sources_yield_their_targets_and_blocks_hold_the_words_taken(numbered):
     assert len(set(hot_slots)) > 2 and all(4 < count < 30 for count in hot_slots)
 
 
+def test_texts_are_shuffled_once(spark, numbered):
+    with settings(spark, NOTHING_IS_SMALL):
+        plan = plan_of(numbered[2].texts(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan)
+    assert sum(bool(re.search(r"\b(doc|valueSet)#", columns)) for columns in shuffled) == 1
+
+
 def test_a_rerun_agrees_however_rows_are_partitioned(spark, numbered):
     rows, weights, mixture = numbered
     again = mix(documents(spark, rows[::-1]).repartition(7), weights, **OPTIONS)
