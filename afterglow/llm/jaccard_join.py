@@ -75,11 +75,11 @@ def jaccard_links(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Da
     members = join_summary(profiles.drop("lead"), classes, "set_key", "copies")
     copies = members.where(F.col("row") != F.col("first.row"))
     links = [copies.select("row.doc_id", "first.row.doc_id", F.lit(1.0))]
-    entries, passes = _index(sets, similarity), []
+    index, passes = _index(sets, similarity), []
     for n_pivots in chain(PIVOTS, repeat(PIVOTS[-1])):
-        if not (compared := _compare_with_pivots(entries, n_pivots, sets, similarity)):
+        if not (compared := _compare_with_pivots(index, n_pivots, sets, similarity)):
             break
-        found, entries = compared
+        found, index = compared
         passes.append(found)
     if passes:
         found = union_all(passes).distinct()
@@ -241,7 +241,7 @@ def prefix_signatures(
 
 
 def _index(sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """A row for each signature of each set, with the set's size and how much of it is shared.
+    """A row for each set, with its ``signatures``, its size and how much of it is shared.
 
     Each shared shingle also flips one of the set's parity bits. Two sets differ in at least as many
     shingles as bits (Sandes et al., "Bitmap Filter", 2020).
@@ -267,16 +267,15 @@ def _index(sets: DataFrame, similarity: Fraction) -> DataFrame:
         F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name)
         for place, name in enumerate(_PARITIES)
     )
-    entries = (
+    return (
         held.join(frequencies, "code")
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("count", "code"))).alias("ranked"), *parities)
         .withColumn("shared", F.size("ranked").cast("long"))
         .where(F.col("size") - F.col("shared") <= _slack(F.col("size"), similarity))
-        .select("node", "size", "shared", *_PARITIES, F.explode(signatures).alias("signature"))
+        .select("node", "size", "shared", *_PARITIES, signatures.alias("signatures"))
+        .withColumns({"component": F.col("node"), "members": F.lit(1).cast("long")})
     )
-    on_its_own = {"component": F.col("node"), "members": F.lit(1)}
-    return materialize(entries, "index").withColumns(on_its_own)
 
 
 def _components(sets: DataFrame, similarity: Fraction) -> DataFrame:
@@ -286,27 +285,30 @@ def _components(sets: DataFrame, similarity: Fraction) -> DataFrame:
     nothing. So a crowd of near copies costs a few comparisons each.
     """
     labels = sets.select("node", F.col("node").alias("component"))
-    entries = _index(sets, similarity)
+    index = _index(sets, similarity)
     for n_pivots in chain(PIVOTS, repeat(PIVOTS[-1])):
-        if not (compared := _compare_with_pivots(entries, n_pivots, sets, similarity)):
+        if not (compared := _compare_with_pivots(index, n_pivots, sets, similarity)):
             break
-        links, entries = compared
+        links, index = compared
         if (merged := merge_components(labels, links)) is not labels:
             labels = materialize(merged, "labels")
             sizes = labels.groupBy("component").agg(F.count("*").alias("members"))
             sized = balanced_join(labels, sizes, ["component"])
-            relabelled = entries.drop("component", "members").join(sized, "node")
-            entries = materialize(relabelled, "entries")
+            index = index.drop("component", "members").join(sized, "node")
     return labels
 
 
 def _compare_with_pivots(
-    entries: DataFrame, n_pivots: int, sets: DataFrame, similarity: Fraction
+    index: DataFrame, n_pivots: int, sets: DataFrame, similarity: Fraction
 ) -> tuple[DataFrame, DataFrame] | None:
-    """The links of each bucket's pivots to other components, and the entries without the pivots.
+    """The links of each bucket's pivots to other components, and what is left of the index.
 
     A bucket whose sets are all in one component is done. If all are, the result is None.
     """
+    index, remaining = materialize_and_count(index, "index")
+    if not remaining:
+        return None
+    entries = index.withColumn("signature", F.explode("signatures")).drop("signatures")
     is_mixed = F.min("component") < F.max("component")
     mixed = entries.groupBy("signature").agg(is_mixed.alias("mixed")).where("mixed")
     undecided = balanced_join(entries, mixed, ["signature"], "left_semi")
@@ -317,7 +319,24 @@ def _compare_with_pivots(
     order = [F.col("members"), F.col("size") - F.col("shared"), F.col("node")]
     pivots = materialize(top_per_group(entries, ["signature"], order, n_pivots), "pivots")
     links = _verified(_candidates(entries, pivots, similarity), sets, similarity)
-    return links, entries.join(pivots, ["signature", "node"], "left_anti")
+    return links, _still_open(index, entries, pivots)
+
+
+def _still_open(index: DataFrame, entries: DataFrame, pivots: DataFrame) -> DataFrame:
+    """``index`` with just those signatures of ``entries`` under which a set was no pivot.
+
+    Signatures are gathered by set before the shuffle, so a set's sizes, parities and component
+    move once, however many buckets it is in.
+    """
+    done = pivots.select("node", F.col("signature").alias("done"))
+    signatures = F.array_except(F.collect_list("signature"), F.collect_list("done"))
+    undecided = (
+        union_all([entries.select("node", "signature"), done])
+        .groupBy("node")
+        .agg(signatures.alias("signatures"))
+        .where(F.size("signatures") > 0)
+    )
+    return index.drop("signatures").join(undecided, "node").select(index.columns)
 
 
 def _suffices(overlap: Column, similarity: Fraction) -> Column:

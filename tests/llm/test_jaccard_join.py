@@ -105,6 +105,14 @@ def test_a_crowd_of_near_copies_is_not_paired_up(spark, monkeypatch):
     assert compared["pairs"] < 400 * 5
 
 
+def test_a_set_keeps_one_index_row_until_it_has_no_open_bucket(spark):
+    signed = [(1, [10, 11, 12, 13]), (2, [10, 11]), (3, [13])]
+    index = spark.createDataFrame(signed, "node long, signatures array<long>")
+    entries = index.selectExpr("node", "explode(signatures) AS signature").where("signature < 13")
+    left = jaccard_join._still_open(index, entries, entries.where("node = 2 OR signature = 12"))
+    assert [(node, sorted(signatures)) for node, signatures in left.collect()] == [(1, [10, 11])]
+
+
 def test_texts_are_shuffled_once_to_drop_their_copies(spark):
     kept = drop_near_duplicates(documents(spark, [(1, "a copy", "s"), (2, "a copy", "s")]))
     with settings(spark, NOTHING_IS_SMALL):
