@@ -1,11 +1,12 @@
 """DataFrame steps that the corpus operators share."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import wraps
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterglow import scratch
@@ -15,7 +16,10 @@ from afterglow.llm.words import bounds_of
 # A key is hot if it has at least one in so many rows, so there are at most so many hot keys.
 MAX_HOT_KEYS = 10_000
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LEAN_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
 
 
 def row_key(*contents: ColumnOrName) -> Column:
@@ -64,26 +68,34 @@ def checkpointed(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame run at once and return a written copy of its result.
 
     Its working copies are removed when it returns, and its shuffle files after each of its
-    queries. Spark would keep those until it happens to collect their plans as garbage.
+    queries. Spark would keep those until it happens to collect their plans as garbage. Its Arrow
+    batches are small, since they and all that Python makes of them lie outside the heap.
     """
 
     @wraps(step)
     def run(rows: DataFrame, *args, **kwargs) -> DataFrame:
         spark = rows.sparkSession
         folder = scratch.new_folder(spark, step.__name__.strip("_"))
-        before = spark.conf.get(_DROP_SHUFFLE_FILES)
-        spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-        try:
-            with scratch.workspace(spark):
-                result = step(rows, *args, **kwargs)
-                result.write.parquet(folder)
-        finally:
-            spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        with _settings(spark, _LEAN_SETTINGS), scratch.workspace(spark):
+            result = step(rows, *args, **kwargs)
+            result.write.parquet(folder)
         return spark.read.schema(result.schema).parquet(folder)
 
     return run
 
 
+@contextmanager
+def _settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, row_count: str) -> DataFrame:
     """Give each row the ``summary`` of its ``key``, which has that key's ``row_count``.
 

@@ -42,6 +42,19 @@ def test_hot_and_other_keys_get_their_summary(spark, monkeypatch):
     assert values(joined) == [(key, 1) for key in range(9)] + [(9, 21)] * 21
 
 
+def test_a_checkpointed_step_gets_small_batches_and_leaves_the_session_as_it_was(spark):
+    @frames.checkpointed
+    def batch_sizes(rows):
+        measure = F.arrow_udf(lambda texts: pa.repeat(texts.nbytes, len(texts)), "long")
+        return rows.select(measure("text").alias("bytes"))
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    texts = spark.range(100, 400, numPartitions=1).selectExpr("repeat(id, 20000) AS text")
+    sizes = values(batch_sizes(texts), "bytes")
+    assert len(sizes) == 300 and max(sizes) < 3 << 20
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
 def test_a_shuffled_chain_becomes_one_component(spark):
     chain = Random(1).sample(range(1, 60), 59)
     links = spark.createDataFrame(list(pairwise(chain)), "left long, right long")
