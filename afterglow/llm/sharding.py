@@ -44,12 +44,15 @@ def kd_shards(
     if not dimensions:
         raise ValueError("name at least one dimension")
     places = [f"column_{place}" for place in range(len(rows.columns))]
+    size = or_else(to_column(size).cast("long"), 0)
+    # All rows start at node 0. Spark would fold a literal, and join it by a nested loop.
+    root = (size % 1).cast("int")
     located = rows.select(
         "*",
         F.array(*(_coordinate(rows, dimension) for dimension in dimensions)),
         F.xxhash64(*identity),
-        or_else(to_column(size).cast("long"), 0),
-        F.lit(0),
+        size,
+        root,
     ).toDF(*places, "point", "tie", "size", "shard")
 
     with workspace(rows.sparkSession):

@@ -4,9 +4,11 @@ from random import Random
 import pyarrow.parquet as pq
 import pytest
 
+from afterglow.llm import sharding
 from afterglow.llm.queries import SHARD_DIMENSIONS, stored_size
 from afterglow.llm.sharding import kd_shards, write_shards
 from tests.llm.corpora import documents, odd_rows
+from tests.support.plans import plan_of
 from tests.support.tables import values
 
 
@@ -50,5 +52,17 @@ def test_odd_rows_all_get_a_place_and_keep_their_columns(spark):
     assert values(sharded.drop("shard", "slot")) == values(docs.drop("shard", "slot"))
 
 
+def test_rows_find_their_cuts_by_hash_joins(spark, monkeypatch):
+    plans, with_offsets = [], sharding.with_offsets
+
+    def recording(rows, *more):
+        plans.append(plan_of(rows))
+        return with_offsets(rows, *more)
+
+    monkeypatch.setattr(sharding, "with_offsets", recording)
+    kd_shards(spark.range(1, 20), "id", ["id"], shards=2, identity=["id"])
+    assert plans and all("BroadcastHashJoin" in plan and "NestedLoop" not in plan for plan in plans)
+
+
 def test_no_rows_give_no_rows(spark):
     assert kd_shards(documents(spark, []), "n_chars", SHARD_DIMENSIONS, shards=16).count() == 0
