@@ -22,6 +22,8 @@ from afterglow.llm.words import ODD, Texts, find_words, hash_words, in_chunks, o
 from afterglow.scratch import materialize, workspace
 
 BUCKETS = 1 << 18
+# Word pairs get this share of the buckets to themselves, so that they do not drown rare words.
+PAIR_SHARE = 1 / 8
 # Two models differ in a bucket only if their counts do by more than this many standard errors.
 MIN_EVIDENCE = 5
 # Every text is weighed as if it had this many n-grams, or length alone would decide.
@@ -52,6 +54,8 @@ def importance_resample(
     """
     if not draws or not all(0 <= draw.share <= 1 for draw in draws):
         raise ValueError("there must be a draw, and shares must be between 0 and 1")
+    if buckets < 2:
+        raise ValueError("words and word pairs need a bucket each")
     models = [count_ngrams(texts, buckets) for texts in (docs, *(draw.target for draw in draws))]
     ratios = np.stack([log_ratios(target, raw) for raw, target in pairwise(models)])
     weighed = docs.withColumn("log_weights", _log_weights(docs, ratios))
@@ -119,12 +123,16 @@ def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
 
 
 def _ngrams(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket and the text of each word and word pair. Case and punctuation count."""
+    """The bucket and the text of each word and word pair. Case and punctuation count.
+
+    All pairs that say one word twice share a bucket, since stuffing looks alike for any word.
+    """
     words = find_words(texts)
     hashes, owners = hash_words(texts, words), owners_of(words.bounds)
     in_one_text = owners[1:] == owners[:-1]
-    pairs = scrambled(hashes[:-1] * ODD + hashes[1:])[in_one_text]
-    hashed = np.concatenate([hashes, pairs]) % np.uint64(buckets)
+    pairs = (scrambled(hashes[:-1] * ODD + hashes[1:]) * (hashes[:-1] != hashes[1:]))[in_one_text]
+    for_pairs = ceil(buckets * PAIR_SHARE)
+    hashed = np.concatenate([for_pairs + hashes % (buckets - for_pairs), pairs % for_pairs])
     return hashed.view(np.int64), np.concatenate([owners, owners[1:][in_one_text]])
 
 

@@ -19,7 +19,7 @@ def test_held_out_clean_text_stays_and_junk_and_toxic_text_go(spark, data_dir):
     held_out = drawn.select("doc_id", "kept").join(labels.where("doc_id % 4 = 0"), "doc_id")
     rates = held_out.groupBy("quality", "toxic").agg(F.avg(F.col("kept").cast("int"))).collect()
     kept = {(quality, toxic): rate for quality, toxic, rate in rates}
-    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.15 and kept[1, 1] < 0.25
+    assert kept[1, 0] > 0.998 and kept[0, 0] < 0.1 and kept[1, 1] < 0.15
 
 
 def test_exactly_k_rows_are_drawn_in_proportion_to_their_weights(spark, monkeypatch):
@@ -34,6 +34,16 @@ def test_exactly_k_rows_are_drawn_in_proportion_to_their_weights(spark, monkeypa
     assert values(again, "doc_id") == sorted(row.doc_id for row in kept)
 
 
+def test_stuffing_with_an_unseen_word_weighs_less_than_the_same_words_apart(spark):
+    clean = [(n, f"fine{n} text{n}", "s") for n in range(200)]
+    stuffed = [(200 + n, f"buy{n} buy{n}", "s") for n in range(200)]
+    probes = [(-1, "new new word word", "s"), (-2, "new word new word", "s")]
+    draw = Draw(documents(spark, clean), 0.5)
+    drawn = importance_resample(documents(spark, clean + stuffed + probes), [draw])
+    weights = {row.doc_id: row.log_weights[0] for row in drawn.collect()}
+    assert weights[-1] < weights[-2] == 0
+
+
 def test_odd_rows_stay_in_the_result_and_repeated_ones_tie(spark):
     random = Random(1)
     rows = [(n, prose(random, 50), "s") for n in range(40)] + odd_rows()
