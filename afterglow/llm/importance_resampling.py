@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from afterglow.llm.frames import uniform, with_offsets
 from afterglow.llm.words import ODD, Texts, find_words, hash_words, in_chunks, owners_of, scrambled
-from afterglow.scratch import materialize, workspace
+from afterglow.operators.joins import MAX_BROADCAST_KEYS, balanced_join
+from afterglow.scratch import materialize, materialize_and_count, workspace
 
 BUCKETS = 1 << 18
 # Word pairs get this share of the buckets to themselves, so that they do not drown rare words.
@@ -29,6 +30,8 @@ MIN_EVIDENCE = 5
 # Every text is weighed as if it had this many n-grams, or length alone would decide.
 EXAMPLE_NGRAMS = 1024
 MAX_LABELS = 500_000
+# The share of good texts that all draws together may lose, given enough labels to tell.
+MAX_LOSS = 0.002
 
 
 class Draw(NamedTuple):
@@ -38,6 +41,15 @@ class Draw(NamedTuple):
     share: float
 
 
+class _Ngrams(NamedTuple):
+    """Buckets and their texts: the first of each word, the second of each, then those of pairs."""
+
+    buckets: np.ndarray
+    owners: np.ndarray
+    n_words: int
+    n_texts: int
+
+
 def importance_resample(
     docs: DataFrame, draws: Sequence[Draw], buckets: int = BUCKETS, seed: int = 0
 ) -> DataFrame:
@@ -57,73 +69,120 @@ def importance_resample(
     if buckets < 2:
         raise ValueError("words and word pairs need a bucket each")
     models = [count_ngrams(texts, buckets) for texts in (docs, *(draw.target for draw in draws))]
-    ratios = np.stack([log_ratios(target, raw) for raw, target in pairwise(models)])
-    weighed = docs.withColumn("log_weights", _log_weights(docs, ratios))
-    keys = [
-        F.col("log_weights")[n] - F.log(-F.log(uniform(F.lit(seed), F.lit(n), "doc_id", "text")))
-        for n in range(len(draws))
-    ]
-    kept = keys[0] > -np.inf
-    for key, last in zip(keys, _last_keys(weighed.select(*keys), draws), strict=True):
-        kept &= key >= last
-    return weighed.withColumn("kept", kept)
+    weighed = docs.withColumn("log_weights", _log_weights(docs, models))
+    keys = _keys(len(draws), seed, "doc_id", "text")
+    return _with_kept(weighed, keys, _last_keys(weighed.select(*keys), draws))
 
 
 def resample_like_labelled(
     docs: DataFrame, labels: DataFrame, criteria: Sequence[Column], max_labels: int = MAX_LABELS
 ) -> DataFrame:
-    """:func:`importance_resample` with a draw for each of the ``criteria`` on ``labels``.
+    """Like :func:`importance_resample` over distinct texts, with a draw for each of ``criteria``.
+
+    A draw's target is the labelled texts that meet its criterion and all earlier ones. Its k is the
+    number of all texts whose key reaches a cut, so it can reject any share of them, and the top k
+    need no sort. The cut parts the labelled texts, each weighed with its own label held out, as
+    well as ``MAX_LOSS`` allows. If none fails a criterion, its draw keeps all texts with words.
 
-    A draw's target is the labelled documents that meet its criterion and all earlier ones. It keeps
-    the share that does so among the labelled, and three standard errors more, so that chance in the
-    labels costs no good documents. Without labels, all texts with words are kept.
+    Copies of a text count once in every model and cut. A key depends on the text alone, so they
+    all get the same verdict without a join.
 
-    ``labels`` has ``doc_id``. Of those that decide every criterion, a sample of at most
-    ``max_labels`` is used and broadcast. An id with several labels meets what all of them do.
+    ``labels`` has ``doc_id``. Of the texts whose labels decide every criterion, a sample of at most
+    ``max_labels`` is used and broadcast. A text with several labels meets what all of them do.
     """
-    met = [F.bool_and(test).alias(f"met_{n}") for n, test in enumerate(accumulate(criteria, and_))]
-    verdicts = labels.groupBy("doc_id").agg(*met).dropna()
-    sample = materialize(verdicts.orderBy(F.xxhash64("doc_id")).limit(max_labels), "labels")
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    tests = sample.columns[1:]
-    counts = labelled.agg(F.count("*"), *map(F.count_if, tests)).first()
-    draws = []
-    for test, (tried, passed) in zip(tests, pairwise(counts), strict=True):
-        rate = (passed + 1) / (tried + 2)
-        share = min(rate + 3 * sqrt(rate * (1 - rate) / (tried + 2)), 1.0)
-        draws.append(Draw(labelled.where(test), share))
-    return importance_resample(docs, draws)
+    if not criteria:
+        raise ValueError("there must be a criterion")
+    n_draws = len(criteria)
+    keys = _keys(n_draws, 0, "text")
+    with workspace(docs.sparkSession):
+        texts = _graded_texts(docs, labels, criteria, max_labels)
+        models = _count_by_grade(texts, F.coalesce("grade", F.lit(0)), n_draws + 1, BUCKETS)
+        held_out = texts.where("grade IS NOT NULL").withColumn(
+            "log_weights", _held_out_log_weights(texts, models)
+        )
+        grades, *found = map(np.asarray, held_out.select("grade", *keys).toArrow().columns)
+    cuts = [
+        _best_cut(key[grades == n_draws], key[grades == n], MAX_LOSS / n_draws)
+        for n, key in enumerate(found)
+    ]
+    return _with_kept(docs.withColumn("log_weights", _log_weights(docs, models)), keys, cuts)
 
 
 def count_ngrams(docs: DataFrame, buckets: int) -> np.ndarray:
     """How often the words and word pairs of all texts fall into each bucket."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(buckets, np.int64)
-        for batch in batches:
-            for chunk in in_chunks(batch.column(0)):
-                counts += np.bincount(_ngrams(chunk, buckets)[0], minlength=buckets)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"bucket": seen, "count": counts[seen]})
-
-    partial = docs.select("text").mapInArrow(count, "bucket long, count long")
-    seen, totals = partial.groupBy("bucket").sum("count").toArrow().columns
-    return np.bincount(np.asarray(seen), np.asarray(totals), buckets)
+    return _count_by_grade(docs, F.lit(0), 1, buckets)[0]
 
 
 def log_ratios(target_counts: np.ndarray, raw_counts: np.ndarray) -> np.ndarray:
     """Per bucket, the log of its probability in the target over that in the raw text."""
     fraction = target_counts.sum() / max(raw_counts.sum(), 1)
+    return _log_ratios(target_counts, raw_counts, fraction, (target_counts <= raw_counts).all())
+
+
+def _log_ratios(
+    target_counts: np.ndarray, raw_counts: np.ndarray, fraction: np.ndarray | float, is_part: bool
+) -> np.ndarray:
     expected = raw_counts * fraction
     # A target that is part of the raw text varies like a sample without replacement.
-    is_part = (target_counts <= raw_counts).all()
     error = np.sqrt(expected * (1 - fraction if is_part else 1 + fraction))
     telling = np.abs(target_counts - expected) > MIN_EVIDENCE * error
     return np.log((target_counts + 1) / (expected + 1)) * telling
 
 
-def _ngrams(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket and the text of each word and word pair. Case and punctuation count.
+def _graded_texts(
+    docs: DataFrame, labels: DataFrame, criteria: Sequence[Column], max_labels: int
+) -> DataFrame:
+    """Each distinct ``text`` and, if labelled, its ``grade``: how many criteria it meets in a row.
+
+    Only texts with copies are shuffled, unless there are too many to broadcast their hashes.
+    """
+    met = {f"met_{n}": test for n, test in enumerate(accumulate(criteria, and_))}
+    verdicts = labels.groupBy("doc_id").agg(*(F.bool_and(met[name]).alias(name) for name in met))
+    graded_ids = verdicts.select("doc_id", sum(F.col(n).cast("int") for n in met).alias("grade"))
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("hash"))
+    known = materialize(
+        balanced_join(hashed.drop("text"), graded_ids, ["doc_id"], "left")
+        .groupBy("hash")
+        .agg(F.min("grade").alias("grade"), (F.count("*") > 1).alias("copied"))
+        .where("copied OR grade IS NOT NULL"),
+        "texts",
+    )
+    sample = known.select("hash", "grade").dropna().orderBy("hash").limit(max_labels)
+    texts = hashed.drop("doc_id").join(F.broadcast(materialize(sample, "labels")), "hash", "left")
+    copied, n_copied = materialize_and_count(known.where("copied").select("hash"), "copied")
+    if n_copied > MAX_BROADCAST_KEYS:
+        return texts.distinct().drop("hash")
+    single, copies = (texts.join(F.broadcast(copied), "hash", how) for how in ("anti", "semi"))
+    return single.unionByName(copies.distinct()).drop("hash")
+
+
+def _count_by_grade(docs: DataFrame, grade: Column, n_grades: int, buckets: int) -> np.ndarray:
+    """For each grade from 0 on, the n-gram counts of the texts with at least that ``grade``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_grades * buckets, np.int64)
+        for batch in batches:
+            for chunk, grades in _graded_chunks(*batch.columns):
+                ngrams = _ngrams(chunk, buckets)
+                np.add.at(counts, grades[ngrams.owners] * buckets + ngrams.buckets, 1)
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"bucket": seen, "count": counts[seen]})
+
+    partial = docs.select("text", grade.alias("grade")).mapInArrow(count, "bucket long, count long")
+    seen, totals = partial.groupBy("bucket").sum("count").toArrow().columns
+    counts = np.bincount(np.asarray(seen), np.asarray(totals), n_grades * buckets)
+    return counts.reshape(n_grades, buckets)[::-1].cumsum(axis=0)[::-1]
+
+
+def _graded_chunks(texts: pa.Array, grades: pa.Array) -> Iterator[tuple[Texts, np.ndarray]]:
+    left = grades.to_numpy().astype(np.int64)
+    for chunk in in_chunks(texts):
+        own, left = np.split(left, [len(chunk.bounds) - 1])
+        yield chunk, own
+
+
+def _ngrams(texts: Texts, buckets: int) -> _Ngrams:
+    """Two buckets for each word and one for each word pair. Case and punctuation count.
 
     All pairs that say one word twice share a bucket, since stuffing looks alike for any word.
     """
@@ -132,27 +191,103 @@ def _ngrams(texts: Texts, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     in_one_text = owners[1:] == owners[:-1]
     pairs = (scrambled(hashes[:-1] * ODD + hashes[1:]) * (hashes[:-1] != hashes[1:]))[in_one_text]
     for_pairs = ceil(buckets * PAIR_SHARE)
-    hashed = np.concatenate([for_pairs + hashes % (buckets - for_pairs), pairs % for_pairs])
-    return hashed.view(np.int64), np.concatenate([owners, owners[1:][in_one_text]])
+    singles = for_pairs + np.concatenate([hashes, scrambled(hashes)]) % (buckets - for_pairs)
+    return _Ngrams(
+        np.concatenate([singles, pairs % for_pairs]).view(np.int64),
+        np.concatenate([owners, owners, owners[1:][in_one_text]]),
+        len(hashes),
+        len(texts.bounds) - 1,
+    )
 
 
-def _log_weights(docs: DataFrame, ratios: np.ndarray) -> Column:
+def _log_weights(docs: DataFrame, models: Sequence[np.ndarray]) -> Column:
+    ratios = np.stack([log_ratios(target, raw) for raw, target in pairwise(models)])
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
-    n_draws, buckets = ratios.shape
+    buckets = ratios.shape[1]
 
     def weigh(texts: pa.Array) -> pa.Array:
         weights = []
         for chunk in in_chunks(texts):
-            ngrams, owners = _ngrams(chunk, buckets)
-            counts = np.bincount(owners, minlength=len(chunk.bounds) - 1)
-            sums = np.array([np.bincount(owners, row[ngrams], len(counts)) for row in shared.value])
-            weights.append(np.where(counts, sums * EXAMPLE_NGRAMS / counts.clip(1), -np.inf).T)
-        bounds = np.arange(len(texts) + 1) * n_draws
-        return pa.ListArray.from_arrays(bounds, np.concatenate(weights).ravel())
+            ngrams = _ngrams(chunk, buckets)
+            weights.append(_text_weights(ngrams, [row[ngrams.buckets] for row in shared.value]))
+        return pa.concat_arrays(weights)
 
     return F.arrow_udf(weigh, "array<double>").asNondeterministic()("text")
 
 
+def _held_out_log_weights(docs: DataFrame, models: np.ndarray) -> Column:
+    """The weights that each labelled text would get if it alone had no label.
+
+    Its n-grams are taken out of the targets, where they would flatter it, but stay in the raw text.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+    sizes, buckets = models.sum(axis=1, keepdims=True), models.shape[1]
+    least_grades = np.arange(len(models))[:, None]
+
+    def weigh(texts: pa.Array, all_grades: pa.Array) -> pa.Array:
+        weights = []
+        for chunk, grades in _graded_chunks(texts, all_grades):
+            ngrams = _ngrams(chunk, buckets)
+            owners = ngrams.owners
+            cells = np.unique_inverse(owners * buckets + ngrams.buckets).inverse_indices
+            own = np.bincount(cells)[cells]
+            in_target = (least_grades > 0) & (grades >= least_grades)
+            others = shared.value.take(ngrams.buckets, 1) - own * in_target.take(owners, 1)
+            totals = sizes - np.bincount(owners, minlength=len(grades)) * in_target
+            fractions = (totals[1:] / totals[:-1].clip(1)).take(owners, 1)
+            ratios = _log_ratios(others[1:], others[:-1], fractions, is_part=True)
+            weights.append(_text_weights(ngrams, ratios))
+        return pa.concat_arrays(weights)
+
+    return F.arrow_udf(weigh, "array<double>").asNondeterministic()("text", "grade")
+
+
+def _text_weights(ngrams: _Ngrams, ratios: Sequence[np.ndarray]) -> pa.Array:
+    """Each text's log weights, given each draw's log ``ratios`` at the buckets of ``ngrams``.
+
+    A word takes the milder of its two, so a harmless one is not blamed for a slur in its bucket.
+    """
+    owners, sums = ngrams.owners[ngrams.n_words :], []
+    for row in ratios:
+        first, second, pairs = np.split(row, [ngrams.n_words, 2 * ngrams.n_words])
+        milder = np.where(np.abs(first) < np.abs(second), first, second)
+        sums.append(np.bincount(owners, np.concatenate([milder, pairs]), ngrams.n_texts))
+    counts = np.bincount(owners, minlength=ngrams.n_texts)
+    weights = np.where(counts, np.array(sums) * EXAMPLE_NGRAMS / counts.clip(1), -np.inf)
+    return pa.ListArray.from_arrays(np.arange(len(counts) + 1) * len(sums), weights.T.ravel())
+
+
+def _keys(n_draws: int, seed: int, *identity: str) -> list[Column]:
+    """For each draw, the log weight with Gumbel noise that the ``identity`` columns fix."""
+    return [
+        F.col("log_weights")[n] - F.log(-F.log(uniform(F.lit(seed), F.lit(n), *identity)))
+        for n in range(n_draws)
+    ]
+
+
+def _with_kept(weighed: DataFrame, keys: Sequence[Column], cuts: Sequence[float]) -> DataFrame:
+    kept = keys[0] > -np.inf
+    for key, cut in zip(keys, cuts, strict=True):
+        kept &= key >= cut
+    return weighed.withColumn("kept", kept)
+
+
+def _best_cut(good: np.ndarray, bad: np.ndarray, max_loss: float) -> float:
+    """Of the cuts below the quantile ``max_loss`` of ``good``, the lowest with fewest mistakes.
+
+    It lies midway between two keys, or below all. With too few good keys for the quantile, it
+    spares every one of them.
+    """
+    good, bad = (np.sort(keys[np.isfinite(keys)]) for keys in (good, bad))
+    keys = np.union1d(good, bad)
+    cuts = np.concatenate([[-np.inf], (keys[:-1] + keys[1:]) / 2])
+    lost, let_in = np.searchsorted(good, cuts), len(bad) - np.searchsorted(bad, cuts)
+    # The quantile's rank is taken a standard error low, or the bound would hold only on average.
+    rank = max_loss * len(good)
+    allowed = lost < max(int(rank - sqrt(rank)), 1)
+    return float(cuts[allowed][np.argmin((lost + let_in)[allowed])])
+
+
 def _last_keys(keys: DataFrame, draws: Sequence[Draw]) -> list[float]:
     """For each draw, the exact k-th largest key. Only keys are sorted, and only these collected."""
     found, names = [], [f"key_{n}" for n in range(len(draws))]

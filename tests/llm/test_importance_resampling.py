@@ -22,6 +22,47 @@ def test_held_out_clean_text_stays_and_junk_and_toxic_text_go(spark, data_dir):
     assert kept[1, 0] > 0.998 and kept[0, 0] < 0.1 and kept[1, 1] < 0.15
 
 
+@pytest.fixture(scope="module")
+def sample(spark, data_dir):
+    """Documents, their labels, and the result for each document together with its label."""
+    folder = data_dir / "sf0.01"
+    docs, labels = read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "labels")
+    drawn = resample_like_labelled(docs, labels, quality_criteria())
+    return docs.select("doc_id", "text"), labels, drawn.join(labels, "doc_id", "left").collect()
+
+
+@pytest.mark.parametrize("label", [(0, 0), (1, 1), (1, 0)], ids=["junk", "toxic", "clean"])
+def test_copies_that_fill_a_third_of_the_rows_change_no_verdict(spark, sample, label):
+    docs, labels, alone = sample
+    alike = [row for row in alone if (row.quality, row.toxic) == label]
+    typical = sorted(alike, key=lambda row: sum(row.log_weights))[len(alike) // 2]
+    copies = spark.range(-len(alone) // 2, 0).withColumn("text", F.lit(typical.text))
+    drawn = resample_like_labelled(docs.union(copies), labels, quality_criteria())
+    kept = dict(values(drawn, "doc_id", "kept"))
+    assert [row.doc_id for row in alone if kept[row.doc_id] != row.kept] == []
+    assert {kept[doc_id] for doc_id in kept if doc_id < 0} == {label == (1, 0)}
+
+
+def test_too_many_copied_texts_to_broadcast_give_the_same_result(sample, monkeypatch):
+    docs, labels, expected = sample
+    monkeypatch.setattr(importance_resampling, "MAX_BROADCAST_KEYS", 0)
+    drawn = resample_like_labelled(docs, labels, quality_criteria()).collect()
+    assert sorted((row.doc_id, row.log_weights, row.kept) for row in drawn) == sorted(
+        (row.doc_id, row.log_weights, row.kept) for row in expected
+    )
+
+
+def test_junk_goes_however_rare_it_is_among_the_labels(spark):
+    # The prose and the junk are made up for the test.
+    random = Random(1)
+    rows = [(n, prose(random, 100), "s") for n in range(200)]
+    rows += [(n, prose(random, 100, ["BUY", "!!!"]), "s") for n in range(200, 600)]
+    labelled = [(n, int(n < 200), 0) for n in range(100, 210)]
+    labels = spark.createDataFrame(labelled, "doc_id long, quality int, toxic int")
+    drawn = resample_like_labelled(documents(spark, rows), labels, quality_criteria())
+    assert values(drawn.where("kept"), "doc_id") == list(range(200))
+
+
 def test_exactly_k_rows_are_drawn_in_proportion_to_their_weights(spark, monkeypatch):
     monkeypatch.setattr(importance_resampling, "EXAMPLE_NGRAMS", 1)
     docs = documents(spark, [(n, "ab"[n % 2], "s") for n in range(20_000)], clashing=False)
