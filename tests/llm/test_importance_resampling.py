@@ -43,6 +43,15 @@ def test_copies_that_fill_a_third_of_the_rows_change_no_verdict(spark, sample, l
     assert {kept[doc_id] for doc_id in kept if doc_id < 0} == {label == (1, 0)}
 
 
+def test_few_labels_still_reject_most_junk_and_toxic_text(spark, data_dir):
+    folder = data_dir / "sf0.001"
+    docs, labels = read_corpus(spark, folder, "documents"), read_corpus(spark, folder, "labels")
+    drawn = resample_like_labelled(docs, labels, quality_criteria()).join(labels, "doc_id")
+    rates = drawn.groupBy("quality", "toxic").agg(F.avg(F.col("kept").cast("int"))).collect()
+    kept = {(quality, toxic): rate for quality, toxic, rate in rates}
+    assert kept[1, 0] == 1 and kept[0, 0] < 0.5 and kept[1, 1] < 0.5
+
+
 def test_too_many_copied_texts_to_broadcast_give_the_same_result(sample, monkeypatch):
     docs, labels, expected = sample
     monkeypatch.setattr(importance_resampling, "MAX_BROADCAST_KEYS", 0)
