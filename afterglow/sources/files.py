@@ -8,6 +8,7 @@ there are.
 
 import uuid
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import groupby
 
 from pyspark.errors import AnalysisException
@@ -19,11 +20,53 @@ from afterglow.functions import paths
 from afterglow.functions.columns import or_else
 from afterglow.operators.joins import union_all
 from afterglow.scratch import materialize, materialize_rows
+from afterglow.session import configured
 from afterglow.sources import codecs
 
+FILE_ENTRIES = "path string, length bigint, modified_ms bigint"
+
 _BYTE_ORDER_MARK_BYTES = 3
 _READ_ROWS = "path string, line_no bigint, line string, io_error string, bytes_read bigint"
 _PLAIN, _ROLLED = "plain", "rolled"
+_LISTING_TASKS_PER_CORE = 2
+
+
+def many_files_per_task(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for the scans of logs that are made or run within the block.
+
+    By default Spark looks up each named file in a task of its own, and reads only 32 small files
+    in one. Setting up a task that parses events takes longer than parsing a thousand small logs.
+    """
+    listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "32k",
+    }
+    return configured(spark, settings)
+
+
+def files_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``FILE_ENTRIES`` of all that lies directly in ``folder`` or in its rolling logs.
+
+    Tasks fetch the sizes and times. Only what their scan passes over, such as empty and hidden
+    files, is asked about one by one.
+    """
+    snapshot = storage.FolderSnapshot(spark, folder)
+    names = materialize_rows(spark, enumerate(snapshot.paths()), "place int, path string", "names")
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True,
+        ignoreCorruptFiles=True,
+        ignoreMissingFiles=True,
+        __globPaths__=False,
+    )
+    modified_ms = F.unix_millis("modificationTime").alias("modified_ms")
+    with many_files_per_task(spark):
+        scanned = reader.load(folder).select("path", "length", modified_ms)
+        entries = materialize(names.join(scanned, "path", "left"), "entries")
+    places = (entry.place for entry in entries.where("length IS NULL").toLocalIterator())
+    others = snapshot.walk(places, paths.is_rolling_folder)
+    passed_over = materialize_rows(spark, others, FILE_ENTRIES, "files")
+    return union_all([entries.where("length IS NOT NULL").drop("place"), passed_over])
 
 
 def read_parts(parts: DataFrame) -> DataFrame:
@@ -38,8 +81,9 @@ def read_parts(parts: DataFrame) -> DataFrame:
     is_hidden = paths.file_name("path").rlike(r"^[._]|\._COPYING_\z")
     listed = parts.where("length > 0").select(way, is_hidden, "path").distinct().collect()
     rows = [spark.createDataFrame([], _READ_ROWS).limit(0)]
-    for (way, hidden), files in groupby(sorted(listed), lambda file: file[:2]):
-        rows.append(_read(spark, way, hidden, [file.path for file in files]))
+    with many_files_per_task(spark):
+        for (way, hidden), files in groupby(sorted(listed), lambda file: file[:2]):
+            rows.append(_read(spark, way, hidden, [file.path for file in files]))
     return union_all(rows)
 
 

@@ -1,7 +1,7 @@
 """Reading event logs straight from the folders to which the clusters write them."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,14 @@ from afterglow.scratch import materialize, materialize_rows
 from afterglow.sources import listing
 from afterglow.sources.event_fields import EventFields
 from afterglow.sources.events import is_kind, may_be_kind, parse_lines
-from afterglow.sources.files import placed_in_logs, read_errors, read_parts
+from afterglow.sources.files import (
+    FILE_ENTRIES,
+    files_in,
+    many_files_per_task,
+    placed_in_logs,
+    read_errors,
+    read_parts,
+)
 from afterglow.sources.listing import FINISHED_LOGS, FileRules
 from afterglow.sources.logs import ParsedLogs, single_day, stored_events
 from afterglow.sources.tables import Scope
@@ -47,7 +54,8 @@ class LogFolders:
     those that last changed on it ('date_subdir'); always the latter ('mtime'); or those named after
     a time on it ('filename'). Empty and hidden files are logs like any other.
 
-    A folder is walked once, and only entries that may belong to the day are kept, in a table.
+    A dated folder is listed by a scan. Any other holds all of the history, so it is walked in
+    pages, and only entries that may belong to the day are kept, in a table.
     """
 
     spark: SparkSession
@@ -76,7 +84,10 @@ class LogFolders:
         # Unwanted lines lose their text but keep their row, as evidence of how much was read.
         parts = _parts_of(files)
         rows = read_parts(parts).withColumn("line", F.when(may_be_kind(fields), F.col("line")))
-        with stored_events(parse_lines(placed_in_logs(rows), fields), fields, policy) as read:
+        parsed = parse_lines(placed_in_logs(rows), fields)
+        with ExitStack() as copies:
+            with many_files_per_task(self.spark):
+                read = copies.enter_context(stored_events(parsed, fields, policy))
             events = read.where(is_kind(*fields)).drop("path", "io_error", "bytes_read")
             yield ParsedLogs(files.join(read_errors(parts, read), "file_path", "left"), events)
 
@@ -89,7 +100,7 @@ class LogFolders:
             layout = self.spark.createDataFrame([row], LOG_CLUSTERS.ddl)
             folder = listing.dated_folders(layout, [day]).collect()[0].folder
             if storage.is_folder(self.spark, folder):
-                logs = self._list(name, folder, paths.is_rolling_folder).where(accepted)
+                logs = self._as_logs(name, files_in(self.spark, folder)).where(accepted)
                 if not logs.isEmpty():
                     return logs.withColumn("dt", F.lit(day))
         if self.scan_mode == "filename":
@@ -97,21 +108,18 @@ class LogFolders:
         logs = self._list(name, root, modified=millis_of_day(day)).where(accepted)
         return Scope(dt=day).apply(listing.by_modification_day(logs, self.rules))
 
-    def _list(
-        self,
-        cluster_name: str,
-        root: str,
-        enter: Callable[[str], bool] = lambda folder: True,
-        modified: range | None = None,
-    ) -> DataFrame:
+    def _list(self, cluster_name: str, root: str, modified: range | None = None) -> DataFrame:
         """The logs below ``root`` as they are now, each with the files that are its ``parts``."""
 
         def wanted(folder: str, millis: int) -> bool:
             return modified is None or millis in modified or paths.is_rolling_folder(folder)
 
-        entries = storage.walk(self.spark, root, enter, wanted)
-        columns = "path string, length bigint, modified_ms bigint"
-        files = materialize_rows(self.spark, entries, columns, "files").withColumns(
+        entries = storage.walk(self.spark, root, lambda folder: True, wanted)
+        files = materialize_rows(self.spark, entries, FILE_ENTRIES, "files")
+        return self._as_logs(cluster_name, files)
+
+    def _as_logs(self, cluster_name: str, files: DataFrame) -> DataFrame:
+        files = files.withColumns(
             {
                 "cluster_name": F.lit(cluster_name),
                 "modification_time": timestamp_of_millis("modified_ms"),

@@ -15,6 +15,7 @@ from afterglow.sources.event_fields import JOB_START, fields_of
 from afterglow.sources.folders import Cluster, LogFolders
 from afterglow.sources.listing import FileRules
 from afterglow.sources.tables import Scope
+from afterglow.storage import FileEntry
 from tests.support.events import app_start, as_file, job_start
 from tests.support.session import settings
 from tests.support.tables import DAY, values
@@ -158,6 +159,44 @@ def test_a_touched_file_is_read_among_any_number_of_others(spark, root, monkeypa
         assert values(outcomes, "io_error") == [None] * (others + 1)
 
 
+def test_small_logs_share_the_tasks_that_look_them_up_and_read_them(spark, root):
+    for number in range(700):
+        put(root / DAY / str(number), as_file([job_start(number)]))
+    logs = LogFolders(spark, [Cluster("main", str(root), use_date_subdir=True)])
+    context, group, own_settings = spark.sparkContext, uuid.uuid4().hex, spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with logs.parse(logs.pick(THE_DAY), fields_of([JOB_START])) as (_, events):
+            assert values(events, "job_id") == list(range(700))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 3 * context.defaultParallelism
+    assert spark.conf.getAll == own_settings | {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+
+def test_only_what_a_scan_passes_over_in_a_dated_folder_is_walked(spark, root, monkeypatch):
+    def recording(path, *details):
+        walked.append(relative(path).removeprefix(f"[a]/{DAY}/"))
+        return FileEntry(path, *details)
+
+    folder, walked = root / "[a]" / DAY, []
+    usual = ["a", "b.gz", "odd 100%+é", "two\nlines"]
+    unusual = [".dotted", "_underlined", "empty", "eventlog_v2_a/events_1_a"]
+    for name in (*usual, *unusual, "below=1/nested"):
+        put(folder / name, b"" if name == "empty" else name.encode())
+    monkeypatch.setattr("afterglow.storage.FileEntry", recording)
+    monkeypatch.setattr("afterglow.storage._PATHS_PER_CALL", 4)
+    cluster = Cluster("main", str(folder.parent), use_date_subdir=True)
+    listed = LogFolders(spark, [cluster]).pick(THE_DAY)
+    assert sorted(walked) == unusual
+    by_time = LogFolders(spark, [cluster], scan_mode="mtime").pick(THE_DAY)
+    assert listed.count() == len(usual) + len(unusual)
+    assert listed.exceptAll(by_time).isEmpty()
+
+
 def test_empty_and_hidden_files_are_logs_with_ledger_rows(spark, root, warehouse):
     put(root / "empty", b"")
     put(root / ".dotted 100%", as_file([app_start("dotted")]))
