@@ -4,12 +4,13 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from afterglow import tables
 from afterglow.entities import applications, configs, executors, jobs, sql_executions, stages, tasks
 from afterglow.functions.redaction import DEFAULT_POLICY, ConfigPolicy
-from afterglow.operators.joins import balanced_join
-from afterglow.operators.latest import latest_per_key
+from afterglow.operators.joins import balanced_join, sliced_join
+from afterglow.operators.latest import dealt_by_key, latest_per_key
 from afterglow.sources.event_fields import (
     APPLICATION_START,
     EVENT_FIELDS,
@@ -20,6 +21,9 @@ from afterglow.sources.event_fields import (
 )
 from afterglow.tables import APP_KEY, Table
 
+# The tasks of a long log are given their application in slices of so many lines.
+SLICE_LINES = 10_000
+
 _KINDS = {
     tables.APPLICATIONS: applications.KINDS,
     tables.JOBS: jobs.KINDS,
@@ -67,7 +71,14 @@ class Extraction:
         of one log, the greatest ``precedence`` does.
         """
         readable = logs.where("io_error IS NULL").select("file_path", *APP_KEY)
-        rivals = balanced_join(self._per_log(table, events, readable), readable, ["file_path"])
+        per_log = self._per_log(table, events, readable)
+        if table == tables.TASKS:
+            # These rows are single events, not aggregates, and one log may have millions.
+            slice_of = F.floor(F.col("precedence") / SLICE_LINES)
+            placed = sliced_join(per_log, readable, ["file_path"], slice_of)
+            rivals = dealt_by_key(placed, table.key, per_log.count())
+        else:
+            rivals = balanced_join(per_log, readable, ["file_path"])
         deciding = [name for name in ("file_path", "precedence") if name in rivals.columns]
         return latest_per_key(rivals, table.key, by=deciding).drop(*deciding)
 

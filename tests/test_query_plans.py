@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from afterglow import reports
 from afterglow.cli.registry import jobs_in
 from afterglow.entities import stages as stage_entities
+from afterglow.entities.applications import identify
 from afterglow.entities.extraction import Extraction
 from afterglow.entities.jobs import jobs
-from afterglow.operators.joins import balanced_join
+from afterglow.operators.joins import balanced_join, sliced_join
+from afterglow.operators.latest import latest_per_key
 from afterglow.plans.maintenance import copy_tables
 from afterglow.reports import applications, stages, tasks
 from afterglow.scratch import materialize
 from afterglow.sources.logs import LogTables
 from afterglow.sources.tables import Scope
-from afterglow.tables import ENTITY_TABLES, STAGES
+from afterglow.tables import ENTITY_TABLES, STAGES, TASKS
+from tests.support.events import app_start, collected, task_end
 from tests.support.plans import NOTHING_IS_SMALL, plan_of
 from tests.support.session import settings
-from tests.support.tables import DAY
+from tests.support.tables import DAY, values, write_tables
 
 REPORTS = jobs_in(reports)
 
@@ -78,6 +81,41 @@ def test_task_events_are_read_once_for_the_statistics_of_stages(spark, mixed_tab
     assert len(re.findall(r"PartitionFilters: .*= SparkListenerTaskEnd", "".join(plans))) == 1
 
 
+def largest_partition(rows) -> int:
+    return max(rows.rdd.glom().map(len).collect())
+
+
+def test_the_tasks_of_one_long_log_are_sorted_in_small_portions(spark, tmp_path, monkeypatch):
+    def recording(rows, key, by):
+        portions.append(largest_partition(rows))
+        return latest_per_key(rows, key, by)
+
+    ends = [task_end(0, number, task_id=number % 1500) for number in range(2000)]
+    earlier = [task_end(0, 7, task_id=number) for number in (0, 1500)]
+    attempts = {"attempt_1": [app_start("a"), *earlier], "attempt_2": [app_start("a"), *ends]}
+    portions, logs = [], LogTables(spark, write_tables(tmp_path, collected(attempts)))
+    monkeypatch.setattr("afterglow.entities.extraction.latest_per_key", recording)
+    monkeypatch.setattr("afterglow.entities.extraction.SLICE_LINES", 100)
+    monkeypatch.setattr("afterglow.operators.latest.ROWS_PER_SORT", 200)
+    extraction = Extraction(task_table=True)
+    with logs.parse(logs.pick(Scope(dt=DAY)), extraction.fields([TASKS])) as (files, events):
+        rows = extraction.rows(TASKS, events, identify(files, events))
+        found = values(rows, "task_id", "duration_ms")
+    assert found == [*sorted((number % 1500, number) for number in range(500, 2000)), (1500, 7)]
+    assert max(portions) < 300
+
+
+def test_a_sliced_join_spreads_one_key_and_sorts_none_of_its_rows(spark):
+    rows = spark.range(4000, numPartitions=1).withColumn("key", F.least("id", F.lit(2)))
+    lookup = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c")], "key long, name string")
+    uncoalesced = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, NOTHING_IS_SMALL | uncoalesced):
+        joined = sliced_join(rows, lookup, ["key"], F.nullif(F.col("id") % 200, F.lit(1)))
+        assert values(joined) == values(rows.join(lookup, "key"))
+        assert largest_partition(joined) < 1500
+    assert re.search(r"\w+Join", plan_of(joined))[0] == "ShuffledHashJoin"
+
+
 def test_a_hot_key_is_split_even_beside_an_aggregation(spark):
     rows = spark.range(60_000, numPartitions=8).withColumn("key", F.least("id", F.lit(20_000)))
     small_partitions = {
