@@ -106,7 +106,7 @@ def _read(spark: SparkSession, way: str, hidden: bool, files: list[str]) -> Data
             raise
         return _read(spark, way, hidden, remaining)
     if way == _ROLLED:
-        return codecs.unpack(scan.select(path.alias("path"), "content"), "path")
+        return codecs.unpack_whole(scan.select(path.alias("path"), "content"))
     if ending:
         piece = F.col("value").cast("binary")
         return codecs.unpack_pieces(scan.select(path.alias("path"), "_metadata.file_size", piece))
