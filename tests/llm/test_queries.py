@@ -1,7 +1,10 @@
+from hashlib import sha256
+
 import pytest
 
 from afterglow.crosscheck import duckdb_sql
 from afterglow.llm import queries
+from tests.llm.corpora import documents
 from tests.support.tables import assert_same_rows, run_sql
 
 
@@ -13,3 +16,19 @@ def test_a_query_agrees_with_its_sql(spark, data_dir, query):
     result = query(spark, data_dir / "sf0.01")
     assert result.columns == columns
     assert_same_rows(result.collect(), expected)
+
+
+def test_a_shared_passage_goes_from_400_bytes_on_however_many_words_it_has(spark, tmp_path):
+    # Both passages are made up, and have 80 words.
+    short = " ".join(f"s{number:03}" for number in range(80))
+    long = short.replace("s", "l") + "."
+    assert (len(short), len(long)) == (399, 400)
+    texts = [f"({long})", f"[{long}]", f"({short})", f"[{short}]", short.replace("s", "u") + "!?"]
+    rows = [(number, text, "s") for number, text in enumerate(texts)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    losses = [(400, 1, "()"), (400, 1, "[]"), *((0, 0, text) for text in texts[2:])]
+    expected = [
+        (number, len(texts[number]), removed, spans, sha256(kept.encode()).hexdigest())
+        for number, (removed, spans, kept) in enumerate(losses)
+    ]
+    assert_same_rows(queries.repeated_passages(spark, tmp_path).collect(), expected)
