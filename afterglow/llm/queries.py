@@ -99,14 +99,19 @@ def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are removed."""
-    cleaned = remove_repeated_spans(read_corpus(spark, folder, "documents"), depth=400)
-    return cleaned.select(
+    """What each document loses when all repeated strings of 400 bytes are removed.
+
+    ``n_repeated_words`` counts its words in repeated passages of fifty words or more, including
+    passages that have too few bytes to be removed.
+    """
+    docs = read_corpus(spark, folder, "documents")
+    return remove_repeated_spans(docs, depth=400, word_depth=50).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_repeated_words",
     )
 
 

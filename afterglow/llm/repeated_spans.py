@@ -7,8 +7,11 @@ outlast the final digit are exactly the repeated windows.
 The digit that deals windows out to tasks is a window's anchor: the hash of the shorter string in it
 that hashes lowest. Equal windows have equal anchors, as they would have equal first bytes. But
 neighbouring windows mostly share theirs too, so they travel as one run, and the text of a run is
-fetched only if its anchor occurs twice. All further digits are the window's own bytes, so no result
-depends on hashes being distinct.
+fetched only if its anchor occurs twice. All further digits are the window's own bytes, so no
+removal depends on hashes being distinct.
+
+Passages that are long in words, whatever their bytes, are found by the same sort, over texts in
+which a hash of fixed width stands for each word.
 """
 
 from collections.abc import Iterable, Iterator
@@ -27,6 +30,8 @@ from afterglow.llm.words import (
     Texts,
     bounds_of,
     eight_bytes_at,
+    find_words,
+    hash_words,
     in_chunks,
     merged_ranges,
     owners_of,
@@ -42,18 +47,18 @@ RUN_WINDOWS = 1 << 12
 # A long text is searched in overlapping pieces of so many windows, which bounds a task's arrays.
 PIECE_WINDOWS = 1 << 18
 _ANCHOR_CHUNK_BYTES = 1 << 15
+_WORD_BYTES = 4
 
-_CLEANED = pa.struct(
-    {
-        "n_bytes": pa.int64(),
-        "removed_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
-        "kept_bytes": pa.binary(),
-    }
-)
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_CLEANED = pa.struct({"n_bytes": pa.int64(), "removed_spans": _SPANS, "kept_bytes": pa.binary()})
+_MARKED = pa.struct({"n_repeated_words": pa.int64(), "repeated_word_spans": _SPANS})
 
 
 def remove_repeated_spans(
-    docs: DataFrame, depth: int = 400, cell_windows: int = CELL_WINDOWS
+    docs: DataFrame,
+    depth: int = 400,
+    cell_windows: int = CELL_WINDOWS,
+    word_depth: int | None = None,
 ) -> DataFrame:
     """Add ``n_bytes``, the half-open ``removed_spans`` and the remaining ``kept_bytes``.
 
@@ -64,9 +69,10 @@ def remove_repeated_spans(
     A null text is empty, and one shorter than ``depth`` loses nothing. Long texts are searched
     whole. Repeated rows are occurrences like any other, and rows need no id. Every row stays, with
     all its columns, and no rows give no rows.
+
+    With ``word_depth``, the columns of :func:`find_repeated_words` are added too. They describe the
+    input, and have no say in what is removed.
     """
-    if depth < 1 or cell_windows < 4:
-        raise ValueError("depth must be positive, and cell_windows at least 4")
 
     def clean(texts: pa.Array, found: pa.Array) -> pa.Array:
         cleaned = []
@@ -81,19 +87,65 @@ def remove_repeated_spans(
     def without(spans: Column) -> Column:
         return F.arrow_udf(clean, from_arrow_type(_CLEANED))("text", spans)
 
-    return with_findings(docs, _repeats(docs, depth, cell_windows), without)
+    repeats = _repeats(docs, F.col("text").cast("binary"), depth, cell_windows)
+    if word_depth is not None:
+        docs = find_repeated_words(docs, word_depth, cell_windows)
+    return with_findings(docs, repeats, without)
+
+
+def find_repeated_words(
+    docs: DataFrame, depth: int = 50, cell_windows: int = CELL_WINDOWS
+) -> DataFrame:
+    """Add ``n_repeated_words`` and their half-open ranges of words, ``repeated_word_spans``.
+
+    A word is repeated if it lies in ``depth`` consecutive words that also start elsewhere, in any
+    document or the same one. Case matters, but the white space between words does not. Words are
+    compared by 32-bit hashes: no repeat is missed, and two windows that differ in a single word
+    pass for equal once in four billion times.
+
+    Nulls, short and long texts and repeated rows are treated as by :func:`remove_repeated_spans`.
+    """
+
+    def mark(found: pa.Array) -> pa.Array:
+        marked = []
+        for spans in found.to_pylist():
+            # Only windows that start at a word count, so spans are trimmed before they are merged.
+            whole = [(-(-s["start"] // _WORD_BYTES), s["end"] // _WORD_BYTES) for s in spans]
+            ranges = merged_ranges([(start, end) for start, end in whole if end - start >= depth])
+            marked.append((sum(end - start for start, end in ranges), ranges))
+        return pa.array(marked, _MARKED)
+
+    # Were it deterministic, Spark would hash every text once more to filter by the length.
+    hashed = F.arrow_udf(_hashed_words, "binary").asNondeterministic()("text")
+    repeats = _repeats(docs, hashed, depth * _WORD_BYTES, cell_windows)
+    record = from_arrow_type(_MARKED)
+    marks = repeats.select("row", F.arrow_udf(mark, record)("spans"))
+    unmarked = F.struct(F.lit(0), F.array()).cast(record)
+    return with_findings(docs, marks, lambda found: F.coalesce(found, unmarked))
+
+
+def _hashed_words(texts: pa.Array) -> pa.Array:
+    """For each text, the hashes of its words, end to end."""
+    hashed = []
+    for chunk in in_chunks(texts):
+        words = find_words(chunk)
+        hashes = hash_words(chunk, words).astype(f"<u{_WORD_BYTES}")
+        hashed += [part.tobytes() for part in np.split(hashes, words.bounds[1:-1])]
+    return pa.array(hashed, pa.binary())
 
 
 @checkpointed
-def _repeats(docs: DataFrame, depth: int, cell_windows: int) -> DataFrame:
-    """For each document with repeats, spans that together cover them.
+def _repeats(docs: DataFrame, content: Column, depth: int, cell_windows: int) -> DataFrame:
+    """For each document with repeats in its binary ``content``, spans of only repeated windows.
 
     The cells of a split anchor cannot see each other. Each passes on one of every distinct window,
     and these pieces of text are sorted again under longer anchors, which tell more of them apart.
     """
+    if depth < 1 or cell_windows < 4:
+        raise ValueError("depth must be positive, and cell_windows at least 4")
     origins = F.sequence(F.lit(0).cast("long"), F.length("bytes") - depth, F.lit(PIECE_WINDOWS))
     pieces = (
-        docs.select(row_key().alias("row"), F.col("text").cast("binary").alias("bytes"))
+        docs.select(row_key().alias("row"), content.alias("bytes"))
         .where(F.length("bytes") >= depth)
         .withColumn("origin", F.explode(origins))
         .withColumn("bytes", F.substring("bytes", F.col("origin") + 1, PIECE_WINDOWS + depth - 1))
@@ -107,7 +159,8 @@ def _repeats(docs: DataFrame, depth: int, cell_windows: int) -> DataFrame:
         found.append(outcome.where(F.isnull("bytes")))
         pieces = outcome.where(F.isnotnull("bytes")).withColumnRenamed("start", "origin")
         anchor_bytes = depth - (depth - anchor_bytes) // 8
-    return union_all(found).groupBy("row").agg(F.collect_set(F.struct("start", "end")))
+    spans = F.collect_set(F.struct("start", "end")).alias("spans")
+    return union_all(found).groupBy("row").agg(spans)
 
 
 def _runs_to_sort(pieces: DataFrame, depth: int, anchor_bytes: int, cell_windows: int) -> DataFrame:

@@ -27,8 +27,9 @@ def test_a_shared_passage_goes_from_400_bytes_on_however_many_words_it_has(spark
     rows = [(number, text, "s") for number, text in enumerate(texts)]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     losses = [(400, 1, "()"), (400, 1, "[]"), *((0, 0, text) for text in texts[2:])]
+    repeated_words = [78, 78, 78, 78, 0]
     expected = [
-        (number, len(texts[number]), removed, spans, sha256(kept.encode()).hexdigest())
-        for number, (removed, spans, kept) in enumerate(losses)
+        (n, len(texts[n]), removed, spans, sha256(kept.encode()).hexdigest(), repeated_words[n])
+        for n, (removed, spans, kept) in enumerate(losses)
     ]
     assert_same_rows(queries.repeated_passages(spark, tmp_path).collect(), expected)

@@ -7,8 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from afterglow.llm.repeated_spans import CELL_WINDOWS, equal_windows, remove_repeated_spans
-from tests.llm.corpora import documents, odd_rows, prose
+from afterglow.llm.repeated_spans import (
+    CELL_WINDOWS,
+    equal_windows,
+    find_repeated_words,
+    remove_repeated_spans,
+)
+from tests.llm.corpora import documents, odd_rows, prose, words
 from tests.support.tables import assert_same_rows
 
 
@@ -46,6 +51,46 @@ def test_removed_bytes_equal_those_of_counting_all_windows(spark, monkeypatch, d
     assert_same_rows(found, by_brute_force(rows, depth))
 
 
+def words_by_brute_force(rows: list[tuple], depth: int) -> list[tuple]:
+    texts = [tuple(words(text)) for _, text, _ in rows]
+    counts = Counter(text[at : at + depth] for text in texts for at in range(len(text) - depth + 1))
+    found = []
+    for (doc_id, *_), text in zip(rows, texts, strict=True):
+        repeated = np.zeros(len(text), bool)
+        for at in range(len(text) - depth + 1):
+            if counts[text[at : at + depth]] > 1:
+                repeated[at : at + depth] = True
+        runs = [list(run) for hit, run in groupby(range(len(text)), repeated.__getitem__) if hit]
+        found.append((doc_id, int(repeated.sum()), [(run[0], run[-1] + 1) for run in runs]))
+    return found
+
+
+@pytest.mark.parametrize("depth, cell_windows", [(50, CELL_WINDOWS), (50, 64), (3, 32)])
+def test_repeated_words_equal_those_of_all_windows(spark, monkeypatch, depth, cell_windows):
+    monkeypatch.setattr("afterglow.llm.repeated_spans.PIECE_WINDOWS", 701)
+    random = Random(depth)
+    passages = [prose(random, size) for size in (depth - 1, depth, depth + 1, 3 * depth)]
+    passages += [passage.replace(" ", " \n\t") for passage in passages]
+    texts = [
+        f"{prose(random, n * 7 % 71)} {n} {random.choice(passages)} {n} {prose(random, n % 50)}"
+        for n in range(100)
+    ]
+    twice, before, after, cut = (prose(random, depth) for _ in range(4))
+    texts += [f"{twice} | {twice}", cut, *cut.split(" ", 1), "z " * depth, "y " * (depth + 1)]
+    # Among so many single words between the same passages, some hashes begin or end alike.
+    texts += [f"{before} single{n} {after}" for n in range(1000)]
+    rows = [(n, text, "s") for n, text in enumerate(texts)] + odd_rows()
+    marked = find_repeated_words(documents(spark, rows), depth, cell_windows)
+    found = marked.select("doc_id", "n_repeated_words", "repeated_word_spans").collect()
+    assert_same_rows(found, words_by_brute_force(rows, depth))
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", " \n"]])
+def test_without_words_none_repeat(spark, texts):
+    marked = find_repeated_words(documents(spark, [(1, text, "s") for text in texts]))
+    assert [row.n_repeated_words for row in marked.collect()] == [0] * len(texts)
+
+
 @settings(deadline=None, database=None)
 @given(st.text("ab", min_size=30, max_size=200), st.integers(1, 20))
 def test_the_radix_sort_leaves_the_repeated_windows_in_order(text, depth):
