compact_partitions: shuffle each row once instead of twice

Symptom: Compacting 41 MB of Parquet wrote and read 255 MB of shuffle.
Evidence: Whole rows moved by key to drop repeats (114 MB), then again by file (111 MB), and were sorted three times; counting keys took the other 30 MB.
Fix: Choose a row's file from its key and keep the newest row in that file's own sort. Days crowded with repeats, or with a hot key, still lose their repeats beforehand, so they do not swell a writing task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 774 -> 597 s, shuffle 2.75 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 176 MB; at 6 GB of input CPU 2209 -> 1836 s, shuffle 16.01 -> 8.48 GB, spill 0.00 -> 0.00 GB, read 2.67 -> 2.67 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 609 -> 803 s, shuffle 2.59 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.64 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -6,6 +6,8 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from afterglow.functions.columns import or_else
+
 # This many rows of a few hundred bytes take about a hundred megabytes to sort.
 ROWS_PER_SORT = 250_000
 
@@ -24,6 +26,15 @@ def latest_per_key(
     return rows.groupBy(*key).agg(greatest.alias("_row")).select(*key, "_row.*")
 
 
+def latest_on_days(rows: DataFrame, key: Sequence[str], days: Sequence[str]) -> DataFrame:
+    """The :func:`latest_per_key` of the given ``days``, and all rows of other days, unshuffled.
+
+    This shields a later step, which brings all copies of a key to one task, from days with many.
+    """
+    chosen = F.col("dt").isin(list(days))
+    return rows.where(~or_else(chosen, False)).unionByName(latest_per_key(rows.where(chosen), key))
+
+
 def dealt_by_key(rows: DataFrame, key: Sequence[str], count: int) -> DataFrame:
     """At most ``count`` rows, in so many partitions by ``key`` that each is small enough to sort.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterglow.operators.joins import union_all
-from afterglow.operators.latest import latest_per_key
+from afterglow.operators.latest import latest_on_days
 from afterglow.scratch import materialize_rows
 from afterglow.session import for_each
 from afterglow.sources.tables import EVERYTHING, Scope, Source, has_table, read_table
@@ -15,6 +15,11 @@ from afterglow.tables import APPLICATIONS, ENTITY_TABLES, HISTORY_TABLES, WAREHO
 from afterglow.warehouse.catalog import Warehouse
 from afterglow.warehouse.views import VIEWS
 
+# The task that writes a file also sorts the repeats that it drops. A day with more repeats per key
+# than this, or more copies of a single key, would swell that sort, and loses its repeats earlier.
+MAX_REPEATS_PER_KEY = 0.05
+MAX_COPIES = 1000
+
 
 def set_up(warehouse: Warehouse) -> None:
     """Create the tables that do not exist yet, and bring the views up to date."""
@@ -40,7 +45,8 @@ def compact(
     """Rewrite the days in ``scope`` with the newest row of each key, in few and large files.
 
     To do so in place, pass the warehouse as its own ``source``. Returns for each table and day its
-    rows before and after, which are counted from the keys alone.
+    rows before and after, which are counted from the keys alone. Whole rows are shuffled once,
+    straight to their files, unless their day is crowded with repeats.
     """
     if scope.cluster is not None:
         raise ValueError("a day is rewritten as a whole, for all of its clusters")
@@ -49,11 +55,19 @@ def compact(
     def newest(table: Table) -> tuple[DataFrame, dict[str, int]]:
         stored = read_table(warehouse.spark, source, table, scope)
         copies = stored.groupBy(*table.key).count()
-        days = copies.groupBy("dt").agg(F.sum("count"), F.count("*")).collect()
-        partitions.extend([(table, *day) for day in days])
-        return latest_per_key(stored, table.key), {day: after for day, _, after in days}
-
-    for_each(warehouse.spark, tables, lambda t: warehouse.rewrite_days(t, lambda: newest(t)))
+        days = copies.groupBy("dt").agg(F.sum("count"), F.count("*"), F.max("count")).collect()
+        partitions.extend([(table, day, before, after) for day, before, after, _ in days])
+        crowded = [
+            day
+            for day, before, after, most_copies in days
+            if before - after > MAX_REPEATS_PER_KEY * after or most_copies > MAX_COPIES
+        ]
+        return latest_on_days(stored, table.key, crowded), {day: after for day, _, after, _ in days}
+
+    def rewrite(table: Table) -> None:
+        warehouse.rewrite_days(table, lambda: newest(table), newest_only=True)
+
+    for_each(warehouse.spark, tables, rewrite)
     return partitions
 
 

@@ -116,15 +116,19 @@ class Warehouse:
         self.rewrite_days(table, lambda: (rows, rows_per_day(rows)))
 
     def rewrite_days(
-        self, table: Table, revise: Callable[[], tuple[DataFrame, Mapping[str, int]]]
+        self,
+        table: Table,
+        revise: Callable[[], tuple[DataFrame, Mapping[str, int]]],
+        newest_only: bool = False,
     ) -> None:
         """Like :meth:`replace_days` with the rows, and their number per day, from ``revise``.
 
         That may read the table itself: no other writer comes in between, and old files go only
-        once the new are complete.
+        once the new are complete. With ``newest_only``, just the newest row of each key is written,
+        and the numbers are those of keys.
         """
         with self._writing(table):
-            self._insert(table, *revise(), overwrite=True)
+            self._insert(table, *revise(), overwrite=True, newest_only=newest_only)
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
         """Write ``rows`` in place of all stored rows with the same key, and keep everything else.
@@ -227,14 +231,20 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {partition}")
 
     def _insert(
-        self, table: Table, rows: DataFrame, day_rows: Mapping[str, int], overwrite: bool
+        self,
+        table: Table,
+        rows: DataFrame,
+        day_rows: Mapping[str, int],
+        overwrite: bool,
+        newest_only: bool = False,
     ) -> None:
         self.create(table)
         if not day_rows:
             return
         if overwrite:
             self._require_dynamic_overwrite(table)
-        arranged = arranged_in_files(_in_table_schema(rows, table, stored=True), table, day_rows)
+        rows = _in_table_schema(rows, table, stored=True)
+        arranged = arranged_in_files(rows, table, day_rows, newest_only)
         if table not in self._created:
             # Inserts go by position, and a table made by others may order its columns otherwise.
             arranged = arranged.select(*self.spark.table(self.name_of(table)).columns)

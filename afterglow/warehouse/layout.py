@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from afterglow.operators.latest import latest_per_key
 from afterglow.tables import Table
 
 ROWS_PER_FILE = 100_000
@@ -22,13 +23,18 @@ def rows_per_day(rows: DataFrame) -> dict[str, int]:
     return dict(rows.groupBy("dt").count().collect())
 
 
-def arranged_in_files(rows: DataFrame, table: Table, day_rows: Mapping[str, int]) -> DataFrame:
+def arranged_in_files(
+    rows: DataFrame, table: Table, day_rows: Mapping[str, int], newest_only: bool = False
+) -> DataFrame:
     """``rows`` partitioned so that writing them gives each day exactly its :func:`file_count`.
 
     Files are dealt to tasks by number, as hashing could send two files of a day to one task, which
     would make one file of them. Small files share tasks, and large ones get a task each. Rows are
     spread by key and input partition, so copies of one key do not pile up, and are sorted by key
     for Parquet's statistics to skip by.
+
+    With ``newest_only``, the copies of a key do go to one file, so that the same shuffle and sort
+    serve to keep just the newest. ``day_rows`` then counts keys.
     """
     files = {day: file_count(count, table.max_files) for day, count in sorted(day_rows.items())}
     busy_tasks = sum(day_rows.values()) // ROWS_PER_FILE
@@ -39,7 +45,13 @@ def arranged_in_files(rows: DataFrame, table: Table, day_rows: Mapping[str, int]
         lookup = json.dumps(dict(zip(files, numbers, strict=True)))
         return F.from_json(F.lit(lookup), "map<string, int>")[F.col("dt")]
 
-    spread = F.pmod(F.hash(*table.key, F.spark_partition_id()), by_day(files.values()))
+    spread_by = table.key if newest_only else (*table.key, F.spark_partition_id())
+    spread = F.pmod(F.hash(*spread_by), by_day(files.values()))
     file_number = by_day(accumulate(files.values())) - spread
     sort_order = ["dt", *(column for column in table.key if column != "dt")]
-    return rows.repartitionById(tasks, file_number).sortWithinPartitions(*sort_order)
+    if not newest_only:
+        return rows.repartitionById(tasks, file_number).sortWithinPartitions(*sort_order)
+    # Grouping by the file as well tells Spark that the copies of a key are already together.
+    dealt = rows.withColumn("_file", file_number).repartitionById(tasks, "_file")
+    newest = latest_per_key(dealt, [*sort_order, "_file"])
+    return newest.select(*rows.columns).sortWithinPartitions(*sort_order)

@@ -10,10 +10,11 @@ from afterglow.plans.maintenance import compact, create_warehouse, set_up
 from afterglow.reports.applications import day_status_summary
 from afterglow.sources.tables import Scope
 from afterglow.tables import APPLICATIONS, CONFIGS, JOBS
-from afterglow.warehouse import layout
+from afterglow.warehouse import catalog, layout
 from afterglow.warehouse.catalog import Warehouse
+from tests.support.plans import plan_of
 from tests.support.session import settings
-from tests.support.tables import DAY, NOON, frame, values
+from tests.support.tables import DAY, NOON, frame, values, write_tables
 
 NEXT_DAY = "2026-03-09"
 
@@ -23,6 +24,19 @@ def apps(spark):
     return lambda *rows: frame(spark, APPLICATIONS, rows)
 
 
+@pytest.fixture
+def arranged(monkeypatch) -> list:
+    """The rows of each write, as they were laid out for their files."""
+
+    def recording(*args):
+        writes.append(layout.arranged_in_files(*args))
+        return writes[-1]
+
+    writes = []
+    monkeypatch.setattr(catalog, "arranged_in_files", recording)
+    return writes
+
+
 def data_files(warehouse, table, day="*") -> set[Path]:
     folder = Path(warehouse.location.removeprefix("file:"))
     return set(folder.glob(f"{table.name}.parquet/dt={day}/*.parquet"))
@@ -134,6 +148,44 @@ def test_compacting_in_place_touches_only_the_scope(warehouse, apps):
         compact(warehouse, warehouse, [APPLICATIONS], Scope(cluster="main"))
 
 
+def test_compacting_shuffles_and_sorts_rows_once(warehouse, tmp_path, arranged, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_FILE", 100)
+    rows = [{"job_id": number, "status": "RUNNING"} for number in [None, *range(398)]]
+    rows += [
+        {"job_id": None, "status": "SUCCEEDED"},
+        {"job_id": 0, "status": None, "create_time": NOON + timedelta(1)},
+        {"job_id": 1, "status": "SUCCEEDED", "create_time": None},
+        {"job_id": 2, "status": "FAILED", "submission_time": 1},
+        {"job_id": 3, "status": "RUNNING"},
+    ]
+    source = write_tables(tmp_path / "source", {JOBS: rows, CONFIGS: []})
+    assert compact(source, warehouse, [JOBS, CONFIGS]) == [(JOBS, DAY, 404, 399)]
+    contested = [(None, "SUCCEEDED"), (0, None), (1, "RUNNING"), (2, "FAILED")]
+    others = [(number, "RUNNING") for number in range(3, 398)]
+    assert values(warehouse.read(JOBS), "job_id", "status") == contested + others
+    assert len(data_files(warehouse, JOBS)) == 3
+    plan = plan_of(*arranged)
+    assert plan.count("Exchange ") == plan.count("Sort [") == plan.count("FileScan") == 1
+
+
+@pytest.mark.parametrize("repeats", [[0] * 45, [0] * 1000, range(1000)])
+def test_repeats_do_not_swell_the_task_of_a_file(warehouse, tmp_path, monkeypatch, repeats):
+    def recording(rows, key):
+        portions.extend(rows.rdd.glom().map(len).collect())
+        return latest_per_key(rows, key)
+
+    portions, latest_per_key = [], layout.latest_per_key
+    monkeypatch.setattr(layout, "latest_per_key", recording)
+    monkeypatch.setattr(layout, "ROWS_PER_FILE", 200)
+    monkeypatch.setattr("afterglow.plans.maintenance.MAX_COPIES", 10)
+    rows = [{"job_id": number} for number in [*range(1000), *repeats]]
+    rows += [{"job_id": number % 100, "dt": NEXT_DAY} for number in range(102)]
+    compact(write_tables(tmp_path / "source", {JOBS: rows}), warehouse, [JOBS])
+    assert sum(portions) == 1000 + 102
+    assert Counter(values(warehouse.read(JOBS), "dt")) == {DAY: 1000, NEXT_DAY: 100}
+    assert len(data_files(warehouse, JOBS, DAY)) == 5
+
+
 def test_creating_the_warehouse_again_changes_no_count(spark, warehouse, data_dir):
     first, second = (
         values(create_warehouse(spark, data_dir / "sf0.001", warehouse=warehouse)) for _ in range(2)
