@@ -9,3 +9,16 @@ def plan_of(rows, mode="simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain(mode=mode)
     return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def shuffled_rows(rows, column: str) -> list[int]:
+    """For rows that were collected: how many rows each shuffle that carries ``column`` wrote."""
+    written, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName().endswith("QueryStage"):
+            node = node.plan()
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+        nodes.extend(node.children().apply(n) for n in range(node.children().size()))
+    return written
