@@ -11,13 +11,14 @@ Shingles are compared by 57-bit hashes together with their lengths, and sets by
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
 from fractions import Fraction
 from itertools import chain, combinations, pairwise, repeat
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from afterglow.functions.numbers import floor_div
@@ -36,6 +37,7 @@ from afterglow.llm.words import (
 from afterglow.operators.joins import balanced_join, thin_out, union_all
 from afterglow.operators.ranking import top_per_group
 from afterglow.scratch import materialize, materialize_and_count
+from afterglow.session import configured
 
 # Shingles that more sets share than this are indexed in pairs, and in triples.
 CLASS_LIMITS = (16, 256)
@@ -142,16 +144,31 @@ def _distinct_sets(docs: DataFrame, width: int, similarity: Fraction) -> tuple[D
         F.min(F.struct(F.isnull("row.doc_id").alias("unnamed"), "row")).alias("first"),
         F.max("n_shingles").alias("size"),
         F.count("*").alias("copies"),
+        F.min("row_no").alias("owner"),
     )
     classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
 
-    wanted = _with_shared_prefix(classes, profiles, similarity).select("first.row", "node")
-    wanted, count = materialize_and_count(wanted, "wanted")
-    chosen = thin_out(texts, wanted, count, "row").join(wanted, "row").dropDuplicates(["node"])
-    sets = chosen.select("node", shingle_set(F.col("text"), width).alias("shingles"))
+    wanted = _with_shared_prefix(classes, profiles, similarity).select("first.row", "node", "size")
+    with _half_sized_partitions(docs.sparkSession):
+        wanted, count = materialize_and_count(wanted, "wanted")
+    # Each node has one row, so repeats are dropped by the join's key and texts move only once.
+    chosen = (
+        thin_out(texts, wanted, count, "row")
+        .withColumn("row", flat_key("row"))
+        .join(wanted.withColumn("row", flat_key("row")), "row")
+        .dropDuplicates(["row"])
+    )
+    sets = chosen.select("node", "size", shingle_set(F.col("text"), width).alias("shingles"))
     return profiles, classes, materialize(sets, "sets")
 
 
+def _half_sized_partitions(spark: SparkSession) -> AbstractContextManager[None]:
+    """For rows that compress well: Spark merges partitions by bytes, but memory goes by rows."""
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    in_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    return configured(spark, {key: str(ceil(in_bytes(spark.conf.get(key)) / 2))})
+
+
 @checkpointed
 def _memberships(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     """For each ``row``: its set's size, and its component's size and first row, the ``leader``."""
@@ -182,6 +199,7 @@ def _profiles(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     lead_size = (_slack(size, similarity) * 1.5).cast("int") + 3
     return texts.withColumn("shingles", shingle_set(F.col("text"), width)).select(
         "row",
+        F.monotonically_increasing_id().alias("row_no"),
         size.alias("n_shingles"),
         set_key.alias("set_key"),
         F.slice("shingles", 1, lead_size).alias("lead"),
@@ -193,13 +211,16 @@ def _with_shared_prefix(classes: DataFrame, profiles: DataFrame, similarity: Fra
 
     If two sets are similar, the one whose lead ends first has all but its slack of that lead in the
     other's lead. So either shares at least three shingles of its lead, and about a third of it.
+
+    A shingle is in no other set's lead if it has the same lowest row number, its ``owner``, as
+    a set, and just as many copies. Unlike hashes of sets, row numbers still compress well when
+    each lead is scattered over many partitions.
     """
-    owned = profiles.select(F.col("set_key.high").alias("owner"), F.explode("lead").alias("code"))
     unshared = (
-        owned.groupBy("code")
-        .agg(F.min("owner").alias("owner"), F.max("owner").alias("other"))
-        .where(F.col("owner") == F.col("other"))
-        .groupBy("owner")
+        profiles.select("row_no", F.explode("lead").alias("code"))
+        .groupBy("code")
+        .agg(F.min("row_no").alias("owner"), F.count("*").alias("copies"))
+        .groupBy("owner", "copies")
         .agg(F.count("*").alias("unshared"))
     )
     size = F.col("size")
@@ -207,7 +228,7 @@ def _with_shared_prefix(classes: DataFrame, profiles: DataFrame, similarity: Fra
     partner_slack = _slack(size - slack, similarity)
     lead_size = F.least((slack * 1.5).cast("int") + 3, size)
     needed = F.least((partner_slack * 0.5).cast("int") + 3, size - slack)
-    counted = classes.join(unshared, F.col("set_key.high") == F.col("owner"), "left")
+    counted = classes.join(unshared, ["owner", "copies"], "left")
     return counted.where((size > 0) & (lead_size - F.coalesce("unshared", F.lit(0)) >= needed))
 
 
@@ -257,8 +278,7 @@ def _index(sets: DataFrame, similarity: Fraction) -> DataFrame:
         ]
         return pa.array(signatures, pa.list_(pa.int64()))
 
-    sized = sets.withColumn("size", F.size("shingles").cast("long"))
-    held = sized.select("node", "size", F.explode("shingles").alias("code"))
+    held = sets.select("node", F.explode("shingles").alias("code"))
     frequencies = materialize(held.groupBy("code").count().where(F.col("count") > 1), "frequencies")
     signatures = F.arrow_udf(sign, "array<long>")("size", "ranked.code", "ranked.count")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("code") % 64).cast("int"))
@@ -267,10 +287,14 @@ def _index(sets: DataFrame, similarity: Fraction) -> DataFrame:
         F.bit_xor(F.when(word == place, bit).otherwise(0)).alias(name)
         for place, name in enumerate(_PARITIES)
     )
+    counted = F.when(F.isnotnull("code"), F.struct("count", "code"))
+    ranked = F.sort_array(F.collect_list(counted))
     return (
-        held.join(frequencies, "code")
-        .groupBy("node", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "code"))).alias("ranked"), *parities)
+        union_all([held.join(frequencies, "code"), sets.select("node", "size")])
+        # A set is scattered over all tasks here, so partial lists and parities outweigh its rows.
+        .repartition("node")
+        .groupBy("node")
+        .agg(F.max("size").alias("size"), ranked.alias("ranked"), *parities)
         .withColumn("shared", F.size("ranked").cast("long"))
         .where(F.col("size") - F.col("shared") <= _slack(F.col("size"), similarity))
         .select("node", "size", "shared", *_PARITIES, signatures.alias("signatures"))
@@ -364,7 +388,7 @@ def _candidates(entries: DataFrame, pivots: DataFrame, similarity: Fraction) ->
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     pairs, count = materialize_and_count(pairs, "pairs")
     paired = pairs.select(F.explode(F.array("one.node", "other.node")).alias("node"))
-    sets = thin_out(sets, paired, 2 * count, "node")
+    sets = thin_out(sets.drop("size"), paired, 2 * count, "node")
     for side in ("one", "other"):
         held = sets.withColumnRenamed("shingles", f"{side}_shingles")
         pairs = balanced_join(pairs.withColumn("node", F.col(side).node), held, ["node"])

@@ -1,3 +1,4 @@
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
@@ -12,6 +13,7 @@ from afterglow.llm.jaccard_join import (
     jaccard_links,
     prefix_signatures,
 )
+from afterglow.scratch import materialize
 from tests.llm.corpora import documents, lower, odd_rows, prose, words
 from tests.support.plans import NOTHING_IS_SMALL, plan_of
 from tests.support.session import settings
@@ -121,6 +123,33 @@ def test_texts_are_shuffled_once_to_drop_their_copies(spark):
         assert values(kept, "doc_id") == [1]
 
 
+def test_texts_are_shuffled_once_to_give_one_set_for_each_candidate(spark, monkeypatch):
+    def recording(rows, label):
+        if label == "sets":
+            shuffles.append(plan_of(rows).count("Exchange hashpartitioning"))
+        return materialize(rows, label)
+
+    base, lone = (" ".join(f"{stem}{n}" for n in range(60)) for stem in ("base", "lone"))
+    near = [(1, base), (1, base), (1, f"{base} a"), (None, f"{base} b c"), (None, f"{base} b c")]
+    without_partner = [(2, lone), (2, lone), (3, lone.upper()), (4, None), (None, None), (5, "")]
+    docs = documents(spark, [(*row, "s") for row in near + without_partner])
+    shuffles = []
+    monkeypatch.setattr(jaccard_join, "materialize", recording)
+    with settings(spark, NOTHING_IS_SMALL):
+        *_, sets = jaccard_join._distinct_sets(docs, 1, Fraction(9, 10))
+    assert sorted(map(len, values(sets, "shingles"))) == [60, 61, 62]
+    # One exchange is for the texts, and one for the keys of the candidates.
+    assert shuffles == [2]
+
+
+def test_shingles_are_gathered_by_set_only_after_their_shuffle(spark):
+    held = [(1, 10, [*range(10)]), (2, 11, [*range(11)]), (3, 2, [20, 21])]
+    sets = spark.createDataFrame(held, "node long, size long, shingles array<long>")
+    index = jaccard_join._index(sets, Fraction(9, 10))
+    assert values(index, "node", "size", "shared") == [(1, 10, 10), (2, 11, 10)]
+    assert not re.search(r"Exchange.*\n.*partial_collect_list", plan_of(index))
+
+
 def test_no_rows_give_no_rows_and_nonsense_is_refused(spark):
     assert jaccard_components(documents(spark, [])).count() == 0
     with pytest.raises(ValueError):
